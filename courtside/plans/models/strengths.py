@@ -36,7 +36,10 @@ def adjusted_points(games: DataFrame, tolerance: float = POINTS_TOLERANCE) -> Da
     meetings = materialize(season_meetings(games), "meetings")
     levels = meetings.groupBy("season").agg(F.expr("sum(points_for) / sum(game_count) AS level"))
     start = lookup(_team_totals(meetings), levels, ["season"]).selectExpr(
-        "*", f"game_count + {PRIOR_GAMES}D AS stiffness", "level AS offense", "level AS defense"
+        "*",
+        f"double(game_count + {PRIOR_GAMES}) AS stiffness",
+        f"(points_for + {PRIOR_GAMES} * level) / stiffness AS offense",
+        f"(points_against + {PRIOR_GAMES} * level) / stiffness AS defense",
     )
     schedule = meetings.select(*_TEAM, "opponent_id", "game_count")
     faced = [
@@ -70,10 +73,12 @@ def fitted_strengths(games: DataFrame, tolerance: float = RATING_TOLERANCE) -> D
     "Efficient Computation of Rankings from Pairwise Comparisons" (2023).
     """
     meetings = materialize(season_meetings(games), "meetings")
-    start = _team_totals(meetings).selectExpr(*_TEAM, "game_count", "wins", "0D AS strength")
+    half = f"{PRIOR_GAMES / 2}D"
+    start = _team_totals(meetings).selectExpr(
+        *_TEAM, "game_count", "wins", f"ln((wins + {half}) / (game_count - wins + {half})) AS strength"
+    )
     rating = "1 / (1 + exp(-strength))"
     prior_variance = f"{PRIOR_GAMES} * rating * (1 - rating)"
-    half = PRIOR_GAMES / 2
     chance = log5("rating", "their_rating")
     sums = [
         F.expr("sum(wins * (1 - chance)) AS unexpected_wins"),

@@ -69,3 +69,24 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     expected_columns = list(zip(expected.columns, map(str, expected.types)))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
     assert_same_rows(frame.collect(), expected.fetchall())
+
+
+def smallest_linked(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """For each node of a graph, the smallest node of its component, by union-find."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parents.setdefault(node, node) != node:
+            node = parents[node]
+        return node
+
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        parents[high] = low
+    return {node: root(node) for node in parents}
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
