@@ -17,11 +17,12 @@ from courtside.scratch import materialize
 PRIOR_GAMES = 6
 RECENT_DAYS = 21
 
-# Windows over a team's earlier game days.
-_EARLIER = f"ORDER BY {DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Windows over a team's earlier game days. Two seasons can share a day, hence ranges rather than rows.
+_BEFORE = f"ORDER BY unix_date({DAY}) RANGE BETWEEN {{}} PRECEDING AND 1 PRECEDING"
+_EARLIER = _BEFORE.format("UNBOUNDED")
 _THIS_SEASON = f"(PARTITION BY team_id, season {_EARLIER})"
 _ALL_SEASONS = f"(PARTITION BY team_id {_EARLIER})"
-_RECENTLY = f"(PARTITION BY team_id ORDER BY unix_date({DAY}) RANGE BETWEEN {RECENT_DAYS} PRECEDING AND 1 PRECEDING)"
+_RECENTLY = f"(PARTITION BY team_id {_BEFORE.format(RECENT_DAYS)})"
 
 
 def _mean(total: str, window: str) -> str:

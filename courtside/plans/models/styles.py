@@ -43,7 +43,8 @@ def assign_roles(lines: DataFrame, centres_dir: str, roles: int = ROLES, seed: i
     The mean profiles are saved to ``centres_dir``.
     """
     profiles = player_profiles(lines)
-    if profiles.isEmpty():
+    if len(profiles.select(*PROFILE).distinct().take(2)) < 2:
+        # K-means cannot start from fewer than two different points.
         assigned = profiles.withColumn("role_id", F.lit(0))
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.array(*PROFILE)))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import ROW_NO
@@ -48,11 +48,15 @@ def ranked_frequencies(sources: Sources, columns: Iterable[str] = KEY_COLUMNS) -
 
 def preview_sources(spark: SparkSession, sources: Sources, count: int = 5) -> DataFrame:
     """The first rows of every source, each with its id, its date if it has one, and all its values as JSON."""
+
+    def column_or_null(rows: DataFrame, name: str | None, kind: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
+
     previews = {
         name: profiling.preview(rows, count).select(
             ROW_NO,
-            F.col(_RECORD_IDS[name]).alias("record_id"),
-            F.expr(_RECORD_DATES.get(name, "CAST(NULL AS date)")).alias("record_date"),
+            column_or_null(rows, _RECORD_IDS[name], "long").alias("record_id"),
+            column_or_null(rows, _RECORD_DATES.get(name), "date").alias("record_date"),
             F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_text"),
         )
         for name, rows in _open_all(spark, sources).items()

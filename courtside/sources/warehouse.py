@@ -8,6 +8,7 @@ that dies at any moment has destroyed nothing.
 import secrets
 import uuid
 from dataclasses import replace
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,7 +43,7 @@ class Database(Store):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
         else:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :folder", {"folder": location})
-        self.location: str = spark.catalog.getDatabase(name).locationUri
+        self.location = unquote(spark.catalog.getDatabase(name).locationUri)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Database":

@@ -19,7 +19,7 @@ def test_distinct_values_per_column(spark, data_dir):
     for table, column, filled, estimate in estimates:
         exact = f"""SELECT count({column}), count(DISTINCT {column}) FROM {table}
                     WHERE typeof({column}) <> 'DOUBLE' OR {column}::VARCHAR NOT LIKE '%nan'"""
-        true_filled, distinct = run_sql(data_dir, exact).fetchone()
+        [(true_filled, distinct)] = run_sql(data_dir, exact).fetchall()
         assert (filled, estimate) == (true_filled, about(distinct)), f"{table}.{column}"
 
 
