@@ -8,10 +8,12 @@ from courtside.functions.columns import ColumnOrName, as_column
 # Whole minutes, or minutes and seconds: "31" or "31:07".
 PLAY_TIME_PATTERN = r"\A[0-9]{1,3}(:[0-5][0-9])?\z"
 
+PRODUCTIVITY_STATISTICS = ("pts", "reb", "ast")
+
 
 def productivity() -> Column:
     """Points plus rebounds plus assists. Fill missing values first: one null would void the line."""
-    return F.expr("pts + reb + ast")
+    return F.expr(" + ".join(PRODUCTIVITY_STATISTICS))
 
 
 def played(play_time: ColumnOrName = "play_time") -> Column:

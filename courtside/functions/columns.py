@@ -8,6 +8,9 @@ ColumnOrName = Column | str
 # A row's place in its source. It alone decides which of two rows came first.
 ROW_NO = "row_no"
 
+# The date of a game, which its box-score lines carry too.
+DAY = "game_date_est"
+
 
 def quoted(name: str) -> str:
     """Quote an identifier, so that names from a file header may hold dots, spaces or backticks."""

@@ -6,18 +6,20 @@ and a :class:`SourceLeague`, which applies them on the fly.
 """
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import box_score
-from courtside.functions.columns import ROW_NO
+from courtside.functions.columns import DAY, ROW_NO
 from courtside.operators.cleaning import drop_columns, impute
-from courtside.operators.joins import lookup
+from courtside.operators.joins import having_keys, lookup
 from courtside.operators.keys import ForeignKey, TableSpec, enforce_keys, first_per_key
 from courtside.operators.sequences import heavy_values
-from courtside.sources.raw import Sources, parquet_sources
+from courtside.scratch import materialize
+from courtside.sources.raw import Sources, declared_sources
 from courtside.sources.schemas import BOX_SCORE_STATISTICS
 from courtside.sources.store import Store
 
@@ -37,10 +39,13 @@ GAMES = TableSpec(
     foreign_keys=(ForeignKey("team_id_home", TEAMS), ForeignKey("team_id_away", TEAMS)),
     partition_by=("season",),
 )
+
+# A line is stored with its game's season and date, so most readers of the largest table need no join.
+KNOWN_GAME = ForeignKey("game_id", GAMES, inherits=(DAY, "season"))
 GAMES_DETAILS = TableSpec(
     "games_details",
     key=("game_id", "player_id"),
-    foreign_keys=(ForeignKey("game_id", GAMES, inherits=("season",)), _PLAYER, KNOWN_TEAM),
+    foreign_keys=(KNOWN_GAME, _PLAYER, KNOWN_TEAM),
     partition_by=("season",),
 )
 LEAGUE_TABLES = (TEAMS, PLAYERS, PLAYER_SEASONS, GAMES, GAMES_DETAILS)
@@ -48,6 +53,9 @@ LEAGUE_TABLES = (TEAMS, PLAYERS, PLAYER_SEASONS, GAMES, GAMES_DETAILS)
 # The id that a row without one ends up with. It stands for no particular player.
 UNKNOWN_ID = 0
 
+# What the analyses use of a game.
+RESULT_COLUMNS = ("game_id", "season", DAY, "team_id_home", "team_id_away", "pts_home", "pts_away")
+
 
 def incoming_teams(teams: DataFrame) -> DataFrame:
     """Candidate rows for the teams table."""
@@ -85,7 +93,7 @@ def _names(rows: DataFrame, origin: str) -> DataFrame:
     return spellings.withColumn("origin", F.lit(origin))
 
 
-def measured(box_scores: DataFrame) -> DataFrame:
+def measured(box_scores: DataFrame, *also: str) -> DataFrame:
     """Reduce filled box-score rows to numbers: ids, statistics, and what their text columns say.
 
     Time played and remarks are optional in a source; without them nobody counts as playing or injured.
@@ -95,6 +103,7 @@ def measured(box_scores: DataFrame) -> DataFrame:
     kept = ("game_id", "player_id", "team_id", ROW_NO, *BOX_SCORE_STATISTICS)
     return box_scores.select(
         *(name for name in kept if name in present),
+        *also,
         box_score.productivity().alias("productivity"),
         box_score.played(play_time).alias("played"),
         box_score.seconds_played(play_time).alias("seconds"),
@@ -107,7 +116,7 @@ class League(ABC):
 
     @abstractmethod
     def table(self, spec: TableSpec) -> DataFrame:
-        """One of ``LEAGUE_TABLES``."""
+        """One of ``LEAGUE_TABLES``, with all its columns."""
 
     @property
     def teams(self) -> DataFrame:
@@ -118,26 +127,31 @@ class League(ABC):
         return self.table(PLAYERS)
 
     @property
+    @abstractmethod
     def games(self) -> DataFrame:
-        return self.table(GAMES)
+        """Each game's id, season, date, teams and score."""
+
+    @property
+    @abstractmethod
+    def lines(self) -> DataFrame:
+        """One :func:`measured` line per game and player, with its game's season and date."""
 
     @property
     @abstractmethod
     def bare_lines(self) -> DataFrame:
-        """One :func:`measured` line per game and player, for jobs that join the games themselves.
+        """The :func:`measured` lines alone, for jobs that join the games themselves.
 
         Until then, lines of unknown games may be among them.
         """
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """The :func:`measured` box-score lines, each with its game's ``season`` and ``game_date_est``."""
-        return self.lines_of(self.games.select("game_id", "season", "game_date_est"))
-
     def lines_of(self, games: DataFrame) -> DataFrame:
         """The :func:`measured` lines of some of the league's games, each with the columns of its game."""
         return lookup(self.bare_lines, games, GAMES.key)
 
+    @abstractmethod
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Add ``player_name`` to rows about some of the players."""
+
     def heavy_players(self) -> list[int]:
         """The ids with so many lines that their history must be sliced; found by scanning one column."""
         return heavy_values(self._player_ids(), "player_id")
@@ -148,37 +162,58 @@ class League(ABC):
 
 
 class SourceLeague(League):
-    """The tables that a load of ``sources`` would store, as lazy views that read only the columns used."""
+    """The tables that a load of ``sources`` would store, as lazy views that read only the columns used.
 
-    def __init__(self, sources: Sources):
+    The views for analyses leave out all text before repeats are removed. That keeps their shuffles narrow and
+    lets a hash aggregate do the work of a sort. Given a ``season``, they hold only its games and lines.
+    """
+
+    def __init__(self, sources: Sources, season: int | None = None):
         self.sources = sources
-        self._tables: dict[TableSpec, DataFrame] = {}
+        self.season = season
 
     def table(self, spec: TableSpec) -> DataFrame:
-        if spec not in self._tables:
-            self._tables[spec] = self._players() if spec == PLAYERS else self._keyed(spec)
-        return self._tables[spec]
-
-    def _keyed(self, spec: TableSpec) -> DataFrame:
+        if spec == PLAYERS:
+            return _first_names(self.sources("players"), self.sources("games_details"))
         source, prepare = {
             TEAMS: ("teams", incoming_teams),
             PLAYER_SEASONS: ("players", incoming_player_seasons),
             GAMES: ("games", incoming_games),
             GAMES_DETAILS: ("games_details", incoming_box_scores),
         }[spec]
-        return enforce_keys(prepare(self.sources(source)), spec, self.table)
+        return _in_season(enforce_keys(prepare(self.sources(source)), spec, self._parent), self.season)
 
-    def _players(self) -> DataFrame:
-        listed = first_per_key(incoming_roster_players(self.sources("players")), PLAYERS.key)
-        seen = first_per_key(incoming_box_score_players(self.sources("games_details")), PLAYERS.key)
-        return listed.unionByName(seen.join(listed, "player_id", "left_anti"))
+    @cached_property
+    def games(self) -> DataFrame:
+        results = impute(self.sources("games").select(ROW_NO, *RESULT_COLUMNS))
+        return _in_season(enforce_keys(results, GAMES, self._parent).drop(ROW_NO), self.season)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self.lines_of(self.games.select("game_id", *KNOWN_GAME.inherits))
 
     @cached_property
     def bare_lines(self) -> DataFrame:
-        # Measuring before the repeats are removed keeps all text out of the largest shuffle.
-        lines = measured(incoming_box_scores(self.sources("games_details")))
-        any_game = TableSpec(GAMES_DETAILS.name, GAMES_DETAILS.key, (KNOWN_TEAM,))
-        return enforce_keys(lines, any_game, self.table)
+        lines = measured(impute(self.sources("games_details")))
+        if self.season is not None:
+            lines = lookup(lines, self.games.select("game_id"), GAMES.key, "left_semi")
+        return enforce_keys(lines, replace(GAMES_DETAILS, foreign_keys=(KNOWN_TEAM,)), self._parent)
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        # Knowing who is asked for keeps everyone else's names out of the shuffle.
+        rows = materialize(rows, "to-name")
+        roster, box_scores = (
+            having_keys(impute(self.sources(source)), rows.select("player_id"))
+            for source in ("players", "games_details")
+        )
+        return lookup(rows, _first_names(roster, box_scores).select("player_id", "player_name"), PLAYERS.key)
+
+    @cached_property
+    def _team_ids(self) -> DataFrame:
+        return impute(self.sources("teams").select("team_id")).distinct()
+
+    def _parent(self, spec: TableSpec) -> DataFrame:
+        return self._team_ids if spec == TEAMS else self.games
 
     def _player_ids(self) -> DataFrame:
         return impute(self.sources("games_details").select("player_id"))
@@ -192,19 +227,38 @@ class StoredLeague(League):
         self.season = season
 
     def table(self, spec: TableSpec) -> DataFrame:
-        rows = self.store.read(spec)
-        if self.season is not None and "season" in rows.columns:
-            return rows.where(F.col("season") == self.season)
-        return rows
+        return _in_season(self.store.read(spec), self.season)
 
-    @cached_property
+    @property
+    def games(self) -> DataFrame:
+        return self.table(GAMES).select(*RESULT_COLUMNS)
+
+    @property
+    def lines(self) -> DataFrame:
+        return measured(self.table(GAMES_DETAILS), *KNOWN_GAME.inherits)
+
+    @property
     def bare_lines(self) -> DataFrame:
         return measured(self.table(GAMES_DETAILS))
 
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, self.players.select("player_id", "player_name"), PLAYERS.key)
+
     def _player_ids(self) -> DataFrame:
         return self.table(GAMES_DETAILS).select("player_id")
 
 
-def read_league(spark: SparkSession, data_dir: str) -> SourceLeague:
+def read_league(spark: SparkSession, data_dir: str, season: int | None = None) -> SourceLeague:
     """The league in a folder of raw Parquet sources, cleaned on the fly."""
-    return SourceLeague(parquet_sources(spark, data_dir))
+    return SourceLeague(declared_sources(spark, data_dir), season)
+
+
+def _first_names(roster: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """Each player under the first name that the roster gives or, failing that, a box score."""
+    spellings = incoming_roster_players(roster).unionByName(incoming_box_score_players(box_scores))
+    ranked = spellings.withColumn("precedence", F.struct(F.col("origin") != "roster", ROW_NO))
+    return first_per_key(ranked, PLAYERS.key, "precedence").drop("precedence")
+
+
+def _in_season(rows: DataFrame, season: int | None) -> DataFrame:
+    return rows if season is None or "season" not in rows.columns else rows.where(F.col("season") == season)

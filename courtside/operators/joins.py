@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import quoted
+from courtside.scratch import materialize_measured
 
 
 def lookup(
@@ -45,3 +46,20 @@ def _private_copy(name: str, alias: str) -> str:
 def having_keys(rows: DataFrame, keys: DataFrame, *, match_nulls: bool = False) -> DataFrame:
     """Keep the rows that agree with some row of ``keys`` on all of its columns."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=match_nulls)
+
+
+class KeyFilter:
+    """The distinct rows of ``keys``, computed once, for narrowing stored tables to what a delivery touches.
+
+    The values found in the ``partition_by`` columns become a plain condition, so other partitions are not read.
+    """
+
+    def __init__(self, keys: DataFrame, partition_by: Sequence[str] = ()):
+        found = {name: F.collect_set(name) for name in partition_by}
+        self.keys, self._partitions = materialize_measured(keys.distinct(), "keys", **found)
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` that agree with one of the keys; nulls match."""
+        for name, values in self._partitions.items():
+            table = table.where(F.col(name).isin(values))
+        return lookup(table, self.keys, self.keys.columns, "left_semi", match_nulls=True)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DAY = "game_date_est"
+from courtside.functions.columns import DAY
+
 IS_DECIDED = "team_id_home <> team_id_away AND pts_home > 0 AND pts_away > 0 AND pts_home <> pts_away"
 
 # Join keys that look up the opponent in a table with one row per season and team.

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, StoredLeague
-from courtside.operators.joins import having_keys
+from courtside.operators.joins import KeyFilter
 from courtside.operators.keys import TableSpec
-from courtside.plans.leaders.weekly import WEEK, game_weeks, leaders_of, weekly_lines, weekly_totals
+from courtside.plans.leaders.weekly import WEEK, leaders_of, weekly_totals, with_week
 from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import load_temporary
-from courtside.scratch import materialize
 from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
@@ -18,17 +18,20 @@ WEEKLY_LEADERS = TableSpec("weekly_leaders", key=(*WEEK, "player_id"))
 
 def store_leaders(database: Database) -> None:
     """Compute the leaders table from all stored box scores."""
-    database.replace_among(WEEKLY_LEADERS, None, leaders_of(weekly_totals(weekly_lines(StoredLeague(database)))))
+    database.replace_among(WEEKLY_LEADERS, None, leaders_of(weekly_totals(StoredLeague(database).lines)))
+
+
+def recompute_weeks(database: Database, weeks: DataFrame) -> None:
+    """Replace the stored leaders of some weeks, reading only the box scores of their seasons."""
+    scope = KeyFilter(weeks.select(*WEEK), GAMES_DETAILS.partition_by)
+    lines = scope.apply(with_week(StoredLeague(database).lines))
+    database.replace_among(WEEKLY_LEADERS, scope.keys, leaders_of(weekly_totals(lines)))
 
 
 def refresh_leaders(database: Database, changed_lines: DataFrame) -> DataFrame:
     """Recompute the weeks that ``changed_lines`` fall in, and return :func:`leader_changes` for the table."""
-    league = StoredLeague(database)
-    games = game_weeks(league.games)
-    weeks = materialize(having_keys(games, changed_lines.select("game_id")).select(*WEEK).distinct(), "weeks")
-    leaders = leaders_of(weekly_totals(league.lines_of(having_keys(games, weeks, match_nulls=True))))
-    before = materialize(database.read(WEEKLY_LEADERS), "old-leaders")
-    database.replace_among(WEEKLY_LEADERS, weeks, leaders)
+    before = database.read(WEEKLY_LEADERS)
+    recompute_weeks(database, with_week(changed_lines))
     return leader_changes(before, database.read(WEEKLY_LEADERS))
 
 
@@ -52,7 +55,7 @@ def leader_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def weekly_leaders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leaders, apply the scorers' corrections, refresh the table and report what changed."""
-    database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
+    database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS, line_values=PRODUCTIVITY_STATISTICS)
     store_leaders(database)
     corrections = apply_corrections(database, read_source(spark, data_dir, "games_details"))
     return refresh_leaders(database, corrections)

@@ -37,6 +37,6 @@ def weekly_leaders_report(
     spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON, report_dir: str | None = None
 ) -> DataFrame:
     """Write a season's report as text to ``report_dir``, by default a temporary folder; return its lines."""
-    lines = materialize(report_lines(named_leaders(read_league(spark, data_dir), season)), "report-lines")
+    lines = materialize(report_lines(named_leaders(read_league(spark, data_dir, season))), "report-lines")
     report_text(lines).write.text(report_dir or scratch_path(spark, "report"))
     return lines

@@ -7,11 +7,13 @@ can share a calendar week. The undated games of a season form one week whose ``s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
+from courtside.functions.columns import DAY
 from courtside.functions.weeks import season_week, week_start
 from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, League, StoredLeague, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import top_with_ties, with_rank
-from courtside.plans.games import DAY, dated
+from courtside.plans.games import dated
 from courtside.plans.loading.load import load_temporary
 from courtside.sources.store import Store
 from courtside.sources.warehouse import open_database
@@ -23,37 +25,33 @@ PERCENTILE_LEVELS = (25, 50, 75, 90, 99)
 _PERCENTILE_ACCURACY = 2000
 
 
-def game_weeks(games: DataFrame) -> DataFrame:
-    """The season and week of each game. Worked out per game, so that the many lines need no date arithmetic."""
-    return games.select(
-        "game_id", "season", season_week(DAY).alias("season_week"), week_start(DAY).alias("week_start")
-    )
-
-
-def weekly_lines(league: League) -> DataFrame:
-    """All lines, each with its :func:`game_weeks` columns."""
-    return league.lines_of(game_weeks(league.games))
+def with_week(lines: DataFrame) -> DataFrame:
+    """Add the ``season_week`` and the ``week_start`` of each line's game."""
+    return lines.withColumns({"season_week": season_week(DAY), "week_start": week_start(DAY)})
 
 
 def weekly_totals(lines: DataFrame, *also_by: str) -> DataFrame:
-    """Each player's ``line_count`` and ``productivity`` per week, from :func:`weekly_lines`."""
-    return lines.groupBy(*also_by, *WEEK, "player_id").agg(
-        F.min("week_start").alias("week_start"),
-        F.count("*").alias("line_count"),
-        F.sum("productivity").alias("productivity"),
+    """Each player's ``line_count`` and ``productivity`` per week."""
+    return (
+        with_week(lines)
+        .groupBy(*also_by, *WEEK, "player_id")
+        .agg(
+            F.min("week_start").alias("week_start"),
+            F.count("*").alias("line_count"),
+            F.sum("productivity").alias("productivity"),
+        )
     )
 
 
 def leaders_of(totals: DataFrame) -> DataFrame:
     """The players with their week's highest total; all of them where several tie."""
-    return top_with_ties(totals.select(*WEEK, "player_id", "productivity"), WEEK, "productivity", 1, "rank").drop("rank")
+    return top_with_ties(totals, WEEK, "productivity", 1, "rank").select(*WEEK, "player_id", "productivity")
 
 
-def named_leaders(league: League, season: int | None = None) -> DataFrame:
+def named_leaders(league: League) -> DataFrame:
     """Each week's leaders with their names, which are joined last, to the few rows that lead."""
-    games = league.games if season is None else league.games.where(F.col("season") == season)
-    leaders = leaders_of(weekly_totals(league.lines_of(game_weeks(games))))
-    return lookup(leaders, league.players, PLAYERS.key).select(*WEEK, "player_id", "player_name", "productivity")
+    leaders = league.with_names(leaders_of(weekly_totals(league.lines)))
+    return leaders.select(*WEEK, "player_id", "player_name", "productivity")
 
 
 def find_weekly_leaders(spark: SparkSession, database: str | Store, season: int | None = None) -> DataFrame:
@@ -63,17 +61,15 @@ def find_weekly_leaders(spark: SparkSession, database: str | Store, season: int
 
 def league_podiums(league: League, places: int = 3) -> DataFrame:
     """Each league's best players of every week, ties included. A line counts for its team's league."""
-    lines = lookup(weekly_lines(league), league.teams.select("team_id", "league_id"), TEAMS.key)
+    lines = lookup(league.lines, league.teams.select("team_id", "league_id"), TEAMS.key)
     week = ["league_id", *WEEK]
     best = top_with_ties(weekly_totals(lines, "league_id"), week, "productivity", places, "week_rank")
-    return lookup(best, league.players, PLAYERS.key).select(
-        *week, "player_id", "player_name", "productivity", "week_rank"
-    )
+    return league.with_names(best).select(*week, "player_id", "player_name", "productivity", "week_rank")
 
 
 def productivity_percentiles(league: League, levels: tuple[int, ...] = PERCENTILE_LEVELS) -> DataFrame:
     """Approximate percentiles of each season's weekly totals, from mergeable summaries instead of a sort."""
-    totals = weekly_totals(league.lines_of(game_weeks(dated(league.games))))
+    totals = weekly_totals(dated(league.lines))
     percentiles = F.percentile_approx("productivity", [level / 100 for level in levels], _PERCENTILE_ACCURACY)
     return (
         totals.groupBy("season")
@@ -85,13 +81,14 @@ def productivity_percentiles(league: League, levels: tuple[int, ...] = PERCENTIL
 
 def weekly_leaders(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """Load the league and find the most productive players of each week, of all seasons or of one."""
-    database = load_temporary(spark, data_dir, TEAMS, PLAYERS, GAMES, GAMES_DETAILS)
+    tables = (TEAMS, PLAYERS, GAMES, GAMES_DETAILS)
+    database = load_temporary(spark, data_dir, *tables, line_values=PRODUCTIVITY_STATISTICS)
     return find_weekly_leaders(spark, database, season)
 
 
 def weekly_player_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's total and rank in every week. Ties share a rank and leave a gap."""
-    totals = weekly_totals(weekly_lines(read_league(spark, data_dir)))
+    totals = weekly_totals(read_league(spark, data_dir).lines)
     return with_rank(totals, WEEK, "productivity", "week_rank")
 
 

@@ -3,64 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
 from courtside.functions.columns import ROW_NO
-from courtside.league import GAMES, GAMES_DETAILS, TEAMS, incoming_box_scores
+from courtside.league import GAMES, GAMES_DETAILS, KNOWN_GAME, KNOWN_TEAM, TEAMS, incoming_box_scores
 from courtside.operators.cleaning import align_to
-from courtside.operators.keys import without_orphans
+from courtside.operators.keys import with_parent
 from courtside.plans.loading.load import load_temporary
 from courtside.scratch import materialize
 from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
 _KEY = list(GAMES_DETAILS.key)
-_REPORTED = ("team_id", "pts", "reb", "ast")
+_REPORTED = ("team_id", *PRODUCTIVITY_STATISTICS)
 
 
 def apply_corrections(database: Database, box_scores: DataFrame) -> DataFrame:
-    """Replace each stored line by its latest valid version in ``box_scores``; return the replacements.
+    """Replace each stored line by its latest valid version in ``box_scores``, and return the replacements.
 
-    A version must have a higher ``row_no`` than the stored line, so merging the same lines again changes
-    nothing. Keys that are not stored yet are left to the load.
+    Each comes with its key's ``version_count`` in ``box_scores``, and tells whether it has ``changed`` the team,
+    points, rebounds or assists. A version must have a higher ``row_no`` than the stored line, so merging the
+    same lines again changes nothing. Keys that are not stored yet are left to the load.
     """
-    valid = without_orphans(incoming_box_scores(box_scores), GAMES_DETAILS, database.read)
+    incoming = incoming_box_scores(box_scores).drop(*KNOWN_GAME.inherits)
     stored = database.read(GAMES_DETAILS)
-    # Only keys and row numbers are shuffled; the few whole lines that win are fetched afterwards.
-    winners = (
-        valid.select(*_KEY, ROW_NO)
-        .unionByName(stored.select(*_KEY, F.col(ROW_NO).alias("stored_row_no")), allowMissingColumns=True)
+    # Versions are compared by key and row number alone; the few whole lines that win are fetched afterwards.
+    latest = (
+        with_parent(incoming, KNOWN_TEAM, database.read(TEAMS))
         .groupBy(*_KEY)
-        .agg(F.max(ROW_NO).alias(ROW_NO), F.max("stored_row_no").alias("stored_row_no"))
-        .where(F.col(ROW_NO) > F.col("stored_row_no"))
-        .select(ROW_NO)
+        .agg(F.max(ROW_NO).alias(ROW_NO), F.count("*").alias("version_count"))
     )
-    whole_lines = valid.join(materialize(winners, "corrected-rows"), ROW_NO, "left_semi")
-    replacements = materialize(align_to(whole_lines, stored.schema), "corrections")
-    database.merge(GAMES_DETAILS, replacements, version=F.col(ROW_NO))
-    return replacements
-
-
-def correction_report(database: Database, box_scores: DataFrame) -> DataFrame:
-    """Every stored line with its ``version_count``, and whether it has ``changed`` since its first version."""
-    valid = without_orphans(incoming_box_scores(box_scores), GAMES_DETAILS, database.read)
-    first_values = (F.min_by(name, ROW_NO).alias(f"first_{name}") for name in _REPORTED)
-    revised = valid.groupBy(*_KEY).agg(F.count("*").alias("versions"), *first_values).where("versions > 1")
-    differs = F.expr(" OR ".join(f"{name} <> first_{name}" for name in _REPORTED))
-    return (
-        database.read(GAMES_DETAILS)
-        .join(materialize(revised, "revised-lines"), _KEY, "left")
-        .select(
-            *_KEY,
-            ROW_NO,
-            *_REPORTED,
-            F.coalesce("versions", F.lit(1)).alias("version_count"),
-            F.coalesce(differs, F.lit(False)).alias("changed"),
-        )
+    current = stored.select(
+        *_KEY, *KNOWN_GAME.inherits, F.col(ROW_NO).alias("old_row_no"), F.struct(*_REPORTED).alias("old_values")
     )
+    winners = latest.join(current, _KEY).where(F.col(ROW_NO) > F.col("old_row_no")).drop(*_KEY, "old_row_no")
+    replacements = materialize(
+        incoming.join(materialize(winners, "corrected-rows"), ROW_NO)
+        .withColumn("changed", F.struct(*_REPORTED) != F.col("old_values"))
+        .drop("old_values"),
+        "corrections",
+    )
+    database.merge(GAMES_DETAILS, align_to(replacements, stored.schema))
+    return replacements
 
 
 def box_score_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the box scores, merge their later versions in, and report the lines as they now stand."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
-    box_scores = read_source(spark, data_dir, "games_details")
-    apply_corrections(database, box_scores)
-    return correction_report(database, box_scores)
+    replacements = apply_corrections(database, read_source(spark, data_dir, "games_details"))
+    return (
+        database.read(GAMES_DETAILS)
+        .select(*_KEY, ROW_NO, *_REPORTED)
+        .join(replacements.select(*_KEY, "version_count", "changed"), _KEY, "left")
+        .fillna({"version_count": 1, "changed": False})
+    )

@@ -11,6 +11,7 @@ from courtside import league
 from courtside.functions.columns import ROW_NO
 from courtside.league import GAMES, GAMES_DETAILS, LEAGUE_TABLES, PLAYER_SEASONS, PLAYERS, TEAMS
 from courtside.operators.keys import TableSpec
+from courtside.scratch import materialize
 from courtside.session import run_together
 from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
@@ -26,6 +27,11 @@ class _Step(NamedTuple):
     prepare: Callable[[DataFrame], DataFrame]
 
 
+def _box_score_players(box_scores: DataFrame) -> DataFrame:
+    """The key check reads its input twice, and the few names are much cheaper to read than the lines."""
+    return materialize(league.incoming_box_score_players(box_scores), "names")
+
+
 # The steps of one stage depend only on earlier stages.
 _STAGES = (
     (
@@ -33,7 +39,7 @@ _STAGES = (
         _Step(PLAYERS, "players", league.incoming_roster_players),
     ),
     (
-        _Step(PLAYERS, "games_details", league.incoming_box_score_players),
+        _Step(PLAYERS, "games_details", _box_score_players),
         _Step(PLAYER_SEASONS, "players", league.incoming_player_seasons),
         _Step(GAMES, "games", league.incoming_games),
     ),
@@ -45,9 +51,7 @@ _GAME_COLUMNS = (
     "game_id", ROW_NO, "game_date_est", "game_status_text", "season",
     "team_id_home", "team_id_away", "pts_home", "pts_away", "attendance",
 )
-_LINE_COLUMNS = (
-    "game_id", "player_id", ROW_NO, "team_id", "start_position", "remark", "play_time", *BOX_SCORE_STATISTICS,
-)
+_LINE_VALUES = ("start_position", "remark", "play_time", *BOX_SCORE_STATISTICS)
 
 
 def load_tables(sources: Sources, store: Store, tables: Sequence[TableSpec] = LEAGUE_TABLES) -> dict[str, int]:
@@ -137,10 +141,20 @@ def counts_report(spark: SparkSession, **columns: Mapping[str, int]) -> DataFram
     return spark.tvf.inline(F.array(*rows))
 
 
-def load_temporary(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Database:
-    """Load some tables, their parents among them, from Parquet sources into a temporary database."""
-    database = Database.temporary(spark)
-    load_tables(parquet_sources(spark, data_dir), database, tables)
+def keeping_line_values(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Raw rows without the box-score statistics and texts that are not ``wanted``."""
+    return rows.drop(*(name for name in _LINE_VALUES if name not in wanted))
+
+
+def load_temporary(
+    spark: SparkSession, data_dir: str, *tables: TableSpec, line_values: Sequence[str] = _LINE_VALUES
+) -> Database:
+    """Load some tables, their parents among them, from Parquet sources into a temporary database.
+
+    A job that reads only a few of the box scores' values names them as ``line_values``; the rest is not stored.
+    """
+    database, sources = Database.temporary(spark), parquet_sources(spark, data_dir)
+    load_tables(lambda name: keeping_line_values(sources(name), line_values), database, tables)
     return database
 
 
@@ -175,4 +189,4 @@ def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored box scores: per game and player, the first line with a stored game and a known team."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
-    return database.read(GAMES_DETAILS).select(*_LINE_COLUMNS)
+    return database.read(GAMES_DETAILS).select(*GAMES_DETAILS.key, ROW_NO, "team_id", *_LINE_VALUES)

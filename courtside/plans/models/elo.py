@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.weeks import week_start
 from courtside.league import read_league
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, OPPONENT, dated, decided, results, sides
-from courtside.scratch import LoopState, save_measured, scratch_path
+from courtside.plans.games import OPPONENT, dated, decided, results, sides
+from courtside.scratch import materialize, materialize_measured, save, scratch_path
 
 START_RATING = 1500.0
 K_FACTOR = 30.0
@@ -27,29 +28,17 @@ def weekly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     Weeks must follow one another, but within a week all teams of all leagues and seasons are updated in
     parallel. The number of steps is that of the weeks in the longest season and does not grow with the data.
     """
+    spark = games.sparkSession
     meetings, week_count = _weekly_meetings(games)
-    state = LoopState(games.sparkSession, "elo")
-    no_history = "CAST(array() AS array<struct<week_start: date, game_count: bigint, rating: double>>) AS history"
-    teams, _ = state.replace(meetings.select(*_TEAM).distinct().selectExpr("*", f"{START_RATING}D AS rating", no_history))
-    expectation = f"1 / (1 + pow(10, (their_rating - rating) / {RATING_SCALE}))"
-    outcome = [
-        F.expr("min(week_start) AS week_start"),
-        F.expr("sum(game_count) AS game_count"),
-        (k_factor * F.expr(f"sum(wins - game_count * ({expectation})) / sum(game_count)")).alias("gain"),
-    ]
-    for week_no in range(1, week_count + 1):
-        ratings = teams.select(*_TEAM, "rating")
-        this_week = lookup(meetings.where(f"week_no = {week_no}"), ratings, _TEAM)
-        gains = lookup(this_week, ratings.toDF(*_TEAM, "their_rating"), OPPONENT).groupBy(*_TEAM).agg(*outcome)
-        # A team's history has one entry per week of its season.
-        updated = teams.join(gains, _TEAM, "left").selectExpr(
-            *_TEAM,
-            "rating + coalesce(gain, 0) AS rating",
-            """if(gain IS NULL, history,
-                  array_append(history, struct(week_start, game_count, rating + gain AS rating))) AS history""",
-        )
-        teams, _ = state.replace(updated)
-    return teams.select(*_TEAM, F.inline("history")).select("season", "week_start", "team_id", "game_count", "rating")
+    # Each week's ratings are written once: they are the next step's input, and together they are the result.
+    history = scratch_path(spark, "elo")
+    start = meetings.select(*_TEAM).distinct().withColumn("rating", F.lit(START_RATING))
+    ratings = save(_after_week(start, meetings.where("week_no = 1"), k_factor), f"{history}/week_no=1")
+    for week_no in range(2, week_count + 1):
+        updated = _after_week(ratings, meetings.where(F.col("week_no") == week_no), k_factor)
+        ratings = save(updated, f"{history}/week_no={week_no}")
+    played = spark.read.schema(ratings.schema).parquet(history).where("game_count > 0")
+    return played.select("season", "week_start", "team_id", "game_count", "rating")
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,16 +46,30 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_elo(read_league(spark, data_dir).games)
 
 
+def _after_week(ratings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
+    """Every team's rating after one week's ``meetings``; ``game_count`` is null for a team that was idle."""
+    ratings = ratings.select(*_TEAM, "rating")
+    judged = lookup(lookup(meetings, ratings, _TEAM), ratings.toDF(*_TEAM, "their_rating"), OPPONENT)
+    surplus = f"wins - game_count / (1 + pow(10, (their_rating - rating) / {RATING_SCALE}))"
+    return (
+        judged.unionByName(ratings, allowMissingColumns=True)
+        .groupBy(*_TEAM)
+        .agg(
+            F.expr("min(week_start) AS week_start"),
+            F.expr("sum(game_count) AS game_count"),
+            F.expr(f"min(rating) + coalesce({k_factor} * sum({surplus}) / sum(game_count), 0) AS rating"),
+        )
+    )
+
+
 def _weekly_meetings(games: DataFrame) -> tuple[DataFrame, int]:
     """Results per team, opponent and week, with each season's weeks numbered from 1; and the highest number."""
     team_games = sides(dated(decided(games))).withColumn("week_start", week_start(DAY))
     meetings = results(team_games, *_TEAM, "opponent_id", "week_start").drop("points_for", "points_against")
-    calendar = (
-        team_games.select("season", "week_start")
-        .distinct()
-        .withColumn("week_no", F.row_number().over(Window.partitionBy("season").orderBy("week_start")))
-    )
-    # Sorted by week, the files let each step skip the other weeks' rows.
-    numbered = lookup(meetings, calendar, ["season", "week_start"]).sortWithinPartitions("week_no")
-    saved, measured = save_measured(numbered, scratch_path(games.sparkSession, "weeks"), last=F.max("week_no"))
-    return saved, measured["last"] or 0
+    meetings = materialize(meetings, "meetings")
+    week_no = F.row_number().over(Window.partitionBy("season").orderBy("week_start"))
+    calendar = meetings.select("season", "week_start").distinct().withColumn("week_no", week_no)
+    calendar, measured = materialize_measured(calendar, "calendar", last=F.max("week_no"))
+    # One partition per week, so that a step reads only its own games.
+    by_week = scratch_path(games.sparkSession, "weeks")
+    return save(lookup(meetings, calendar, ["season", "week_start"]), by_week, "week_no"), measured["last"] or 0

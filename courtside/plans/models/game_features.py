@@ -7,9 +7,10 @@ by the calendar.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.league import League
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, dated, decided, sides
+from courtside.plans.games import dated, decided, sides
 from courtside.scratch import materialize
 
 # Means are taken as if this many more games had been played with a value of 0. The share of real games

@@ -15,7 +15,7 @@ from courtside.league import League, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.solver import solve
 from courtside.plans.games import decided
-from courtside.scratch import materialize, save_measured, scratch_path
+from courtside.scratch import materialize, materialize_measured
 
 GAME_SECONDS = 2880
 PENALTY = 10.0
@@ -30,9 +30,7 @@ _DAMPING = 0.2
 def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float = LOSS_TOLERANCE) -> DataFrame:
     """Each player's ``impact`` in points per whole game played, and the ``home_edge`` common to all games."""
     games = decided(league.games).selectExpr("game_id", "team_id_home", "team_id_away", "pts_home - pts_away AS margin")
-    games, sums = save_measured(
-        games, scratch_path(games.sparkSession, "margins"), games=F.count("*"), squares=F.expr("sum(margin * margin)")
-    )
+    games, sums = materialize_measured(games, "margins", games=F.count("*"), squares=F.expr("sum(margin * margin)"))
     side = "CASE team_id WHEN team_id_home THEN 1 WHEN team_id_away THEN -1 ELSE 0 END"
     players = league.lines_of(games).selectExpr("game_id", "player_id", f"{side} * seconds / {GAME_SECONDS} AS weight", "margin")
     # The home edge is one more coefficient, with a null id, a weight of 1 in every game, and no penalty.

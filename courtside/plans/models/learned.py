@@ -6,9 +6,10 @@ Every job saves its model and its evaluation under ``model_dir``, by default a t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.weeks import week_start
 from courtside.league import League, read_league
-from courtside.plans.games import DAY, dated
+from courtside.plans.games import dated
 from courtside.plans.models.game_features import TEAM_FEATURES, game_features
 from courtside.plans.models.training import HELD_OUT_SEASON, PROBABILITY, QUANTITY, hold_out_trial
 
@@ -73,10 +74,9 @@ def score_examples(league: League) -> DataFrame:
 
 def week_examples(league: League) -> DataFrame:
     """One example per season, week and player with dated lines, labelled with the week's productivity."""
-    games = dated(league.games)
     weeks = (
-        league.lines_of(games.select("game_id", "season", DAY, week_start(DAY).alias("week_start")))
-        .groupBy("season", "week_start", "player_id")
+        dated(league.lines)
+        .groupBy("season", week_start(DAY).alias("week_start"), "player_id")
         .agg(
             F.sum("productivity").alias("productivity"),
             F.count_if("played").alias("appearances"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.neighbours import nearest_neighbours
-from courtside.scratch import save, save_measured, scratch_path
+from courtside.scratch import materialize_measured, save, scratch_path
 
 PROFILE = ("pts", "reb", "ast", "stl", "blk", "fg3a")
 MIN_APPEARANCES = 10
@@ -23,7 +23,7 @@ def player_profiles(lines: DataFrame) -> DataFrame:
         .where(F.col("appearances") >= MIN_APPEARANCES)
     )
     moments = {f"{moment}_{name}": F.expr(f"{moment}({name})") for name in PROFILE for moment in ("avg", "stddev_pop")}
-    means, measured = save_measured(means, scratch_path(lines.sparkSession, "profiles"), **moments)
+    means, measured = materialize_measured(means, "profiles", **moments)
     standardized = {
         name: (F.col(name) - measured[f"avg_{name}"]) / spread if (spread := measured[f"stddev_pop_{name}"]) else F.lit(0.0)
         for name in PROFILE

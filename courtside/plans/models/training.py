@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.scratch import materialize, save, save_measured, scratch_path
+from courtside.scratch import materialize, materialize_measured, save, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ def hold_out_trial(
     model_dir = model_dir or scratch_path(spark, "model")
     is_training = F.col("season") < season
     means = {group: F.avg(F.when(is_training & F.expr(group), F.col("label"))) for group in baseline_groups}
-    examples, training_means = save_measured(examples, scratch_path(spark, "examples"), **means)
+    examples, training_means = materialize_measured(examples, "examples", **means)
     held_out = examples.where(F.col("season") == season)
     if all(mean is None for mean in training_means.values()):
         return held_out.withColumn("estimate", F.lit(untrained).cast("double"))

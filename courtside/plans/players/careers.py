@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.sequences import Sequences
-from courtside.plans.games import DAY, dated
+from courtside.plans.games import dated
 
 FORM_GAMES = 5
 FORM_DAYS = 28

@@ -15,11 +15,11 @@ Candidates come from aggregates over blocking keys, so even a very common name f
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.names import name_words, one_slip_keys
 from courtside.league import PLAYER_SEASONS, TEAMS, UNKNOWN_ID, SourceLeague, read_league
 from courtside.operators.components import connected_components
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY
 from courtside.plans.quality.repeats import name_usage
 from courtside.scratch import materialize
 from courtside.session import run_together

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.box_score import productivity
+from courtside.functions.columns import DAY
 from courtside.league import GAMES_DETAILS, TEAMS, League, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.profiling import SKETCH_PRECISION
 from courtside.operators.ranking import with_rank
-from courtside.plans.games import DAY, dated
+from courtside.plans.games import dated
 
 ACTIVE_DAYS = 28
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.formulas import DEFAULT_EXPONENT, expected_points, home_win_probability
 from courtside.league import read_league
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, dated, decided
+from courtside.plans.games import dated, decided
 
 BANDS = 10
 

@@ -7,7 +7,7 @@ from courtside.functions.columns import ROW_NO
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import with_rank
-from courtside.scratch import save_measured, scratch_path
+from courtside.scratch import materialize_measured
 
 # Each checked statistic with its variance relative to a Poisson count. Points come in twos and threes.
 DISPERSION = {
@@ -33,7 +33,7 @@ def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
         "game_id", "player_id", ROW_NO, "team_id", *summed
     )
     sums = {name: F.sum(F.abs(name)) for name in summed}
-    timed, overall = save_measured(timed, scratch_path(lines.sparkSession, "timed-lines"), **sums)
+    timed, overall = materialize_measured(timed, "timed-lines", **sums)
     careers = timed.groupBy("player_id").agg(*(total.alias(f"career_{name}") for name, total in sums.items()))
 
     def expected(name: str) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.league import read_league
 from courtside.operators.asof import carry_forward
-from courtside.plans.games import DAY, dated, decided, results, sides
+from courtside.plans.games import dated, decided, results, sides
 from courtside.plans.loading.standings import published_records
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.league import League, read_league
 from courtside.operators.asof import as_of_join
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, dated, decided, sides
+from courtside.plans.games import dated, decided, sides
 from courtside.plans.loading.standings import published_records
 
 RECENT_GAMES = 5

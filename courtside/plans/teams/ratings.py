@@ -7,11 +7,12 @@ score is stored as 0 to 0 and lowers these means, except where only decided game
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.formulas import pythagorean, strength_factor
 from courtside.functions.text import team_code_key
 from courtside.league import TEAMS, read_league
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, IS_DECIDED, dated, decided, results, sides
+from courtside.plans.games import IS_DECIDED, dated, decided, results, sides
 
 TEAM_VENUE = ("season", "team_id", "venue")
 HALF_LIFE_DAYS = 30.0

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import DAY
 from courtside.functions.formulas import pythagorean
 from courtside.league import read_league
 from courtside.operators.joins import lookup
-from courtside.plans.games import DAY, OPPONENT, decided, season_meetings, season_records, sides
+from courtside.plans.games import OPPONENT, decided, season_meetings, season_records, sides
 from courtside.scratch import materialize
 
 

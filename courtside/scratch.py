@@ -8,7 +8,7 @@ own, which it removes when it ends.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -70,9 +70,9 @@ def removed_afterwards(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there. Never overwrites."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -81,8 +81,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
-def save_measured(rows: DataFrame, path: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`save`, and also return aggregates over the rows, gathered during the write."""
+def materialize_measured(rows: DataFrame, label: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, and also return aggregates over the rows, gathered during the write."""
+    return _save_measured(rows, scratch_path(rows.sparkSession, label), metrics)
+
+
+def _save_measured(rows: DataFrame, path: str, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
     if not metrics:
         return save(rows, path), {}
     observation = Observation()
@@ -101,7 +105,7 @@ class LoopState:
     def replace(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Save ``rows`` as the current state; return them, as saved, with the requested aggregates."""
         path = scratch_path(self._spark, self._label)
-        result = save_measured(rows, path, **metrics)
+        result = _save_measured(rows, path, metrics)
         if self._path is not None:
             _remove(self._spark, self._path)
         self._path = path

@@ -5,15 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside.sources.schemas import declared_schema
+
 # Takes the name of a source, such as "games", and returns its rows with their ``row_no``.
 Sources = Callable[[str], DataFrame]
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with whatever columns it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def parquet_sources(spark: SparkSession, data_dir: str) -> Sources:
     """The sources in a folder of Parquet tables. Each is opened when it is first asked for."""
     return functools.cache(functools.partial(read_source, spark, data_dir))
+
+
+def declared_sources(spark: SparkSession, data_dir: str) -> Sources:
+    """Like :func:`parquet_sources`, with just the known columns, so no job has to find out the files' schema."""
+    return functools.cache(lambda name: spark.read.schema(declared_schema(name)).parquet(f"{data_dir}/{name}.parquet"))

@@ -1,5 +1,6 @@
 """What a load needs from the place where keyed tables are kept."""
 
+import functools
 import logging
 from abc import ABC, abstractmethod
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import having_keys
-from courtside.operators.keys import TableSpec, enforce_keys
+from courtside.operators.joins import KeyFilter, having_keys
+from courtside.operators.keys import TableSpec, enforce_keys, with_parent
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +38,13 @@ class Store(ABC):
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows that have the table's columns, without any check, and return their number."""
 
-    def without_stored_keys(self, spec: TableSpec, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-        """The rows, one per key, whose key is not stored yet.
-
-        The stored keys are first narrowed to the leading key values at hand, which spares a small delivery
-        from shuffling the whole table. Those values are taken from ``origin`` where it is cheaper to read.
-        """
-        if not self.has_table(spec):
-            return rows
-        at_hand = (rows if origin is None else origin).select(spec.key[0])
-        return rows.join(having_keys(self.read(spec).select(*spec.key), at_hand), list(spec.key), "left_anti")
-
     def append_new(self, spec: TableSpec, incoming: DataFrame) -> int:
         """Store each new key's earliest row whose parents are stored, and return how many rows went in.
 
         The table is created if need be, and its layout stays as it is from then on. Stored rows never change,
         so repeating the call adds nothing, and repeating an interrupted call adds exactly what is lacking.
         """
-        rows = enforce_keys(incoming, spec, self.read)
+        rows = enforce_keys(incoming, spec, functools.cache(self.read))
         if self.has_table(spec):
             rows = align_to(self.without_stored_keys(spec, rows, incoming), self.read(spec).schema)
         else:
@@ -62,3 +52,23 @@ class Store(ABC):
         inserted = self.append(spec, rows)
         log.info("Stored %d new rows in %s", inserted, spec.name)
         return inserted
+
+    def without_stored_keys(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame) -> DataFrame:
+        """Those of ``rows``, which are one per key and come from ``delivery``, whose key is not stored yet."""
+        if not self.has_table(spec):
+            return rows
+        return rows.join(self._within_reach(spec, delivery).select(*spec.key), list(spec.key), "left_anti")
+
+    def _within_reach(self, spec: TableSpec, delivery: DataFrame) -> DataFrame:
+        """The stored rows that share their first key column with a delivered row.
+
+        This spares a small delivery from shuffling the whole table. Where that column decides the partition,
+        as a game decides the season of its lines, the other partitions are not even read.
+        """
+        at_hand = delivery.select(spec.key[0])
+        for link in spec.foreign_keys:
+            partition_by = [name for name in spec.partition_by if name in link.inherits]
+            if link.column == spec.key[0] and partition_by:
+                placed = with_parent(at_hand, link, self.read(link.parent)).select(link.column, *partition_by)
+                return KeyFilter(placed, partition_by).apply(self.read(spec))
+        return having_keys(self.read(spec), at_hand)

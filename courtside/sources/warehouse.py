@@ -11,7 +11,7 @@ from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,23 +68,20 @@ class Database(Store):
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*spec.partition_by)
         writer.option(_COMMIT_ATTEMPT, secrets.randbits(31)).parquet(self._folder(spec), mode="append")
-        self._refresh(spec)
+        self._announce_files(spec)
         return written.get["rows"]
 
-    def without_stored_keys(self, spec: TableSpec, rows: DataFrame, origin: DataFrame | None = None) -> DataFrame:
-        if self.has_table(spec):
-            # An interrupted write may have committed files that the catalog has not heard of.
-            self._refresh(spec)
-        return super().without_stored_keys(spec, rows, origin)
-
     def read(self, spec: TableSpec, *, among: DataFrame | None = None) -> DataFrame:
-        """The table's current rows.
+        """The table's rows as they are now; later writes do not show in the returned frame.
 
         ``among`` holds some of the key columns, and narrows the table to those keys before changes are applied.
         """
 
         def scan(table: TableSpec) -> DataFrame:
-            rows = self.spark.table(self._identifier(table))
+            # The catalog takes a partitioned table for infinitely large, which would make Spark broadcast the
+            # wrong side of a join. Reading the folder gives it the true size.
+            schema = self.spark.table(self._identifier(table)).schema
+            rows = self.spark.read.schema(schema).parquet(self._folder(table))
             return rows if among is None else having_keys(rows, among, match_nulls=True)
 
         if not self.has_table(spec):
@@ -94,7 +91,7 @@ class Database(Store):
         changes = scan(_changes_of(spec))
         # Keys never move between partitions; grouping by both lets a partition filter reach the changes.
         key = list(dict.fromkeys((*spec.key, *spec.partition_by)))
-        unchanged = lookup(scan(spec), changes.select(*key).distinct(), key, "left_anti", match_nulls=True)
+        unchanged = lookup(scan(spec), changes.select(*key), key, "left_anti", match_nulls=True)
         latest = last_per_key(changes, key, VERSION).where(~F.col(DELETED))
         return unchanged.unionByName(latest.drop(VERSION, DELETED))
 
@@ -104,15 +101,15 @@ class Database(Store):
             self.create_table(spec, rows.schema)
         return self.append(spec, rows)
 
-    def merge(self, spec: TableSpec, changes: DataFrame, version: int | Column) -> int:
-        """Insert or replace whole rows by key; where ``changes`` has a true ``DELETED`` column, delete.
+    def merge(self, spec: TableSpec, changes: DataFrame) -> int:
+        """Insert or replace whole rows, one per key; where ``changes`` has a true ``DELETED`` column, delete.
 
-        Of several changes to a key the highest ``version`` wins, so repeating a merge is harmless.
+        A later merge wins over an earlier one, so repeating a merge is harmless.
         """
         if not self.has_table(spec):
             self.create_table(spec, changes.drop(DELETED).schema)
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        stamped = changes.withColumns({DELETED: deleted, VERSION: F.lit(version).cast("long")})
+        stamped = changes.withColumns({DELETED: deleted, VERSION: F.lit(self._merge_count(spec)).cast("long")})
         return self.insert(_changes_of(spec), stamped)
 
     def replace_among(self, spec: TableSpec, keys: DataFrame | None, rows: DataFrame) -> int:
@@ -132,26 +129,25 @@ class Database(Store):
             .where("NOT _old <=> _new")
             .select(*spec.key, "_new.*", F.isnull("_new").alias(DELETED))
         )
-        return self.merge(spec, changes, self._next_version(spec))
+        return self.merge(spec, changes)
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> int:
         """Make ``rows``, one per key, the current rows of their keys; return how many were new or different."""
         return self.replace_among(spec, rows.select(*spec.key), rows)
 
-    def _next_version(self, spec: TableSpec) -> int:
-        """A version above that of every change merged into the table so far."""
-        if not self.has_table(_changes_of(spec)):
-            return 0
-        changes = self.spark.table(self._identifier(_changes_of(spec)))
-        return changes.agg(F.coalesce(F.max(VERSION) + 1, F.lit(0))).first()[0]
-
     def _identifier(self, spec: TableSpec) -> str:
         return f"{quoted(self.name)}.{quoted(spec.name)}"
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}"
 
-    def _refresh(self, spec: TableSpec) -> None:
+    def _merge_count(self, spec: TableSpec) -> int:
+        """How many merges have left changes in the table. Each has a partition of its own, numbered from 0."""
+        file_system, pattern = hadoop_path(self.spark.sparkContext, f"{self._folder(_changes_of(spec))}/{VERSION}=*")
+        return len(file_system.globStatus(pattern))
+
+    def _announce_files(self, spec: TableSpec) -> None:
+        """Make new files visible to those who query the table by name."""
         if spec.partition_by:
             self.spark.catalog.recoverPartitions(self._identifier(spec))
         else:
@@ -168,9 +164,9 @@ class Database(Store):
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return False
             raise
-        seasons_as_stored = {name: F.col(name).cast("long") for name in spec.partition_by}
-        self.create_table(spec, files.withColumns(seasons_as_stored).schema)
-        self._refresh(spec)
+        partitions_as_stored = {name: F.col(name).cast("long") for name in spec.partition_by}
+        self.create_table(spec, files.withColumns(partitions_as_stored).schema)
+        self._announce_files(spec)
         return True
 
 
@@ -180,4 +176,4 @@ def open_database(spark: SparkSession, database: str | Store) -> Store:
 
 
 def _changes_of(spec: TableSpec) -> TableSpec:
-    return replace(spec, name=f"{spec.name}_changes")
+    return replace(spec, name=f"{spec.name}_changes", partition_by=(VERSION, *spec.partition_by))

@@ -10,16 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from courtside.league import (
     GAMES,
     GAMES_DETAILS,
+    KNOWN_GAME,
     PLAYERS,
+    StoredLeague,
     incoming_box_score_players,
     incoming_box_scores,
     measured,
 )
-from courtside.operators.joins import having_keys, lookup
-from courtside.operators.keys import TableSpec
-from courtside.plans.leaders.refresh import WEEKLY_LEADERS, store_leaders
-from courtside.plans.leaders.weekly import WEEK, game_weeks, leaders_of, weekly_totals
-from courtside.scratch import save_measured, scratch_path
+from courtside.operators.joins import lookup
+from courtside.operators.keys import TableSpec, with_parent
+from courtside.plans.leaders.refresh import WEEKLY_LEADERS, recompute_weeks, store_leaders
+from courtside.plans.leaders.weekly import leaders_of, weekly_totals, with_week
+from courtside.scratch import materialize_measured
 from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
@@ -57,31 +59,25 @@ def update_leaders(database: Database, box_scores: DataFrame) -> None:
     New lines can only raise a total, so a week's next leaders are among its present leaders and the players
     with new lines, and only those are totalled. A negative line breaks that rule; then whole weeks are.
     """
-    weeks = game_weeks(database.read(GAMES))
-    arrived = (
-        lookup(measured(incoming_box_scores(box_scores)), weeks, GAMES.key)
-        .groupBy(*WEEKLY_LEADERS.key)
-        .agg(F.min("productivity").alias("lowest"))
+    key = WEEKLY_LEADERS.key
+    arrived = with_week(with_parent(measured(incoming_box_scores(box_scores)), KNOWN_GAME, database.read(GAMES)))
+    touched, found = materialize_measured(
+        arrived.groupBy(*key).agg(F.min("productivity").alias("lowest")),
+        "touched",
+        negative=F.expr("bool_or(lowest < 0)"),
+        seasons=F.collect_set("season"),
     )
-    touched, found = save_measured(
-        arrived, scratch_path(database.spark, "touched"), lowest=F.min("lowest"), since=F.min("season")
-    )
-    if found["since"] is None:
+    if found["negative"]:
+        recompute_weeks(database, touched)
         return
-    only_rises = found["lowest"] >= 0
-    recent = F.col("season") >= found["since"]
-    lines = lookup(measured(database.read(GAMES_DETAILS).where(recent)), weeks.where(recent), GAMES.key)
-    scope = touched.select(*(WEEKLY_LEADERS.key if only_rises else WEEK))
-    contenders = weekly_totals(having_keys(lines, scope, match_nulls=True))
-    touched_weeks = touched.select(*WEEK)
-    if only_rises:
-        contenders = (
-            leaders_of(contenders)
-            .unionByName(database.read(WEEKLY_LEADERS, among=touched_weeks))
-            .groupBy(*WEEKLY_LEADERS.key)
-            .agg(F.max("productivity").alias("productivity"))
-        )
-    database.replace_among(WEEKLY_LEADERS, touched_weeks, leaders_of(contenders))
+    lines = with_week(StoredLeague(database).lines.where(F.col("season").isin(found["seasons"])))
+    contenders = (
+        weekly_totals(lookup(lines, touched, key, "left_semi", match_nulls=True))
+        .select(*key, "productivity")
+        .unionByName(database.read(WEEKLY_LEADERS))
+    )
+    # A leader whose total did not rise is among the contenders twice.
+    database.replace_among(WEEKLY_LEADERS, None, leaders_of(contenders).distinct())
 
 
 def start_weekly_leaders(box_scores: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:

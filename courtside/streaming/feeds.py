@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.scratch import removed_afterwards, scratch_path
+from courtside.scratch import removed_afterwards
 from courtside.sources.schemas import declared_schema
 from courtside.sources.warehouse import Database
 
@@ -26,20 +26,16 @@ def start(
 ) -> StreamingQuery:
     """Call ``handle(batch, batch_id)`` at the interval ``every``; without one, catch up and then stop."""
 
-    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
-        # Handlers read a batch several times and join it to tables. Setting it aside runs the stream's own plan
-        # once, and hands it to the database's session, whose catalog cache follows the tables' writes.
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with removed_afterwards(database.spark):
-            path = scratch_path(database.spark, "batch")
-            batch.write.parquet(path)
-            handle(database.spark.read.schema(batch.schema).parquet(path), batch_id)
+            handle(batch, batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.queryName(f"{database.name}_{job}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{database.location}/_checkpoints/{job}")
-        .foreachBatch(handle_once_read)
+        .foreachBatch(handle_and_tidy)
         .trigger(**trigger)
         .start()
     )

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtside.functions.columns import ROW_NO
 from courtside.functions.formulas import pythagorean
-from courtside.league import GAMES, GAMES_DETAILS, KNOWN_TEAM, incoming_games
+from courtside.league import GAMES, GAMES_DETAILS, KNOWN_TEAM, RESULT_COLUMNS, incoming_games
 from courtside.operators.cleaning import impute
-from courtside.operators.joins import having_keys
+from courtside.operators.joins import KeyFilter
 from courtside.operators.keys import TableSpec
 from courtside.plans.games import sides
 from courtside.plans.quality.reconciliation import scores_against_lines
@@ -25,25 +25,25 @@ from courtside.streaming.feeds import start
 TEAM_RATINGS = TableSpec("team_ratings", key=TEAM_VENUE)
 SCORE_DIFFERENCES = TableSpec("score_differences", key=("game_id", "venue"))
 
+# The score check keeps its own narrow record of both feeds, so it can run beside the jobs that load them.
 # Lines can precede their game by any time, so unlike the box-score table this one takes them without it.
+RECEIVED_GAMES = TableSpec("received_games", key=GAMES.key, foreign_keys=GAMES.foreign_keys)
 RECEIVED_LINES = TableSpec("received_lines", key=GAMES_DETAILS.key, foreign_keys=(KNOWN_TEAM,))
 
 
 def start_team_ratings(games: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
     """Load arriving games, and rate anew the teams that they name at that venue in that season."""
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = incoming_games(batch)
+    def update(arrived: DataFrame, batch_id: int) -> None:
         database.append_new(GAMES, arrived)
         team_games = sides(database.read(GAMES))
-        if batch_id == 0:
-            # Games that were stored before the stream began count too.
-            database.replace_among(TEAM_RATINGS, None, _rated(team_games))
-        else:
-            touched = sides(arrived).select(*TEAM_VENUE)
-            database.replace_among(TEAM_RATINGS, touched, _rated(having_keys(team_games, touched)))
+        # The first batch rates all teams, so games that were stored before the stream began count too.
+        if batch_id > 0:
+            team_games = KeyFilter(sides(arrived).select(*TEAM_VENUE), GAMES.partition_by).apply(team_games)
+        ratings = venue_means(team_games).withColumn("expected_win_pct", pythagorean("offense", "defense"))
+        database.merge(TEAM_RATINGS, ratings)
 
-    return start(games, database, "team_ratings", update, every)
+    return start(incoming_games(games), database, "team_ratings", update, every)
 
 
 def start_score_check(
@@ -53,27 +53,24 @@ def start_score_check(
 
     Both feeds go through one query, so one writer sees them in one consistent order.
     """
-    line = F.struct(ROW_NO, *RECEIVED_LINES.key, "team_id", "pts")
-    both = games.select(F.struct("*").alias("game")).unionByName(
-        box_scores.select(line.alias("line")), allowMissingColumns=True
+    lines = impute(box_scores.select(ROW_NO, *RECEIVED_LINES.key, "team_id", "pts"))
+    both = (
+        impute(games.select(ROW_NO, *RESULT_COLUMNS))
+        .select(F.struct("*").alias("game"))
+        .unionByName(lines.select(F.struct("*").alias("line")), allowMissingColumns=True)
     )
 
     def check(batch: DataFrame, _batch_id: int) -> None:
-        new_games = incoming_games(batch.where("game IS NOT NULL").select("game.*"))
-        new_lines = impute(batch.where("line IS NOT NULL").select("line.*"))
-        run_together(
+        new_games, new_lines = (batch.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("game", "line"))
+        touched, *_ = run_together(
             database.spark,
-            partial(database.append_new, GAMES, new_games),
+            partial(KeyFilter, batch.selectExpr("coalesce(game.game_id, line.game_id) AS game_id")),
+            partial(database.append_new, RECEIVED_GAMES, new_games),
             partial(database.append_new, RECEIVED_LINES, new_lines),
         )
-        touched = new_games.select("game_id").union(new_lines.select("game_id"))
         compared = scores_against_lines(
-            database.read(GAMES, among=touched), database.read(RECEIVED_LINES, among=touched)
+            touched.apply(database.read(RECEIVED_GAMES)), touched.apply(database.read(RECEIVED_LINES))
         )
-        database.replace_among(SCORE_DIFFERENCES, touched, compared.where("line_pts <> game_pts"))
+        database.replace_among(SCORE_DIFFERENCES, touched.keys, compared.where("line_pts <> game_pts"))
 
     return start(both, database, "score_check", check, every)
-
-
-def _rated(team_games: DataFrame) -> DataFrame:
-    return venue_means(team_games).withColumn("expected_win_pct", pythagorean("offense", "defense"))

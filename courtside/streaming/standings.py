@@ -27,5 +27,5 @@ def start_latest_standings(ranking: DataFrame, database: Database, every: str |
         .select(*LATEST_STANDINGS.key, ROW_NO, "standingsdate", "games_played", "wins", "losses")
     )
     return start(
-        latest, database, "latest_standings", lambda batch, _: database.upsert(LATEST_STANDINGS, batch), every, "update"
+        latest, database, "latest_standings", lambda batch, _: database.merge(LATEST_STANDINGS, batch), every, "update"
     )
