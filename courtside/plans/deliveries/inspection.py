@@ -9,7 +9,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.keys import first_per_key
 from courtside.operators.sequences import Sequences, heavy_values
 from courtside.scratch import save, scratch_path
-from courtside.sources.drops import FILE, field_value, file_headers, split_lines
+from courtside.sources.drops import FILE, field_text, file_headers, split_lines
 from courtside.sources.raw import read_source
 
 _UNREADABLE = ("bad_header", "bad_quoting", "too_many_fields")
@@ -23,7 +23,7 @@ def column_types(drop_lines: DataFrame) -> DataFrame:
         split_lines(drop_lines, file_headers(drop_lines))
         .where(F.col("verdict").isin("header", "readable"))
         .select(*FILE, "fields", is_data.alias("is_data"), F.posexplode("header").alias("index", "column_name"))
-        .withColumn("text", F.when(F.col("is_data"), field_value(F.col("index"))))
+        .withColumn("text", F.when(F.col("is_data"), csv_text.unless_missing(field_text(F.col("index")))))
     )
     forms = F.bit_or(F.when(F.col("is_data"), csv_text.value_form(F.col("text"))))
     return cells.groupBy(*FILE, (F.col("index") + 1).alias("column_no"), "column_name").agg(

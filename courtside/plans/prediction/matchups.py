@@ -108,8 +108,8 @@ def predict_game(
 def answer_requests(database: Database, requests: DataFrame, ratings: DataFrame) -> int:
     """Append an answer to the predictions table for each request id that has none; return their number."""
     # Rows with one request id are copies, so a plain distinct, which reduces before the shuffle, removes them.
-    unanswered = database.without_stored_keys(PREDICTIONS, requests.distinct(), requests)
-    return database.insert(PREDICTIONS, predict(unanswered, ratings).select("request_id", *ESTIMATES, "status"))
+    answers = predict(requests.distinct(), ratings).select("request_id", *ESTIMATES, "status")
+    return database.append_clean(PREDICTIONS, answers, requests)
 
 
 def with_sentences(predictions: DataFrame) -> DataFrame:

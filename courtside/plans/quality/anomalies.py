@@ -36,22 +36,21 @@ def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     timed, overall = materialize_measured(timed, "timed-lines", **sums)
     careers = timed.groupBy("player_id").agg(*(total.alias(f"career_{name}") for name, total in sums.items()))
 
-    def expected(name: str) -> Column:
+    def evidence(name: str) -> str:
         prior = PRIOR_SECONDS * ((overall[name] or 0) + 1) / (overall["seconds"] or 1)
-        return F.expr(f"seconds * (career_{name} - abs({name}) + {prior:e}) / (career_seconds - seconds + {PRIOR_SECONDS})")
+        return f"'{name}', {name}, career_{name} - abs({name}) + {prior:e}, {DISPERSION[name]:e}"
 
-    judged = (
+    each_statistic = f"stack({len(DISPERSION)}, {', '.join(map(evidence, DISPERSION))})"
+    line = ("game_id", "player_id", ROW_NO, "team_id")
+    worst = (
         lookup(timed, careers, ["player_id"])
-        .withColumns({f"expected_{name}": expected(name) for name in DISPERSION})
-        .withColumns({f"surprise_{name}": _surprise(name) for name in DISPERSION})
-        .where(F.greatest(*(f"surprise_{name}" for name in DISPERSION)) >= threshold)
-    )
-    findings = (
-        f"struct(surprise_{name} AS surprise, '{name}' AS statistic, {name} AS observed, expected_{name} AS expected)"
-        for name in DISPERSION
-    )
-    worst = judged.withColumn("worst", F.expr(f"greatest({', '.join(findings)})")).selectExpr(
-        "game_id", "player_id", ROW_NO, "team_id", "seconds AS seconds_played", "worst.*"
+        .selectExpr("*", f"{each_statistic} AS (statistic, observed, elsewhere, dispersion)")
+        .withColumn("expected", F.expr(f"seconds * elsewhere / (career_seconds - seconds + {PRIOR_SECONDS})"))
+        .withColumn("surprise", _surprise())
+        .where(F.col("surprise") >= threshold)
+        .groupBy(*line, F.col("seconds").alias("seconds_played"))
+        .agg(F.max(F.struct("surprise", "statistic", "observed", "expected")).alias("worst"))
+        .select(*line, "seconds_played", "worst.*")
     )
     return with_rank(worst.withColumn("queue", F.lit(0)), ["queue"], "surprise", "review_rank").drop("queue")
 
@@ -61,7 +60,7 @@ def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return implausible_lines(read_league(spark, data_dir).lines)
 
 
-def _surprise(name: str) -> Column:
+def _surprise() -> Column:
     """The size of the deviance residual. A negative count is impossible, and so infinitely surprising."""
-    deviance = f"2 * (coalesce({name} * ln(try_divide({name}, expected_{name})), 0) - {name} + expected_{name})"
-    return F.expr(f"if({name} < 0, double('inf'), sqrt(abs({deviance}) / {DISPERSION[name]:e}))")
+    deviance = "2 * (coalesce(observed * ln(try_divide(observed, expected)), 0) - observed + expected)"
+    return F.expr(f"if(observed < 0, double('inf'), sqrt(abs({deviance}) / dispersion))")

@@ -44,19 +44,18 @@ def read_csv(
     declared = {ROW_NO: "bigint", **{name.lower(): kind for name, kind in (types or {}).items()}}
     text = _scan(spark, path, multiline)
     names = [name.lower() for name in text.columns]
-    columns = [
-        _convert(csv_text.unless_missing(as_column(name)), declared.get(name, "string")).alias(name)
-        for name in names
-    ]
+    columns = [_convert(as_column(name), declared.get(name, "string")).alias(name) for name in names]
     rows = materialize(text.select(*columns), "csv") if ROW_NO in names else _in_file_order(text, columns)
     return _with_inferred_types(rows, [name for name in names if name not in declared])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads.
+
+    Files with line breaks in their text cannot be split, so ``rows_per_file`` can keep them small.
+    """
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
@@ -72,14 +71,18 @@ def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
 
 
 def _convert(text: Column, type_name: str) -> Column:
-    """Read declared numbers as export tools write them: with all 64 bits, as "2019.0" or as ".5"."""
+    """Read declared numbers as export tools write them: with all 64 bits, as "2019.0" or as ".5".
+
+    One look at the last character turns away both the missing-value tokens and Java's literals, such as "3d",
+    without the cost of a failed cast. It also keeps a wide table's generated code small enough to be compiled.
+    """
+    ends_like_a_number = F.substring(F.rtrim(text), -1, 1) <= "9"
     if type_name == "bigint":
-        whole = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        whole = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).when(ends_like_a_number, text)
         return whole.try_cast("bigint")
     if type_name == "double":
-        has_java_suffix = F.substring(F.rtrim(text), -1, 1).isin("d", "D", "f", "F")
-        return F.when(~has_java_suffix, text.try_cast("double"))
-    return csv_text.parse(text, type_name)
+        return F.when(ends_like_a_number | text.endswith("Infinity"), text.try_cast("double"))
+    return csv_text.unless_missing(text) if type_name == "string" else csv_text.parse(text, type_name)
 
 
 def _in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:

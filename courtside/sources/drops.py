@@ -52,9 +52,9 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(with_fields, headers, FILE).withColumn("verdict", verdict)
 
 
-def field_value(index: Column) -> Column:
-    """The unquoted value at a zero-based index of ``fields``; null where it is absent or missing."""
-    return csv_text.unless_missing(csv_text.unquote(F.get("fields", index)))
+def field_text(index: Column) -> Column:
+    """The unquoted text at a zero-based index of ``fields``; null where the line has no such field."""
+    return csv_text.unquote(F.get("fields", index))
 
 
 def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataFrame:
@@ -71,8 +71,14 @@ def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataF
         .withColumn("header", F.transform("header", F.lower))
         .select(*FILE, "header_row_no", "header_width", indexes.alias("indexes"))
     )
-    values = (field_value(F.get("indexes", place)).alias(name) for place, name in enumerate(columns))
-    return split_lines(lines, headers).where("verdict = 'readable'").select(ROW_NO, "drop_id", *values)
+    # A loop over the columns: written out for each of them, the generated code would be too long to be compiled.
+    texts = F.transform(F.transform("indexes", field_text), csv_text.unless_missing)
+    return (
+        split_lines(lines, headers)
+        .where("verdict = 'readable'")
+        .withColumn("texts", texts)
+        .select(ROW_NO, "drop_id", *(F.get("texts", place).alias(name) for place, name in enumerate(columns)))
+    )
 
 
 def read_typed(lines: DataFrame, file_name: str, types: Mapping[str, str]) -> DataFrame:

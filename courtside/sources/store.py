@@ -44,21 +44,22 @@ class Store(ABC):
         The table is created if need be, and its layout stays as it is from then on. Stored rows never change,
         so repeating the call adds nothing, and repeating an interrupted call adds exactly what is lacking.
         """
-        rows = enforce_keys(incoming, spec, functools.cache(self.read))
+        return self.append_clean(spec, enforce_keys(incoming, spec, functools.cache(self.read)), incoming)
+
+    def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:
+        """Like :meth:`append_new`, for rows that are already one per key and have their parents.
+
+        If they come from a ``delivery`` that may be much smaller than the table, name it.
+        """
         if self.has_table(spec):
-            rows = align_to(self.without_stored_keys(spec, rows, incoming), self.read(spec).schema)
+            stored = self.read(spec) if delivery is None else self._within_reach(spec, delivery)
+            rows = align_to(rows.join(stored.select(*spec.key), list(spec.key), "left_anti"), stored.schema)
         else:
             self.create_table(spec, rows.schema)
         inserted = self.append(spec, rows)
         log.info("Stored %d new rows in %s", inserted, spec.name)
         return inserted
 
-    def without_stored_keys(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame) -> DataFrame:
-        """Those of ``rows``, which are one per key and come from ``delivery``, whose key is not stored yet."""
-        if not self.has_table(spec):
-            return rows
-        return rows.join(self._within_reach(spec, delivery).select(*spec.key), list(spec.key), "left_anti")
-
     def _within_reach(self, spec: TableSpec, delivery: DataFrame) -> DataFrame:
         """The stored rows that share their first key column with a delivered row.
 
