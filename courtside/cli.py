@@ -7,23 +7,29 @@ import os
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.formulas import DEFAULT_EXPONENT
 from courtside.jobs import available_jobs
+from courtside.league import StoredLeague
+from courtside.plans.leaders.refresh import WEEKLY_LEADERS, refresh_leaders
 from courtside.plans.leaders.report import DEFAULT_SEASON, report_lines, report_text
 from courtside.plans.leaders.weekly import find_weekly_leaders
+from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import load_sources
+from courtside.plans.loading.publish import publish_league
 from courtside.plans.prediction.matchups import predict_game, with_sentences
 from courtside.plans.profiling.summaries import preview_sources, summarize_sources
 from courtside.session import build_session
 from courtside.sources.csv_files import csv_sources
+from courtside.sources.drops import drop_sources
 from courtside.sources.jdbc import SqlDatabase
-from courtside.sources.raw import Sources, parquet_sources
+from courtside.sources.raw import Sources, parquet_sources, read_source
 from courtside.sources.store import Store
-from courtside.sources.warehouse import Database
+from courtside.sources.warehouse import CatalogDatabase
 from courtside.streaming import box_scores, requests, results, standings
 from courtside.streaming.feeds import read_feed
+from courtside.views import register_league
 
 # JDBC credentials are taken from these environment variables, which keeps them out of process listings.
 CREDENTIAL_VARIABLES = {"user": "COURTSIDE_JDBC_USER", "password": "COURTSIDE_JDBC_PASSWORD"}
@@ -43,7 +49,23 @@ _SCREEN_ROWS = 200
 
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load teams, players, games and box scores into five keyed tables; stored rows are never changed."""
-    load_sources(_sources(spark, options), _store(spark, options), verify=options.verify).show(truncate=False)
+    _show(load_sources(_sources(spark, options), _store(spark, options), verify=options.verify))
+    return 0
+
+
+def correct(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Let later versions of box-score lines replace the stored ones, and refresh the stored leaders, if any."""
+    database = _database(spark, options)
+    replacements = apply_corrections(database, _sources(spark, options)("games_details"))
+    if database.has_table(WEEKLY_LEADERS):
+        refresh_leaders(database, replacements)
+    print(f"Lines replaced: {replacements.count()}")
+    return 0
+
+
+def publish(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Copy a loaded league to a SQL database, with its keys; rows that are there already are skipped."""
+    publish_league(StoredLeague(_database(spark, options)), _store(spark, options))
     return 0
 
 
@@ -70,21 +92,24 @@ def predict(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run Spark SQL on the five loaded tables; yearweek, pythagorean and log5 are available as functions."""
+    register_league(spark, StoredLeague(_store(spark, options)))
+    _deliver(spark.sql(options.query), options)
+    return 0
+
+
 def profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Preview the five raw sources and summarize their columns."""
     sources = _sources(spark, options)
-    preview_sources(spark, sources).select("table_name", "place", "row_text").show(_SCREEN_ROWS, truncate=False)
-    summarize_sources(spark, sources).show(_SCREEN_ROWS, truncate=False)
+    _show(preview_sources(spark, sources).select("table_name", "place", "row_text"))
+    _show(summarize_sources(spark, sources))
     return 0
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one of the ready-made jobs on a folder of Parquet sources."""
-    result = available_jobs()[options.job](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    _deliver(available_jobs()[options.job](spark, options.data_dir), options)
     return 0
 
 
@@ -92,7 +117,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Keep tables current from Parquet files arriving in <feed_dir>/<source>."""
     start, feeds = STREAMS[options.job]
     streams = [read_feed(spark, f"{options.feed_dir}/{source}", source) for source in feeds]
-    start(*streams, Database(spark, options.database, options.location), options.every).awaitTermination()
+    start(*streams, _database(spark, options), options.every).awaitTermination()
     return 0
 
 
@@ -107,20 +132,37 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
     if options.format == "parquet":
         return parquet_sources(spark, options.data_dir)
+    if options.format == "drops":
+        return drop_sources(read_source(spark, options.data_dir, "drop_lines"))
     return csv_sources(spark, options.data_dir, multiline=options.multiline)
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> CatalogDatabase:
+    return CatalogDatabase(spark, options.database, options.location)
+
+
 def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.jdbc_url is None:
-        return Database(spark, options.database, options.location)
+        return _database(spark, options)
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
     return SqlDatabase(spark, options.jdbc_url, credentials)
 
 
+def _show(result: DataFrame) -> None:
+    result.show(_SCREEN_ROWS, truncate=False)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        _show(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     files, catalog, jdbc, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     files.add_argument("data_dir", nargs="?", default=".", help="folder of the sources (default: the current one)")
-    files.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    files.add_argument("--format", choices=("csv", "parquet", "drops"), default="csv")
     files.add_argument("--multiline", action="store_true", help="allow line breaks in quoted CSV text")
     catalog.add_argument("--database", default="league", help="catalog database (default: %(default)s)")
     catalog.add_argument("--location", help="the database's folder (default: in Spark's warehouse folder)")
@@ -137,7 +179,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(load, files, catalog, jdbc).add_argument("--verify", action="store_true", help="check with a second pass")
+    add(correct, files, catalog)
+    add(publish, catalog).add_argument("jdbc_url")
     add(leaders, catalog, jdbc, output).add_argument("--season", type=int, default=DEFAULT_SEASON)
+    add(sql, catalog, jdbc, output).add_argument("query")
     add(profile, files)
 
     predicting = add(predict, catalog, jdbc)

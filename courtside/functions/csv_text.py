@@ -65,6 +65,11 @@ def value_form(text: Column) -> Column:
     )
 
 
+def with_gap(forms: Column) -> Column:
+    """The forms seen in a column, if any, together with that of a missing value."""
+    return F.zeroifnull(forms).bitwiseOR(_MISSING)
+
+
 def inferred_type(forms: Column) -> Column:
     """The narrowest of long, double, boolean and string that holds all the forms seen in a column.
 

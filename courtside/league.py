@@ -181,12 +181,12 @@ class SourceLeague(League):
             GAMES: ("games", incoming_games),
             GAMES_DETAILS: ("games_details", incoming_box_scores),
         }[spec]
-        return _in_season(enforce_keys(prepare(self.sources(source)), spec, self._parent), self.season)
+        return _in_season(enforce_keys(prepare(self.sources(source)), spec, self.parent_table), self.season)
 
     @cached_property
     def games(self) -> DataFrame:
         results = impute(self.sources("games").select(ROW_NO, *RESULT_COLUMNS))
-        return _in_season(enforce_keys(results, GAMES, self._parent).drop(ROW_NO), self.season)
+        return _in_season(enforce_keys(results, GAMES, self.parent_table).drop(ROW_NO), self.season)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -197,7 +197,7 @@ class SourceLeague(League):
         lines = measured(impute(self.sources("games_details")))
         if self.season is not None:
             lines = lookup(lines, self.games.select("game_id"), GAMES.key, "left_semi")
-        return enforce_keys(lines, replace(GAMES_DETAILS, foreign_keys=(KNOWN_TEAM,)), self._parent)
+        return enforce_keys(lines, replace(GAMES_DETAILS, foreign_keys=(KNOWN_TEAM,)), self.parent_table)
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         # Knowing who is asked for keeps everyone else's names out of the shuffle.
@@ -208,13 +208,14 @@ class SourceLeague(League):
         )
         return lookup(rows, _first_names(roster, box_scores).select("player_id", "player_name"), PLAYERS.key)
 
+    def parent_table(self, spec: TableSpec) -> DataFrame:
+        """As much of the teams or the games as a foreign key needs."""
+        return self._team_ids if spec == TEAMS else self.games
+
     @cached_property
     def _team_ids(self) -> DataFrame:
         return impute(self.sources("teams").select("team_id")).distinct()
 
-    def _parent(self, spec: TableSpec) -> DataFrame:
-        return self._team_ids if spec == TEAMS else self.games
-
     def _player_ids(self) -> DataFrame:
         return impute(self.sources("games_details").select("player_id"))
 

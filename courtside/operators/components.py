@@ -44,6 +44,6 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours to the smallest of them, and keep only that one for the node."""
-    return lookup(links, _smallest_neighbours(links), ["node"]).selectExpr(
+    return lookup(links, _smallest_neighbours(links), ["node"], "left").selectExpr(
         "if(root = smallest, node, root) AS node", "smallest AS root", "root <> smallest AS moved"
     )

@@ -20,7 +20,8 @@ def lookup(
     """Join ``rows``, in which one key may be very frequent, to the matching row of ``table``.
 
     ``on`` names the shared key columns, or maps columns of ``rows`` to columns of ``table``. The result has
-    the columns of ``rows`` followed by the other columns of ``table``.
+    the columns of ``rows`` followed by the other columns of ``table``. Where every row has a match, prefer a
+    left join: it rules out that Spark broadcasts ``rows`` on the strength of a poor size estimate.
 
     Every league table grows with the data, so there is no broadcast hint: Spark broadcasts a side when its
     measured size is under the session's threshold, and shuffles otherwise. Adaptive execution then splits a

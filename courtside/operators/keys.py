@@ -36,6 +36,11 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def checked_keys(self) -> list[ForeignKey]:
+        """The foreign keys that a row can break."""
+        return [foreign_key for foreign_key in self.foreign_keys if foreign_key.checked]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str = ROW_NO) -> DataFrame:
     """Keep each key's whole row with the lowest ``order``, which must be filled and tell the rows apart."""
@@ -77,9 +82,8 @@ def with_parent(rows: DataFrame, foreign_key: ForeignKey, parent: DataFrame) ->
 
 def without_orphans(rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     """Keep the rows all of whose parents exist in the tables that ``read`` returns."""
-    for foreign_key in spec.foreign_keys:
-        if foreign_key.checked:
-            rows = with_parent(rows, foreign_key, read(foreign_key.parent))
+    for foreign_key in spec.checked_keys:
+        rows = with_parent(rows, foreign_key, read(foreign_key.parent))
     return rows
 
 
@@ -89,12 +93,11 @@ def enforce_keys(rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec], D
     An orphan must not occupy its key, so parents are checked first. A foreign key inside the primary key
     treats all rows of a key alike, so that check waits until the repeats are gone.
     """
-    checked = [foreign_key for foreign_key in spec.foreign_keys if foreign_key.checked]
-    for foreign_key in checked:
+    for foreign_key in spec.checked_keys:
         if foreign_key.column not in spec.key:
             rows = with_parent(rows, foreign_key, read(foreign_key.parent))
     rows = first_per_key(rows, spec.key)
-    for foreign_key in checked:
+    for foreign_key in spec.checked_keys:
         if foreign_key.column in spec.key:
             rows = with_parent(rows, foreign_key, read(foreign_key.parent))
     return rows

@@ -78,6 +78,8 @@ def _curve_placer(
     random = np.random.default_rng(seed)
     rotations = [np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0] for _ in range(curves)]
     shifts = random.uniform(-1, 1, size=(curves, dimensions)) + _EXTENT
+    # A cell's number interleaves the bits of its coordinates.
+    place_values = 1 << np.arange(bits * dimensions).reshape(bits, dimensions)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,10 +87,9 @@ def _curve_placer(
             for curve, (rotation, shift) in enumerate(zip(rotations, shifts)):
                 scaled = (vectors @ rotation + shift) / (2 * _EXTENT) * 2**bits
                 grid = np.clip(scaled, 0, 2**bits - 1).astype(np.int64)
-                cells = sum(((grid >> bit) & 1) @ (1 << (bit * dimensions + np.arange(dimensions))) for bit in range(bits))
-                yield batch.append_column("curve", pa.array(np.full(len(cells), curve))).append_column(
-                    "cell", pa.array(cells)
-                )
+                cells = sum(((grid >> bit) & 1) @ place_values[bit] for bit in range(bits))
+                on_curve = batch.append_column("curve", pa.array(np.full(len(cells), curve)))
+                yield on_curve.append_column("cell", pa.array(cells))
 
     return place
 

@@ -41,11 +41,13 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
     """One row per column: the exact number of filled values, and a sketch's estimate of the distinct ones."""
 
     def measures(field: T.StructField) -> list[Column]:
-        filled = ~is_missing(field)
-        sketch = F.hll_sketch_agg(F.when(filled, F.xxhash64(quoted(field.name))), SKETCH_PRECISION)
-        return [F.count_if(filled).alias("filled_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
+        sketch = F.hll_sketch_agg(quoted(field.name), SKETCH_PRECISION)
+        filled_count = F.count(quoted(field.name))
+        return [filled_count.alias("filled_count"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
 
-    return _per_column(rows, measures)
+    # Sketches are updated outside generated code, so the values are hashed in a step of their own.
+    hashes = (F.when(~is_missing(field), F.xxhash64(quoted(field.name))).alias(field.name) for field in rows.schema)
+    return _per_column(rows.select(*hashes), measures)
 
 
 def frequent_values(rows: DataFrame, share: float = 0.01) -> DataFrame:
@@ -103,14 +105,38 @@ def mismatch_counts(
     return rows.agg(F.array(*map(compared, pairs, pairs.values())).alias("pairs")).select(F.inline("pairs"))
 
 
+def orphan_counts(values: DataFrame, known: DataFrame) -> DataFrame:
+    """One row on how the single column of ``values`` refers to that of ``known``.
+
+    It counts all rows, those that are null, those with a value that is not known, and the distinct such values.
+    """
+    tally = (
+        values.toDF("value")
+        .withColumn("is_known", F.lit(False))
+        .unionByName(known.toDF("value").withColumn("is_known", F.lit(True)))
+        .groupBy("value")
+        .agg(F.expr("count_if(NOT is_known) AS uses"), F.expr("value IS NOT NULL AND NOT any(is_known) AS unknown"))
+    )
+    return tally.agg(
+        F.zeroifnull(F.sum("uses")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull("value"), F.col("uses")))).alias("missing_count"),
+        F.zeroifnull(F.sum(F.when(F.col("unknown"), F.col("uses")))).alias("orphan_count"),
+        F.count_if("unknown").alias("unknown_values"),
+    )
+
+
 def rows_with(rows: DataFrame, column: str, value: Any) -> DataFrame:
     """All rows of one key; none for ``None``. The condition is pushed down to the files."""
     return rows.where(as_column(column) == F.lit(value))
 
 
 def preview(rows: DataFrame, count: int = 5, order: str = ROW_NO) -> DataFrame:
-    """The first rows in file order. Each task keeps only its own first few; nothing is sorted."""
-    return rows.orderBy(order).limit(count)
+    """The first rows in file order.
+
+    Only the ``order`` column is searched. Its bound is pushed down to the files, which skip nearly all the rest.
+    """
+    last = max((row[0] for row in rows.select(order).orderBy(order).take(count)), default=None)
+    return rows.where(F.col(order) <= F.lit(last)).orderBy(order).limit(count)
 
 
 def first_values(rows: DataFrame, columns: Sequence[str], order: str = ROW_NO) -> DataFrame:

@@ -44,4 +44,4 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
         .rows()
         .select(*group, score, F.expr("_as_good - _tied + 1").alias(name))
     )
-    return lookup(rows, ranks, [*group, score], match_nulls=True)
+    return lookup(rows, ranks, [*group, score], "left", match_nulls=True)

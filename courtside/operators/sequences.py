@@ -103,7 +103,7 @@ class Sequences:
                 .withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier), F.lit(0)))
             )
             return (
-                lookup(rows, carried, [*self.group, SLICE], match_nulls=True)
+                lookup(rows, carried, [*self.group, SLICE], "left", match_nulls=True)
                 .withColumn(name, F.col("_carried") + so_far(SLICE))
                 .drop("_carried")
             )
@@ -122,10 +122,38 @@ class Sequences:
         def across_slices(rows: DataFrame) -> DataFrame:
             daily = rows.groupBy(*self.group, day).agg(F.sum(value).alias(name))
             totals = daily.withColumn(name, F.sum(name).over(span))
-            return lookup(rows, totals, [*self.group, day], match_nulls=True)
+            return lookup(rows, totals, [*self.group, day], "left", match_nulls=True)
 
         return self._transform(lambda rows: rows.withColumn(name, F.sum(value).over(span)), across_slices)
 
+    def runs(self, state: str, wanted: Column | None = None) -> DataFrame:
+        """One row per longest run of rows with an equal, non-null ``state``; if given, only the ``wanted`` ones.
+
+        A run has its ``run_no``, from 1 within the group, and its ``row_count``. The first order column is a date,
+        and gives the run's ``first_date`` and ``last_date`` and the following row's, ``next_date``.
+        """
+        day = self.order[0]
+
+        def boundaries(window: WindowSpec) -> dict[str, Column]:
+            return {
+                "_starts_run": ~F.col(state).eqNullSafe(F.lag(state).over(window)),
+                "next_date": F.when(F.lead(state).over(window) != F.col(state), F.lead(day).over(window)),
+            }
+
+        marked = self.with_neighbours(boundaries, reach=1)
+        return (
+            (marked if wanted is None else marked.where(wanted))
+            .with_running_total("run_no", F.col("_starts_run").cast("long"))
+            .rows()
+            .groupBy(*self.group, "run_no", state)
+            .agg(
+                F.min(day).alias("first_date"),
+                F.max(day).alias("last_date"),
+                F.count("*").alias("row_count"),
+                F.max("next_date").alias("next_date"),
+            )
+        )
+
     def _transform(
         self, whole: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]
     ) -> "Sequences":

@@ -1,6 +1,6 @@
 """Checks on delivered files: column types, unreadable lines and changed headers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import csv_text
@@ -9,7 +9,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.keys import first_per_key
 from courtside.operators.sequences import Sequences, heavy_values
 from courtside.scratch import save, scratch_path
-from courtside.sources.drops import FILE, field_text, file_headers, split_lines
+from courtside.sources.drops import FILE, file_headers, split_lines
 from courtside.sources.raw import read_source
 
 _UNREADABLE = ("bad_header", "bad_quoting", "too_many_fields")
@@ -17,19 +17,30 @@ _UNREADABLE = ("bad_header", "bad_quoting", "too_many_fields")
 
 def column_types(drop_lines: DataFrame) -> DataFrame:
     """The type of each column of each file, judged from all its values, with their counts."""
-    is_data = F.col("verdict") == "readable"
-    # Header lines stay in as rows without a value, so that a file without readable lines still has its columns.
-    cells = (
-        split_lines(drop_lines, file_headers(drop_lines))
-        .where(F.col("verdict").isin("header", "readable"))
-        .select(*FILE, "fields", is_data.alias("is_data"), F.posexplode("header").alias("index", "column_name"))
-        .withColumn("text", F.when(F.col("is_data"), csv_text.unless_missing(field_text(F.col("index")))))
+    headers = file_headers(drop_lines)
+    # Only the fields that a line has are looked at. Those that short lines lack follow from the counts.
+    seen = (
+        split_lines(drop_lines, headers)
+        .where("verdict = 'readable'")
+        .select(*FILE, F.posexplode("fields").alias("index", "field"))
+        .withColumn("text", csv_text.unless_missing(csv_text.unquote(F.col("field"))))
+        .groupBy(*FILE, "index")
+        .agg(
+            F.count("*").alias("field_count"),
+            F.count("text").alias("value_count"),
+            F.bit_or(csv_text.value_form(F.col("text"))).alias("forms"),
+        )
     )
-    forms = F.bit_or(F.when(F.col("is_data"), csv_text.value_form(F.col("text"))))
-    return cells.groupBy(*FILE, (F.col("index") + 1).alias("column_no"), "column_name").agg(
-        csv_text.inferred_type(forms).alias("inferred_type"),
-        F.count("text").alias("value_count"),
-        (F.count_if("is_data") - F.count("text")).alias("missing_count"),
+    # Every readable line has a first field. The window holds one row per column of the header.
+    line_count = F.max("field_count").over(Window.partitionBy(*FILE))
+    forms = F.when(F.col("missing_count") > 0, csv_text.with_gap(F.col("forms"))).otherwise(F.col("forms"))
+    return (
+        headers.select(*FILE, F.posexplode("header").alias("index", "column_name"))
+        .join(seen, [*FILE, "index"], "left")
+        .fillna(0, ["field_count", "value_count"])
+        .withColumn("missing_count", line_count - F.col("value_count"))
+        .withColumns({"column_no": F.col("index") + 1, "inferred_type": csv_text.inferred_type(forms)})
+        .select(*FILE, "column_no", "column_name", "inferred_type", "value_count", "missing_count")
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import DAY
+from courtside.league import UNKNOWN_ID
 
 IS_DECIDED = "team_id_home <> team_id_away AND pts_home > 0 AND pts_away > 0 AND pts_home <> pts_away"
 
@@ -21,12 +22,13 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(DAY))
 
 
-def sides(games: DataFrame) -> DataFrame:
+def sides(games: DataFrame, *also: str) -> DataFrame:
     """Each game as both teams saw it: ``venue``, ``team_id``, ``opponent_id``, ``scored``, ``conceded``."""
     return games.selectExpr(
         "game_id",
         "season",
         DAY,
+        *also,
         """stack(2,
                  'home', team_id_home, team_id_away, pts_home, pts_away,
                  'away', team_id_away, team_id_home, pts_away, pts_home
@@ -34,6 +36,11 @@ def sides(games: DataFrame) -> DataFrame:
     )
 
 
+def league_members(teams: DataFrame) -> DataFrame:
+    """The ``team_id`` and ``league_id`` of the teams that belong to a league; guests do not."""
+    return teams.where(F.col("league_id") != UNKNOWN_ID).select("team_id", "league_id")
+
+
 def results(team_sides: DataFrame, *group: str) -> DataFrame:
     """Sum up :func:`sides` per group: ``game_count``, ``wins``, ``points_for`` and ``points_against``."""
     return team_sides.groupBy(*group).agg(

@@ -6,51 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import ROW_NO
-from courtside.league import GAMES, GAMES_DETAILS, SourceLeague
+from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague
 from courtside.operators.cleaning import impute
 from courtside.operators.joins import lookup
 from courtside.operators.keys import TableSpec
+from courtside.operators.profiling import stacked
 from courtside.scratch import materialize
 from courtside.session import run_together
 from courtside.sources.raw import Sources, parquet_sources
 from courtside.sources.warehouse import Database
 
+# Where the skipped rows of each table are kept.
+QUARANTINES = {table: TableSpec(f"{table.name}_rejects", key=(ROW_NO,)) for table in (GAMES, GAMES_DETAILS)}
 
-def rejected_games(league: SourceLeague) -> DataFrame:
-    """The skipped game rows: ``row_no``, ``game_id``, ``reason``, and the ``kept_row_no`` of their key."""
-    rows = impute(league.sources("games").select(ROW_NO, "game_id", "team_id_home", "team_id_away"))
-    for side in ("home", "away"):
-        rows = _marking(rows, f"team_id_{side}", league.teams.select("team_id"), f"{side}_known")
-    fault = F.when(F.isnull("home_known") | F.isnull("away_known"), "unknown_team")
-    return _skipped(rows.withColumn("fault", fault), GAMES)
+_ORPHAN_REASONS = {GAMES: "unknown_game", TEAMS: "unknown_team"}
 
 
-def rejected_lines(league: SourceLeague) -> DataFrame:
-    """The skipped box-score rows, with the columns of :func:`rejected_games`."""
-    rows = impute(league.sources("games_details").select(ROW_NO, "game_id", "player_id", "team_id"))
-    rows = _marking(rows, "team_id", league.teams.select("team_id"), "team_known")
-    rows = _marking(rows, "game_id", league.games.select("game_id"), "game_known")
-    fault = F.when(F.isnull("game_known"), "unknown_game").when(F.isnull("team_known"), "unknown_team")
-    return _skipped(rows.withColumn("fault", fault), GAMES_DETAILS)
+def rejected_rows(league: SourceLeague, table: TableSpec) -> DataFrame:
+    """A table's skipped source rows, whole and unfilled, with the ``reason`` and their key's ``kept_row_no``."""
+    ids = dict.fromkeys((ROW_NO, *table.key, *(link.column for link in table.checked_keys)))
+    rows = impute(league.sources(table.name).select(*ids, F.struct("*").alias("raw")))
+    # The ids alone show which keys have a skipped row; only those keys' whole rows are examined.
+    contested = (
+        _with_fault(rows, table, league)
+        .groupBy(*table.key)
+        .agg(F.min(F.when(F.isnull("fault"), F.col(ROW_NO))).alias("kept_row_no"), F.count("*").alias("copies"))
+        .where("copies > 1 OR kept_row_no IS NULL")
+    )
+    candidates = lookup(rows, materialize(contested, "contested-keys"), table.key)
+    skipped = _with_fault(candidates.where(~F.col(ROW_NO).eqNullSafe(F.col("kept_row_no"))), table, league)
+    return skipped.select("raw.*", F.coalesce("fault", F.lit("repeated_key")).alias("reason"), "kept_row_no")
 
 
 def quarantine_rejects(sources: Sources, database: Database) -> DataFrame:
-    """Store the skipped rows, whole and unfilled, in ``<table>_rejects``; return the list of all of them."""
+    """Store the :func:`rejected_rows` in the ``QUARANTINES``, and list everything that those now hold."""
     league = SourceLeague(sources)
 
-    def quarantine(table: TableSpec, verdicts: DataFrame) -> DataFrame:
-        # Only narrow verdicts are shuffled by key; the few whole rows are fetched afterwards by row number.
-        verdicts = materialize(verdicts, "rejects")
-        whole_rows = sources(table.name).join(verdicts.drop("game_id"), ROW_NO)
-        database.upsert(TableSpec(f"{table.name}_rejects", key=(ROW_NO,)), whole_rows)
-        return verdicts.select(F.lit(table.name).alias("table_name"), "*")
+    def quarantine(table: TableSpec) -> DataFrame:
+        database.upsert(QUARANTINES[table], rejected_rows(league, table))
+        stored = database.read(QUARANTINES[table])
+        return stored.select(ROW_NO, F.zeroifnull("game_id").alias("game_id"), "reason", "kept_row_no")
 
-    games, lines = run_together(
-        database.spark,
-        partial(quarantine, GAMES, rejected_games(league)),
-        partial(quarantine, GAMES_DETAILS, rejected_lines(league)),
-    )
-    return games.unionByName(lines)
+    lists = run_together(database.spark, *(partial(quarantine, table) for table in QUARANTINES))
+    return stacked({table.name: listed for table, listed in zip(QUARANTINES, lists)}, "table_name")
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +56,12 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_rejects(parquet_sources(spark, data_dir), Database.temporary(spark))
 
 
-def _marking(rows: DataFrame, column: str, parent_keys: DataFrame, mark: str) -> DataFrame:
-    """Add ``mark``: true where ``column`` is among the parent keys, null elsewhere."""
-    return lookup(rows, parent_keys.withColumn(mark, F.lit(True)), {column: parent_keys.columns[0]}, "left")
-
-
-def _skipped(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """All rows but each key's first one without a ``fault``."""
-    contested = (
-        rows.groupBy(*table.key)
-        .agg(F.min(F.when(F.isnull("fault"), F.col(ROW_NO))).alias("kept_row_no"), F.count("*").alias("copies"))
-        .where("copies > 1 OR kept_row_no IS NULL")
-    )
-    return (
-        lookup(rows, materialize(contested, "contested-keys"), table.key)
-        .where(~F.col(ROW_NO).eqNullSafe(F.col("kept_row_no")))
-        .select(ROW_NO, "game_id", F.coalesce("fault", F.lit("repeated_key")).alias("reason"), "kept_row_no")
-    )
+def _with_fault(rows: DataFrame, table: TableSpec, league: SourceLeague) -> DataFrame:
+    """Add ``fault``: the reason that goes with the first parent that a row lacks, null if it has them all."""
+    faults = []
+    for link in table.checked_keys:
+        found = f"{link.column}_found"
+        parents = league.parent_table(link.parent).select(*link.parent.key, F.lit(True).alias(found))
+        rows = lookup(rows, parents, {link.column: link.parent.key[0]}, "left")
+        faults.append(F.when(F.isnull(found), _ORPHAN_REASONS[link.parent]))
+    return rows.withColumn("fault", F.coalesce(*faults))

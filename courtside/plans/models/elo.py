@@ -49,7 +49,7 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_week(ratings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
     """Every team's rating after one week's ``meetings``; ``game_count`` is null for a team that was idle."""
     ratings = ratings.select(*_TEAM, "rating")
-    judged = lookup(lookup(meetings, ratings, _TEAM), ratings.toDF(*_TEAM, "their_rating"), OPPONENT)
+    judged = lookup(lookup(meetings, ratings, _TEAM, "left"), ratings.toDF(*_TEAM, "their_rating"), OPPONENT, "left")
     surplus = f"wins - game_count / (1 + pow(10, (their_rating - rating) / {RATING_SCALE}))"
     return (
         judged.unionByName(ratings, allowMissingColumns=True)
@@ -71,5 +71,5 @@ def _weekly_meetings(games: DataFrame) -> tuple[DataFrame, int]:
     calendar = meetings.select("season", "week_start").distinct().withColumn("week_no", week_no)
     calendar, measured = materialize_measured(calendar, "calendar", last=F.max("week_no"))
     # One partition per week, so that a step reads only its own games.
-    by_week = scratch_path(games.sparkSession, "weeks")
-    return save(lookup(meetings, calendar, ["season", "week_start"]), by_week, "week_no"), measured["last"] or 0
+    numbered = lookup(meetings, calendar, ["season", "week_start"], "left")
+    return save(numbered, scratch_path(games.sparkSession, "weeks"), "week_no"), measured["last"] or 0

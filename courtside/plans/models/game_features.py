@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import DAY
-from courtside.league import League
+from courtside.league import RESULT_COLUMNS, League
 from courtside.operators.joins import lookup
 from courtside.plans.games import dated, decided, sides
 from courtside.scratch import materialize
@@ -50,18 +50,17 @@ def game_features(league: League) -> DataFrame:
     """
     games = materialize(_with_box_scores(league), "games")
     team_days = materialize(_team_days(games), "team-days")
-    features = games.select("game_id", "season", DAY, "team_id_home", "team_id_away", "pts_home", "pts_away")
+    features = games.select(*RESULT_COLUMNS)
     for role, team in (("host", "team_id_home"), ("visitor", "team_id_away")):
         known = team_days.select("season", DAY, F.col("team_id").alias(team), F.struct(*TEAM_FEATURES).alias(role))
-        features = lookup(features, known, ["season", DAY, team])
-    return lookup(features, _past_meetings(games), {"team_id_home": "team_id", "team_id_away": "opponent_id", DAY: DAY})
+        features = lookup(features, known, ["season", DAY, team], "left")
+    meeting = {"team_id_home": "team_id", "team_id_away": "opponent_id", DAY: DAY}
+    return lookup(features, _past_meetings(games), meeting, "left")
 
 
 def _with_box_scores(league: League) -> DataFrame:
     """Dated decided games with each side's injured players and the host's lead in rebounds and turnovers."""
-    games = dated(decided(league.games)).select(
-        "game_id", "season", DAY, "team_id_home", "team_id_away", "pts_home", "pts_away"
-    )
+    games = dated(decided(league.games))
     host, visitor = (f"FILTER (WHERE team_id = team_id_{venue})" for venue in ("home", "away"))
     box_scores = (
         league.lines_of(games)
@@ -83,11 +82,12 @@ def _team_days(games: DataFrame) -> DataFrame:
         team_id_home, pts_home, pts_away, rebounds, turnovers, injured_home,
         team_id_away, pts_away, pts_home, -rebounds, -turnovers, injured_away
     ) AS (team_id, {', '.join(totals)})"""
+    features = (f"coalesce({value}, 0) AS {name}" for name, value in TEAM_FEATURES.items())
     return (
         games.selectExpr("season", DAY, both_sides)
         .groupBy("team_id", "season", DAY)
         .agg(F.count("*").alias("games"), *(F.sum(name).alias(name) for name in totals))
-        .selectExpr("team_id", "season", DAY, *(f"coalesce({value}, 0) AS {name}" for name, value in TEAM_FEATURES.items()))
+        .selectExpr("team_id", "season", DAY, *features)
     )
 
 

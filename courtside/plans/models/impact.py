@@ -29,28 +29,19 @@ _DAMPING = 0.2
 
 def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float = LOSS_TOLERANCE) -> DataFrame:
     """Each player's ``impact`` in points per whole game played, and the ``home_edge`` common to all games."""
-    games = decided(league.games).selectExpr("game_id", "team_id_home", "team_id_away", "pts_home - pts_away AS margin")
+    games = decided(league.games).withColumn("margin", F.expr("pts_home - pts_away"))
     games, sums = materialize_measured(games, "margins", games=F.count("*"), squares=F.expr("sum(margin * margin)"))
-    side = "CASE team_id WHEN team_id_home THEN 1 WHEN team_id_away THEN -1 ELSE 0 END"
-    players = league.lines_of(games).selectExpr("game_id", "player_id", f"{side} * seconds / {GAME_SECONDS} AS weight", "margin")
-    # The home edge is one more coefficient, with a null id, a weight of 1 in every game, and no penalty.
-    home_edge = games.selectExpr("game_id", "CAST(NULL AS bigint) AS player_id", "1D AS weight", "margin")
-    design = materialize(players.where("weight <> 0").unionByName(home_edge), "design")
-
-    start = design.groupBy("player_id").agg(
-        F.expr("count(*) AS game_count"),
-        F.expr("sum(weight) AS home_share"),
-        F.expr("sum(weight * margin) AS target"),
-        F.when(F.isnotnull("player_id"), penalty).otherwise(0.0).alias("penalty"),
-        F.expr("sum(weight * weight) AS exposure"),
-    )
-    start = materialize(start.selectExpr("*", "exposure + penalty AS stiffness", f"{_DAMPING} * target / stiffness AS impact"), "start")
-    per_game, per_player = F.expr("sum(weight * impact) AS estimate"), F.expr("sum(weight * estimate) AS explained")
+    design = materialize(_design(league, games), "design")
 
     def evaluate(ratings: DataFrame) -> DataFrame:
-        lines = lookup(design, ratings.select("player_id", "impact"), ["player_id"], match_nulls=True)
-        explained = lookup(design, lines.groupBy("game_id").agg(per_game), ["game_id"]).groupBy("player_id").agg(per_player)
-        return lookup(ratings, explained, ["player_id"], match_nulls=True).selectExpr(
+        terms = lookup(design, ratings.select("player_id", "impact"), ["player_id"], "left", match_nulls=True)
+        estimates = terms.groupBy("game_id").agg(F.expr("sum(weight * impact) AS estimate"))
+        explained = (
+            lookup(design, estimates, ["game_id"], "left")
+            .groupBy("player_id")
+            .agg(F.expr("sum(weight * estimate) AS explained"))
+        )
+        return lookup(ratings, explained, ["player_id"], "left", match_nulls=True).selectExpr(
             "*", "target - explained - penalty * impact AS pull", f"{_DAMPING} * pull / stiffness AS impact_step"
         )
 
@@ -69,7 +60,7 @@ def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float =
         loss = sums["squares"] - measured["saved"]
         return left_to_gain <= max(tolerance * (loss - left_to_gain), 1e-24 * sums["squares"])
 
-    solved = solve(start, ["impact"], evaluate, metrics, converged)
+    solved = solve(materialize(_first_guess(design, penalty), "start"), ["impact"], evaluate, metrics, converged)
     edge = solved.where("player_id IS NULL").agg(F.max("impact")).first()[0]
     return solved.where("player_id IS NOT NULL").select(
         "player_id", "game_count", "impact", F.lit(edge).cast("double").alias("home_edge")
@@ -79,3 +70,27 @@ def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float =
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every player's effect on the final margin."""
     return impact_ratings(read_league(spark, data_dir))
+
+
+def _design(league: League, games: DataFrame) -> DataFrame:
+    """The regression's nonzero entries: each player's signed share of each game, beside the game's margin.
+
+    The home edge is one more coefficient, with a null id and a weight of 1 in every game.
+    """
+    side = "CASE team_id WHEN team_id_home THEN 1 WHEN team_id_away THEN -1 ELSE 0 END"
+    weight = f"{side} * seconds / {GAME_SECONDS} AS weight"
+    players = league.lines_of(games).selectExpr("game_id", "player_id", weight, "margin").where("weight <> 0")
+    home_edge = games.selectExpr("game_id", "CAST(NULL AS bigint) AS player_id", "1D AS weight", "margin")
+    return players.unionByName(home_edge)
+
+
+def _first_guess(design: DataFrame, penalty: float) -> DataFrame:
+    """Each coefficient's constant sums, and an ``impact`` that ignores all others. The home edge has no penalty."""
+    sums = design.groupBy("player_id").agg(
+        F.expr("count(*) AS game_count"),
+        F.expr("sum(weight) AS home_share"),
+        F.expr("sum(weight * margin) AS target"),
+        F.when(F.isnotnull("player_id"), penalty).otherwise(0.0).alias("penalty"),
+        F.expr("sum(weight * weight) AS exposure"),
+    )
+    return sums.selectExpr("*", "exposure + penalty AS stiffness", f"{_DAMPING} * target / stiffness AS impact")

@@ -47,8 +47,8 @@ _SPANS = {
 WEEK_FEATURES = {
     **{f"{span}_mean": f"avg(productivity) OVER {window}" for span, window in _SPANS.items()},
     **{f"{span}_seen": f"double(count(*) OVER {window} > 0)" for span, window in _SPANS.items()},
-    "per_appearance": f"try_divide(sum(productivity) OVER {_SPANS['career']}, sum(appearances) OVER {_SPANS['career']})",
-    "at_risk": f"avg(ended_injured) OVER {_SPANS['last_week']} * avg(productivity) OVER {_SPANS['career']}",
+    "per_appearance": "try_divide(sum(productivity) OVER {career}, sum(appearances) OVER {career})".format(**_SPANS),
+    "at_risk": "avg(ended_injured) OVER {last_week} * avg(productivity) OVER {career}".format(**_SPANS),
 }
 
 

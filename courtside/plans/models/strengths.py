@@ -35,7 +35,7 @@ def adjusted_points(games: DataFrame, tolerance: float = POINTS_TOLERANCE) -> Da
     """
     meetings = materialize(season_meetings(games), "meetings")
     levels = meetings.groupBy("season").agg(F.expr("sum(points_for) / sum(game_count) AS level"))
-    start = lookup(_team_totals(meetings), levels, ["season"]).selectExpr(
+    start = lookup(_team_totals(meetings), levels, ["season"], "left").selectExpr(
         "*",
         f"double(game_count + {PRIOR_GAMES}) AS stiffness",
         f"(points_for + {PRIOR_GAMES} * level) / stiffness AS offense",
@@ -49,7 +49,7 @@ def adjusted_points(games: DataFrame, tolerance: float = POINTS_TOLERANCE) -> Da
     ]
 
     def evaluate(ratings: DataFrame) -> DataFrame:
-        opponents = lookup(schedule, ratings.select(*_TEAM, "offense", "defense", "stiffness"), OPPONENT)
+        opponents = lookup(schedule, ratings.select(*_TEAM, "offense", "defense", "stiffness"), OPPONENT, "left")
         return ratings.join(opponents.groupBy(*_TEAM).agg(*faced), _TEAM).selectExpr(
             "*",
             "level + (points_for - defense_faced) / stiffness - offense AS offense_step",
@@ -90,10 +90,10 @@ def fitted_strengths(games: DataFrame, tolerance: float = RATING_TOLERANCE) -> D
     def evaluate(strengths: DataFrame) -> DataFrame:
         ratings = strengths.selectExpr("*", f"{rating} AS rating")
         # No game has a variance above a quarter, which gives a lower bound on the prior's share.
-        public = ratings.selectExpr(*_TEAM, "rating", f"{prior_variance} / ({prior_variance} + game_count / 4) AS least")
-        theirs = public.toDF(*_TEAM, "their_rating", "their_anchoring")
-        expectations = lookup(lookup(meetings, public, _TEAM), theirs, OPPONENT).withColumn("chance", chance)
-        return ratings.join(expectations.groupBy(*_TEAM).agg(*sums), _TEAM).selectExpr(
+        own = ratings.selectExpr(*_TEAM, "rating", f"{prior_variance} / ({prior_variance} + game_count / 4) AS least")
+        theirs = own.toDF(*_TEAM, "their_rating", "their_anchoring")
+        rated = lookup(lookup(meetings, own, _TEAM, "left"), theirs, OPPONENT, "left")
+        return ratings.join(rated.withColumn("chance", chance).groupBy(*_TEAM).agg(*sums), _TEAM).selectExpr(
             "*",
             f"unexpected_wins + {half} * (1 - rating) AS upward",
             f"unexpected_losses + {half} * rating AS downward",
@@ -103,7 +103,8 @@ def fitted_strengths(games: DataFrame, tolerance: float = RATING_TOLERANCE) -> D
         )
 
     metrics = {"step": F.expr("max(abs(upward - downward) / stiffness)"), "anchoring": F.min("anchoring")}
-    return solve(start, ["strength"], evaluate, metrics, _within(tolerance)).select(*_TEAM, "game_count", "wins", "rating")
+    solved = solve(start, ["strength"], evaluate, metrics, _within(tolerance))
+    return solved.select(*_TEAM, "game_count", "wins", "rating")
 
 
 def schedule_adjusted_points(spark: SparkSession, data_dir: str) -> DataFrame:

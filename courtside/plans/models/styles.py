@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.league import UNKNOWN_ID, read_league
@@ -24,11 +24,12 @@ def player_profiles(lines: DataFrame) -> DataFrame:
     )
     moments = {f"{moment}_{name}": F.expr(f"{moment}({name})") for name in PROFILE for moment in ("avg", "stddev_pop")}
     means, measured = materialize_measured(means, "profiles", **moments)
-    standardized = {
-        name: (F.col(name) - measured[f"avg_{name}"]) / spread if (spread := measured[f"stddev_pop_{name}"]) else F.lit(0.0)
-        for name in PROFILE
-    }
-    return means.withColumns(standardized)
+
+    def standardized(name: str) -> Column:
+        spread = measured[f"stddev_pop_{name}"]
+        return (F.col(name) - measured[f"avg_{name}"]) / spread if spread else F.lit(0.0)
+
+    return means.withColumns({name: standardized(name) for name in PROFILE})
 
 
 def closest_matches(lines: DataFrame, count: int = 5) -> DataFrame:

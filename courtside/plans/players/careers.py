@@ -40,22 +40,20 @@ def rolling_form(lines: DataFrame, heavy: Sequence[int] = ()) -> DataFrame:
 
 def team_stints(lines: DataFrame, heavy: Sequence[int] = ()) -> DataFrame:
     """Each player's unbroken runs of lines for one team, across seasons. A return starts a new stint."""
-    stints = _runs(lines, ["player_id"], "team_id", F.lit(True), heavy)
-    return stints.selectExpr(
-        "player_id", "run_no AS stint_no", "team_id", "first_date", "last_date", "line_count", "next_date AS next_start"
-    )
+    stints = _careers(lines, ["player_id"], "team_id", heavy).runs("team_id")
+    return stints.withColumnsRenamed({"run_no": "stint_no", "row_count": "line_count", "next_date": "next_start"})
 
 
 def injuries(lines: DataFrame, heavy: Sequence[int] = ()) -> DataFrame:
     """Each player's unbroken runs of lines that mention an injury, per season, with the date of the return."""
-    spells = _runs(lines, ["player_id", "season"], "injured", F.col("injured"), heavy)
+    spells = _careers(lines, ["player_id", "season"], "injured", heavy).runs("injured", F.col("injured"))
     return spells.selectExpr(
         "season",
         "player_id",
         "run_no AS spell_no",
         "first_date",
         "last_date",
-        "line_count AS games_missed",
+        "row_count AS games_missed",
         "next_date AS return_date",
     )
 
@@ -78,27 +76,7 @@ def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return injuries(league.lines, league.heavy_players())
 
 
-def _runs(lines: DataFrame, group: list[str], state: str, wanted: Column, heavy: Sequence[int]) -> DataFrame:
-    """The longest runs of equal ``state`` for which ``wanted`` holds, numbered from 1 within each group."""
+def _careers(lines: DataFrame, group: list[str], state: str, heavy: Sequence[int]) -> Sequences:
+    """The ``state`` of known players in their dated games, in order."""
     lines = dated(lines).where(F.col("player_id") != UNKNOWN_ID).select(*group, *_ORDER, state)
-
-    def boundaries(career: WindowSpec) -> dict[str, Column]:
-        return {
-            "starts_run": ~F.col(state).eqNullSafe(F.lag(state).over(career)),
-            "next_date": F.when(F.lead(state).over(career) != F.col(state), F.lead(DAY).over(career)),
-        }
-
-    return (
-        Sequences.slicing_heavy(lines, group, _ORDER, [player for player in heavy if player != UNKNOWN_ID])
-        .with_neighbours(boundaries, reach=1)
-        .where(wanted)
-        .with_running_total("run_no", F.col("starts_run").cast("long"))
-        .rows()
-        .groupBy(*group, "run_no", state)
-        .agg(
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-            F.count("*").alias("line_count"),
-            F.max("next_date").alias("next_date"),
-        )
-    )
+    return Sequences.slicing_heavy(lines, group, _ORDER, [player for player in heavy if player != UNKNOWN_ID])

@@ -9,10 +9,11 @@ ids are linked when
 * they are the only two such ids in that team or league, as a third would make the link a guess, and
 * their styles of play agree: roughly if the team is the same, closely if only the league is.
 
-Candidates come from aggregates over blocking keys, so even a very common name forms no pairs.
+Candidates come from aggregates over blocking keys, so even a very common name forms no pairs. A name counts only
+at the team that used it, so an id with many names and many teams does not multiply the one by the other.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import DAY
@@ -33,14 +34,14 @@ SAME_LEAGUE_STYLE_GAP = 3.0
 
 def resolve_identities(league: SourceLeague) -> DataFrame:
     """Every player id with its stored name, the smallest id of the same person, and that person's ``id_count``."""
-    usage, spells = name_usage(league.sources), _spells(league)
+    usage, spells = name_usage(league.sources, "team_id"), _spells(league)
     usage, spells = run_together(
         usage.sparkSession,
         lambda: materialize(usage.where(F.col("player_id") != UNKNOWN_ID), "names"),
         lambda: materialize(spells, "spells"),
     )
     stored_names = usage.groupBy("player_id").agg(F.min_by("player_name", "precedence").alias("player_name"))
-    links = connected_components(_hand_overs(usage, spells).where("confirmed").select("earlier_id", "later_id"))
+    links = connected_components(_hand_overs(usage, spells))
     people = lookup(stored_names, links, {"player_id": "node"}, "left").select(
         "player_id", "player_name", F.coalesce("root", "player_id").alias("person_id")
     )
@@ -70,66 +71,95 @@ def _spells(league: SourceLeague) -> DataFrame:
 
 
 def _hand_overs(usage: DataFrame, spells: DataFrame) -> DataFrame:
-    """Pairs of ids in which one career follows the other, and whether the evidence has ``confirmed`` them."""
+    """The pairs of ids, ``earlier_id`` and ``later_id``, in which one person's career goes on."""
     names = (
-        usage.select("player_id", name_words("player_name").alias("words"))
-        .where("array_size(words) > 0")
-        .selectExpr("player_id", "words[0] AS given", "array_join(slice(words, 2, array_size(words)), '') AS family")
+        usage.withColumn("words", name_words("player_name"))
+        .selectExpr(
+            "player_id",
+            "team_id",
+            "get(words, 0) AS given",
+            "array_join(slice(words, 2, array_size(words)), '') AS family",
+        )
+        .distinct()
+    )
+    names = materialize(names, "name-parts").where("given IS NOT NULL")
+    careers = materialize(_careers(names, spells), "careers")
+    pairs = _candidates(names, spells, careers)
+    for side in ("earlier", "later"):
+        career = careers.select("player_id", F.struct("*").alias(side))
+        pairs = lookup(pairs, career, {f"{side}_id": "player_id"})
+    style_agrees = F.when(F.col("same_team"), F.zeroifnull("style_gap") <= SAME_TEAM_STYLE_GAP).otherwise(
+        F.col("style_gap") <= SAME_LEAGUE_STYLE_GAP
+    )
+    return (
+        pairs.where("whole_name OR startswith(earlier.given, later.given) OR startswith(later.given, earlier.given)")
+        .where(
+            """earlier.ended.season < later.began.season
+               OR (earlier.ended.season = later.began.season AND earlier.ended.day < later.began.day)"""
+        )
+        .withColumn("style_gap", _style_gap())
+        .where(style_agrees)
+        .select("earlier_id", "later_id")
     )
-    names = materialize(names.distinct(), "name-parts")
+
+
+def _careers(names: DataFrame, spells: DataFrame) -> DataFrame:
+    """Per named id: when it ``began`` and ``ended``, its totals, and its ``given`` name in the fullest form."""
     careers = spells.groupBy("player_id").agg(
         F.expr("min(struct(season, isnull(first_date), first_date AS day)) AS began"),
         F.expr("max(struct(season, last_date AS day)) AS ended"),
         *(F.sum(name).alias(name) for name in ("seconds", *STYLE_STATISTICS)),
     )
     fullest = names.groupBy("player_id").agg(F.expr("max_by(given, struct(length(given), given)) AS given"))
-    careers = materialize(careers.join(fullest, "player_id"), "careers")
+    return careers.join(fullest, "player_id")
 
-    pairs = _candidates(names, spells, careers)
-    for side in ("earlier", "later"):
-        pairs = lookup(pairs, careers.select("player_id", F.struct("*").alias(side)), {f"{side}_id": "player_id"})
-    # A Poisson test of equal rates for each statistic; null if either id has no playing time.
-    style_gap = sum(
+
+def _style_gap() -> Column:
+    """The mean of a Poisson test of equal rates for each statistic; null if either id has no playing time."""
+    tests = [
         F.expr(
             f"""try_divide(pow(earlier.{name} * later.seconds - later.{name} * earlier.seconds, 2),
                            greatest(earlier.{name} + later.{name}, 1) * earlier.seconds * later.seconds)"""
         )
         for name in STYLE_STATISTICS
-    ) / len(STYLE_STATISTICS)
-    confirmed = F.when(F.col("same_team"), F.zeroifnull("style_gap") <= SAME_TEAM_STYLE_GAP).otherwise(
-        F.col("style_gap") <= SAME_LEAGUE_STYLE_GAP
-    )
-    return (
-        pairs.where("whole_name OR startswith(earlier.given, later.given) OR startswith(later.given, earlier.given)")
-        .where(
-            """earlier.ended.season < later.began.season
-               OR (earlier.ended.season = later.began.season AND earlier.ended.day < later.began.day)"""
-        )
-        .select("earlier_id", "later_id", "same_team", style_gap.alias("style_gap"))
-        .withColumn("confirmed", confirmed)
-    )
+    ]
+    return sum(tests) / len(tests)
 
 
 def _candidates(names: DataFrame, spells: DataFrame, careers: DataFrame) -> DataFrame:
     """In both orders, the ids that are the only two to start or stop under one name at one place and time."""
-    whole = F.array_append(one_slip_keys(F.expr("given || family")), F.expr("family || given"))
-    initial = F.transform(one_slip_keys(F.col("family")), lambda family: F.concat(F.expr("left(given, 1) || '.'"), family))
-    name_keys = (
-        names.select("player_id", F.explode(F.concat(whole, initial)).alias("key"))
-        .selectExpr("player_id", "xxhash64(key) AS name_key", "NOT contains(key, '.') AS whole_name")
-        .distinct()
-    )
+    # At most three per player and team: the career's first season, its last, and the one after.
     turning_points = (
         lookup(spells, careers.select("player_id", "began", "ended"), ["player_id"])
         .where("season IN (began.season, ended.season)")
-        .selectExpr("*", "explode(sequence(season, season + if(season = ended.season, 1, 0))) AS turn")
-        .selectExpr("player_id", "turn", "stack(2, true, team_id, false, league_id) AS (same_team, place)")
-        .distinct()
+        .withColumn("turn", F.expr("explode(sequence(season, season + if(season = ended.season, 1, 0)))"))
+        .groupBy("player_id", "team_id", "league_id")
+        .agg(F.collect_set("turn").alias("turns"))
+    )
+    whole = F.array_append(one_slip_keys(F.expr("given || family")), F.expr("family || given"))
+    initial = F.expr("left(given, 1) || '.'")
+    shortened = F.transform(one_slip_keys(F.col("family")), lambda family: F.concat(initial, family))
+    keyed = materialize(
+        lookup(names, turning_points, ["player_id", "team_id"])
+        .withColumn("key", F.explode_outer(F.concat(whole, shortened)))
+        .withColumns({"name_key": F.xxhash64("league_id", "key"), "whole_name": ~F.col("key").contains(".")})
+        .drop("given", "family", "key"),
+        "name-keys",
+    )
+    # Nearly all keys belong to a single id of their league, and need not be spread over places and times.
+    shared = keyed.groupBy("name_key").agg(F.expr("min(player_id) < max(player_id) AS shared")).where("shared")
+    blocks = (
+        lookup(keyed, shared, ["name_key"], "left_semi")
+        .withColumn("turn", F.explode("turns"))
+        .selectExpr("*", "stack(2, true, team_id, false, league_id) AS (same_team, place)")
     )
     return (
-        lookup(name_keys, turning_points, ["player_id"])
-        .groupBy("name_key", "whole_name", "same_team", "place", "turn")
-        .agg(F.count("*").alias("ids"), F.min("player_id").alias("low"), F.max("player_id").alias("high"))
+        blocks.groupBy("name_key", "whole_name", "same_team", "place", "turn")
+        .agg(
+            F.expr("count(DISTINCT player_id) AS ids"),
+            F.expr("min(player_id) AS low"),
+            F.expr("max(player_id) AS high"),
+        )
         .where("ids = 2")
         .groupBy("low", "high")
         .agg(F.bool_or("whole_name").alias("whole_name"), F.bool_or("same_team").alias("same_team"))

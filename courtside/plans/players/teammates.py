@@ -39,11 +39,13 @@ def linked_groups(lines: DataFrame) -> DataFrame:
     members = lines.where(F.col("player_id") != UNKNOWN_ID).select(*_LINEUP, "player_id")
     # Linking everyone to the lineup's smallest id connects it with one edge per line rather than one per pair.
     anchors = members.groupBy(*_LINEUP).agg(F.min("player_id").alias("anchor"))
-    edges = materialize(lookup(members, anchors, _LINEUP).select("player_id", "anchor").distinct(), "teammates")
+    edges = lookup(members, anchors, _LINEUP, "left").select("player_id", "anchor").distinct()
+    edges = materialize(edges, "teammates")
     players = lookup(
         edges.select("player_id").distinct(), connected_components(edges), {"player_id": "node"}, "left"
     ).select("player_id", F.coalesce("root", "player_id").alias("group_id"))
-    return lookup(players, players.groupBy("group_id").agg(F.count("*").alias("group_size")), ["group_id"])
+    sizes = players.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return lookup(players, sizes, ["group_id"], "left")
 
 
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,7 @@ def replay(games: DataFrame, exponent: float = DEFAULT_EXPONENT) -> DataFrame:
 
     Estimates are null until the host has played at home and the visitor away in that season.
     """
-    played = dated(decided(games)).select("game_id", "season", DAY, "team_id_home", "team_id_away", "pts_home", "pts_away")
-    known = played
+    known = played = dated(decided(games))
     for group, home_points, away_points in (
         (["season", "team_id_home"], "host_offense", "host_defense"),
         (["season", "team_id_away"], "visitor_defense", "visitor_offense"),

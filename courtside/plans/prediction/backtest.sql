@@ -5,9 +5,10 @@ histories AS (
            avg(pts_away) OVER host * avg(pts_away) OVER visitor AS y,
            avg(pts_home) OVER everyone AS home_mean, avg(pts_away) OVER everyone AS away_mean
     FROM decided_games WHERE game_date_est IS NOT NULL
-    WINDOW host AS (PARTITION BY season, team_id_home ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
-           visitor AS (PARTITION BY season, team_id_away ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
-           everyone AS (PARTITION BY season ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+    WINDOW
+        host AS (PARTITION BY season, team_id_home ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+        visitor AS (PARTITION BY season, team_id_away ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP),
+        everyone AS (PARTITION BY season ORDER BY game_date_est RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
 ),
 replayed AS (
     SELECT game_id, season, home_won, x ^ 14 / (x ^ 14 + y ^ 14) AS home_win_prob,

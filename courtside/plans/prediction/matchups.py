@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from courtside.functions.formulas import DEFAULT_EXPONENT, expected_points, home_win_probability
 from courtside.functions.text import team_code_key
-from courtside.league import GAMES, TEAMS, UNKNOWN_ID, StoredLeague, read_league
+from courtside.league import GAMES, TEAMS, StoredLeague, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.keys import TableSpec
 from courtside.operators.pairs import pair_up
-from courtside.plans.games import sides
+from courtside.plans.games import league_members, sides
 from courtside.plans.loading.load import load_temporary
 from courtside.plans.teams.ratings import code_means, season_means, venue_means
 from courtside.scratch import materialize
@@ -61,7 +61,7 @@ def with_estimates(matchups: DataFrame, exponent: float = DEFAULT_EXPONENT) -> D
 def _with_rating(means: DataFrame, games: DataFrame) -> DataFrame:
     """Add ``rating``, the struct that :func:`with_estimates` needs of a side."""
     rating = F.struct("offense", "defense", "home_mean", "away_mean")
-    return lookup(means, season_means(games), ["season"]).withColumn("rating", rating)
+    return lookup(means, season_means(games), ["season"], "left").withColumn("rating", rating)
 
 
 def code_ratings(games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -130,9 +130,8 @@ def league_pairings(games: DataFrame, teams: DataFrame) -> DataFrame:
         .groupBy("season", "team_id")
         .agg(*(at(F.when(F.col("venue") == venue, F.col("rating"))).alias(venue) for venue in ("home", "away")))
     )
-    in_a_league = teams.where(F.col("league_id") != UNKNOWN_ID).select("team_id", "league_id")
     pairings = (
-        pair_up(lookup(rated, in_a_league, TEAMS.key), ["season", "league_id"], "team_id", ordered=True)
+        pair_up(lookup(rated, league_members(teams), TEAMS.key), ["season", "league_id"], "team_id", ordered=True)
         .where("a.home IS NOT NULL AND b.away IS NOT NULL")
         .selectExpr(
             "season",

@@ -31,8 +31,7 @@ def summarize_sources(
     spark: SparkSession, sources: Sources, summary: Callable[[DataFrame], DataFrame] = profiling.column_summary
 ) -> DataFrame:
     """Apply a per-column ``summary`` to every source."""
-    tables = {name: summary(rows.drop(ROW_NO)) for name, rows in _open_all(spark, sources).items()}
-    return profiling.stacked(tables, "table_name")
+    return _for_every_source(spark, lambda name: summary(sources(name).drop(ROW_NO)))
 
 
 def ranked_frequencies(sources: Sources, columns: Iterable[str] = KEY_COLUMNS) -> DataFrame:
@@ -52,17 +51,17 @@ def preview_sources(spark: SparkSession, sources: Sources, count: int = 5) -> Da
     def column_or_null(rows: DataFrame, name: str | None, kind: str) -> Column:
         return (F.col(name) if name in rows.columns else F.lit(None)).cast(kind)
 
-    previews = {
-        name: profiling.preview(rows, count).select(
+    def first_rows(name: str) -> DataFrame:
+        rows = profiling.preview(sources(name), count)
+        return rows.select(
             ROW_NO,
             column_or_null(rows, _RECORD_IDS[name], "long").alias("record_id"),
             column_or_null(rows, _RECORD_DATES.get(name), "date").alias("record_date"),
             F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_text"),
         )
-        for name, rows in _open_all(spark, sources).items()
-    }
+
     place = F.row_number().over(Window.partitionBy("table_name").orderBy(ROW_NO))
-    return profiling.stacked(previews, "table_name").select(
+    return _for_every_source(spark, first_rows).select(
         "table_name", place.alias("place"), ROW_NO, "record_id", "record_date", "row_text"
     )
 
@@ -93,5 +92,6 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_sources(spark, parquet_sources(spark, data_dir))
 
 
-def _open_all(spark: SparkSession, sources: Sources) -> dict[str, DataFrame]:
-    return dict(zip(SOURCE_COLUMNS, run_together(spark, *(partial(sources, name) for name in SOURCE_COLUMNS))))
+def _for_every_source(spark: SparkSession, describe: Callable[[str], DataFrame]) -> DataFrame:
+    described = run_together(spark, *(partial(describe, name) for name in SOURCE_COLUMNS))
+    return profiling.stacked(dict(zip(SOURCE_COLUMNS, described)), "table_name")

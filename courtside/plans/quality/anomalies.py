@@ -7,7 +7,7 @@ from courtside.functions.columns import ROW_NO
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import with_rank
-from courtside.scratch import materialize_measured
+from courtside.scratch import materialize, materialize_measured
 
 # Each checked statistic with its variance relative to a Poisson count. Points come in twos and threes.
 DISPERSION = {
@@ -43,7 +43,7 @@ def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     each_statistic = f"stack({len(DISPERSION)}, {', '.join(map(evidence, DISPERSION))})"
     line = ("game_id", "player_id", ROW_NO, "team_id")
     worst = (
-        lookup(timed, careers, ["player_id"])
+        lookup(timed, materialize(careers, "careers"), ["player_id"], "left")
         .selectExpr("*", f"{each_statistic} AS (statistic, observed, elsewhere, dispersion)")
         .withColumn("expected", F.expr(f"seconds * elsewhere / (career_seconds - seconds + {PRIOR_SECONDS})"))
         .withColumn("surprise", _surprise())

@@ -37,19 +37,20 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def name_usage(sources: Sources) -> DataFrame:
+def name_usage(sources: Sources, *also_by: str) -> DataFrame:
     """One row per player and name as written, with its rows in both sources and in the box scores alone.
 
     A player's name with the lowest ``precedence`` is the one that a load stores.
     """
+    group = ("player_id", "player_name", *also_by)
     mentions = [
-        impute(sources(source).select("player_id", "player_name", ROW_NO)).withColumn("listed", F.lit(listed))
+        impute(sources(source).select(*group, ROW_NO)).withColumn("listed", F.lit(listed))
         for source, listed in (("players", True), ("games_details", False))
     ]
     first_listing = F.min(F.when(F.col("listed"), F.col(ROW_NO)))
     return (
         DataFrame.unionByName(*mentions)
-        .groupBy("player_id", "player_name")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~F.col("listed")).alias("line_count"),

@@ -48,7 +48,7 @@ def form_before_games(league: League, recent_games: int = RECENT_GAMES) -> DataF
         .where("opens_day")
         .select(*team_day, *form)
     )
-    return lookup(team_games, form_by_day, team_day).select("game_id", "venue", "team_id", *form)
+    return lookup(team_games, form_by_day, team_day, "left").select("game_id", "venue", "team_id", *form)
 
 
 def pregame_standings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def pooled_ratings(games: DataFrame, teams: DataFrame) -> DataFrame:
     pools = teams.groupBy(team_code_key("abbreviation").alias("code")).agg(
         F.min("team_id").alias("pool_team_id"), F.min_by("abbreviation", "team_id").alias("team_code")
     )
-    return lookup(code_means(games, teams), pools, ["code"]).select(
+    return lookup(code_means(games, teams), pools, ["code"], "left").select(
         "season", "pool_team_id", "venue", "team_code", "game_count", "offense", "defense"
     )
 
@@ -71,7 +71,7 @@ def strength_factors(games: DataFrame) -> DataFrame:
     """Each team's offense and defense at a venue relative to its season's, and its expected share of wins."""
     scoring_level = F.expr("if(venue = 'home', home_mean, away_mean)")
     conceding_level = F.expr("if(venue = 'home', away_mean, home_mean)")
-    return lookup(venue_means(sides(games)), season_means(games), ["season"]).select(
+    return lookup(venue_means(sides(games)), season_means(games), ["season"], "left").select(
         *TEAM_VENUE,
         strength_factor("offense", scoring_level).alias("offense_factor"),
         strength_factor("defense", conceding_level).alias("defense_factor"),

@@ -48,7 +48,7 @@ def schedule_strength(games: DataFrame) -> DataFrame:
     )
     against_others = F.expr("try_divide(their_wins - (game_count - wins), their_games - game_count)")
     first_order = materialize(
-        lookup(meetings, totals, OPPONENT)
+        lookup(meetings, totals, OPPONENT, "left")
         .groupBy("season", "team_id")
         .agg(
             F.expr("sum(game_count) AS game_count"),
@@ -58,7 +58,7 @@ def schedule_strength(games: DataFrame) -> DataFrame:
         "schedules",
     )
     second_order = (
-        lookup(meetings, first_order.select("season", "team_id", "opp_win_pct"), OPPONENT)
+        lookup(meetings, first_order.select("season", "team_id", "opp_win_pct"), OPPONENT, "left")
         .groupBy("season", "team_id")
         .agg(_mean_over_games(F.col("opp_win_pct")).alias("opp_opp_win_pct"))
     )

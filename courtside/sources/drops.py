@@ -7,7 +7,7 @@ ever assembled in one place and a huge file is spread over tasks like any other
 import functools
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions import csv_text
@@ -52,11 +52,6 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(with_fields, headers, FILE).withColumn("verdict", verdict)
 
 
-def field_text(index: Column) -> Column:
-    """The unquoted text at a zero-based index of ``fields``; null where the line has no such field."""
-    return csv_text.unquote(F.get("fields", index))
-
-
 def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataFrame:
     """The readable lines of all files called ``file_name``: ``row_no``, ``drop_id`` and ``columns`` as text.
 
@@ -72,11 +67,11 @@ def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataF
         .select(*FILE, "header_row_no", "header_width", indexes.alias("indexes"))
     )
     # A loop over the columns: written out for each of them, the generated code would be too long to be compiled.
-    texts = F.transform(F.transform("indexes", field_text), csv_text.unless_missing)
+    unquoted = F.transform("indexes", lambda index: csv_text.unquote(F.get("fields", index)))
     return (
         split_lines(lines, headers)
         .where("verdict = 'readable'")
-        .withColumn("texts", texts)
+        .withColumn("texts", F.transform(unquoted, csv_text.unless_missing))
         .select(ROW_NO, "drop_id", *(F.get("texts", place).alias(name) for place, name in enumerate(columns)))
     )
 

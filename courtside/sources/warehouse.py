@@ -1,4 +1,4 @@
-"""A database of Parquet tables in Spark's catalog.
+"""A database of Parquet tables in a folder, optionally listed in Spark's catalog.
 
 Files are only ever added. Updates and deletes go to a companion table, ``<table>_changes``, and are applied
 when the table is read. A merge therefore costs as much as its changes, not as much as the table, and a job
@@ -30,45 +30,33 @@ _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class Database(Store):
-    """A catalog database, created if absent; by default in the session's warehouse folder.
+    """The tables in the folder ``location``, which every executor must be able to reach; one subfolder each."""
 
-    Tables that lie in the database's folder but are unknown to the catalog are registered on first use, so
-    separate runs share a database even without a metastore.
-    """
-
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.name = name
-        if location is None:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :folder", {"folder": location})
-        self.location = unquote(spark.catalog.getDatabase(name).locationUri)
+        self.location = location.rstrip("/")
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Database":
         """A new, empty database whose files last until the application ends."""
-        return cls(spark, f"courtside_{uuid.uuid4().hex}", scratch_path(spark, "database"))
+        return cls(spark, scratch_path(spark, "database"))
 
     def has_table(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(self._identifier(spec)) or self._register_files(spec)
+        if spec.name not in self._schemas and (schema := self._stored_schema(spec)) is not None:
+            self.create_table(spec, schema)
+        return spec.name in self._schemas
 
     def create_table(self, spec: TableSpec, schema: T.StructType) -> None:
-        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-        partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
         file_system, folder = hadoop_path(self.spark.sparkContext, self._folder(spec))
         file_system.mkdirs(folder)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._identifier(spec)} ({columns}) USING parquet {partitions} "
-            "LOCATION :folder",
-            {"folder": self._folder(spec)},
-        )
+        in_files = [field for field in schema if field.name not in spec.partition_by]
+        self._schemas[spec.name] = T.StructType([*in_files, *(schema[name] for name in spec.partition_by)])
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*spec.partition_by)
         writer.option(_COMMIT_ATTEMPT, secrets.randbits(31)).parquet(self._folder(spec), mode="append")
-        self._announce_files(spec)
         return written.get["rows"]
 
     def read(self, spec: TableSpec, *, among: DataFrame | None = None) -> DataFrame:
@@ -78,14 +66,11 @@ class Database(Store):
         """
 
         def scan(table: TableSpec) -> DataFrame:
-            # The catalog takes a partitioned table for infinitely large, which would make Spark broadcast the
-            # wrong side of a join. Reading the folder gives it the true size.
-            schema = self.spark.table(self._identifier(table)).schema
-            rows = self.spark.read.schema(schema).parquet(self._folder(table))
+            rows = self.spark.read.schema(self._schemas[table.name]).parquet(self._folder(table))
             return rows if among is None else having_keys(rows, among, match_nulls=True)
 
         if not self.has_table(spec):
-            raise LookupError(f"Database {self.name} has no table {spec.name}; load it first.")
+            raise LookupError(f"There is no table {spec.name} in {self.location}; load it first.")
         if not self.has_table(_changes_of(spec)):
             return scan(spec)
         changes = scan(_changes_of(spec))
@@ -135,9 +120,6 @@ class Database(Store):
         """Make ``rows``, one per key, the current rows of their keys; return how many were new or different."""
         return self.replace_among(spec, rows.select(*spec.key), rows)
 
-    def _identifier(self, spec: TableSpec) -> str:
-        return f"{quoted(self.name)}.{quoted(spec.name)}"
-
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}"
 
@@ -146,33 +128,77 @@ class Database(Store):
         file_system, pattern = hadoop_path(self.spark.sparkContext, f"{self._folder(_changes_of(spec))}/{VERSION}=*")
         return len(file_system.globStatus(pattern))
 
+    def _stored_schema(self, spec: TableSpec) -> T.StructType | None:
+        """The layout of a table that an earlier application stored rows in, by appending or by merging."""
+        for table in (spec, _changes_of(spec)):
+            file_system, folder = hadoop_path(self.spark.sparkContext, self._folder(table))
+            if not file_system.exists(folder):
+                return None
+            try:
+                files = self.spark.read.parquet(self._folder(table))
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+            else:
+                rows = files if table is spec else files.drop(VERSION, DELETED)
+                return rows.withColumns({name: F.col(name).cast("long") for name in spec.partition_by}).schema
+        return None
+
+
+class CatalogDatabase(Database):
+    """A database with a ``name`` in Spark's catalog, created if absent; by default in the warehouse folder.
+
+    Tables that lie in its folder but are unknown to the catalog are registered on first use, so separate runs
+    share a database even without a metastore.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        if location is None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}")
+        else:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :folder", {"folder": location})
+        super().__init__(spark, unquote(spark.catalog.getDatabase(name).locationUri))
+        self.name = name
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "CatalogDatabase":
+        return cls(spark, f"courtside_{uuid.uuid4().hex}", scratch_path(spark, "database"))
+
+    def create_table(self, spec: TableSpec, schema: T.StructType) -> None:
+        super().create_table(spec, schema)
+        columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+        partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._identifier(spec)} ({columns}) USING parquet {partitions} "
+            "LOCATION :folder",
+            {"folder": self._folder(spec)},
+        )
+        self._announce_files(spec)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+        appended = super().append(spec, rows)
+        self._announce_files(spec)
+        return appended
+
+    def _stored_schema(self, spec: TableSpec) -> T.StructType | None:
+        if self.spark.catalog.tableExists(self._identifier(spec)):
+            return self.spark.table(self._identifier(spec)).schema
+        return super()._stored_schema(spec)
+
+    def _identifier(self, spec: TableSpec) -> str:
+        return f"{quoted(self.name)}.{quoted(spec.name)}"
+
     def _announce_files(self, spec: TableSpec) -> None:
-        """Make new files visible to those who query the table by name."""
+        """Make the files visible to those who query the table by name."""
         if spec.partition_by:
             self.spark.catalog.recoverPartitions(self._identifier(spec))
         else:
             self.spark.catalog.refreshTable(self._identifier(spec))
 
-    def _register_files(self, spec: TableSpec) -> bool:
-        """Register the files that an earlier application stored, and tell whether there are any."""
-        file_system, folder = hadoop_path(self.spark.sparkContext, self._folder(spec))
-        if not file_system.exists(folder):
-            return False
-        try:
-            files = self.spark.read.parquet(self._folder(spec))
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return False
-            raise
-        partitions_as_stored = {name: F.col(name).cast("long") for name in spec.partition_by}
-        self.create_table(spec, files.withColumns(partitions_as_stored).schema)
-        self._announce_files(spec)
-        return True
-
 
 def open_database(spark: SparkSession, database: str | Store) -> Store:
     """The catalog database with this name, or the given store."""
-    return Database(spark, database) if isinstance(database, str) else database
+    return CatalogDatabase(spark, database) if isinstance(database, str) else database
 
 
 def _changes_of(spec: TableSpec) -> TableSpec:

@@ -32,7 +32,7 @@ def start(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        stream.writeStream.queryName(f"{database.name}_{job}")
+        stream.writeStream.queryName(f"{job} in {database.location}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{database.location}/_checkpoints/{job}")
         .foreachBatch(handle_and_tidy)

@@ -5,7 +5,7 @@ import pytest
 from courtside.plans.loading.load import load_league
 from courtside.session import build_session
 from courtside.sources.csv_files import csv_sources
-from courtside.sources.warehouse import Database
+from courtside.sources.warehouse import CatalogDatabase
 from tests import mini_league, odd_league
 from tests.support import sample_dir
 
@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries: quick compilation pays off, and optimizing compilation does not.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -27,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def database(spark):
-    return Database.temporary(spark)
+    return CatalogDatabase.temporary(spark)
 
 
 @pytest.fixture
@@ -85,4 +88,4 @@ def mini_sources(spark, mini_dir):
 def mini_database(spark, mini_dir):
     """The loaded mini league. Tests must not change it."""
     load_league(spark, mini_dir, "mini")
-    return Database(spark, "mini")
+    return CatalogDatabase(spark, "mini")

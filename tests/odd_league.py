@@ -49,7 +49,11 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
 
     def anything(table):
         by_type = {
-            "bigint": [None, 0, 1, 2, 3], "double": NUMBERS, "string": NAMES, "date": days, "boolean": [None, True, False],
+            "bigint": [None, 0, 1, 2, 3],
+            "double": NUMBERS,
+            "string": NAMES,
+            "date": days,
+            "boolean": [None, True, False],
         }
         return {name: pick(by_type[kind]) for name, kind in SOURCE_COLUMNS[table].items()}
 

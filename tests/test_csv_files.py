@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from courtside.functions.csv_text import unless_missing
+from courtside.functions.csv_text import MISSING_TOKENS, unless_missing
 from courtside.operators.cleaning import impute
 from courtside.sources.csv_files import read_csv, write_csv
 from courtside.sources.raw import read_source
@@ -49,6 +49,13 @@ def test_declared_numbers_are_read_as_export_tools_write_them(spark, tmp_path):
     assert rows_of(rows) == [(1, 2**63 - 1, 0.5), (2, 2019, 100.0), (3, None, None), (4, 7, None)]
 
 
+def test_missing_value_tokens_are_null_in_every_declared_type(spark, tmp_path):
+    kinds = ["bigint", "double", "boolean", "date", "string"]
+    lines = [",".join(kinds), *(",".join([token] * len(kinds)) for token in MISSING_TOKENS)]
+    rows = read_text(spark, tmp_path, "\n".join(lines), dict(zip(kinds, kinds)))
+    assert rows_of(rows, *kinds) == [(None,) * len(kinds)] * len(MISSING_TOKENS)
+
+
 def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name, ids in (("b.csv", range(901, 1501)), ("a.csv", range(1, 901)), ("c.csv", range(1501, 1504))):

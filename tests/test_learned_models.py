@@ -50,7 +50,8 @@ def test_weekly_productivity(spark, medium_dir, tmp_path):
     result = learned.learned_weekly_productivity(spark, medium_dir, model_dir=str(tmp_path))
     totals = query_league(
         medium_dir,
-        "SELECT season, week_start, player_id, sum(productivity) FROM loaded_lines WHERE week_start IS NOT NULL GROUP BY ALL",
+        """SELECT season, week_start, player_id, sum(productivity) FROM loaded_lines
+           WHERE week_start IS NOT NULL GROUP BY ALL""",
     )
     assert_same_rows(rows_of(result.drop("forecast")), [total[1:] for total in totals if total[0] == 2020])
     mean = np.mean([total[3] for total in totals if total[0] < 2020])
@@ -79,7 +80,8 @@ def test_estimates_on_odd_rows_and_without_training_data(spark, odd_dir, small_d
 def test_features_ignore_their_own_day_and_later_ones(spark, odd_dir, examples):
     day = datetime.date(2020, 1, 4)
     original = parquet_sources(spark, odd_dir)
-    dates = dict(query_league(odd_dir, "SELECT game_id, game_date_est FROM loaded_games WHERE game_date_est IS NOT NULL"))
+    dated_games = "SELECT game_id, game_date_est FROM loaded_games WHERE game_date_est IS NOT NULL"
+    dates = dict(query_league(odd_dir, dated_games))
     from_that_day = F.zeroifnull("game_id").isin([game for game, date in dates.items() if date >= day])
     changes = {
         "games": {"pts_home": F.expr("2 * pts_away"), "pts_away": F.expr("2 * pts_home")},
@@ -87,8 +89,8 @@ def test_features_ignore_their_own_day_and_later_ones(spark, odd_dir, examples):
     }
 
     def rewritten(name):
-        columns = changes.get(name, {}).items()
-        return original(name).withColumns({key: F.when(from_that_day, new).otherwise(F.col(key)) for key, new in columns})
+        columns = {key: F.when(from_that_day, new).otherwise(F.col(key)) for key, new in changes.get(name, {}).items()}
+        return original(name).withColumns(columns)
 
     def known_by_then(sources):
         rows = examples(SourceLeague(sources)).drop("label").collect()

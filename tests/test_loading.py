@@ -22,6 +22,7 @@ from courtside.plans.leaders.weekly import find_weekly_leaders
 from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import count_rows, load_drops, load_league, load_sources, load_tables, load_temporary
 from courtside.plans.loading.memberships import backfill_memberships
+from courtside.plans.loading.publish import publish_league
 from courtside.plans.loading.rejects import quarantine_rejects
 from courtside.plans.loading.standings import STANDINGS, load_standings
 from courtside.sources.jdbc import SqlDatabase, embedded_database, table_definition
@@ -143,8 +144,15 @@ def test_a_published_league_can_be_queried_and_has_real_keys(spark, mini_sources
         sql_database.append(PLAYER_SEASONS, orphan)
 
 
+def test_a_stored_league_is_published_once(spark, mini_database, sql_database):
+    assert publish_league(StoredLeague(mini_database), sql_database) == ROWS_STORED
+    assert publish_league(StoredLeague(mini_database), sql_database) == NOTHING
+    assert rows_of(find_weekly_leaders(spark, sql_database)) == LEADERS
+
+
 def test_published_ids_keep_64_bits_and_text_100_characters(spark, sql_database):
-    sql_database.append_new(PLAYERS, spark.createDataFrame([(2**63 - 1, "𠌫" * 120, 1)], ["player_id", "player_name", "row_no"]))
+    player = spark.createDataFrame([(2**63 - 1, "𠌫" * 120, 1)], ["player_id", "player_name", "row_no"])
+    sql_database.append_new(PLAYERS, player)
     assert rows_of(sql_database.read(PLAYERS)) == [(2**63 - 1, "𠌫" * 100, 1)]
 
 

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, read_league
-from courtside.operators.joins import lookup
+from courtside.operators.joins import KeyFilter, lookup
+from courtside.operators.profiling import preview
 from courtside.plans.leaders.weekly import find_weekly_leaders, named_leaders
 from courtside.plans.loading.load import load_temporary
 from courtside.plans.loading.values import conform_storage_types, impute_by_type
 from courtside.plans.profiling.lookups import game_lookup
 from courtside.plans.quality.validation import box_score_validation
+from courtside.sources.raw import read_source
 from tests.support import final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,7 +39,21 @@ def test_one_season_reads_only_its_partitions_and_columns(spark, small_dir, conf
     plan = final_plan(find_weekly_leaders(spark, database, 2019))
     (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "games_details" in line)
     assert re.search(r"PartitionFilters: \[[^]]*season#\d+L = 2019", scan)
-    assert "ReadSchema: struct<game_id:bigint,player_id:bigint,reb:double,ast:double,pts:double>" in scan
+    assert "ReadSchema: struct<player_id:bigint,reb:double,ast:double,pts:double,game_date_est:date>" in scan
+    assert "game_id" not in plan, "stored lines carry their date, so the games are not joined"
+
+
+def test_a_key_filter_reads_only_the_partitions_of_its_keys(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    games = load_temporary(spark, small_dir, TEAMS, GAMES).read(GAMES)
+    wanted = games.where("season = 2018 AND pts_home > pts_away")
+    found = KeyFilter(wanted.select("game_id", "season"), GAMES.partition_by).apply(games)
+    assert rows_of(found) == rows_of(wanted)
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L = 2018", final_plan(found))
+
+
+def test_a_preview_reads_whole_rows_only_up_to_its_last_one(spark, small_dir):
+    assert "LessThanOrEqual(row_no," in final_plan(preview(read_source(spark, small_dir, "games_details")))
 
 
 def test_leaders_are_cut_down_before_the_shuffle_and_nothing_is_broadcast_by_force(spark, small_dir, configure):

@@ -29,7 +29,9 @@ def profiles_of(data_dir):
 
 
 def test_teammate_groups(spark, data_dir):
-    lineups = query_league(data_dir, "SELECT list(player_id) FROM loaded_lines WHERE player_id <> 0 GROUP BY game_id, team_id")
+    lineups = query_league(
+        data_dir, "SELECT list(player_id) FROM loaded_lines WHERE player_id <> 0 GROUP BY game_id, team_id"
+    )
     groups = smallest_linked((player, lineup[0]) for (lineup,) in lineups for player in lineup)
     sizes = Counter(groups.values())
     expected = [(player, group, sizes[group]) for player, group in groups.items()]
@@ -88,7 +90,7 @@ def league_of(careers):
         for day in range(1, 21)
     ]
     lines = [
-        {"game_id": game["game_id"], "player_id": player, "player_name": name, "team_id": team, "play_time": "30", **style}
+        dict(style, game_id=game["game_id"], player_id=player, player_name=name, team_id=team, play_time="30")
         for player, (name, team, seasons, style) in careers.items()
         for game in games
         if game["season"] in seasons
@@ -142,7 +144,12 @@ def test_planted_entry_errors_lead_the_review_queue(spark, tmp_path):
         line.update({name: noise.poisson(line.get(name, 1)) for name in DISPERSION})
     lines = {(line["player_id"], line["game_id"]): line for line in tables["games_details"]}
     # Made-up slips: a centre with a guard's three-pointers, a doubled digit, a full game in a minute, a stray minus.
-    errors = {(1, 201901): {"fg3a": 9}, (2, 201902): {"reb": 22}, (3, 201903): {"play_time": "1"}, (4, 201904): {"ast": -7}}
+    errors = {
+        (1, 201901): {"fg3a": 9},
+        (2, 201902): {"reb": 22},
+        (3, 201903): {"play_time": "1"},
+        (4, 201904): {"ast": -7},
+    }
     for key, slip in errors.items():
         lines[key].update(slip)
     queue = box_score_anomalies(spark, write_tables(tmp_path, tables)).orderBy("review_rank").collect()

@@ -39,7 +39,8 @@ def games_dir(request):
 
 def seasons_of(data_dir):
     """Per season: its team ids, how often each two met, and each team's points for, points against and wins."""
-    sides = np.array(query_league(data_dir, "SELECT season, team_id, opponent_id, scored, conceded FROM decided_sides"), object)
+    select = "SELECT season, team_id, opponent_id, scored, conceded FROM decided_sides"
+    sides = np.array(query_league(data_dir, select), object)
     for season in set(sides[:, 0]):
         _, own, other, scored, conceded = sides[sides[:, 0] == season].T
         teams = sorted(set(own))
@@ -116,7 +117,8 @@ def test_impact_ratings_come_close_to_the_least_loss(spark, data_dir):
         for team, sign in ((host, 1), (visitor, -1))
     }
     columns = defaultdict(lambda: np.zeros(len(games)))
-    for game, team, player, seconds in rows_of(read_league(spark, data_dir).lines, "game_id", "team_id", "player_id", "seconds"):
+    lines = read_league(spark, data_dir).lines
+    for game, team, player, seconds in rows_of(lines, "game_id", "team_id", "player_id", "seconds"):
         if seconds and (game, team) in signs:
             place, sign = signs[game, team]
             columns[player][place] = sign * seconds / 2880

@@ -1,17 +1,14 @@
-"""Previews, look-ups, written reports and the command line."""
+"""Previews, look-ups and written reports."""
 
 import json
 
 import pytest
 
-from courtside.cli import main
 from courtside.plans.deliveries.inspection import csv_quarantine
 from courtside.plans.leaders.report import weekly_leaders_report
 from courtside.plans.profiling.lookups import game_lookup, player_lookup
 from courtside.plans.profiling.summaries import table_previews
-from courtside.sources.raw import read_source
 from courtside.sources.schemas import SOURCE_COLUMNS
-from courtside.streaming.standings import LATEST_STANDINGS
 from tests.support import assert_same_rows, query_league, rows_of, run_sql
 
 
@@ -51,43 +48,3 @@ def test_quarantine_folder_is_written_but_never_overwritten(spark, odd_dir, tmp_
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         csv_quarantine(spark, odd_dir, folder)
     assert rows_of(spark.read.parquet(folder)) == set_aside
-
-
-def test_load_leaders_and_predict_commands(mini_dir, database, capsys):
-    def run(*arguments):
-        status = main([*arguments, "--database", database.name])
-        return status, capsys.readouterr().out.splitlines()
-
-    assert run("load", mini_dir)[0] == 0
-    assert run("leaders") == (
-        0,
-        [
-            "WEEK       PLAYER                         PROD ",
-            "202052     Ada                            32.0 ",
-            "202101     Bo                             28.0 ",
-        ],
-    )
-    assert run("predict", "2019", "aaa", "2020", "BBB") == (0, ["aaa has 82.3% of win", "Expected score: aaa 91.2 - BBB 86.3"])
-    assert run("predict", "2019", "AAA", "2109", "BBB") == (1, [])
-
-
-def test_profile_command(spark, mini_dir, capsys):
-    assert main(["profile", mini_dir]) == 0
-    assert "standingsdate" in capsys.readouterr().out
-
-
-def test_run_command_writes_the_result(spark, small_dir, tmp_path):
-    assert main(["run", "season_baselines", small_dir, "--output", str(tmp_path / "out")]) == 0
-    assert "home_mean" in spark.read.parquet(str(tmp_path / "out")).columns
-
-
-def test_stream_command_catches_up_and_stops(spark, small_dir, database, tmp_path):
-    read_source(spark, small_dir, "ranking").write.parquet(str(tmp_path / "ranking"))
-    assert main(["stream", "latest_standings", str(tmp_path), "--database", database.name]) == 0
-    assert not database.read(LATEST_STANDINGS).isEmpty()
-
-
-def test_help_lists_the_jobs(capsys):
-    with pytest.raises(SystemExit):
-        main(["run", "--help"])
-    assert "weekly_leaders" in capsys.readouterr().out

@@ -16,11 +16,11 @@ from courtside.plans.quality.reconciliation import box_score_reconciliation
 from courtside.plans.teams.ratings import venue_means
 from courtside.sources.raw import read_source
 from courtside.streaming.box_scores import LOAD_LOG, start_box_score_load, start_weekly_leaders
-from courtside.streaming.feeds import read_feed
+from courtside.streaming.feeds import read_feed, start
 from courtside.streaming.requests import start_matchup_predictions
 from courtside.streaming.results import SCORE_DIFFERENCES, TEAM_RATINGS, start_score_check, start_team_ratings
 from courtside.streaming.standings import LATEST_STANDINGS, start_latest_standings
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, final_plan, rows_of, run_sql
 
 
 def pieces(spark, data_dir, source, cuts=(0.5, 0.9)):
@@ -31,7 +31,7 @@ def pieces(spark, data_dir, source, cuts=(0.5, 0.9)):
     return [rows.where((rows[position] > low) & (rows[position] <= high)) for low, high in itertools.pairwise(ends)]
 
 
-def deliver(start, database, folder, feeds, crash_in=None):
+def deliver(job, database, folder, feeds, crash_in=None):
     """Run a job after each piece of its feeds. With ``crash_in``, it first dies while writing that table."""
     append = database.append
 
@@ -42,7 +42,7 @@ def deliver(start, database, folder, feeds, crash_in=None):
         raise InterruptedError("staged crash")
 
     def run():
-        start(*(read_feed(database.spark, str(folder / name), name) for name in feeds), database).awaitTermination()
+        job(*(read_feed(database.spark, str(folder / name), name) for name in feeds), database).awaitTermination()
 
     for arrivals in zip(*feeds.values()):
         for name, piece in zip(feeds, arrivals):
@@ -139,3 +139,14 @@ def test_a_running_query_takes_files_as_they_come(spark, small_dir, tmp_path):
         query.stop()
     counted = database.read(TEAM_RATINGS).agg(F.sum("game_count")).first()[0]
     assert counted == 2 * read_league(spark, small_dir).games.count()
+
+
+def test_batches_are_planned_adaptively_so_hot_keys_are_split(spark, small_dir, database, tmp_path):
+    read_source(spark, small_dir, "games").write.parquet(str(tmp_path / "games"))
+    plans = []
+
+    def note_plan(batch, _batch_id):
+        plans.append(final_plan(batch.groupBy("season").count()))
+
+    start(read_feed(spark, str(tmp_path / "games"), "games"), database, "trial", note_plan, None).awaitTermination()
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]

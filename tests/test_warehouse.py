@@ -8,7 +8,8 @@ import pytest
 
 from courtside.operators.keys import TableSpec
 from courtside.scratch import LoopState, materialize, removed_afterwards, scratch_path, shared_folder
-from courtside.sources.warehouse import Database
+from courtside.session import run_together
+from courtside.sources.warehouse import CatalogDatabase, Database
 from tests.support import rows_of
 
 PLAIN = TableSpec("scores", key=("id",))
@@ -55,15 +56,32 @@ def test_committed_files_that_the_catalog_missed_count_as_stored(spark, database
 
 def test_another_catalog_finds_the_tables_in_the_folder(spark, tmp_path):
     folder = str(tmp_path / "it's a league")
-    first = Database(spark, "first_run", folder)
+    first = CatalogDatabase(spark, "first_run", folder)
     first.append_new(BY_SEASON, scores(spark, (1, 1, 2019), (2, 2, 2019)))
     first.upsert(BY_SEASON, scores(spark, (2, 9, 2019)))
-    found = Database(spark, "second_run", folder).read(BY_SEASON)
+    found = CatalogDatabase(spark, "second_run", folder).read(BY_SEASON)
     assert found.dtypes == first.read(BY_SEASON).dtypes
     assert rows_of(found) == [(1, 1, 2019), (2, 9, 2019)]
     assert (tmp_path / "it's a league" / "scores").is_dir()
 
 
+def test_a_table_that_only_ever_had_merges_is_found_and_continued(spark, tmp_path):
+    Database(spark, str(tmp_path)).merge(BY_SEASON, scores(spark, (1, 1, 2019), (2, 2, 2020)))
+    later = Database(spark, str(tmp_path))
+    assert later.read(BY_SEASON).dtypes == scores(spark).dtypes
+    later.merge(BY_SEASON, scores(spark))
+    later.merge(BY_SEASON, scores(spark, (1, 0, 2019)))
+    assert rows_of(later.read(BY_SEASON)) == [(1, 0, 2019), (2, 2, 2020)]
+
+
+def test_a_read_is_a_snapshot(spark, database):
+    database.insert(PLAIN, scores(spark, (1, 1, 2019)))
+    before = database.read(PLAIN)
+    database.append_new(PLAIN, scores(spark, (2, 2, 2019)))
+    database.upsert(PLAIN, scores(spark, (1, 9, 2019)))
+    assert rows_of(before) == [(1, 1, 2019)]
+
+
 def test_replacing_writes_only_inserts_updates_and_deletes(spark, database):
     spec = TableSpec("leaders", key=("week", "player"))
 
@@ -92,3 +110,9 @@ def test_superseded_and_scoped_results_are_removed(spark):
         scoped_file = materialize(spark.range(5), "trial").inputFiles()[0]
         assert local(scoped_file).exists()
     assert [local(file).exists() for file in (first_file, second_file, scoped_file)] == [False, True, False]
+
+
+def test_a_scope_covers_actions_run_side_by_side(spark):
+    with removed_afterwards(spark):
+        (files,) = run_together(spark, lambda: materialize(spark.range(5), "trial").inputFiles())
+    assert not local(files[0]).exists()
