@@ -1,4 +1,4 @@
-"""Many-to-one joins that survive hot keys."""
+"""Joins that survive hot keys and keep large tables from being broadcast."""
 
 from collections.abc import Mapping, Sequence
 
@@ -44,6 +44,15 @@ def _private_copy(name: str, alias: str) -> str:
     return f"greatest({quoted(name)}, {quoted(name)}) AS {alias}"
 
 
+def match_up(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables of like size that each have about one row per ``key``.
+
+    Neither is ever broadcast. Keys compress so well that millions of stored ones can look small to Spark, and
+    there is nothing to gain: no key is hot, and a side that was just grouped by the key is not shuffled again.
+    """
+    return left.join(right.hint("merge"), list(key), how)
+
+
 def having_keys(rows: DataFrame, keys: DataFrame, *, match_nulls: bool = False) -> DataFrame:
     """Keep the rows that agree with some row of ``keys`` on all of its columns."""
     return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=match_nulls)

@@ -135,8 +135,8 @@ def preview(rows: DataFrame, count: int = 5, order: str = ROW_NO) -> DataFrame:
 
     Only the ``order`` column is searched. Its bound is pushed down to the files, which skip nearly all the rest.
     """
-    last = max((row[0] for row in rows.select(order).orderBy(order).take(count)), default=None)
-    return rows.where(F.col(order) <= F.lit(last)).orderBy(order).limit(count)
+    last = rows.select(order).orderBy(order).limit(count).agg(F.max(order)).scalar()
+    return rows.where(F.col(order) <= last).orderBy(order).limit(count)
 
 
 def first_values(rows: DataFrame, columns: Sequence[str], order: str = ROW_NO) -> DataFrame:

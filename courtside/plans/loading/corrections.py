@@ -7,6 +7,7 @@ from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
 from courtside.functions.columns import ROW_NO
 from courtside.league import GAMES, GAMES_DETAILS, KNOWN_GAME, KNOWN_TEAM, TEAMS, incoming_box_scores
 from courtside.operators.cleaning import align_to
+from courtside.operators.joins import match_up
 from courtside.operators.keys import with_parent
 from courtside.plans.loading.load import load_temporary
 from courtside.scratch import materialize
@@ -35,7 +36,7 @@ def apply_corrections(database: Database, box_scores: DataFrame) -> DataFrame:
     current = stored.select(
         *_KEY, *KNOWN_GAME.inherits, F.col(ROW_NO).alias("old_row_no"), F.struct(*_REPORTED).alias("old_values")
     )
-    winners = latest.join(current, _KEY).where(F.col(ROW_NO) > F.col("old_row_no")).drop(*_KEY, "old_row_no")
+    winners = match_up(latest, current, _KEY).where(F.col(ROW_NO) > F.col("old_row_no")).drop(*_KEY, "old_row_no")
     replacements = materialize(
         incoming.join(materialize(winners, "corrected-rows"), ROW_NO)
         .withColumn("changed", F.struct(*_REPORTED) != F.col("old_values"))

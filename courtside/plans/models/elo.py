@@ -49,8 +49,9 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _after_week(ratings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
     """Every team's rating after one week's ``meetings``; ``game_count`` is null for a team that was idle."""
     ratings = ratings.select(*_TEAM, "rating")
-    judged = lookup(lookup(meetings, ratings, _TEAM, "left"), ratings.toDF(*_TEAM, "their_rating"), OPPONENT, "left")
-    surplus = f"wins - game_count / (1 + pow(10, (their_rating - rating) / {RATING_SCALE}))"
+    judged = lookup(meetings, ratings.toDF(*_TEAM, "own_rating"), _TEAM, "left")
+    judged = lookup(judged, ratings.toDF(*_TEAM, "their_rating"), OPPONENT, "left")
+    surplus = f"wins - game_count / (1 + pow(10, (their_rating - own_rating) / {RATING_SCALE}))"
     return (
         judged.unionByName(ratings, allowMissingColumns=True)
         .groupBy(*_TEAM)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions.columns import DAY
 from courtside.league import RESULT_COLUMNS, League
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 from courtside.plans.games import dated, decided, sides
 from courtside.scratch import materialize
 
@@ -72,7 +72,7 @@ def _with_box_scores(league: League) -> DataFrame:
             F.expr(f"count_if(injured) {visitor} AS injured_away"),
         )
     )
-    return games.join(box_scores, "game_id", "left").fillna(0)
+    return match_up(games, box_scores, ["game_id"], "left").fillna(0)
 
 
 def _team_days(games: DataFrame) -> DataFrame:

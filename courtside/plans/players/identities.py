@@ -20,7 +20,7 @@ from courtside.functions.columns import DAY
 from courtside.functions.names import name_words, one_slip_keys
 from courtside.league import PLAYER_SEASONS, TEAMS, UNKNOWN_ID, SourceLeague, read_league
 from courtside.operators.components import connected_components
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 from courtside.plans.quality.repeats import name_usage
 from courtside.scratch import materialize
 from courtside.session import run_together
@@ -111,7 +111,7 @@ def _careers(names: DataFrame, spells: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("seconds", *STYLE_STATISTICS)),
     )
     fullest = names.groupBy("player_id").agg(F.expr("max_by(given, struct(length(given), given)) AS given"))
-    return careers.join(fullest, "player_id")
+    return match_up(careers, fullest, ["player_id"])
 
 
 def _style_gap() -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import DAY
 from courtside.league import read_league
 from courtside.operators.asof import carry_forward
+from courtside.operators.joins import match_up
 from courtside.plans.games import dated, decided, results, sides
 from courtside.plans.loading.standings import published_records
 
@@ -14,8 +15,7 @@ def scores_against_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Both sides of every game: the final score, and the number and points of that team's lines."""
     totals = lines.groupBy("game_id", "team_id").agg(F.count("*").alias("line_count"), F.sum("pts").alias("line_pts"))
     return (
-        sides(games)
-        .join(totals, ["game_id", "team_id"], "left")
+        match_up(sides(games), totals, ["game_id", "team_id"], "left")
         .fillna(0, ["line_count", "line_pts"])
         .selectExpr("game_id", "venue", "team_id", "scored AS game_pts", "line_count", "line_pts")
     )

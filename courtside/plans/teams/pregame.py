@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import DAY
 from courtside.league import League, read_league
 from courtside.operators.asof import as_of_join
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 from courtside.plans.games import dated, decided, sides
 from courtside.plans.loading.standings import published_records
 
@@ -42,7 +42,7 @@ def form_before_games(league: League, recent_games: int = RECENT_GAMES) -> DataF
     means = {f"mean_{name}": F.avg(name).over(recent) for name in ("scored", "conceded", *_BOX_SCORE_SUMS)}
     form = {"recent_count": F.count("*").over(recent).cast("int"), **means}
     form_by_day = (
-        closing_games.join(box_scores, ["game_id", "team_id"], "left")
+        match_up(closing_games, box_scores, ["game_id", "team_id"], "left")
         .fillna(0, _BOX_SCORE_SUMS)
         .withColumns({**form, "opens_day": ~F.col(DAY).eqNullSafe(F.lag(DAY).over(in_order))})
         .where("opens_day")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import DAY
 from courtside.functions.formulas import pythagorean
 from courtside.league import read_league
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 from courtside.plans.games import OPPONENT, decided, season_meetings, season_records, sides
 from courtside.scratch import materialize
 
@@ -62,7 +62,7 @@ def schedule_strength(games: DataFrame) -> DataFrame:
         .groupBy("season", "team_id")
         .agg(_mean_over_games(F.col("opp_win_pct")).alias("opp_opp_win_pct"))
     )
-    return first_order.join(second_order, ["season", "team_id"])
+    return match_up(first_order, second_order, ["season", "team_id"])
 
 
 def expected_vs_actual_wins(spark: SparkSession, data_dir: str) -> DataFrame:

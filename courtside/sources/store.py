@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import KeyFilter, having_keys
+from courtside.operators.joins import KeyFilter, having_keys, match_up
 from courtside.operators.keys import TableSpec, enforce_keys, with_parent
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ class Store(ABC):
         """
         if self.has_table(spec):
             stored = self.read(spec) if delivery is None else self._within_reach(spec, delivery)
-            rows = align_to(rows.join(stored.select(*spec.key), list(spec.key), "left_anti"), stored.schema)
+            rows = align_to(match_up(rows, stored, spec.key, "left_anti"), stored.schema)
         else:
             self.create_table(spec, rows.schema)
         inserted = self.append(spec, rows)
@@ -70,6 +70,6 @@ class Store(ABC):
         for link in spec.foreign_keys:
             partition_by = [name for name in spec.partition_by if name in link.inherits]
             if link.column == spec.key[0] and partition_by:
-                placed = with_parent(at_hand, link, self.read(link.parent)).select(link.column, *partition_by)
-                return KeyFilter(placed, partition_by).apply(self.read(spec))
+                placed = with_parent(at_hand.distinct(), link, self.read(link.parent))
+                return KeyFilter(placed.select(link.column, *partition_by), partition_by).apply(self.read(spec))
         return having_keys(self.read(spec), at_hand)

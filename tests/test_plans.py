@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, read_league
 from courtside.operators.joins import KeyFilter, lookup
 from courtside.operators.profiling import preview
-from courtside.plans.leaders.weekly import find_weekly_leaders, named_leaders
+from courtside.plans.leaders.weekly import find_weekly_leaders, leaders_of, named_leaders, weekly_totals
 from courtside.plans.loading.load import load_temporary
 from courtside.plans.loading.values import conform_storage_types, impute_by_type
 from courtside.plans.profiling.lookups import game_lookup
 from courtside.plans.quality.validation import box_score_validation
 from courtside.sources.raw import read_source
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,7 +58,9 @@ def test_a_preview_reads_whole_rows_only_up_to_its_last_one(spark, small_dir):
 
 def test_leaders_are_cut_down_before_the_shuffle_and_nothing_is_broadcast_by_force(spark, small_dir, configure):
     configure(NO_BROADCASTS)
-    plan = final_plan(named_leaders(read_league(spark, small_dir)))
+    league = read_league(spark, small_dir)
+    # The leaders are set aside before they are named, so the job has two plans.
+    plan = final_plan(leaders_of(weekly_totals(league.lines))) + final_plan(named_leaders(league))
     assert re.search(r"WindowGroupLimit \[season.*Partial", plan)
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
