@@ -61,15 +61,20 @@ def having_keys(rows: DataFrame, keys: DataFrame, *, match_nulls: bool = False)
 class KeyFilter:
     """The distinct rows of ``keys``, computed once, for narrowing stored tables to what a delivery touches.
 
-    The values found in the ``partition_by`` columns become a plain condition, so other partitions are not read.
+    The first column's range and the values in the ``partition_by`` columns become plain conditions. They reach
+    the files or the database, so rows far from the keys are not even read.
     """
 
     def __init__(self, keys: DataFrame, partition_by: Sequence[str] = ()):
-        found = {name: F.collect_set(name) for name in partition_by}
-        self.keys, self._partitions = materialize_measured(keys.distinct(), "keys", **found)
+        leading = F.col(keys.columns[0])
+        partitions = {name: F.collect_set(name) for name in partition_by}
+        self.keys, found = materialize_measured(
+            keys.distinct(), "keys", _lowest=F.min(leading), _highest=F.max(leading), **partitions
+        )
+        self._nearby = leading.isNull() | leading.between(F.lit(found["_lowest"]), F.lit(found["_highest"]))
+        for name in partition_by:
+            self._nearby &= F.col(name).isin(found[name])
 
     def apply(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that agree with one of the keys; nulls match."""
-        for name, values in self._partitions.items():
-            table = table.where(F.col(name).isin(values))
-        return lookup(table, self.keys, self.keys.columns, "left_semi", match_nulls=True)
+        return lookup(table.where(self._nearby), self.keys, self.keys.columns, "left_semi", match_nulls=True)

@@ -55,11 +55,15 @@ def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spells(league: SourceLeague) -> DataFrame:
-    """One row per player, team and season on a roster or in a box score, with its dates and totals."""
+    """One row per player, team and season on a roster or in a box score, with its dates and totals.
+
+    Rows that lacked an id or a season say nothing about when or where someone played, and are left out.
+    """
     totals = ("seconds", *STYLE_STATISTICS)
     spells = (
-        league.lines.unionByName(league.table(PLAYER_SEASONS), allowMissingColumns=True)
-        .where((F.col("player_id") != UNKNOWN_ID) & (F.col("season") != UNKNOWN_ID))
+        league.lines.where(F.col("game_id") != UNKNOWN_ID)
+        .unionByName(league.table(PLAYER_SEASONS), allowMissingColumns=True)
+        .where(f"{UNKNOWN_ID} NOT IN (player_id, team_id, season)")
         .groupBy(*PLAYER_SEASONS.key)
         .agg(
             F.min(DAY).alias("first_date"),

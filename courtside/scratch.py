@@ -27,13 +27,18 @@ def hadoop_path(context: SparkContext, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="courtside-"))
     return context.getCheckpointDir()

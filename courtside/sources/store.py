@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import KeyFilter, having_keys, match_up
+from courtside.operators.joins import KeyFilter, match_up
 from courtside.operators.keys import TableSpec, enforce_keys, with_parent
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,9 @@ class Store(ABC):
         The table is created if need be, and its layout stays as it is from then on. Stored rows never change,
         so repeating the call adds nothing, and repeating an interrupted call adds exactly what is lacking.
         """
-        return self.append_clean(spec, enforce_keys(incoming, spec, functools.cache(self.read)), incoming)
+        rows = enforce_keys(incoming, spec, functools.cache(self.read))
+        # Tables without parents are the small ones: going through all their keys beats reading the delivery twice.
+        return self.append_clean(spec, rows, incoming if spec.foreign_keys else None)
 
     def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:
         """Like :meth:`append_new`, for rows that are already one per key and have their parents.
@@ -66,10 +68,10 @@ class Store(ABC):
         This spares a small delivery from shuffling the whole table. Where that column decides the partition,
         as a game decides the season of its lines, the other partitions are not even read.
         """
-        at_hand = delivery.select(spec.key[0])
+        at_hand = delivery.select(spec.key[0]).distinct()
         for link in spec.foreign_keys:
-            partition_by = [name for name in spec.partition_by if name in link.inherits]
-            if link.column == spec.key[0] and partition_by:
-                placed = with_parent(at_hand.distinct(), link, self.read(link.parent))
-                return KeyFilter(placed.select(link.column, *partition_by), partition_by).apply(self.read(spec))
-        return having_keys(self.read(spec), at_hand)
+            if link.column == spec.key[0] and link.inherits:
+                at_hand = with_parent(at_hand, link, self.read(link.parent))
+        partition_by = [name for name in spec.partition_by if name in at_hand.columns]
+        keys = at_hand.select(*dict.fromkeys((spec.key[0], *partition_by)))
+        return KeyFilter(keys, partition_by).apply(self.read(spec))

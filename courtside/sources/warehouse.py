@@ -74,8 +74,7 @@ class Database(Store):
         if not self.has_table(_changes_of(spec)):
             return scan(spec)
         changes = scan(_changes_of(spec))
-        # Keys never move between partitions; grouping by both lets a partition filter reach the changes.
-        key = list(dict.fromkeys((*spec.key, *spec.partition_by)))
+        key = _change_key(spec)
         unchanged = lookup(scan(spec), changes.select(*key), key, "left_anti", match_nulls=True)
         latest = last_per_key(changes, key, VERSION).where(~F.col(DELETED))
         return unchanged.unionByName(latest.drop(VERSION, DELETED))
@@ -89,7 +88,7 @@ class Database(Store):
     def merge(self, spec: TableSpec, changes: DataFrame) -> int:
         """Insert or replace whole rows, one per key; where ``changes`` has a true ``DELETED`` column, delete.
 
-        A later merge wins over an earlier one, so repeating a merge is harmless.
+        A change applies within its row's partition. A later merge wins, so repeating a merge is harmless.
         """
         if not self.has_table(spec):
             self.create_table(spec, changes.drop(DELETED).schema)
@@ -105,14 +104,15 @@ class Database(Store):
         """
         if not self.has_table(spec):
             return self.insert(spec, rows)
-        values = F.struct(*(quoted(name) for name in rows.columns if name not in spec.key))
-        old = self.read(spec, among=keys).select(*spec.key, values.alias("_old"))
+        key = _change_key(spec)
+        values = F.struct(*(quoted(name) for name in rows.columns if name not in key))
+        old = self.read(spec, among=keys).select(*key, values.alias("_old"))
         changes = (
-            old.unionByName(rows.select(*spec.key, values.alias("_new")), allowMissingColumns=True)
-            .groupBy(*spec.key)
+            old.unionByName(rows.select(*key, values.alias("_new")), allowMissingColumns=True)
+            .groupBy(*key)
             .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
             .where("NOT _old <=> _new")
-            .select(*spec.key, "_new.*", F.isnull("_new").alias(DELETED))
+            .select(*key, "_new.*", F.isnull("_new").alias(DELETED))
         )
         return self.merge(spec, changes)
 
@@ -166,11 +166,12 @@ class CatalogDatabase(Database):
 
     def create_table(self, spec: TableSpec, schema: T.StructType) -> None:
         super().create_table(spec, schema)
+        if self.spark.catalog.tableExists(self._identifier(spec)):
+            return
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._identifier(spec)} ({columns}) USING parquet {partitions} "
-            "LOCATION :folder",
+            f"CREATE TABLE {self._identifier(spec)} ({columns}) USING parquet {partitions} LOCATION :folder",
             {"folder": self._folder(spec)},
         )
         self._announce_files(spec)
@@ -201,5 +202,10 @@ def open_database(spark: SparkSession, database: str | Store) -> Store:
     return CatalogDatabase(spark, database) if isinstance(database, str) else database
 
 
+def _change_key(spec: TableSpec) -> list[str]:
+    """What ties a change to its row. The partition is part of it, so a filter on that reaches the changes too."""
+    return list(dict.fromkeys((*spec.key, *spec.partition_by)))
+
+
 def _changes_of(spec: TableSpec) -> TableSpec:
     return replace(spec, name=f"{spec.name}_changes", partition_by=(VERSION, *spec.partition_by))

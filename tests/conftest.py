@@ -14,10 +14,12 @@ from tests.support import sample_dir
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny queries: quick compilation pays off, and optimizing compilation does not.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -62,13 +62,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """Compare a frame's column names, types and rows with the result of SQL over the same sources."""
-    expected = run_sql(data_dir, sql)
-    columns = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
+def assert_same_result(
+    dtypes: Sequence[tuple[str, str]], rows: Iterable[Sequence], expected: duckdb.DuckDBPyRelation
+) -> None:
+    """Compare the column names, types and rows of a Spark result with those of a DuckDB result."""
+    columns = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in dtypes]
     expected_columns = list(zip(expected.columns, map(str, expected.types)))
     assert columns == expected_columns, f"{columns} != {expected_columns}"
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+
+
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+    """Compare a frame with the result of SQL over the same sources."""
+    assert_same_result(frame.dtypes, frame.collect(), run_sql(data_dir, sql))
 
 
 def smallest_linked(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
@@ -90,3 +96,9 @@ def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the files gave to a collected frame of a single stage, not counting subqueries."""
+    last_stage = frame._jdf.queryExecution().executedPlan().executedPlan().plan()
+    return last_stage.collectLeaves().head().metrics().apply("numOutputRows").value()

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from courtside.league import (
@@ -71,6 +72,17 @@ def test_an_interrupted_load_is_finished_by_running_it_again(mini_sources, mini_
         assert rows_of(database.read(table)) == rows_of(mini_database.read(table))
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_rows(spark, database):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("staged loss of a task")
+
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id AS game_id", "id % 3 AS season")
+    assert database.append_clean(GAMES, rows.mapInArrow(die_on_first_attempt, rows.schema)) == 1000
+    assert rows_of(database.read(GAMES)) == rows_of(rows)
+
+
 def test_drops_keep_schemas_and_stored_rows_and_leave_no_orphans(spark, odd_dir):
     database = load_temporary(spark, odd_dir, *LEAGUE_TABLES)
     before = {table: (database.read(table).dtypes, rows_of(database.read(table))) for table in LEAGUE_TABLES}
@@ -156,6 +168,15 @@ def test_published_ids_keep_64_bits_and_text_100_characters(spark, sql_database)
     assert rows_of(sql_database.read(PLAYERS)) == [(2**63 - 1, "𠌫" * 100, 1)]
 
 
+def test_columns_may_be_named_like_sql_keywords(spark, sql_database):
+    sql_database.append_new(TEAMS, spark.createDataFrame([(1, 1, 2.0, "31:07")], ["team_id", "row_no", "to", "min"]))
+    assert rows_of(sql_database.read(TEAMS), "to", "min") == [(2.0, "31:07")]
+
+
+def test_a_second_load_into_a_sql_database_adds_nothing(mini_sources, sql_database):
+    assert [load_tables(mini_sources, sql_database) for _ in range(2)] == [ROWS_STORED, NOTHING]
+
+
 def test_an_insert_resumes_when_some_of_its_rows_were_already_committed(spark, sql_database):
     teams = spark.range(-20, 20).toDF("team_id")
     sql_database.append_new(TEAMS, teams.where("team_id = 7"))

@@ -13,8 +13,8 @@ from courtside.plans.loading.load import load_temporary
 from courtside.plans.loading.values import conform_storage_types, impute_by_type
 from courtside.plans.profiling.lookups import game_lookup
 from courtside.plans.quality.validation import box_score_validation
-from courtside.sources.raw import read_source
-from tests.support import final_plan, rows_of
+from courtside.scratch import save
+from tests.support import final_plan, rows_of, rows_scanned
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,17 +43,22 @@ def test_one_season_reads_only_its_partitions_and_columns(spark, small_dir, conf
     assert "game_id" not in plan, "stored lines carry their date, so the games are not joined"
 
 
-def test_a_key_filter_reads_only_the_partitions_of_its_keys(spark, small_dir, configure):
+def test_a_key_filter_reads_only_the_partitions_and_the_range_of_its_keys(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     games = load_temporary(spark, small_dir, TEAMS, GAMES).read(GAMES)
     wanted = games.where("season = 2018 AND pts_home > pts_away")
     found = KeyFilter(wanted.select("game_id", "season"), GAMES.partition_by).apply(games)
     assert rows_of(found) == rows_of(wanted)
-    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L = 2018", final_plan(found))
+    plan = final_plan(found)
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L = 2018", plan)
+    assert "GreaterThanOrEqual(game_id," in plan
 
 
-def test_a_preview_reads_whole_rows_only_up_to_its_last_one(spark, small_dir):
-    assert "LessThanOrEqual(row_no," in final_plan(preview(read_source(spark, small_dir, "games_details")))
+def test_a_preview_reads_whole_rows_only_from_the_file_that_has_them(spark, tmp_path):
+    in_ten_files = spark.range(0, 1000, 1, 10).selectExpr("1000 - id AS row_no", "string(id) AS note")
+    shown = preview(save(in_ten_files, str(tmp_path / "notes")))
+    assert [row.row_no for row in shown.collect()] == [1, 2, 3, 4, 5]
+    assert rows_scanned(shown) == 100
 
 
 def test_leaders_are_cut_down_before_the_shuffle_and_nothing_is_broadcast_by_force(spark, small_dir, configure):

@@ -98,6 +98,12 @@ def test_replacing_writes_only_inserts_updates_and_deletes(spark, database):
     assert rows_of(database.read(spec)) == [(2, 2, 7.0)]
 
 
+def test_replacing_deletes_from_partitions_and_moves_rows_between_them(spark, database):
+    database.insert(BY_SEASON, scores(spark, (1, 1, 2019), (2, 2, 2019), (3, 3, 2019)))
+    database.replace_among(BY_SEASON, None, scores(spark, (1, 1, 2019), (2, 2, 2020)))
+    assert rows_of(database.read(BY_SEASON)) == [(1, 1, 2019), (2, 2, 2020)]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert local(scratch_path(spark, "trial")).is_relative_to(local(shared_folder(spark)))
 
