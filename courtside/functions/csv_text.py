@@ -30,6 +30,12 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE_PATTERN), quoted_fields)
 
 
+def count_fields(line: Column) -> Column:
+    """The number of :func:`split_fields`. A line without quotes is not taken apart for it."""
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(split_fields(line)))
+
+
 def unquote(field: Column) -> Column:
     """The text of one well-formed field."""
     inner = F.substring(field, 2, F.length(field) - 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import ROW_NO, quoted
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 
@@ -87,16 +87,23 @@ def without_orphans(rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec]
     return rows
 
 
-def enforce_keys(rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """Keep, for each key, the earliest row all of whose parents exist in the tables that ``read`` returns.
+def without_taken(rows: DataFrame, spec: TableSpec, taken: DataFrame | None) -> DataFrame:
+    """Of rows that are one per key, drop those whose key is in ``taken``."""
+    return rows if taken is None else match_up(rows, taken, spec.key, "left_anti")
 
-    An orphan must not occupy its key, so parents are checked first. A foreign key inside the primary key
-    treats all rows of a key alike, so that check waits until the repeats are gone.
+
+def enforce_keys(
+    rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec], DataFrame], taken: DataFrame | None = None
+) -> DataFrame:
+    """Keep, for each key not ``taken``, the earliest row all of whose parents are in the tables ``read`` returns.
+
+    An orphan must not occupy its key, so parents are checked first. A foreign key inside the primary key treats
+    all rows of a key alike, so that check waits until one shuffle has removed both repeats and taken keys.
     """
     for foreign_key in spec.checked_keys:
         if foreign_key.column not in spec.key:
             rows = with_parent(rows, foreign_key, read(foreign_key.parent))
-    rows = first_per_key(rows, spec.key)
+    rows = without_taken(first_per_key(rows, spec.key), spec, taken)
     for foreign_key in spec.checked_keys:
         if foreign_key.column in spec.key:
             rows = with_parent(rows, foreign_key, read(foreign_key.parent))

@@ -28,7 +28,8 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
     """Add ``name``: 1 plus the number of the group's rows with a higher ``score``, which must be filled.
 
     No group is ever sorted. Rows are counted per distinct score, the counts are accumulated in slices of
-    similar magnitude, and the resulting ranks are joined back.
+    similar magnitude, and the resulting ranks are joined back. They are written down first, so that Spark sees
+    when they are few enough to broadcast.
     """
     rows = materialize(rows, "to-rank")
     falling = -F.col(score)
@@ -44,4 +45,4 @@ def with_rank(rows: DataFrame, group: Sequence[str], score: str, name: str) -> D
         .rows()
         .select(*group, score, F.expr("_as_good - _tied + 1").alias(name))
     )
-    return lookup(rows, ranks, [*group, score], "left", match_nulls=True)
+    return lookup(rows, materialize(ranks, "ranks"), [*group, score], "left", match_nulls=True)

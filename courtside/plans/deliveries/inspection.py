@@ -9,7 +9,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.keys import first_per_key
 from courtside.operators.sequences import Sequences, heavy_values
 from courtside.scratch import save, scratch_path
-from courtside.sources.drops import FILE, file_headers, split_lines
+from courtside.sources.drops import FILE, file_headers, judge_lines, readable_lines
 from courtside.sources.raw import read_source
 
 _UNREADABLE = ("bad_header", "bad_quoting", "too_many_fields")
@@ -20,8 +20,7 @@ def column_types(drop_lines: DataFrame) -> DataFrame:
     headers = file_headers(drop_lines)
     # Only the fields that a line has are looked at. Those that short lines lack follow from the counts.
     seen = (
-        split_lines(drop_lines, headers)
-        .where("verdict = 'readable'")
+        readable_lines(drop_lines, headers)
         .select(*FILE, F.posexplode("fields").alias("index", "field"))
         .withColumn("text", csv_text.unless_missing(csv_text.unquote(F.col("field"))))
         .groupBy(*FILE, "index")
@@ -48,7 +47,7 @@ def unreadable_lines(drop_lines: DataFrame) -> DataFrame:
     """The lines that a load passes over, with their place in their file and the reason."""
     unreadable = F.col("verdict").isin(*_UNREADABLE)
     # All lines are needed to count places, but only the unreadable ones take their text through the shuffle.
-    lines = split_lines(drop_lines, file_headers(drop_lines)).select(
+    lines = judge_lines(drop_lines, file_headers(drop_lines)).select(
         ROW_NO, *FILE, F.when(unreadable, F.struct(F.col("verdict").alias("reason"), "line_text")).alias("fault")
     )
     return (

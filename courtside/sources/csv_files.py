@@ -103,7 +103,8 @@ def _in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:
         .rows()
         .selectExpr(*_SPLIT, "_through - _last AS _shift")
     )
-    return lookup(rows, shifts, _SPLIT).withColumn(ROW_NO, F.col(ROW_NO) + F.col("_shift")).drop(*_SPLIT, "_shift")
+    shifted = lookup(rows, materialize(shifts, "shifts"), _SPLIT, "left")
+    return shifted.withColumn(ROW_NO, F.col(ROW_NO) + F.col("_shift")).drop(*_SPLIT, "_shift")
 
 
 def _with_inferred_types(rows: DataFrame, names: list[str]) -> DataFrame:

@@ -24,18 +24,16 @@ FILE = ("drop_id", "file_name")
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: ``header_row_no``, the unquoted ``header`` names and their number, ``header_width``.
 
-    The last two are null where the header's quoting is broken.
+    The last two are null where the header's quoting is broken. The rows are written down, so that Spark knows
+    their size and need not shuffle the lines to join them.
     """
     names = F.transform(csv_text.split_fields(F.col("line_text")), csv_text.unquote)
-    return (
-        first_per_key(lines, FILE)
-        .select(*FILE, F.col(ROW_NO).alias("header_row_no"), names.alias("header"))
-        .withColumn("header_width", F.array_size("header"))
-    )
+    headers = first_per_key(lines, FILE).select(*FILE, F.col(ROW_NO).alias("header_row_no"), names.alias("header"))
+    return materialize(headers.withColumn("header_width", F.array_size("header")), "headers")
 
 
-def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line with its ``fields``, its file's columns from ``headers``, and a ``verdict``.
+def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every line with its file's columns from ``headers``, and a ``verdict``.
 
     The verdict is header, empty, bad_header, bad_quoting, too_many_fields or readable. Short lines are
     readable; their last values are missing.
@@ -44,12 +42,18 @@ def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.when(F.col(ROW_NO) == F.col("header_row_no"), "header")
         .when(F.col("line_text") == "", "empty")
         .when(F.isnull("header_width"), "bad_header")
-        .when(F.isnull("fields"), "bad_quoting")
-        .when(F.array_size("fields") > F.col("header_width"), "too_many_fields")
+        .when(F.isnull("width"), "bad_quoting")
+        .when(F.col("width") > F.col("header_width"), "too_many_fields")
         .otherwise("readable")
     )
-    with_fields = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
-    return lookup(with_fields, headers, FILE).withColumn("verdict", verdict)
+    measured = lines.withColumn("width", csv_text.count_fields(F.col("line_text")))
+    return lookup(measured, headers, FILE).withColumn("verdict", verdict)
+
+
+def readable_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Those of the :func:`judge_lines` that are readable, each with its ``fields``, still quoted."""
+    readable = judge_lines(lines, headers).where("verdict = 'readable'")
+    return readable.withColumn("fields", csv_text.split_fields(F.col("line_text")))
 
 
 def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataFrame:
@@ -69,8 +73,7 @@ def read_text(lines: DataFrame, file_name: str, columns: Iterable[str]) -> DataF
     # A loop over the columns: written out for each of them, the generated code would be too long to be compiled.
     unquoted = F.transform("indexes", lambda index: csv_text.unquote(F.get("fields", index)))
     return (
-        split_lines(lines, headers)
-        .where("verdict = 'readable'")
+        readable_lines(lines, headers)
         .withColumn("texts", F.transform(unquoted, csv_text.unless_missing))
         .select(ROW_NO, "drop_id", *(F.get("texts", place).alias(name) for place, name in enumerate(columns)))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import KeyFilter, match_up
-from courtside.operators.keys import TableSpec, enforce_keys, with_parent
+from courtside.operators.joins import KeyFilter
+from courtside.operators.keys import TableSpec, enforce_keys, with_parent, without_taken
 
 log = logging.getLogger(__name__)
 
@@ -34,40 +34,51 @@ class Store(ABC):
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's current rows."""
 
+    def layout(self, spec: TableSpec) -> T.StructType:
+        """The columns of a table that exists."""
+        return self.read(spec).schema
+
     @abstractmethod
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         """Add rows that have the table's columns, without any check, and return their number."""
 
+    def insert(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Add rows without checking keys. The first rows create the table, and later ones are given its layout."""
+        if self.has_table(spec):
+            rows = align_to(rows, self.layout(spec))
+        else:
+            self.create_table(spec, rows.schema)
+        inserted = self.append(spec, rows)
+        log.info("Stored %d new rows in %s", inserted, spec.name)
+        return inserted
+
     def append_new(self, spec: TableSpec, incoming: DataFrame) -> int:
         """Store each new key's earliest row whose parents are stored, and return how many rows went in.
 
-        The table is created if need be, and its layout stays as it is from then on. Stored rows never change,
-        so repeating the call adds nothing, and repeating an interrupted call adds exactly what is lacking.
+        Stored rows never change, so repeating the call adds nothing, and repeating an interrupted call adds
+        exactly what is lacking.
         """
-        rows = enforce_keys(incoming, spec, functools.cache(self.read))
         # Tables without parents are the small ones: going through all their keys beats reading the delivery twice.
-        return self.append_clean(spec, rows, incoming if spec.foreign_keys else None)
+        taken = self._rivals(spec, incoming if spec.foreign_keys else None)
+        return self.insert(spec, enforce_keys(incoming, spec, functools.cache(self.read), taken))
 
     def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:
         """Like :meth:`append_new`, for rows that are already one per key and have their parents.
 
         If they come from a ``delivery`` that may be much smaller than the table, name it.
         """
-        if self.has_table(spec):
-            stored = self.read(spec) if delivery is None else self._within_reach(spec, delivery)
-            rows = align_to(match_up(rows, stored, spec.key, "left_anti"), stored.schema)
-        else:
-            self.create_table(spec, rows.schema)
-        inserted = self.append(spec, rows)
-        log.info("Stored %d new rows in %s", inserted, spec.name)
-        return inserted
+        return self.insert(spec, without_taken(rows, spec, self._rivals(spec, delivery)))
 
-    def _within_reach(self, spec: TableSpec, delivery: DataFrame) -> DataFrame:
-        """The stored rows that share their first key column with a delivered row.
+    def _rivals(self, spec: TableSpec, delivery: DataFrame | None) -> DataFrame | None:
+        """The stored rows, if the table exists; of a ``delivery``, only those that share its first key values.
 
         This spares a small delivery from shuffling the whole table. Where that column decides the partition,
         as a game decides the season of its lines, the other partitions are not even read.
         """
+        if not self.has_table(spec):
+            return None
+        if delivery is None:
+            return self.read(spec)
         at_hand = delivery.select(spec.key[0]).distinct()
         for link in spec.foreign_keys:
             if link.column == spec.key[0] and link.inherits:

@@ -66,11 +66,9 @@ class Database(Store):
         """
 
         def scan(table: TableSpec) -> DataFrame:
-            rows = self.spark.read.schema(self._schemas[table.name]).parquet(self._folder(table))
+            rows = self.spark.read.schema(self.layout(table)).parquet(self._folder(table))
             return rows if among is None else having_keys(rows, among, match_nulls=True)
 
-        if not self.has_table(spec):
-            raise LookupError(f"There is no table {spec.name} in {self.location}; load it first.")
         if not self.has_table(_changes_of(spec)):
             return scan(spec)
         changes = scan(_changes_of(spec))
@@ -79,11 +77,10 @@ class Database(Store):
         latest = last_per_key(changes, key, VERSION).where(~F.col(DELETED))
         return unchanged.unionByName(latest.drop(VERSION, DELETED))
 
-    def insert(self, spec: TableSpec, rows: DataFrame) -> int:
-        """Append rows without checking keys, creating the table if need be."""
+    def layout(self, spec: TableSpec) -> T.StructType:
         if not self.has_table(spec):
-            self.create_table(spec, rows.schema)
-        return self.append(spec, rows)
+            raise LookupError(f"There is no table {spec.name} in {self.location}; load it first.")
+        return self._schemas[spec.name]
 
     def merge(self, spec: TableSpec, changes: DataFrame) -> int:
         """Insert or replace whole rows, one per key; where ``changes`` has a true ``DELETED`` column, delete.

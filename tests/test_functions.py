@@ -79,6 +79,8 @@ def test_csv_fields_survive_a_round_trip(spark, records):
     csv.writer(buffer).writerows(records)
     fields = F.transform(csv_text.split_fields(F.col("line")), csv_text.unquote)
     assert evaluate(spark, "line string", buffer.getvalue().splitlines(), fields) == records
+    counts = evaluate(spark, "line string", buffer.getvalue().splitlines(), csv_text.count_fields(F.col("line")))
+    assert counts == list(map(len, records))
 
 
 def test_broken_quoting_gives_no_fields(spark):

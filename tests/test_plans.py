@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, read_league
+from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, incoming_box_scores, read_league
 from courtside.operators.joins import KeyFilter, lookup
+from courtside.operators.keys import enforce_keys
 from courtside.operators.profiling import preview
 from courtside.plans.leaders.weekly import find_weekly_leaders, leaders_of, named_leaders, weekly_totals
 from courtside.plans.loading.load import load_temporary
@@ -14,6 +15,7 @@ from courtside.plans.loading.values import conform_storage_types, impute_by_type
 from courtside.plans.profiling.lookups import game_lookup
 from courtside.plans.quality.validation import box_score_validation
 from courtside.scratch import save
+from courtside.sources.raw import read_source
 from tests.support import final_plan, rows_of, rows_scanned
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -76,6 +78,15 @@ def test_repeats_are_removed_before_the_shuffle(spark, small_dir):
     assert re.search(r"HashAggregate\(keys=\[game_id.*player_id.*partial_min_by", final_plan(league.lines))
 
 
+def test_repeats_and_stored_keys_are_removed_in_one_shuffle(spark, small_dir, configure):
+    configure(NO_BROADCASTS)
+    database = load_temporary(spark, small_dir, TEAMS, GAMES, GAMES_DETAILS)
+    taken = database.read(GAMES_DETAILS).where("season < 2019")
+    incoming = incoming_box_scores(read_source(spark, small_dir, "games_details"))
+    plan = final_plan(enforce_keys(incoming, GAMES_DETAILS, database.read, taken))
+    assert len(re.findall(r"Exchange hashpartitioning\(game_id#\d+L, player_id", plan)) == 2, "one for either side"
+
+
 def test_a_lookup_reaches_the_files(spark, small_dir):
     assert "EqualTo(game_id,42)" in final_plan(game_lookup(spark, small_dir, 42))
 
