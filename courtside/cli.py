@@ -16,7 +16,7 @@ from courtside.plans.leaders.refresh import WEEKLY_LEADERS, refresh_leaders
 from courtside.plans.leaders.report import DEFAULT_SEASON, report_lines, report_text
 from courtside.plans.leaders.weekly import find_weekly_leaders
 from courtside.plans.loading.corrections import apply_corrections
-from courtside.plans.loading.load import load_sources
+from courtside.plans.loading.load import expected_columns, load_sources
 from courtside.plans.loading.publish import publish_league
 from courtside.plans.prediction.matchups import predict_game, with_sentences
 from courtside.plans.profiling.summaries import preview_sources, summarize_sources
@@ -25,6 +25,7 @@ from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
 from courtside.sources.jdbc import SqlDatabase
 from courtside.sources.raw import Sources, parquet_sources, read_source
+from courtside.sources.schemas import SOURCE_COLUMNS, SourceColumns
 from courtside.sources.store import Store
 from courtside.sources.warehouse import CatalogDatabase
 from courtside.streaming import box_scores, requests, results, standings
@@ -49,14 +50,15 @@ _SCREEN_ROWS = 200
 
 def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load teams, players, games and box scores into five keyed tables; stored rows are never changed."""
-    _show(load_sources(_sources(spark, options), _store(spark, options), verify=options.verify))
+    store = _store(spark, options)
+    _show(load_sources(_sources(spark, options, expected_columns(store)), store, verify=options.verify))
     return 0
 
 
 def correct(spark: SparkSession, options: argparse.Namespace) -> int:
     """Let later versions of box-score lines replace the stored ones, and refresh the stored leaders, if any."""
     database = _database(spark, options)
-    replacements = apply_corrections(database, _sources(spark, options)("games_details"))
+    replacements = apply_corrections(database, _sources(spark, options, expected_columns(database))("games_details"))
     if database.has_table(WEEKLY_LEADERS):
         refresh_leaders(database, replacements)
     print(f"Lines replaced: {replacements.count()}")
@@ -129,12 +131,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(SparkSession.getActiveSession() or build_session(), options)
 
 
-def _sources(spark: SparkSession, options: argparse.Namespace) -> Sources:
+def _sources(spark: SparkSession, options: argparse.Namespace, columns: SourceColumns = SOURCE_COLUMNS) -> Sources:
     if options.format == "parquet":
         return parquet_sources(spark, options.data_dir)
     if options.format == "drops":
-        return drop_sources(read_source(spark, options.data_dir, "drop_lines"))
-    return csv_sources(spark, options.data_dir, multiline=options.multiline)
+        return drop_sources(read_source(spark, options.data_dir, "drop_lines"), columns)
+    return csv_sources(spark, options.data_dir, columns, multiline=options.multiline)
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> CatalogDatabase:

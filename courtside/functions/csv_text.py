@@ -13,6 +13,8 @@ MISSING_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+READABLE_TYPES = ("bigint", "double", "boolean", "date", "string")
+
 INTEGER_PATTERN = r"\A[+-]?[0-9]{1,18}\z"
 NUMBER_PATTERN = r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 BOOLEAN_PATTERN = r"(?i)\A(true|false)\z"
@@ -31,9 +33,10 @@ def split_fields(line: Column) -> Column:
 
 
 def count_fields(line: Column) -> Column:
-    """The number of :func:`split_fields`. A line without quotes is not taken apart for it."""
-    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
-    return F.when(~line.contains('"'), commas + 1).otherwise(F.array_size(split_fields(line)))
+    """The number of :func:`split_fields`, from the commas outside quotes; the line is not taken apart."""
+    without_quoted = F.regexp_replace(line, '"[^"]*+"', "")
+    bare = F.when(~line.contains('"'), line).when(line.rlike(_LINE_PATTERN), without_quoted)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def unquote(field: Column) -> Column:
@@ -48,7 +51,7 @@ def unless_missing(text: Column) -> Column:
 
 
 def parse(text: Column, type_name: str) -> Column:
-    """Read text as a bigint, double, boolean, date or string; null where it has another form."""
+    """Read text as one of the ``READABLE_TYPES``; null where it has another form."""
     if type_name == "string":
         return text
     if type_name == "date":
@@ -62,11 +65,12 @@ _MISSING, _INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 def value_form(text: Column) -> Column:
     """A bit that tells which form a value has. The bitwise OR over a column feeds :func:`inferred_type`."""
+    # Cheap comparisons choose the pattern to try, so that most values meet only one.
     return (
         F.when(text.isNull(), _MISSING)
-        .when(text.rlike(INTEGER_PATTERN), _INTEGER)
+        .when(text >= "A", F.when(text.rlike(BOOLEAN_PATTERN), _BOOLEAN).otherwise(_TEXT))
+        .when(~text.contains(".") & text.rlike(INTEGER_PATTERN), _INTEGER)
         .when(text.rlike(NUMBER_PATTERN), _FRACTION)
-        .when(text.rlike(BOOLEAN_PATTERN), _BOOLEAN)
         .otherwise(_TEXT)
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.operators.sequences import Sequences
+from courtside.session import shuffle_partitions
 
 BLOCK_SIZE = 768
 CURVES = 10
@@ -53,6 +54,7 @@ def nearest_neighbours(
         .numbered("position")
         .rows()
         .selectExpr("curve", f"(position - 1) * {blocks}L div {max(total, 1)}L AS block", "id", *coordinates)
+        .repartition(shuffle_partitions(points.sparkSession), "curve", "block")
         .groupBy("curve", "block")
         .applyInArrow(_block_searcher(coordinates, count), "id long, distance double, neighbour_id long")
     )

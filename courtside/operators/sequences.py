@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtside.operators.joins import lookup
 from courtside.scratch import materialize
+from courtside.session import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -27,7 +28,7 @@ def heavy_values(rows: DataFrame, column: str, small_group_rows: int = SMALL_GRO
     At most one value per shuffle partition is returned. Any other value has no more rows than an average
     partition holds anyway.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(column).agg(F.count(column).alias("_rows"))
     heaviest = sizes.where(F.col("_rows") > small_group_rows).orderBy(F.desc("_rows")).limit(partitions)
     return [row[column] for row in heaviest.collect()]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtside.functions import csv_text
 from courtside.functions.columns import ROW_NO
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, match_up
 from courtside.operators.keys import first_per_key
 from courtside.operators.sequences import Sequences, heavy_values
 from courtside.scratch import save, scratch_path
@@ -21,7 +21,7 @@ def column_types(drop_lines: DataFrame) -> DataFrame:
     # Only the fields that a line has are looked at. Those that short lines lack follow from the counts.
     seen = (
         readable_lines(drop_lines, headers)
-        .select(*FILE, F.posexplode("fields").alias("index", "field"))
+        .select(*FILE, F.posexplode_outer("fields").alias("index", "field"))
         .withColumn("text", csv_text.unless_missing(csv_text.unquote(F.col("field"))))
         .groupBy(*FILE, "index")
         .agg(
@@ -33,9 +33,9 @@ def column_types(drop_lines: DataFrame) -> DataFrame:
     # Every readable line has a first field. The window holds one row per column of the header.
     line_count = F.max("field_count").over(Window.partitionBy(*FILE))
     forms = F.when(F.col("missing_count") > 0, csv_text.with_gap(F.col("forms"))).otherwise(F.col("forms"))
+    columns = headers.select(*FILE, F.posexplode("header").alias("index", "column_name"))
     return (
-        headers.select(*FILE, F.posexplode("header").alias("index", "column_name"))
-        .join(seen, [*FILE, "index"], "left")
+        match_up(columns, seen, [*FILE, "index"], "left")
         .fillna(0, ["field_count", "value_count"])
         .withColumn("missing_count", line_count - F.col("value_count"))
         .withColumns({"column_no": F.col("index") + 1, "inferred_type": csv_text.inferred_type(forms)})

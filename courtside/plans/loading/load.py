@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from courtside import league
 from courtside.functions.columns import ROW_NO
+from courtside.functions.csv_text import READABLE_TYPES
 from courtside.league import GAMES, GAMES_DETAILS, LEAGUE_TABLES, PLAYER_SEASONS, PLAYERS, TEAMS
 from courtside.operators.keys import TableSpec
 from courtside.session import run_together
 from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
 from courtside.sources.raw import Sources, parquet_sources, read_source
-from courtside.sources.schemas import BOX_SCORE_STATISTICS, SOURCE_COLUMNS
+from courtside.sources.schemas import BOX_SCORE_STATISTICS, SOURCE_COLUMNS, SourceColumns
 from courtside.sources.store import Store
 from courtside.sources.warehouse import Database, open_database
 
@@ -41,11 +42,13 @@ _STAGES = (
 )
 _STEPS = [step for stage in _STAGES for step in stage]
 
+# What a stored box-score line holds besides its ids and its row number.
+LINE_VALUES = ("start_position", "remark", "play_time", *BOX_SCORE_STATISTICS)
+
 _GAME_COLUMNS = (
     "game_id", ROW_NO, "game_date_est", "game_status_text", "season",
     "team_id_home", "team_id_away", "pts_home", "pts_away", "attendance",
 )
-_LINE_VALUES = ("start_position", "remark", "play_time", *BOX_SCORE_STATISTICS)
 
 
 def load_tables(sources: Sources, store: Store, tables: Sequence[TableSpec] = LEAGUE_TABLES) -> dict[str, int]:
@@ -89,8 +92,9 @@ def load_league(
     spark: SparkSession, data_dir: str, database: str | Store, *, multiline: bool = False, verify: bool = False
 ) -> DataFrame:
     """Load ``teams.csv``, ``players.csv``, ``games.csv`` and ``games_details.csv`` into a database."""
-    sources = csv_sources(spark, data_dir, multiline=multiline)
-    return load_sources(sources, open_database(spark, database), verify=verify)
+    store = open_database(spark, database)
+    sources = csv_sources(spark, data_dir, expected_columns(store), multiline=multiline)
+    return load_sources(sources, store, verify=verify)
 
 
 def season_contents(stored: league.League) -> DataFrame:
@@ -105,16 +109,19 @@ def season_contents(stored: league.League) -> DataFrame:
 
 
 def load_drops(drop_lines: DataFrame, store: Store) -> dict[str, int]:
-    """Add the readable lines of raw CSV drops to a loaded league, as one delivery.
+    """Add the readable lines of raw CSV drops to a loaded league, as one delivery."""
+    return load_tables(drop_sources(drop_lines, expected_columns(store)), store)
 
-    Besides the known columns, the files are searched for any others that the stored tables have.
-    """
+
+def expected_columns(store: Store) -> SourceColumns:
+    """The known columns of the sources, and any others that earlier deliveries gave the stored tables."""
     columns = {name: dict(types) for name, types in SOURCE_COLUMNS.items()}
-    for table in (TEAMS, GAMES, GAMES_DETAILS):
-        if store.has_table(table):
-            for name, kind in store.read(table).drop(ROW_NO, *table.partition_by).dtypes:
-                columns[table.name].setdefault(name, kind)
-    return load_tables(drop_sources(drop_lines, columns), store)
+    for table in filter(store.has_table, (TEAMS, GAMES, GAMES_DETAILS)):
+        derived = (ROW_NO, *(name for link in table.foreign_keys for name in link.inherits))
+        for field in store.layout(table):
+            if field.name not in derived and (kind := field.dataType.simpleString()) in READABLE_TYPES:
+                columns[table.name].setdefault(field.name, kind)
+    return columns
 
 
 def count_rows(store: Store) -> dict[str, int]:
@@ -137,11 +144,11 @@ def counts_report(spark: SparkSession, **columns: Mapping[str, int]) -> DataFram
 
 def keeping_line_values(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Raw rows without the box-score statistics and texts that are not ``wanted``."""
-    return rows.drop(*(name for name in _LINE_VALUES if name not in wanted))
+    return rows.drop(*(name for name in LINE_VALUES if name not in wanted))
 
 
 def load_temporary(
-    spark: SparkSession, data_dir: str, *tables: TableSpec, line_values: Sequence[str] = _LINE_VALUES
+    spark: SparkSession, data_dir: str, *tables: TableSpec, line_values: Sequence[str] = LINE_VALUES
 ) -> Database:
     """Load some tables, their parents among them, from Parquet sources into a temporary database.
 
@@ -183,4 +190,4 @@ def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored box scores: per game and player, the first line with a stored game and a known team."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
-    return database.read(GAMES_DETAILS).select(*GAMES_DETAILS.key, ROW_NO, "team_id", *_LINE_VALUES)
+    return database.read(GAMES_DETAILS).select(*GAMES_DETAILS.key, ROW_NO, "team_id", *LINE_VALUES)

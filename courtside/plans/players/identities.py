@@ -23,7 +23,7 @@ from courtside.operators.components import connected_components
 from courtside.operators.joins import lookup, match_up
 from courtside.plans.quality.repeats import name_usage
 from courtside.scratch import materialize
-from courtside.session import run_together
+from courtside.session import run_together, shuffle_partitions
 
 STYLE_STATISTICS = ("fga", "fg3a", "reb", "ast", "stl", "blk")
 
@@ -88,7 +88,7 @@ def _hand_overs(usage: DataFrame, spells: DataFrame) -> DataFrame:
     )
     names = materialize(names, "name-parts").where("given IS NOT NULL")
     careers = materialize(_careers(names, spells), "careers")
-    pairs = _candidates(names, spells, careers)
+    pairs = _candidates(materialize(_name_keys(names, spells, careers), "name-keys"))
     for side in ("earlier", "later"):
         career = careers.select("player_id", F.struct("*").alias(side))
         pairs = lookup(pairs, career, {f"{side}_id": "player_id"})
@@ -130,9 +130,9 @@ def _style_gap() -> Column:
     return sum(tests) / len(tests)
 
 
-def _candidates(names: DataFrame, spells: DataFrame, careers: DataFrame) -> DataFrame:
-    """In both orders, the ids that are the only two to start or stop under one name at one place and time."""
-    # At most three per player and team: the career's first season, its last, and the one after.
+def _name_keys(names: DataFrame, spells: DataFrame, careers: DataFrame) -> DataFrame:
+    """The blocking keys of each id at its first and last teams, with the ``turns``: the seasons of a hand-over."""
+    # There are at most three turns: the career's first season, its last, and the one after.
     turning_points = (
         lookup(spells, careers.select("player_id", "began", "ended"), ["player_id"])
         .where("season IN (began.season, ended.season)")
@@ -143,22 +143,24 @@ def _candidates(names: DataFrame, spells: DataFrame, careers: DataFrame) -> Data
     whole = F.array_append(one_slip_keys(F.expr("given || family")), F.expr("family || given"))
     initial = F.expr("left(given, 1) || '.'")
     shortened = F.transform(one_slip_keys(F.col("family")), lambda family: F.concat(initial, family))
-    keyed = materialize(
+    return (
         lookup(names, turning_points, ["player_id", "team_id"])
+        .repartition(shuffle_partitions(names.sparkSession), *names.columns)
         .withColumn("key", F.explode_outer(F.concat(whole, shortened)))
         .withColumns({"name_key": F.xxhash64("league_id", "key"), "whole_name": ~F.col("key").contains(".")})
-        .drop("given", "family", "key"),
-        "name-keys",
+        .drop("given", "family", "key")
     )
+
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """In both orders, the ids that are the only two to start or stop under one name at one place and time."""
     # Nearly all keys belong to a single id of their league, and need not be spread over places and times.
-    shared = keyed.groupBy("name_key").agg(F.expr("min(player_id) < max(player_id) AS shared")).where("shared")
-    blocks = (
-        lookup(keyed, shared, ["name_key"], "left_semi")
+    shared = keys.groupBy("name_key").agg(F.expr("min(player_id) < max(player_id) AS shared")).where("shared")
+    return (
+        lookup(keys, materialize(shared, "shared-keys"), ["name_key"], "left_semi")
         .withColumn("turn", F.explode("turns"))
         .selectExpr("*", "stack(2, true, team_id, false, league_id) AS (same_team, place)")
-    )
-    return (
-        blocks.groupBy("name_key", "whole_name", "same_team", "place", "turn")
+        .groupBy("name_key", "whole_name", "same_team", "place", "turn")
         .agg(
             F.expr("count(DISTINCT player_id) AS ids"),
             F.expr("min(player_id) AS low"),

@@ -25,6 +25,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("courtside").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Adaptive execution merges partitions by their size in bytes. A step that does much work per byte repartitions
+    to this number explicitly, which it leaves alone.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time and return their results; a failure is raised once all end."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -12,18 +12,20 @@ from courtside.operators.joins import lookup
 from courtside.operators.sequences import Sequences
 from courtside.scratch import materialize
 from courtside.sources.raw import Sources
-from courtside.sources.schemas import SOURCE_COLUMNS
+from courtside.sources.schemas import SOURCE_COLUMNS, SourceColumns
 
 _MALFORMED = "_malformed_line"
 _SPLIT = ("_file", "_split_start")
 
 
-def csv_sources(spark: SparkSession, data_dir: str, *, multiline: bool = False) -> Sources:
+def csv_sources(
+    spark: SparkSession, data_dir: str, columns: SourceColumns = SOURCE_COLUMNS, *, multiline: bool = False
+) -> Sources:
     """The sources in a folder that holds ``teams.csv``, ``games.csv`` and so on, typed by column name."""
 
     @functools.cache
     def read(name: str) -> DataFrame:
-        return read_csv(spark, f"{data_dir}/{name}.csv", SOURCE_COLUMNS.get(name), multiline=multiline)
+        return read_csv(spark, f"{data_dir}/{name}.csv", columns.get(name), multiline=multiline)
 
     return read
 

@@ -16,7 +16,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.keys import first_per_key
 from courtside.scratch import materialize
 from courtside.sources.raw import Sources
-from courtside.sources.schemas import SOURCE_COLUMNS
+from courtside.sources.schemas import SOURCE_COLUMNS, SourceColumns
 
 FILE = ("drop_id", "file_name")
 
@@ -85,7 +85,7 @@ def read_typed(lines: DataFrame, file_name: str, types: Mapping[str, str]) -> Da
     return read_text(lines, file_name, types).withColumns(parsed)
 
 
-def drop_sources(lines: DataFrame, columns: Mapping[str, Mapping[str, str]] = SOURCE_COLUMNS) -> Sources:
+def drop_sources(lines: DataFrame, columns: SourceColumns = SOURCE_COLUMNS) -> Sources:
     """All drops as one delivery with the given columns per source. Each source is parsed once."""
 
     @functools.cache

@@ -1,5 +1,7 @@
 """The known columns of each source. Files may have more, in any order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 from courtside.functions.columns import ROW_NO
@@ -8,7 +10,10 @@ BOX_SCORE_STATISTICS = (
     "fg_pct", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "reb", "ast", "stl", "blk", "tov", "pts",
 )
 
-SOURCE_COLUMNS: dict[str, dict[str, str]] = {
+# For each source, the type of each column.
+SourceColumns = Mapping[str, Mapping[str, str]]
+
+SOURCE_COLUMNS: SourceColumns = {
     "teams": {
         "team_id": "bigint",
         "league_id": "bigint",

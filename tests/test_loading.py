@@ -21,11 +21,20 @@ from courtside.operators.keys import TableSpec
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, refresh_leaders, store_leaders
 from courtside.plans.leaders.weekly import find_weekly_leaders
 from courtside.plans.loading.corrections import apply_corrections
-from courtside.plans.loading.load import count_rows, load_drops, load_league, load_sources, load_tables, load_temporary
+from courtside.plans.loading.load import (
+    count_rows,
+    expected_columns,
+    load_drops,
+    load_league,
+    load_sources,
+    load_tables,
+    load_temporary,
+)
 from courtside.plans.loading.memberships import backfill_memberships
 from courtside.plans.loading.publish import publish_league
 from courtside.plans.loading.rejects import quarantine_rejects
 from courtside.plans.loading.standings import STANDINGS, load_standings
+from courtside.sources.csv_files import csv_sources
 from courtside.sources.jdbc import SqlDatabase, embedded_database, table_definition
 from courtside.sources.raw import parquet_sources, read_source
 from courtside.sources.schemas import declared_schema
@@ -98,6 +107,14 @@ def test_drops_keep_schemas_and_stored_rows_and_leave_no_orphans(spark, odd_dir)
             assert set(rows_of(stored, link.column)) <= set(rows_of(database.read(link.parent), *link.parent.key))
 
 
+def test_the_first_delivery_fixes_the_type_of_an_extra_column(spark, database, tmp_path):
+    folder = mini_league.write_files(tmp_path)
+    for teams in ("team_id,titles\n1,3\n", "TITLES,team_id,mascot\nmany,2,Owl\n4,3,Fox\n"):
+        (tmp_path / "teams.csv").write_text(teams)
+        load_tables(csv_sources(spark, folder, expected_columns(database)), database, [TEAMS])
+    assert rows_of(database.read(TEAMS).drop("row_no")) == [(1, 3), (2, 0), (3, 4)]
+
+
 def test_rejected_and_loaded_rows_add_up_and_are_kept_whole(spark, odd_dir):
     sources = parquet_sources(spark, odd_dir)
     database = load_temporary(spark, odd_dir, TEAMS, GAMES, GAMES_DETAILS)

@@ -6,10 +6,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from courtside.league import read_league
 from courtside.plans.models.styles import PROFILE, player_role_clusters, similar_players
+from courtside.plans.players.careers import injuries, rolling_form, team_stints
 from courtside.plans.players.identities import player_identity_resolution
 from courtside.plans.players.teammates import teammate_groups
 from courtside.plans.quality.anomalies import DISPERSION, box_score_anomalies
+from courtside.scratch import materialize
 from tests.odd_league import write_tables
 from tests.support import assert_same_rows, query_league, rows_of, sample_dir, smallest_linked
 
@@ -28,6 +31,13 @@ def profiles_of(data_dir):
     return ids, appearances, (means - means.mean(axis=0)) / means.std(axis=0)
 
 
+@pytest.mark.parametrize("history", [rolling_form, team_stints, injuries])
+def test_slicing_heavy_players_does_not_change_their_history(spark, odd_dir, configure, history):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = materialize(read_league(spark, odd_dir).lines, "lines")
+    assert_same_rows(history(lines, heavy=[0, 1]).collect(), history(lines).collect())
+
+
 def test_teammate_groups(spark, data_dir):
     lineups = query_league(
         data_dir, "SELECT list(player_id) FROM loaded_lines WHERE player_id <> 0 GROUP BY game_id, team_id"
@@ -132,6 +142,14 @@ def test_identities_follow_careers_and_keep_namesakes_apart(spark, tmp_path):
     assert rows_of(people, "player_id", "person_id", "id_count") == linked + [(id_, id_, 1) for id_ in namesakes]
 
 
+def test_a_line_without_a_game_id_does_not_stretch_a_career(spark, tmp_path):
+    tables = league_of({10: ("Marta Sørensen", 1, [2016], GUARD), 11: ("M. Sorensen", 1, [2017], GUARD)})
+    tables["games"].append({**tables["games"][-1], "game_id": None})
+    tables["games_details"].append({**tables["games_details"][0], "game_id": None})
+    people = player_identity_resolution(spark, write_tables(tmp_path, tables))
+    assert rows_of(people, "player_id", "person_id") == [(10, 10), (11, 10)]
+
+
 def test_identities_list_every_real_id_once(spark, data_dir):
     expected = query_league(data_dir, "SELECT player_id, player_name FROM loaded_players WHERE player_id <> 0")
     assert_same_rows(rows_of(player_identity_resolution(spark, data_dir), "player_id", "player_name"), expected)
