@@ -55,3 +55,8 @@ def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut the groups with these bounds into consecutive ranges of groups that hold about ``size`` members."""
     cuts = run_bounds(bounds[:-1] // size).tolist()
     return zip(cuts, cuts[1:])
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -8,7 +8,7 @@ own, which it removes when it ends.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -86,6 +86,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def keeping_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Run ``job`` and save its result, then remove the intermediate results that it made."""
+    path = scratch_path(spark, label)
+    with removed_afterwards(spark):
+        return save(job(), path)
+
+
 def materialize_measured(rows: DataFrame, label: str, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return aggregates over the rows, gathered during the write."""
     return _save_measured(rows, scratch_path(rows.sparkSession, label), metrics)
@@ -111,7 +118,18 @@ class LoopState:
         """Save ``rows`` as the current state; return them, as saved, with the requested aggregates."""
         path = scratch_path(self._spark, self._label)
         result = _save_measured(rows, path, metrics)
+        self._move_to(path)
+        return result
+
+    def advance(self, step: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+        """Save ``step(*arguments)`` as the current state, and remove the intermediate results that the step made."""
+        path = scratch_path(self._spark, self._label)
+        with removed_afterwards(self._spark):
+            result = save(step(*arguments), path)
+        self._move_to(path)
+        return result
+
+    def _move_to(self, path: str) -> None:
         if self._path is not None:
             _remove(self._spark, self._path)
         self._path = path
-        return result
