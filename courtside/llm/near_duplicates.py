@@ -106,7 +106,7 @@ def cheapest_boundary(postings: DataFrame) -> int:
     )
     # Each posting of a light set stands for (length - 1) / 2 subsets, and saves one scan.
     savings = lists.select(
-        F.sum(F.col(f"of_{length}") * (F.col("scan") - _ENTRY_COST * (length - 1) / 2)) for length in lengths
+        [F.sum(F.col(f"of_{length}") * (F.col("scan") - _ENTRY_COST * (length - 1) / 2)) for length in lengths]
     ).first()
     return max([1, *lengths], key=lambda boundary: sum(saved or 0 for saved in savings[: boundary - 1]))
 
