@@ -1,10 +1,11 @@
 """Language identification by compression.
 
-Each language has a zstandard dictionary of raw sample text. A text is encoded with every dictionary and belongs to
-the language that makes it smallest. If the runner-up does almost as well, the text is rejected: it is then too short
-to tell, mixed, or in a language that was not learned.
+Each language has a zstandard raw-content dictionary: its most common words, as plain text. A text is encoded with
+every dictionary and belongs to the language that makes it smallest. If the runner-up does almost as well, the text is
+rejected: it is then too short to tell, evenly mixed, or in a language that was not learned.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -14,12 +15,13 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.arrays import bounds_of, changes
 from courtside.llm.shipping import shipped
-from courtside.llm.texts import WORD, byte_kinds, in_portions, texts_of
-from courtside.scratch import materialize_measured, removed_afterwards
+from courtside.llm.texts import in_portions, split_words, texts_of, token_hashes
 
 UNDETERMINED = "und"
-EXAMPLES_PER_LANGUAGE = 128
+EXAMPLES_PER_LANGUAGE = 512
+DICTIONARY_BYTES = 16_384
 MAX_LANGUAGES = 500
 
 # The best encoding must be smaller than the next by this part.
@@ -28,40 +30,56 @@ LEAST_MARGIN = 0.01
 _EXCERPT_CHARACTERS = 1_024
 
 # Long texts are encoded in pieces, or they would soon be their own best dictionary.
-_PIECE_BYTES = 4_096
-_COMPRESSION_LEVEL = 3
+_PIECE_BYTES = 1_024
+
+# The fast strategy with a target length stores unmatched bytes as they are. If they were entropy-coded, a dictionary
+# that matches nothing would often beat one with many short matches.
+_ENCODER_SETTINGS = {
+    "strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5,
+    "window_log": 17, "hash_log": 16, "chain_log": 16, "search_log": 1,
+}
+
+# The encoder skips the last bytes of its input and gives up on small gains. A run of zeros after a piece avoids both.
+_RUN_OUT = bytes(48)
 
 # The margin at which the score is 1 - 1/e.
-_MARGIN_SCALE = 0.05
+_MARGIN_SCALE = 0.1
 
 _IDENTIFIED = "lang_pred string, score double, margin double, rejected boolean"
 
 
 def train_languages(
-    docs: DataFrame, examples_per_language: int = EXAMPLES_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+    docs: DataFrame,
+    examples_per_language: int = EXAMPLES_PER_LANGUAGE,
+    dictionary_bytes: int = DICTIONARY_BYTES,
+    max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang`` from excerpts of at most ``examples_per_language`` of its texts.
 
-    Texts and excerpts are chosen by a hash of the text. Rows without a language or a letter are skipped. More than
-    ``max_languages`` languages are an error, so the model's size is bounded.
+    Texts and excerpts are chosen by a hash, in every task before the shuffle, so a dominant language costs no more
+    than any other. Rows without a language or a letter are skipped. More than ``max_languages`` languages are an
+    error, so the model's size is bounded.
     """
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.char_length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = (
+
+    def build(language: tuple[pa.Scalar], excerpts: pa.Table) -> pa.Table:
+        dictionary = _common_words(_plain_words(excerpts["text"]))[-dictionary_bytes:]
+        return pa.table({"lang": [language[0].as_py()], "dictionary": [dictionary]})
+
+    dictionaries = (
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= examples_per_language)
+        .groupBy("lang")
+        .applyInArrow(build, "lang string, dictionary binary")
+        .orderBy("lang")
+        .take(max_languages + 1)
     )
-    with removed_afterwards(docs.sparkSession):
-        excerpts, found = materialize_measured(excerpts, "excerpts", languages=F.count_if(F.col("place") == 1))
-        if found["languages"] > max_languages:
-            raise ValueError(f"Found {found['languages']} languages; at most {max_languages} are allowed.")
-        sample = excerpts.toArrow().sort_by([("lang", "ascending"), ("place", "ascending")])
-    dictionaries: dict[str, bytes] = {}
-    for language, excerpt in dict.fromkeys(zip(sample["lang"].to_pylist(), _plain_words(sample["text"]))):
-        dictionaries[language] = dictionaries.get(language, b"") + excerpt
-    return dictionaries
+    if len(dictionaries) > max_languages:
+        raise ValueError(f"Found more than {max_languages} languages.")
+    return {language: bytes(dictionary) for language, dictionary in dictionaries}
 
 
 def identify_languages(
@@ -84,14 +102,28 @@ def keep_identified(
     return _identified(docs, dictionaries, least_margin).where("NOT verdict.rejected").select("row.*")
 
 
+class _Encoder:
+    """Measures how small one dictionary makes texts."""
+
+    def __init__(self, content: bytes):
+        settings = zstandard.ZstdCompressionParameters(write_content_size=False, **_ENCODER_SETTINGS)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        self._compress = zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary).compress
+        self._overhead = len(self._compress(_RUN_OUT))
+
+    def size(self, pieces: list[bytes]) -> int:
+        return sum(map(len, map(self._compress, pieces))) - len(pieces) * self._overhead
+
+
 def _identified(docs: DataFrame, dictionaries: Mapping[str, bytes], least_margin: float) -> DataFrame:
     fetch_dictionaries = shipped(docs.sparkSession, dict(sorted(dictionaries.items())))
 
     @F.arrow_udf(_IDENTIFIED)
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        samples = fetch_dictionaries()
-        languages = np.array([*samples, UNDETERMINED], object)
-        encoders = [_encoder(sample) for sample in [*samples.values(), b"", b""][: max(len(samples), 2)]]
+        contents = fetch_dictionaries()
+        languages = np.array([*contents, UNDETERMINED], object)
+        encoders = [_Encoder(content) for content in [*contents.values(), b"", b""][: max(len(contents), 2)]]
         for column in columns:
             portions = in_portions([pa.record_batch({"text": column})])
             sizes = [_encoded_sizes(text, encoders) for portion in portions for text in _plain_words(portion["text"])]
@@ -112,22 +144,27 @@ def _verdicts(sizes: np.ndarray, has_letter: np.ndarray, languages: np.ndarray,
     )
 
 
-def _encoder(sample: bytes) -> zstandard.ZstdCompressor:
-    dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
-    return zstandard.ZstdCompressor(level=_COMPRESSION_LEVEL, dict_data=dictionary)
+def _encoded_sizes(text: bytes, encoders: list[_Encoder]) -> list[int]:
+    pieces = [text[start : start + _PIECE_BYTES] + _RUN_OUT for start in range(0, len(text), _PIECE_BYTES)]
+    return [max(encoder.size(pieces), 1) for encoder in encoders]
 
 
-def _encoded_sizes(text: bytes, encoders: list[zstandard.ZstdCompressor]) -> list[int]:
-    pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
-    return [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in encoders]
+def _common_words(texts: list[bytes]) -> bytes:
+    """All words by the number of distinct texts that use them. The most common come last, where matches are cheap."""
+    counts = Counter(word for text in set(texts) for word in set(text.split()))
+    return b" %b " % b" ".join(sorted(counts, key=lambda word: (counts[word], word)))
 
 
 def _plain_words(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """Each text's words in lower case, between single spaces. Case and punctuation say little about language."""
-    data, bounds = texts_of(pc.utf8_lower(column))
-    in_word = byte_kinds(data) == WORD
-    surplus = np.flatnonzero(~(in_word[1:] | in_word[:-1])) + 1
-    plain = np.delete(np.where(in_word, data, np.uint8(ord(" "))), surplus).tobytes()
-    cuts = (bounds - np.searchsorted(surplus, bounds)).tolist()
-    return [b" %b " % plain[start:end].strip() for start, end in zip(cuts, cuts[1:])]
+    """Each text's words between single spaces. Case, punctuation and stuttering say little about language."""
+    texts = texts_of(pc.utf8_lower(column))
+    starts, ends, bounds = split_words(texts)
+    is_new = changes(token_hashes(texts.data, starts, ends))
+    is_new[bounds[bounds < len(starts)]] = True
+    starts, ends = starts[is_new], ends[is_new]
+    # Each word is copied with the byte before it, which then becomes a space.
+    places = bounds_of(ends - starts + 1)
+    plain = texts.data[np.arange(places[-1]) + np.repeat(starts - 1 - places[:-1], np.diff(places))]
+    plain[places[:-1]] = ord(" ")
+    cuts = places[bounds_of(is_new)[bounds]].tolist()
+    return [plain[start:end].tobytes() + b" " for start, end in zip(cuts, cuts[1:])]
