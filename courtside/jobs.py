@@ -1,9 +1,13 @@
 """The ready-made jobs: every public function in ``courtside.plans`` that runs on ``(spark, data_dir)`` alone."""
 
+import datetime
 import importlib
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable
+import typing
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +18,34 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def available_jobs() -> dict[str, Job]:
     """All jobs by name, in the order of their modules."""
-    jobs = {}
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function):
-                jobs[name] = function
-    return jobs
+    modules = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
+    return {name: job for found in modules for name, job in jobs_in(importlib.import_module(found.name)).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
+def job_parameters(job: Job) -> dict[str, inspect.Parameter]:
+    """The optional parameters of a job."""
+    return {name: each for name, each in inspect.signature(job).parameters.items() if each.default is not each.empty}
+
+
+def job_arguments(job: Job, settings: Iterable[str]) -> dict[str, object]:
+    """Read ``name=value`` texts as the job's parameters: text as it is, dates as 2021-01-05, all else as JSON."""
+    parameters, arguments = job_parameters(job), {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in parameters:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}; it has {list(parameters)}.")
+        kinds = typing.get_args(parameters[name].annotation) or (parameters[name].annotation,)
+        read = str if str in kinds else datetime.date.fromisoformat if datetime.date in kinds else json.loads
+        arguments[name] = read(text)
+    return arguments
 
 
 def _is_job(function: Callable) -> bool:
