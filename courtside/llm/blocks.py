@@ -1,9 +1,6 @@
-"""Texts in blocks of bounded size, and parcels of records that travel between such blocks.
+"""Texts in blocks of bounded size, and counting hashes over all blocks.
 
-Jobs that look at every word or byte of a corpus make hundreds of records per document. A task therefore ships all
-its records for one destination as a single compressed row, a parcel, and Spark shuffles the parcels. There are as
-many destinations as blocks, so each receives a bounded amount however large the corpus is. Everything is a pure
-function of the input rows, so Spark can redo any task.
+Everything is a pure function of the input rows, so Spark can redo any task after the loss of an executor.
 """
 
 from collections.abc import Callable
@@ -12,14 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from courtside.llm.arrays import changes, run_bounds
+from courtside.llm.arrays import changes
+from courtside.llm.parcels import PARCELS, Route
 
 BLOCK_BYTES = 4 << 20
-PARCELS = "target long, origin long, records binary"
 
 # What a row costs a block besides its text, and the size below which more blocks are not worth their tasks.
 _ROW_BYTES = 64
@@ -30,99 +26,63 @@ _TOTAL_COUNT = np.dtype([("tag", "<u4"), ("count", "<i8")])
 
 
 class Blocks(NamedTuple):
-    """``rows`` has ``block``, from 0 up to ``count``, ``doc_id`` and a ``text`` that is never null."""
+    """``rows`` of ``doc_id`` and a ``text`` that is never null, grouped by block, and the ``route`` between blocks."""
 
-    rows: DataFrame
-    count: int
+    rows: GroupedData
+    route: Route
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-    """Deal whole documents into blocks of about ``block_bytes``. Scans ``docs`` once to measure them."""
+    """Deal whole documents into blocks of about ``block_bytes``. Scans ``docs`` once to measure them.
+
+    Copies of a text differ in their ids, and are thus spread over all blocks.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.select(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     busy = min(4 * docs.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_BLOCK_BYTES)
     count = max(size // block_bytes + 1, busy)
-    return Blocks(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count)
-
-
-def parcels(origin: int, targets: np.ndarray, records: np.ndarray) -> pa.Table:
-    """One row of ``PARCELS`` for each distinct target, holding its ``records`` in their given order."""
-    order = np.argsort(targets, kind="stable")
-    targets, cuts = targets[order], run_bounds(targets[order])
-    matrix = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.dtype.itemsize)[order]
-    compress, layout = zstandard.ZstdCompressor(level=1).compress, _layout(records.dtype)
-    packed = [compress(matrix[first:end].tobytes(layout)) for first, end in zip(cuts.tolist(), cuts[1:].tolist())]
-    return pa.table(
-        {
-            "target": targets[cuts[:-1]].astype(np.int64),
-            "origin": np.full(len(packed), origin, np.int64),
-            "records": pa.array(packed, pa.binary()),
-        }
-    )
-
-
-def unpacked(received: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels, and the origin of each."""
-    decompress, layout = zstandard.ZstdDecompressor().decompress, _layout(dtype)
-    parts = [
-        np.frombuffer(decompress(packed), np.uint8).reshape((-1, dtype.itemsize), order=layout)
-        for packed in received["records"].to_pylist()
-    ]
-    sizes = np.array([len(part) for part in parts], np.int64)
-    matrix = np.empty((sizes.sum(), dtype.itemsize), np.uint8)
-    if parts:
-        np.concatenate(parts, out=matrix)
-    return matrix.reshape(-1).view(dtype), np.repeat(received["origin"].to_numpy(), sizes)
-
-
-def count_repeats(blocks: Blocks, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+    return Blocks(dealt.groupBy("block"), Route.between(count))
+
+
+def count_repeats(blocks: Blocks, hashes_of: Callable[[pa.Table], np.ndarray]) -> GroupedData:
     """Count well-mixed 64-bit hashes over all blocks, and tell each block about those of its own that repeat.
 
-    The result is parcels for :func:`counts_of`. Blocks add up their own hashes first, so even the most frequent
-    hash costs little. A hash is known by its destination and 32 further bits. About one in 10,000 thus shares its
-    count with another, at any corpus size: a count can be too high, never too low, and is the same in all blocks.
+    The result is each block's parcels for :func:`counts_of`. Blocks add up their own hashes first, so even the most
+    frequent hash costs little. A hash is known by its destination and 32 further bits. About one in 10,000 thus shares
+    its count with another, at any corpus size: a count can be too high, never too low, and is the same in all blocks.
     """
-    count = blocks.count
+    route = blocks.route
 
     def count_locally(block: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        keys = np.sort(_keys(hashes_of(rows), count))
+        keys = np.sort(_keys(hashes_of(rows), route))
         first = changes(keys)
         first[:: np.iinfo(np.uint8).max] = True
         starts = np.flatnonzero(first)
         records = np.empty(len(starts), _LOCAL_COUNT)
         records["tag"], records["count"] = keys[starts], np.diff(starts, append=len(keys))
-        return parcels(block[0].as_py(), keys[starts] >> np.uint64(32), records)
+        return route.packed(block[0].as_py(), keys[starts] >> np.uint64(32), records)
 
-    def add_up(bucket: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
-        local, origins = unpacked(received, _LOCAL_COUNT)
+    def add_up(target: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        local, origins = route.unpacked(received, _LOCAL_COUNT)
         codes = pc.dictionary_encode(pa.array(local["tag"].copy())).indices.to_numpy()
         totals = np.bincount(codes, local["count"])[codes]
         repeated = np.flatnonzero(totals > 1)
         records = np.empty(len(repeated), _TOTAL_COUNT)
         records["tag"], records["count"] = local["tag"][repeated], totals[repeated]
-        return parcels(bucket[0].as_py(), origins[repeated], records)
+        return route.packed(target[0].as_py(), origins[repeated], records)
 
-    local_counts = blocks.rows.groupBy("block").applyInArrow(count_locally, PARCELS)
-    return local_counts.groupBy("target").applyInArrow(add_up, PARCELS)
+    local_counts = route.delivered(blocks.rows.applyInArrow(count_locally, PARCELS))
+    return route.delivered(local_counts.applyInArrow(add_up, PARCELS))
 
 
-def counts_of(hashes: np.ndarray, repeats: pa.Table, block_count: int) -> np.ndarray:
+def counts_of(hashes: np.ndarray, repeats: pa.Table, route: Route) -> np.ndarray:
     """How often each of a block's ``hashes`` occurs in the corpus, given its parcels from :func:`count_repeats`."""
-    totals, buckets = unpacked(repeats, _TOTAL_COUNT)
-    known = buckets.astype(np.uint64) << np.uint64(32) | totals["tag"]
-    places = pc.index_in(pa.array(_keys(hashes, block_count)), pa.array(known)).fill_null(len(known))
+    totals, targets = route.unpacked(repeats, _TOTAL_COUNT)
+    known = targets.astype(np.uint64) << np.uint64(32) | totals["tag"]
+    places = pc.index_in(pa.array(_keys(hashes, route)), pa.array(known)).fill_null(len(known))
     return np.append(totals["count"], 1)[places.to_numpy()]
 
 
-def bucket_of(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
-    """The destination of each hash, which depends on its upper half alone."""
-    return (hashes >> np.uint64(32)) * np.uint64(bucket_count) >> np.uint64(32)
-
-
-def _keys(hashes: np.ndarray, bucket_count: int) -> np.ndarray:
-    return bucket_of(hashes, bucket_count) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
-
-
-def _layout(dtype: np.dtype) -> str:
-    """Short records are numbers, which compress best byte plane by byte plane; long ones hold text."""
-    return "F" if dtype.itemsize <= 16 else "C"
+def _keys(hashes: np.ndarray, route: Route) -> np.ndarray:
+    return route.target_of(hashes) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)

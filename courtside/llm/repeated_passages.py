@@ -15,13 +15,13 @@ Hashes only route the work. Matches are decided on the bytes, so the result is e
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.arrays import bounds_of, members, portions, run_bounds
-from courtside.llm.blocks import BLOCK_BYTES, PARCELS, bucket_of, count_repeats, counts_of, in_blocks, parcels, unpacked
+from courtside.llm.blocks import BLOCK_BYTES, count_repeats, counts_of, in_blocks
+from courtside.llm.parcels import PARCELS, Route
 from courtside.llm.stretches import Stretches, find_stretches, first_equal, most_windows, single_windows, stretch_bytes
 from courtside.llm.suffixes import longest_previous_factors
 from courtside.llm.texts import Texts, binary_array, runs_of, texts_of
@@ -33,11 +33,9 @@ _LONGEST_LENGTH = 10_000
 _STRETCHES_PER_SORT = 8_192
 _CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
-# Windows of a block that are to go: for certain, or if the equal ones from ``twin`` on do. Parcels of matches are
-# told from parcels of stretches by their origin.
+# Windows of a block that are to go: for certain, or if the equal ones from ``twin`` on do.
 _MATCH = np.dtype([("start", "<i4"), ("twin", "<i4"), ("windows", "<u2")])
 _CERTAIN = -1
-_MATCHES_ORIGIN = -1
 
 
 def remove_repeated_passages(
@@ -55,23 +53,22 @@ def remove_repeated_passages(
     if not 1 <= length <= _LONGEST_LENGTH:
         raise ValueError(f"length must be between 1 and {_LONGEST_LENGTH}, got {length}.")
     blocks = in_blocks(docs, block_bytes)
-    count = blocks.count
+    route = blocks.route
 
     def send(block: tuple[pa.Scalar], rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _send_stretches(block[0].as_py(), _in_order(rows), repeats, count, length, hot_anchor)
+        return _send_stretches(block[0].as_py(), _in_order(rows), repeats, route, length, hot_anchor)
 
-    def match(received: pa.Table) -> pa.Table:
-        return _find_matches(received, length)
+    def match(target: tuple[pa.Scalar], received: pa.Table) -> pa.Table:
+        return _find_matches(target[0].as_py(), received, route, length)
 
     def cut(rows: pa.Table, matches: pa.Table) -> pa.Table:
-        return _cut_out(_in_order(rows), unpacked(matches, _MATCH)[0], length)
+        return _cut_out(_in_order(rows), route.unpacked(matches, _MATCH)[0], length)
 
     # One plan, so that Spark shuffles the texts once and reads that shuffle in all three steps.
-    by_block = blocks.rows.groupBy("block")
     repeats = count_repeats(blocks, lambda rows: find_stretches(texts_of(rows["text"]), length).anchors)
-    stretches = by_block.cogroup(repeats.groupBy("target")).applyInArrow(send, PARCELS)
-    matches = stretches.groupBy("target").applyInArrow(match, PARCELS)
-    cleaned = by_block.cogroup(matches.groupBy("target")).applyInArrow(cut, _CLEANED)
+    stretches = blocks.rows.cogroup(repeats).applyInArrow(send, PARCELS)
+    matches = route.delivered(stretches).applyInArrow(match, PARCELS)
+    cleaned = blocks.rows.cogroup(route.delivered(matches)).applyInArrow(cut, _CLEANED)
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
@@ -91,12 +88,12 @@ def _matches(starts: np.ndarray, windows: np.ndarray | int, twins: np.ndarray |
     return matches
 
 
-def _send_stretches(block: int, rows: pa.Table, repeats: pa.Table, count: int, length: int, hot: int) -> pa.Table:
+def _send_stretches(block: int, rows: pa.Table, repeats: pa.Table, route: Route, length: int, hot: int) -> pa.Table:
     """Parcels of a block's distinct stretches with repeated anchors, and one of the copies that it held back."""
     texts = texts_of(rows["text"])
     ranks = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
     stretches = find_stretches(texts, length)
-    frequency = counts_of(stretches.anchors, repeats, count)
+    frequency = counts_of(stretches.anchors, repeats, route)
 
     ordinary, copies = _distinct(texts, ranks, stretches.only((frequency > 1) & (frequency <= hot)), length)
     frequent, frequent_copies = _distinct(texts, ranks, stretches.only(frequency > max(hot, 1)), length)
@@ -110,8 +107,8 @@ def _send_stretches(block: int, rows: pa.Table, repeats: pa.Table, count: int, l
     held_back = np.concatenate([copies, frequent_copies, window_copies])
     return pa.concat_tables(
         [
-            parcels(block, bucket_of(sent.anchors, count), records),
-            parcels(_MATCHES_ORIGIN, np.full(len(held_back), block), held_back),
+            route.packed(block, route.target_of(sent.anchors), records),
+            route.packed(block, np.full(len(held_back), block), held_back),
         ]
     )
 
@@ -130,20 +127,19 @@ def _distinct(texts: Texts, ranks: np.ndarray, stretches: Stretches, length: int
     return stretches.only(is_first), _matches(copies.starts, copies.windows, twins[~is_first])
 
 
-def _find_matches(received: pa.Table, length: int) -> pa.Table:
-    """Turn the parcels of stretches into parcels of matches for their blocks, and pass the other parcels on."""
-    passing = pc.equal(received["origin"], _MATCHES_ORIGIN)
-    records, blocks = unpacked(received.filter(pc.invert(passing)), _stretch_type(length))
+def _find_matches(target: int, received: pa.Table, route: Route, length: int) -> pa.Table:
+    """Turn parcels of stretches into parcels of matches for their blocks, and return what a block held back."""
+    records, blocks = route.unpacked(received, _stretch_type(length))
+    held_back, holders = route.unpacked(received, _MATCH)
     by_tag = np.argsort(records["tag"])
     tag_bounds = run_bounds(records["tag"][by_tag])
-    targets, matches = [blocks[:0]], [np.empty(0, _MATCH)]
+    targets, matches = [holders], [held_back]
     for first, end in portions(tag_bounds, _STRETCHES_PER_SORT):
         chosen = by_tag[tag_bounds[first] : tag_bounds[end]]
         stretch, steps, windows = _repeated_windows(records[chosen], length)
         targets.append(blocks[chosen[stretch]])
         matches.append(_matches(records["start"][chosen[stretch]] + steps, windows))
-    found = parcels(_MATCHES_ORIGIN, np.concatenate(targets), np.concatenate(matches))
-    return pa.concat_tables([found, received.filter(passing).cast(found.schema)])
+    return route.packed(target, np.concatenate(targets), np.concatenate(matches))
 
 
 def _repeated_windows(stretches: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,11 +18,11 @@ def shingle_sets(docs: DataFrame, width: int, least_shared: float, block_bytes:
     would hold less than the part ``least_shared`` of the set, as such a set is not that similar to any other.
     """
     blocks = in_blocks(docs, block_bytes)
-    count = blocks.count
+    route = blocks.route
 
     def order_by_rarity(rows: pa.Table, repeats: pa.Table) -> pa.Table:
         shingles, sizes = distinct_shingles(rows, width)
-        frequency = counts_of(shingles, repeats, count)
+        frequency = counts_of(shingles, repeats, route)
         owners = np.repeat(np.arange(len(sizes)), sizes)
         shared = np.bincount(owners[frequency > 1], minlength=len(sizes))
         shared[shared < np.floor(least_shared * sizes)] = 0
@@ -33,11 +33,7 @@ def shingle_sets(docs: DataFrame, width: int, least_shared: float, block_bytes:
         return pa.table({"doc_id": rows["doc_id"], "size": sizes, "shared": lists})
 
     repeats = count_repeats(blocks, lambda rows: distinct_shingles(rows, width)[0])
-    return (
-        blocks.rows.groupBy("block")
-        .cogroup(repeats.groupBy("target"))
-        .applyInArrow(order_by_rarity, "doc_id long, size long, shared array<long>")
-    )
+    return blocks.rows.cogroup(repeats).applyInArrow(order_by_rarity, "doc_id long, size long, shared array<long>")
 
 
 def distinct_shingles(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
