@@ -39,6 +39,12 @@ def members(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - bounds_of(counts)[groups]
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, laid end to end."""
+    bounds = bounds_of(ends - starts)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal ones."""
     first = np.ones(len(values), bool)

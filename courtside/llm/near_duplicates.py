@@ -1,54 +1,19 @@
 """Grouping near duplicates by an exact Jaccard join of their shingle sets.
 
-The join is size-aware (Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees", 2018). Two
-similar sets have two shingles in common among their rarest few, their prefix. Sets with a short prefix are *light*:
-they enumerate its two-element subsets, and meet in the list of a common subset. The others are *heavy* and scan the
-inverted lists of their prefix's shingles. The boundary between the two is the one with the least estimated cost.
-
-Lists are never expanded into all their pairs. In each round a few members of a list, its probes, are compared with
-the members outside their own group, and then leave the list. A list is done when one group is left in it. So a
-million near copies cost about a million comparisons, and no link that would join two groups is missed.
+Shingles are counted over the corpus, which orders them by rarity and shows at once that most documents share too
+little to have a near duplicate. Equal sets are linked outright. The remaining distinct sets go through the size-aware
+join of :mod:`courtside.llm.set_join`.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.blocks import BLOCK_BYTES
+from courtside.llm.set_join import JoinSettings, join_sets
+from courtside.llm.set_matching import Threshold
 from courtside.llm.shingles import shingle_sets
-from courtside.operators.components import connected_components
 from courtside.operators.joins import lookup
-from courtside.scratch import LoopState, keeping_result, materialize
-
-# The cost model counts steps along an inverted list. Posting an entry, which is stored and shuffled, costs several.
-# A scan takes a limited number, since a long list mostly merges into one group after its first probes.
-_ENTRY_COST = 4
-_LONGEST_SCAN = 16
-_LONGEST_LIGHT_PREFIX = 2 * _LONGEST_SCAN // _ENTRY_COST + 1
-
-# Each round has this many times the probes of the one before.
-_PROBE_GROWTH = 16
-
-# A longer list is scanned in slices, by several tasks.
-_SLICE_ENTRIES = 2_048
-
-
-@dataclass(frozen=True)
-class _Threshold:
-    """A Jaccard similarity as a fraction, so that sets exactly at the threshold are judged without rounding."""
-
-    above: int
-    below: int
-
-    def prefix_length(self, size: Column) -> Column:
-        """How many of a set's rarest shingles are sure to include two of any similar set's."""
-        return F.call_function("div", size * (self.below - self.above), F.lit(self.below)) + 2
-
-    def is_met(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return overlap.cast("long") * (self.above + self.below) >= (size + other_size) * self.above
+from courtside.scratch import keeping_result, materialize
 
 
 def near_duplicate_groups(
@@ -56,31 +21,27 @@ def near_duplicate_groups(
     width: int = 5,
     similarity: float = 0.8,
     *,
-    boundary: int | None = None,
+    settings: JoinSettings = JoinSettings(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that chains of links lead to.
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at least ``similarity``,
-    which must exceed one half; :func:`shingle_sets` defines the sets. Sets whose prefix has at most ``boundary``
-    shingles are light. It is chosen by cost unless given, and never changes the result.
+    which must exceed one half; :func:`shingle_sets` defines the sets. ``settings`` and ``block_bytes`` divide the
+    work and never change the result.
 
     A text without words links with nothing. Rows that share an id share their component. Rows without an id link
     with nothing and have a null component.
     """
     if width < 1 or not 0.5 < similarity <= 1:
         raise ValueError(f"Need width >= 1 and 0.5 < similarity <= 1, got {width} and {similarity}.")
-    threshold = _Threshold(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
 
     def group() -> DataFrame:
         rows = materialize(_with_digests(shingle_sets(docs, width, similarity, block_bytes)), "shingle-sets")
         linkable = rows.where("digest IS NOT NULL")
-        # Equal sets are linked outright, and only the first of them takes part in the join.
-        firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-copies")
-        copies = lookup(linkable.select("doc_id", "digest"), firsts, ["digest"], "left").select("doc_id", "first_id")
-        distinct = lookup(linkable, firsts, {"doc_id": "first_id", "digest": "digest"}, "left_semi")
-        sets = materialize(distinct.select("doc_id", "size", "shared"), "distinct-sets")
-        roots = _link_lists(_list_entries(sets, threshold, boundary), sets, copies, threshold)
+        sets = materialize(_distinct_sets(linkable), "distinct-sets")
+        copies = lookup(linkable.select("doc_id", "digest"), sets.select("digest", "group"), ["digest"], "left")
+        roots = join_sets(sets, copies.drop("digest"), Threshold.of(similarity), settings)
         return lookup(rows.select("doc_id", "size"), roots, {"doc_id": "node"}, "left").selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
         )
@@ -89,28 +50,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep, of each group of near duplicates, the document with the smallest id. Rows without an id stay."""
+    """Keep, of each group of near duplicates, the rows with the smallest id. Rows without an id stay."""
     later = near_duplicate_groups(docs, width, similarity).where("doc_id <> component_id").select("doc_id")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 
-def cheapest_boundary(postings: DataFrame) -> int:
-    """The prefix length up to which enumerating subsets costs less than scanning inverted lists.
-
-    ``postings`` has a row for each ``shingle`` of each set's prefix, with the ``prefix_length``.
-    """
-    lengths = range(2, _LONGEST_LIGHT_PREFIX + 1)
-    lists = postings.groupBy("shingle").agg(
-        F.least(F.count("*") - 1, F.lit(_LONGEST_SCAN)).alias("scan"),
-        *(F.count_if(F.col("prefix_length") == length).alias(f"of_{length}") for length in lengths),
-    )
-    # Each posting of a light set stands for (length - 1) / 2 subsets, and saves one scan.
-    savings = lists.select(
-        [F.sum(F.col(f"of_{length}") * (F.col("scan") - _ENTRY_COST * (length - 1) / 2)) for length in lengths]
-    ).first()
-    return max([1, *lengths], key=lambda boundary: sum(saved or 0 for saved in savings[: boundary - 1]))
-
-
 def _with_digests(sets: DataFrame) -> DataFrame:
     """Add a ``digest`` to the rows that can link: one per set, or per document if no other has all its shingles."""
     owner = F.when(F.size("shared") < F.col("size"), F.col("doc_id"))
@@ -118,97 +62,8 @@ def _with_digests(sets: DataFrame) -> DataFrame:
     return sets.withColumn("digest", F.when(F.col("doc_id").isNotNull() & (F.size("shared") > 0), F.struct(*halves)))
 
 
-def _list_entries(sets: DataFrame, threshold: _Threshold, boundary: int | None) -> DataFrame:
-    """Post each set to its lists: ``list``, ``doc_id``, ``size``, ``reach``, and whether it ``scans`` the list.
-
-    ``reach`` bounds the set's overlap with any set that it first meets in this list. Light sets are in the
-    inverted lists only to be found by heavy ones.
-    """
-    size, shared = F.col("size"), F.size("shared")
-    # Shingles that no other set has are the rarest of all, and use up the first places of the prefix.
-    length = F.greatest(threshold.prefix_length(size) - (size - shared), F.lit(0)).cast("int")
-    prefixes = sets.select("doc_id", "size", shared.alias("n_shared"), F.slice("shared", 1, length).alias("prefix"))
-    prefixes = prefixes.withColumn("prefix_length", F.size("prefix")).where("prefix_length >= 2")
-    postings = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    is_light = F.col("prefix_length") <= (cheapest_boundary(postings) if boundary is None else boundary)
-    inverted = postings.select(
-        F.col("shingle").alias("list"), "doc_id", "size", F.expr("n_shared - place AS reach"), (~is_light).alias("scans")
-    )
-    subsets = (
-        postings.where(is_light)
-        .withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
-        .selectExpr("xxhash64(earlier, shingle) AS list", "doc_id", "size", "n_shared - place + 1 AS reach")
-        .withColumn("scans", F.lit(True))
-    )
-    return inverted.unionByName(subsets)
-
-
-def _link_lists(entries: DataFrame, sets: DataFrame, known_links: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Probe the lists until none is open; return the ``root`` of each linked ``node``."""
-    state = LoopState(entries.sparkSession, "open-lists")
-    entries = entries.withColumn("group", F.col("doc_id"))
-    roots = None
-    for round_no in count():
-        probes = _PROBE_GROWTH**round_no if round_no else 0
-        entries, found = state.replace(_open_lists(entries, threshold, probes), entries=F.count("*"))
-        if not found["entries"]:
-            return connected_components(known_links) if roots is None else roots
-        links = materialize(_verified(_probed_pairs(entries, threshold), sets, threshold), "links")
-        if roots is None or not links.isEmpty():
-            known_links = roots = connected_components(known_links.union(links))
-        waiting = entries.where("NOT is_probe").select("list", "doc_id", "size", "reach", "scans")
-        entries = lookup(waiting, roots, {"doc_id": "node"}, "left")
-        entries = entries.withColumn("group", F.coalesce("root", "doc_id")).drop("root")
-
-
-def _open_lists(entries: DataFrame, threshold: _Threshold, probes: int) -> DataFrame:
-    """Keep the entries that may still link two groups, and mark about ``probes`` of each list and its most central.
-
-    The others are drawn from outside the list's largest group, by a hash that lists with the same members agree on.
-    """
-    centrality = F.struct("scans", (F.col("reach") / F.col("size")).alias("part"), F.bitwise_not("doc_id").alias("id"))
-    groups = entries.groupBy("list", "group").agg(
-        F.count("*").alias("members"),
-        F.max(centrality).alias("central"),
-        F.min("size").alias("least_size"),
-    )
-    lists = groups.groupBy("list").agg(
-        F.ceil(F.sum("members") / _SLICE_ENTRIES).alias("slices"),
-        (F.sum("members") - F.max("members")).alias("outsiders"),
-        F.max(F.struct("members", "group"))["group"].alias("largest"),
-        F.max("central").alias("central"),
-        F.min("least_size").alias("least_size"),
-    )
-    draw = (F.xxhash64("doc_id", F.lit(probes)) / 2.0**64 + 0.5) * F.col("outsiders")
-    is_drawn = (F.col("group") != F.col("largest")) & (draw < probes)
-    is_central = F.bitwise_not("doc_id") == F.col("central.id")
-    return (
-        lookup(entries, lists.where("outsiders > 0 AND central.scans"), ["list"])
-        .where(threshold.is_met(F.col("reach"), F.col("size"), F.col("least_size")))
-        .select(*entries.columns, "slices", (is_drawn | is_central).alias("is_probe"))
-    )
-
-
-def _probed_pairs(entries: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Each ``probe_id`` with the members of other groups in its lists that it could be similar to."""
-    members = entries.withColumn("slice", F.pmod(F.xxhash64("doc_id"), "slices"))
-    probes = entries.where("is_probe").select(
-        "list",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        F.struct("doc_id", "size", "reach", "scans", "group").alias("probe"),
-    )
-    return (
-        lookup(members, probes, ["list", "slice"])
-        .where("group <> probe.group AND (scans OR probe.scans) AND (NOT is_probe OR doc_id > probe.doc_id)")
-        .where(threshold.is_met(F.least("reach", "probe.reach"), F.col("size"), F.col("probe.size")))
-        .select("doc_id", F.col("probe.doc_id").alias("probe_id"))
-        .distinct()
-    )
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: _Threshold) -> DataFrame:
-    """The pairs whose whole sets are similar. A probe's many pairs are compared in its partners' tasks."""
-    probes = sets.toDF("probe_id", "probe_size", "probe_shared")
-    both = lookup(lookup(pairs, probes, ["probe_id"]), sets, ["doc_id"])
-    overlap = F.size(F.array_intersect("shared", "probe_shared"))
-    return both.where(threshold.is_met(overlap, F.col("size"), F.col("probe_size"))).select("doc_id", "probe_id")
+def _distinct_sets(linkable: DataFrame) -> DataFrame:
+    """One row per digest, in the ``group`` of its smallest id. Copies are merged in every task before the shuffle."""
+    content = (F.any_value(name).alias(name) for name in ("size", "shared"))
+    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("group"), *content)
+    return sets.withColumn("set_id", F.col("digest.high"))
