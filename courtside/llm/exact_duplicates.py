@@ -13,6 +13,9 @@ from courtside.scratch import materialize, materialize_measured
 # The smallest support that Spark's summary takes: 10,000 counters.
 SUPPORT = 1e-4
 
+# One task merges the summaries of all others, so their number must not grow with the corpus.
+_MOST_SUMMARIES = 1_024
+
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -56,7 +59,8 @@ def drop_exact_duplicates(docs: DataFrame, support: float = SUPPORT) -> DataFram
 def heavy_winners(digests: DataFrame, row_count: int, support: float) -> DataFrame:
     """``winner`` and ``group_size`` of each repeated ``digest`` with more than the part ``support`` of the rows."""
     # freqItems is Spark's mergeable Misra-Gries summary. It misses no frequent digest, but proposes others too.
-    proposed = digests.stat.freqItems(["digest"], support).select(F.explode("digest_freqItems").alias("digest"))
+    summary = digests.select("digest").coalesce(_MOST_SUMMARIES).stat.freqItems(["digest"], support)
+    proposed = summary.select(F.explode("digest_freqItems").alias("digest"))
     return (
         digests.join(F.broadcast(proposed), "digest", "left_semi")
         .groupBy("digest")

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.scratch import materialize, materialize_measured
@@ -16,6 +16,20 @@ class Examples(NamedTuple):
     text_bytes: int
 
 
+def is_shortlisted(draw: Column, most: int, count: Column | int) -> Column:
+    """Whether a 64-bit hash may be among the ``most`` smallest of ``count``; about twice as many are.
+
+    Tasks apply this before they send any candidates, so what they send in total does not grow with their number.
+    """
+    return (draw / 2.0**64 + 0.5) * count <= 2 * most + 100
+
+
+def hash_sample(rows: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows, those with the smallest hash of their ``doc_id``. Counts the rows first."""
+    draw = F.xxhash64("doc_id")
+    return rows.where(is_shortlisted(draw, most, rows.count())).orderBy(draw, *rows.columns).limit(most)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> Examples:
     """Fetch the texts for at most ``most`` rows of ``labels`` (``doc_id``, ``label``), chosen by a hash of the id.
 
@@ -24,8 +38,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> Examples
     """
     label = (F.col("label").cast("double") != 0).cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & label.isNotNull())
-    chosen = usable.groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = materialize(chosen.limit(most), "chosen-labels")
+    chosen = materialize(hash_sample(usable.groupBy("doc_id").agg(F.max(label).alias("label")), most), "chosen-labels")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows, size = materialize_measured(texts, "examples", count=F.count("*"), bytes=F.sum(F.octet_length("text")))
     return Examples(rows, size["count"], size["bytes"] or 0)

@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.arrays import bounds_of, changes
+from courtside.llm.arrays import bounds_of, changes, ranges
+from courtside.llm.examples import is_shortlisted
 from courtside.llm.shipping import shipped
 from courtside.llm.texts import in_portions, split_words, texts_of, token_hashes
 
@@ -56,10 +57,17 @@ def train_languages(
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang`` from excerpts of at most ``examples_per_language`` of its texts.
 
-    Texts and excerpts are chosen by a hash, in every task before the shuffle, so a dominant language costs no more
-    than any other. Rows without a language or a letter are skipped. More than ``max_languages`` languages are an
-    error, so the model's size is bounded.
+    Texts and excerpts are chosen by a hash, before the shuffle, so a dominant language costs no more than any other.
+    Rows without a language or a letter are skipped. More than ``max_languages`` languages are an error, so the
+    model's size is bounded.
     """
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = dict(usable.groupBy("lang").count().take(max_languages + 1))
+    if len(counts) > max_languages:
+        raise ValueError(f"Found more than {max_languages} languages.")
+    if not counts:
+        return {}
+    count = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[F.col("lang")]
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.char_length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
 
@@ -68,18 +76,14 @@ def train_languages(
         return pa.table({"lang": [language[0].as_py()], "dictionary": [dictionary]})
 
     dictionaries = (
-        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        usable.where(is_shortlisted(draw, examples_per_language, count))
         .select("lang", draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARACTERS).alias("text"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("place") <= examples_per_language)
         .groupBy("lang")
         .applyInArrow(build, "lang string, dictionary binary")
-        .orderBy("lang")
-        .take(max_languages + 1)
     )
-    if len(dictionaries) > max_languages:
-        raise ValueError(f"Found more than {max_languages} languages.")
-    return {language: bytes(dictionary) for language, dictionary in dictionaries}
+    return {language: bytes(dictionary) for language, dictionary in dictionaries.collect()}
 
 
 def identify_languages(
@@ -164,7 +168,7 @@ def _plain_words(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     starts, ends = starts[is_new], ends[is_new]
     # Each word is copied with the byte before it, which then becomes a space.
     places = bounds_of(ends - starts + 1)
-    plain = texts.data[np.arange(places[-1]) + np.repeat(starts - 1 - places[:-1], np.diff(places))]
+    plain = texts.data[ranges(starts - 1, ends)]
     plain[places[:-1]] = ord(" ")
     cuts = places[bounds_of(is_new)[bounds]].tolist()
     return [plain[start:end].tobytes() + b" " for start, end in zip(cuts, cuts[1:])]

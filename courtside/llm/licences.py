@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import licence_catalogue
+from courtside.llm.examples import hash_sample
 from courtside.llm.licence_catalogue import FUNCTION_WORDS, NONE, UNKNOWN
 from courtside.operators.joins import lookup
 from courtside.scratch import materialize, removed_afterwards
@@ -170,10 +171,9 @@ def _with_grams(spark: SparkSession, labelled: Iterable[tuple[str, str]]) -> Dat
 
 def _ordinary_paragraphs(docs: DataFrame, count: int) -> DataFrame:
     """The first paragraphs of up to ``count`` documents chosen by hash, unless they might be notices."""
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(count)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    first = texts.select(F.split("text", _PARAGRAPH_END, 2)[0].alias("text")).where(~F.col("text").rlike(_LEGAL_WORDS))
-    words = first.orderBy("text").limit(count).select(F.split(F.lower("text"), _BETWEEN_WORDS).alias("words"))
+    chosen = hash_sample(docs.select("doc_id", "text"), count)
+    first = chosen.select(F.split("text", _PARAGRAPH_END, 2)[0].alias("text")).where(~F.col("text").rlike(_LEGAL_WORDS))
+    words = first.select(F.split(F.lower("text"), _BETWEEN_WORDS).alias("words"))
     return words.select(F.lit(NONE).alias("family"), _grams("words").alias("grams"))
 
 
