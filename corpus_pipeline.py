@@ -4,7 +4,10 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside.llm.exact_duplicates import drop_exact_duplicates
 from courtside.llm.languages import keep_identified, train_languages
@@ -12,6 +15,7 @@ from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import drop_near_duplicates
 from courtside.llm.queries import MIX, packing_manifest
 from courtside.scratch import LoopState
+from courtside.session import build_session
 from courtside.sources.raw import read_source
 
 
@@ -32,7 +36,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document comes once, under its own id, for each epoch that takes it."""
-    return mix_sources(docs, **MIX)
+    mixed = mix_sources(docs, **MIX)
+    if "n_chars" not in docs.columns:
+        return mixed
+    # The document that completes a source's budget is cut short.
+    length = F.char_length("text")
+    return mixed.withColumn("n_chars", F.when(length < F.col("n_chars"), length).otherwise(F.col("n_chars")))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = latest.advance(stage, spark, docs, sf_dir)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packing manifest")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)

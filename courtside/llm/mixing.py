@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.operators.joins import lookup, match_up
+from courtside.operators.joins import lookup
 from courtside.operators.sequences import Sequences
 from courtside.scratch import materialize
 
@@ -33,7 +33,9 @@ def plan_mix(
     other, a text without words has nothing to take, and repeated rows count as separate documents. The result
     depends on the rows and the ``seed`` alone.
     """
-    return _plan(docs, weights, budget, max_epochs, seed).drop("key")
+    taken = F.expr("epochs * size + least(greatest(words_left, 0), size)")
+    planned = _plan(docs, weights, budget, max_epochs, seed)
+    return planned.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mix_sources(
@@ -41,17 +43,21 @@ def mix_sources(
 ) -> DataFrame:
     """The mix of :func:`plan_mix` itself: each row of ``docs`` once for every epoch that takes it.
 
-    At most one row per source is cut short, after the word that completes the budget.
+    At most one row per source is cut short, after the word that completes the budget. A row's own key tells whether
+    it comes before its source's cut, so texts are not shuffled unless there are too many sources to broadcast.
     """
-    plan = _plan(docs, weights, budget, max_epochs, seed).where("taken > 0")
-    # Rows that agree in id, source and text are interchangeable, so one of them is repeated for all.
-    identity = F.struct("doc_id", "key").alias("identity")
-    shares = plan.groupBy(identity).agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
-    rows = docs.select("doc_id", _key(seed), F.struct("*").alias("row")).select(identity, "row")
-    copies = match_up(rows.dropDuplicates(["identity"]), shares, ["identity"])
-    copies = copies.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
-    text = F.when(F.col("left") >= F.col("size"), F.col("row.text")).otherwise(_first_words("row.text", "left"))
-    return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    cut = F.max(F.when(F.expr("words_left > 0 AND size > 0"), F.struct("key", "words_left", "size")))
+    cuts = _plan(docs, weights, budget, max_epochs, seed).groupBy("source", "epochs").agg(cut.alias("cut"))
+    rows = docs.where(F.col("text").rlike(_WORD)).select("source", _key(seed), F.struct("*").alias("row"))
+    rows = lookup(rows, materialize(cuts, "cuts"), ["source"], "left", match_nulls=True)
+
+    copies = F.expr("int(epochs + if(key < cut.key, 1, 0))")
+    whole = rows.select(F.explode(F.array_repeat("row", copies)).alias("row"))
+    # Rows with the same key agree in id, source and text, so at the cut one of them is repeated for all.
+    at_cut = rows.where("key = cut.key").dropDuplicates(["source"])
+    at_cut = at_cut.withColumn("words", F.expr("explode(sequence(cut.words_left, 1, -cut.size))"))
+    text = F.when(F.col("words") >= F.col("cut.size"), F.col("row.text")).otherwise(_first_words("row.text", "words"))
+    return whole.union(at_cut.select(F.col("row").withField("text", text))).select("row.*")
 
 
 def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -72,6 +78,7 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
 def _plan(
     docs: DataFrame, weights: DataFrame | Sequence[float], budget: float, max_epochs: float, seed: int
 ) -> DataFrame:
+    """Each document with its source's whole ``epochs``, and the ``words_left`` of the last one when its turn comes."""
     if budget < 0 or max_epochs <= 0:
         raise ValueError(f"Need budget >= 0 and max_epochs > 0, got {budget} and {max_epochs}.")
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
@@ -82,9 +89,8 @@ def _plan(
     shuffled = Sequences.slicing_all(sized, ["source"], ["key", "doc_id", "size"])
     summed = shuffled.with_running_total("words_so_far", F.col("size")).rows()
     words, epoch = "CAST(round(target) AS BIGINT)", "greatest(source_size, 1)"
-    last_epoch = f"least(greatest({words} % {epoch} - (words_so_far - size), 0), size)"
     return lookup(summed, targets, ["source"], "left", match_nulls=True).selectExpr(
-        "doc_id", "source", "size", "source_size", "target", f"{words} div {epoch} * size + {last_epoch} AS taken", "key"
+        "*", f"{words} div {epoch} AS epochs", f"{words} % {epoch} - (words_so_far - size) AS words_left"
     )
 
 
