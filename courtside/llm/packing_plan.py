@@ -12,6 +12,8 @@ import numpy as np
 # The sizes of the pieces in one sequence, largest first.
 Pattern = tuple[int, ...]
 
+_GOOD_FILL = 0.98
+
 
 def plan_patterns(histogram: np.ndarray, depth: int = 3) -> Counter[Pattern]:
     """How often to use each pattern so that exactly the ``histogram[size]`` pieces of every size are placed.
@@ -20,12 +22,21 @@ def plan_patterns(histogram: np.ndarray, depth: int = 3) -> Counter[Pattern]:
     non-negative least-squares fit says, rounded and as far as pieces last. The rest is packed greedily.
     """
     capacity = len(histogram) - 1
+    patterns = [pattern for pattern in filling_patterns(capacity, depth) if histogram[list(pattern)].all()]
+    plan = _fitted_plan(histogram, patterns, np.ones(capacity + 1))
+    if histogram @ np.arange(capacity + 1.0) >= _GOOD_FILL * capacity * plan.total():
+        return plan
+    # A dominant length claims more partners than there are, unless errors count in proportion to each length's pieces.
+    relative = 1 / (histogram / histogram.max() + 0.001)
+    return min(plan, _fitted_plan(histogram, patterns, relative / relative.max()), key=Counter.total)
+
+
+def _fitted_plan(histogram: np.ndarray, patterns: list[Pattern], weights: np.ndarray) -> Counter[Pattern]:
     left = histogram.astype(np.int64)
-    patterns = [pattern for pattern in filling_patterns(capacity, depth) if left[list(pattern)].all()]
-    uses = np.zeros((capacity + 1, len(patterns)), order="F")
+    uses = np.zeros((len(histogram), len(patterns)), order="F")
     for column, pattern in enumerate(patterns):
-        np.add.at(uses[:, column], list(pattern), 1)
-    repeats = non_negative_least_squares(uses, left.astype(float))
+        np.add.at(uses[:, column], list(pattern), weights[list(pattern)])
+    repeats = non_negative_least_squares(uses, left * weights)
 
     plan: Counter[Pattern] = Counter()
 
