@@ -17,6 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -75,6 +76,20 @@ def removed_afterwards(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A scope in which Spark frees each query's shuffle space as soon as it ends, not at some later garbage collection.
+
+    This suits jobs of many steps that each write their result down, and so never read a shuffle again.
+    """
+    before = spark.conf.get(_SHUFFLE_RELEASE_SETTING)
+    spark.conf.set(_SHUFFLE_RELEASE_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_RELEASE_SETTING, before)
+
+
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return them as read from there. Never overwrites."""
     rows.write.partitionBy(*partition_by).parquet(path)
