@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.encoders import ID_TYPE
 from courtside.llm.packing_plan import Pattern, plan_patterns
-from courtside.llm.tokens import ID_TYPE, token_pieces
+from courtside.llm.tokens import token_pieces
 from courtside.operators.sequences import Sequences
 from courtside.scratch import materialize
 

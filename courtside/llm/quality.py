@@ -1,7 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by follow-the-regularized-leader.
 
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). The examples are dealt into shards of
-bounded size. In each round every shard runs FTRL-Proximal updates from the common state, and the shards' states are
+bounded size. In each pass every shard runs FTRL-Proximal updates from the common state, and the shards' states are
 averaged. The model has a fixed number of weights, and a text's score is one sparse dot product.
 """
 
@@ -34,8 +34,8 @@ class Settings(NamedTuple):
     smoothing: float = 0.05
     l1: float = 0.01
     l2: float = 0.01
-    rounds: int = 2
-    epochs_per_round: int = 3
+    passes: int = 2
+    epochs_per_pass: int = 3
 
 
 class QualityModel(NamedTuple):
@@ -63,8 +63,9 @@ def train_quality(
     with removed_afterwards(docs.sparkSession):
         examples = labelled_examples(docs, labels, max_examples)
         shards = max(examples.text_bytes // _SHARD_BYTES, examples.count // _SHARD_EXAMPLES) + 1
-        for round_no in range(settings.rounds):
-            features, *steps = (column.to_numpy() for column in _steps(examples.rows, shards, state, settings, round_no))
+        for pass_no in range(settings.passes):
+            changes = _steps(examples.rows, shards, state, settings, pass_no)
+            features, *steps = (column.to_numpy() for column in changes)
             state[:, features] += np.array(steps) / shards
     weights = leader_weights(*state, settings)
     return QualityModel(settings, np.flatnonzero(weights), weights[weights != 0])
@@ -130,7 +131,9 @@ def leader_weights(gradients: np.ndarray, squares: np.ndarray, settings: Setting
     return pull / ((settings.smoothing + np.sqrt(squares)) / settings.learning_rate + settings.l2)
 
 
-def follow_the_leader(state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, settings: Settings) -> None:
+def follow_the_leader(
+    state: np.ndarray, features: np.ndarray, values: np.ndarray, label: int, settings: Settings
+) -> None:
     """Update ``state`` in place with one example."""
     gradients, squares = state[0][features], state[1][features]
     weights = leader_weights(gradients, squares, settings)
@@ -141,7 +144,7 @@ def follow_the_leader(state: np.ndarray, features: np.ndarray, values: np.ndarra
 
 
 def _steps(examples: DataFrame, shards: int, state: np.ndarray, settings: Settings, seed: int) -> list[pa.ChunkedArray]:
-    """One round: the features that changed, and the changes to their two sums, added up over the shards."""
+    """One pass: the features that changed, and the changes to their two sums, added up over the shards."""
     fetch_state = shipped(examples.sparkSession, state)
 
     def learn(shard: pa.Table) -> pa.Table:
@@ -150,8 +153,8 @@ def _steps(examples: DataFrame, shards: int, state: np.ndarray, settings: Settin
         for portion in in_portions(shard.to_batches()):
             features, values, bounds = hashed_features(portion["text"], settings)
             rows += zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1]), portion["label"].to_pylist())
-        before, after, random = fetch_state(), fetch_state(), np.random.default_rng(seed)
-        for _ in range(settings.epochs_per_round):
+        before, after, random = fetch_state(), fetch_state().copy(), np.random.default_rng(seed)
+        for _ in range(settings.epochs_per_pass):
             for place in random.permutation(len(rows)):
                 follow_the_leader(after, *rows[place], settings)
         changed = np.flatnonzero((after != before).any(axis=0))

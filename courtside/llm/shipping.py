@@ -10,7 +10,17 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+class _ByValue:
+    """Unpickles as the model that it wraps, even where the model's classes are not installed."""
+
+    def __init__(self, model: object):
+        self._pickled = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def shipped(spark: SparkSession, model: T) -> Callable[[], T]:
-    """Broadcast a model of bounded size together with its classes; a task calls the result to get its own copy."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(pickled.value)
+    """Broadcast a model of bounded size. A task calls the result to get it; each Python worker loads it only once."""
+    broadcast = spark.sparkContext.broadcast(_ByValue(model))
+    return lambda: broadcast.value

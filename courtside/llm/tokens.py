@@ -1,27 +1,20 @@
 """Turning texts into pieces of token ids that fit a context window."""
 
-import json
 import os
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from courtside.llm.arrays import changes, members
+from courtside.llm.arrays import members
+from courtside.llm.encoders import ID_TYPE, encoder_for
 from courtside.llm.shipping import shipped
-from courtside.llm.texts import Texts, binary_array, in_portions, texts_of
-
-# Ids are stored as unsigned little-endian 32-bit numbers, end to end.
-ID_TYPE = np.dtype("<u4")
+from courtside.llm.texts import binary_array, in_portions, texts_of
 
 _PORTION_BYTES = 4 << 20
-_ENCODE_BYTES = 64 << 10
-_REMEMBERED_BYTES = 16 << 20
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -35,18 +28,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
 
     Returns per piece ``doc_id``, ``start`` within its document, ``length``, the document's ``doc_tokens``, and the
     ``ids``. A null or empty text is one piece of just ``end_id``, and every row gives its own pieces. The file, in
-    the format of the ``tokenizers`` library, is read where the application starts and sent to the executors.
+    the format of the ``tokenizers`` library, is read where the application starts and sent to the executors. As in
+    that library, a text that spells out a special token gets its id.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1, got {window}.")
-    fetch_definition = shipped(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8"))
+    fetch_encoder = shipped(docs.sparkSession, encoder_for(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for portion in in_portions(batches, _PORTION_BYTES):
-            encoder = encoder or Encoder(fetch_definition())
-            ids, bounds = encoder.encode(texts_of(portion["text"]))
-            ids, bounds = np.insert(ids.astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
+            ids, bounds = fetch_encoder().encode(texts_of(portion["text"]))
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             doc_tokens = np.diff(bounds)
             doc, number = members(-(-doc_tokens // window))
             piece_bounds = np.append(bounds[doc] + number * window, len(ids))
@@ -60,60 +52,5 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
-
-
-class Encoder:
-    """A tokenizer that encodes each distinct word only once, if its tokens cannot reach across words."""
-
-    def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
-        self._forget()
-
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and where each text's begin, followed by their total."""
-        cuts = _word_cuts(texts) if self._by_word else texts.bounds[changes(texts.bounds)]
-        words = pc.dictionary_encode(binary_array(texts.data, cuts))
-        if self._words.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.dictionary.take(new))
-        ids = self._ids.take(places[words.indices.to_numpy()])
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)].astype(np.int64)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-    def _learn(self, words: pa.Array) -> None:
-        ids = [self._ids]
-        for portion in in_portions([pa.record_batch({"text": words.cast(pa.string())})], _ENCODE_BYTES):
-            encoded = self._tokenizer.encode_batch_fast(portion["text"].to_pylist(), add_special_tokens=False)
-            ids.append(pa.array([each.ids for each in encoded], self._ids.type))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(ids)
-
-
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, which starts a new token with the space before each word."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
-    )
-
-
-def _word_cuts(texts: Texts) -> np.ndarray:
-    """The texts' bounds, and the places before each space that touches a visible ASCII character."""
-    visible = np.pad((texts.data > ord(" ")) & (texts.data < 127), 1)
-    cut = np.append((texts.data == ord(" ")) & (visible[:-2] | visible[2:]), True)
-    # A text's last space touches nothing of the next text.
-    cut[texts.bounds[texts.bounds > 0] - 1] = False
-    cut[texts.bounds] = True
-    return np.flatnonzero(cut)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(cut, _PIECES)
