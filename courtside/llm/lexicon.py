@@ -92,7 +92,7 @@ class Lexicon(NamedTuple):
 def learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """Count every word of the ``text`` and ``label`` examples; keep the ``max_terms`` most telling words and stems."""
     sums = F.sum("unmarked").alias("unmarked"), F.sum("marked").alias("marked")
-    counted = examples.select("text", "label").mapInArrow(_count_words, "stem long, word long, unmarked long, marked long")
+    counted = examples.mapInArrow(_count_words, "stem long, word long, unmarked long, marked long")
     words, totals = materialize_measured(
         counted.groupBy("stem", "word").agg(*sums), "word-counts", unmarked=F.sum("unmarked"), marked=F.sum("marked")
     )

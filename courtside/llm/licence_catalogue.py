@@ -55,8 +55,8 @@ WORDINGS = {
         "following disclaimer.",
     ),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
@@ -114,7 +114,8 @@ LOOKALIKES = (
     "The domain of this function is the set of all numbers above zero.", "See the website for details.",
     "A commercial for the new product is available on this page.", "The lecture covered the history of copyright law.",
     "The government of the European Union provided an international notice.", "It is the lesser of two evils.",
-    "Use of the pool is governed by the following list of conditions.", "We share an open, custom form with every user.",
+    "Use of the pool is governed by the following list of conditions.",
+    "We share an open, custom form with every user.",
 )
 
 # Words too common to say anything by themselves.

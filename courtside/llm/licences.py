@@ -70,7 +70,8 @@ def train_licences(
         training = given.where(~is_held_out).select("family", "grams").union(_ordinary_paragraphs(docs, background))
         training = materialize(training.repartition(1).sortWithinPartitions("family", "grams"), "licence-examples")
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-        training = counter.transform(training.withColumn("label", F.array_position(F.lit(classes), F.col("family")) - 1))
+        label = F.array_position(F.lit(classes), F.col("family")) - 1
+        training = counter.transform(training.withColumn("label", label))
         fit = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=60).fit(training)
 
     by_family: dict[str, list[list[str]]] = {}
@@ -100,7 +101,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     scored = _classified(docs.select("doc_id", F.inline(with_features)).withColumn("grams", _grams("words")), model)
 
     templates = _constant(model.templates, "map<string, array<array<string>>>")[F.col("predicted")]
-    matches = F.transform(templates, lambda grams: F.try_divide(F.size(F.array_intersect(grams, "grams")), F.size(grams)))
+    matches = F.transform(templates, lambda each: F.try_divide(F.size(F.array_intersect(each, "grams")), F.size(each)))
     is_sure = (F.col("probability") >= model.least_probability) & (F.col("template_match") >= LEAST_TEMPLATE_MATCH)
     return (
         scored.where(F.col("predicted") != NONE)
@@ -120,7 +121,9 @@ def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     is_confirmed = (F.col("family") != UNKNOWN).alias("is_confirmed")
     standing = F.struct(is_confirmed, "probability", (-F.col("paragraph")).alias("early"), "family", "template_match")
     found = licence_notices(docs, model).groupBy("doc_id")
-    found = found.agg(F.max(standing).alias("best"), F.collect_set("family").alias("all"), F.count("*").alias("notices"))
+    found = found.agg(
+        F.max(standing).alias("best"), F.collect_set("family").alias("all"), F.count("*").alias("notices")
+    )
     return lookup(docs.select("doc_id"), found, ["doc_id"], "left", match_nulls=True).select(
         "doc_id",
         F.coalesce("best.family", F.lit(NONE)).alias("licence"),

@@ -107,7 +107,8 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
         sources = Sequences.slicing_all(named, ["corpus"], ["unnamed", "source"]).numbered("place").rows()
         turn = ((F.col("place") - 1) % len(weights)).cast("int")
         sources = sources.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
-    return sources.select("source", "source_size", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)).alias("weight"))
+    weight = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))
+    return sources.select("source", "source_size", weight.alias("weight"))
 
 
 def _first_words(text: str, count: str) -> Column:

@@ -4,7 +4,8 @@ WITH encoded AS (
 ), placed AS (
     SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM encoded
 ), windows AS (
-    SELECT *, string_agg(byte, '') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 49 FOLLOWING) AS ahead
+    SELECT *, string_agg(byte, '')
+                  OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS ahead
     FROM placed
 ), judged AS (
     SELECT doc_id, place, byte, length(ahead) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY ahead) AS repeats

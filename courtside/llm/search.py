@@ -113,7 +113,7 @@ def _merged(
 
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     """The fastest type in which every score is computed without rounding."""
-    largest = np.abs(queries.astype(float)).max(axis=0, initial=0) @ np.abs(vectors.astype(float)).max(axis=0, initial=0)
+    largest = np.dot(*(np.abs(matrix.astype(float)).max(axis=0, initial=0) for matrix in (queries, vectors)))
     if largest >= 2.0**63:
         raise OverflowError("The vectors' components are too large for 64-bit scores.")
     return np.float64 if largest < 2.0**52 else np.int64

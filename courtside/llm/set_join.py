@@ -6,7 +6,7 @@ two-element subsets, and meet in the list of a common subset. The others are *he
 their prefix's shingles. The boundary between the two is the one with the least estimated cost.
 
 Lists are never expanded into pairs. Sets are dealt into shards of bounded size, similar ones mostly into the same. In
-each round some members of every list, its probes, visit the shards that hold members of other groups, are compared
+each pass some members of every list, its probes, visit the shards that hold members of other groups, are compared
 with those, and leave the list. A list is done when one group is left in it. So a million close copies cost a few
 visits per shard, and yet no link that would join two groups is missed.
 """
@@ -29,7 +29,7 @@ _ENTRY_COST = 8
 _LONGEST_SCAN = 64
 _LONGEST_LIGHT_PREFIX = 2 * _LONGEST_SCAN // _ENTRY_COST + 1
 
-# Each round has this many times the probes of the one before.
+# Each pass has this many times the probes of the one before.
 _PROBE_GROWTH = 32
 
 # A longer list is scanned in slices, by several tasks.
@@ -64,8 +64,8 @@ def join_sets(sets: DataFrame, known_links: DataFrame, threshold: Threshold, set
     def regroup(entries: DataFrame, roots: DataFrame) -> DataFrame:
         return connected_components(roots.union(_probe(entries, sets, threshold, settings.shard_load)))
 
-    for round_no in count():
-        probing = _open_lists(entries, threshold, settings.first_probes * _PROBE_GROWTH**round_no)
+    for pass_no in count():
+        probing = _open_lists(entries, threshold, settings.first_probes * _PROBE_GROWTH**pass_no)
         entries, found = open_lists.replace(probing, waiting=F.count_if("is_waiting"))
         roots = groups.advance(regroup, entries, roots)
         if not found["waiting"]:
@@ -86,7 +86,8 @@ def cheapest_boundary(sets: DataFrame) -> int:
     """The length of ``prefix`` up to which enumerating subsets costs less than scanning inverted lists."""
     postings = sets.withColumn("length", F.size("prefix")).select("length", F.explode("prefix").alias("shingle"))
     scans = postings.groupBy("shingle").agg(F.least(F.count("*") - 1, F.lit(_LONGEST_SCAN)).alias("scan"))
-    short = lookup(postings.where(F.col("length") <= _LONGEST_LIGHT_PREFIX), scans.where("scan > 0"), ["shingle"], "left")
+    short = postings.where(F.col("length") <= _LONGEST_LIGHT_PREFIX)
+    short = lookup(short, scans.where("scan > 0"), ["shingle"], "left")
     # Each posting of a light set stands for (length - 1) / 2 subsets, and saves one scan.
     saving = F.zeroifnull("scan") - _ENTRY_COST * (F.col("length") - 1) / 2
     savings = short.groupBy("length").agg(F.sum(saving)).collect()
@@ -130,7 +131,7 @@ def _open_lists(entries: DataFrame, threshold: Threshold, probes: int) -> DataFr
 
     Probes are drawn from outside the list's largest group, by a hash that lists with the same members agree on. A
     list with more outsiders ``is_crowded``. Its most central member probes as well, since it may be the original of
-    all others, and each remaining outsider ``is_waiting`` for a later round.
+    all others, and each remaining outsider ``is_waiting`` for a later pass.
     """
     centrality = F.struct("scans", (F.col("reach") / F.col("size")).alias("part"), "set_id")
     groups = entries.groupBy("list", "group").agg(

@@ -108,7 +108,8 @@ def _scored(portion: pa.RecordBatch, model: ToxicityModel) -> pa.RecordBatch:
         ["start", "end", "log_odds", "p_value"],
     )
     return pa.record_batch(
-        {"doc_id": portion["doc_id"], "score": probability, "passages": _per_text(owners[shown], passages, len(portion))}
+        [portion["doc_id"], probability, _per_text(owners[shown], passages, len(portion))],
+        ["doc_id", "score", "passages"],
     )
 
 
@@ -134,7 +135,8 @@ def _left_out_segments(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
             found = Words.of(portion["text"])
             firsts, _, scores = _segments(found, *hits(found, portion["label"].to_numpy()))
             per_text = _per_text(found.owners[firsts], pa.array(scores), len(portion))
-            yield pa.record_batch({"label": portion["label"], "tokens": np.diff(found.tokens.bounds), "scores": per_text})
+            tokens = np.diff(found.tokens.bounds)
+            yield pa.record_batch({"label": portion["label"], "tokens": tokens, "scores": per_text})
 
     return examples.select("text", "label").mapInArrow(search, "label int, tokens long, scores array<double>")
 

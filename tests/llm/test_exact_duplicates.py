@@ -34,7 +34,8 @@ def by_dictionary(rows):
 def test_groups_do_not_depend_on_which_texts_are_heavy(spark, support):
     docs, expected = with_clashing_columns(documents(spark, copies())), in_order(by_dictionary(copies()))
     assert rows_of(exact_duplicate_groups(docs, support)) == expected
-    assert rows_of(drop_exact_duplicates(docs, support)) == rows_of(docs.where(docs.doc_id.isin([row[1] for row in expected])))
+    winners = docs.where(F.col("doc_id").isin([row[1] for row in expected]))
+    assert rows_of(drop_exact_duplicates(docs, support)) == rows_of(winners)
 
 
 def test_the_summary_misses_no_frequent_digest_and_the_count_confirms_no_other(spark):
@@ -56,4 +57,5 @@ def test_one_of_repeated_rows_stays_and_a_missing_id_loses_ties(spark):
 
 
 def test_an_empty_table_has_no_groups(spark):
-    assert exact_duplicate_groups(documents(spark, [])).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
+    nothing = documents(spark, [])
+    assert exact_duplicate_groups(nothing).isEmpty() and drop_exact_duplicates(nothing).isEmpty()

@@ -35,7 +35,7 @@ def test_training_is_bounded_and_repeatable(examples, dictionaries):
 def test_new_texts_of_any_length_and_case_are_identified(spark, dictionaries):
     chance = random.Random(1)
     cases = [(lang, size, case) for lang in SYLLABLES for size in (8, 60, 30_000) for case in (str.lower, str.upper)]
-    rows = [(doc_id, case(prose(chance, size, SYLLABLES[lang])), "zz") for doc_id, (lang, size, case) in enumerate(cases)]
+    rows = [(at, case(prose(chance, size, SYLLABLES[lang])), "zz") for at, (lang, size, case) in enumerate(cases)]
     found = identify_languages(documents(spark, rows), dictionaries).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.rejected) for row in found] == [(lang, False) for lang, *_ in cases]
     assert all(0 < row.score <= 1 for row in found)

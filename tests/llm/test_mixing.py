@@ -15,7 +15,8 @@ def uneven_sources():
     sources = ["web"] * 300 + ["Books"] * 10 + ["code"] * 60 + ["é"] * 40 + [None] * 30
     rows = [(doc_id, prose(chance, chance.randint(1, 40)), "en", source) for doc_id, source in enumerate(sources)]
     rows += [(500 + number, text, None, "code") for number, text in enumerate(ODD_TEXTS)]
-    return [*rows, (600, " ", "en", "blank"), (None, "no id", "en", "web"), *[(601, "one row\nagain ", "en", "echo")] * 50]
+    rows += [(600, " ", "en", "blank"), (None, "no id", "en", "web")]
+    return rows + [(601, "one row\nagain ", "en", "echo")] * 50
 
 
 def word_count(text):
@@ -27,7 +28,8 @@ def test_capped_sources_pass_their_excess_on_by_weight(spark):
     docs = documents(spark, [(size, "w " * size, "en", source) for source, size in sizes.items()])
     # Of 300 words, A and null reach their caps at once, and a does when their excess is shared.
     planned = plan_mix(docs, (5, 2, 1), budget=1.5, max_epochs=2)
-    assert rows_of(planned, "source", "target", "taken") == [(None, 100, 100), ("A", 20, 20), ("a", 80, 80), ("b", 100, 100)]
+    expected = [(None, 100, 100), ("A", 20, 20), ("a", 80, 80), ("b", 100, 100)]
+    assert rows_of(planned, "source", "target", "taken") == expected
     assert rows_of(plan_mix(docs, (1,), budget=9, max_epochs=2), "taken") == [(20,), (80,), (100,), (200,)]
 
 

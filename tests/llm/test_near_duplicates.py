@@ -101,7 +101,8 @@ def test_the_boundary_follows_the_cost_of_scanning(spark):
 def test_dropping_keeps_whole_rows_and_copes_with_odd_ones(spark):
     chance = random.Random(2)
     long, other = prose(chance, 150_000), prose(chance, 40)
-    rows = [(7, long), (3, edited(chance, long, 50)), (4, other), (4, other), (9, other), (None, other), (5, None), (6, "")]
+    rows = [(7, long), (3, edited(chance, long, 50)), (5, None), (6, "")]
+    rows += [(doc_id, other) for doc_id in (4, 4, 9, None)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

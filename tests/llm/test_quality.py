@@ -9,7 +9,14 @@ import pytest
 
 from courtside.llm import quality
 from courtside.llm.examples import labelled_examples
-from courtside.llm.quality import Settings, follow_the_leader, hashed_features, leader_weights, score_quality, train_quality
+from courtside.llm.quality import (
+    Settings,
+    follow_the_leader,
+    hashed_features,
+    leader_weights,
+    score_quality,
+    train_quality,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, labels, with_clashing_columns
 from tests.support import rows_of
 

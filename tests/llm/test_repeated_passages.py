@@ -79,4 +79,5 @@ def test_longest_previous_factors_equal_a_search_of_all_earlier_suffixes(suffixe
         max((len(os.path.commonprefix([text, other])) for other, before in suffixes if before < rank), default=0)
         for text, rank in suffixes
     ]
-    assert longest_previous_factors(matrix, sizes, ranks, least).tolist() == [size * (size >= least) for size in longest]
+    expected = [size * (size >= least) for size in longest]
+    assert longest_previous_factors(matrix, sizes, ranks, least).tolist() == expected

@@ -17,12 +17,13 @@ VECTORS = pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.int64()))])
 
 def by_every_pair(queries, vectors, k):
     for query_id, query in queries:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
-        yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scored)[:k], start=1))
+        scored = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors)
+        best = [(vec_id, -score) for score, vec_id in scored if vec_id != query_id][:k]
+        yield from ((query_id, rank, *match) for rank, match in enumerate(best, start=1))
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, st.tuples(st.integers(1, 40), st.integers(1, 4)), elements=st.integers(-3, 3)), st.integers(1, 6))
+@given(arrays(int, st.tuples(st.integers(1, 40), st.integers(1, 4)), elements=st.integers(-3, 3)), st.integers(1, 6))
 def test_the_threshold_algorithm_is_exact_with_ties_and_negative_weights(vectors, k):
     ids, numbered = np.arange(len(vectors)), list(enumerate(vectors.tolist()))
     rows, scores, _ = threshold_search(ids[::3], vectors[::3], ids, vectors, k)
@@ -37,7 +38,8 @@ def test_the_walk_stops_once_the_bound_cannot_beat_the_kth_result():
 
 def test_shards_and_blocks_give_the_result_of_one_search(spark):
     usable = list(enumerate(np.random.default_rng(1).integers(-4, 5, (300, 8)).tolist()))
-    usable += [(300 + copy, usable[0][1]) for copy in range(150)] + [(500, []), (510, [9]), usable[7], (521, [2**55 + 1])]
+    usable += [(300 + copy, usable[0][1]) for copy in range(150)]
+    usable += [(500, []), (510, [9]), usable[7], (521, [2**55 + 1])]
     odd = [(None, [1] * 8), (600, None), (610, [1, None])]
     vectors = with_clashing_columns(table_of(spark, usable + odd, VECTORS))
     found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 5, shard_vectors=100, block_queries=20)
@@ -52,6 +54,7 @@ def test_fewer_vectors_than_asked_for_and_none(spark):
 
 def test_quantizing_rounds_down_and_refuses_what_is_not_finite(spark):
     embeddings = [[0.999, -0.001], [], None, [1.0, None], [float("nan")], [float("-inf")]]
-    rows = table_of(spark, enumerate(embeddings), pa.schema([("id", pa.int64()), ("embedding", pa.list_(pa.float32()))]))
+    schema = pa.schema([("id", pa.int64()), ("embedding", pa.list_(pa.float32()))])
+    rows = table_of(spark, enumerate(embeddings), schema)
     found = rows_of(rows.select("id", quantized(F.col("embedding"), 256)))
     assert found == list(enumerate([[255, -1], [], None, None, None, None]))
