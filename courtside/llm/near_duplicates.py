@@ -13,7 +13,7 @@ from courtside.llm.set_join import JoinSettings, join_sets
 from courtside.llm.set_matching import Threshold
 from courtside.llm.shingles import shingle_sets
 from courtside.operators.joins import lookup
-from courtside.scratch import keeping_result, materialize
+from courtside.scratch import keeping_result, materialize, releasing_shuffles
 
 
 def near_duplicate_groups(
@@ -46,7 +46,8 @@ def near_duplicate_groups(
             "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id"
         )
 
-    return keeping_result(docs.sparkSession, group, "near-duplicates")
+    with releasing_shuffles(docs.sparkSession):
+        return keeping_result(docs.sparkSession, group, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
