@@ -47,6 +47,7 @@ GAMES_DETAILS = TableSpec(
     key=("game_id", "player_id"),
     foreign_keys=(KNOWN_GAME, _PLAYER, KNOWN_TEAM),
     partition_by=("season",),
+    cluster_by=(DAY,),
 )
 LEAGUE_TABLES = (TEAMS, PLAYERS, PLAYER_SEASONS, GAMES, GAMES_DETAILS)
 

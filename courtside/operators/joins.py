@@ -1,12 +1,13 @@
 """Joins that survive hot keys and keep large tables from being broadcast."""
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import quoted
-from courtside.scratch import materialize_measured
+from courtside.session import shuffle_partitions
 
 
 def lookup(
@@ -39,6 +40,22 @@ def lookup(
     return left.join(right, F.expr(condition), how).drop(*left_keys, *right_keys)
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, on: Mapping[str, str], heavy: Sequence[Any], spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner :func:`lookup` on one key, whose ``heavy`` values are dealt to all partitions by ``spread_by``.
+
+    Adaptive execution goes by compressed size and by map task, and so can overlook a hot key. This does not.
+    """
+    if not heavy:
+        return lookup(rows, table, on)
+    ((key, table_key),), partitions = on.items(), shuffle_partitions(rows.sparkSession)
+    parts, copies = (F.when(F.col(name).isin(*heavy), partitions).otherwise(1) for name in (key, table_key))
+    dealt = rows.withColumn("_part", F.pmod(F.hash(*spread_by), parts))
+    copied = table.withColumn("_part", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return lookup(dealt, copied, {**on, "_part": "_part"}).drop("_part")
+
+
 def _private_copy(name: str, alias: str) -> str:
     """The column's own value, through an expression that does not inherit its partitioning as an alias does."""
     return f"greatest({quoted(name)}, {quoted(name)}) AS {alias}"
@@ -53,28 +70,6 @@ def match_up(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "
     return left.join(right.hint("merge"), list(key), how)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, *, match_nulls: bool = False) -> DataFrame:
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows that agree with some row of ``keys`` on all of its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi", match_nulls=match_nulls)
-
-
-class KeyFilter:
-    """The distinct rows of ``keys``, computed once, for narrowing stored tables to what a delivery touches.
-
-    The first column's range and the values in the ``partition_by`` columns become plain conditions. They reach
-    the files or the database, so rows far from the keys are not even read.
-    """
-
-    def __init__(self, keys: DataFrame, partition_by: Sequence[str] = ()):
-        leading = F.col(keys.columns[0])
-        partitions = {name: F.collect_set(name) for name in partition_by}
-        self.keys, found = materialize_measured(
-            keys.distinct(), "keys", _lowest=F.min(leading), _highest=F.max(leading), **partitions
-        )
-        self._nearby = leading.isNull() | leading.between(F.lit(found["_lowest"]), F.lit(found["_highest"]))
-        for name in partition_by:
-            self._nearby &= F.col(name).isin(found[name])
-
-    def apply(self, table: DataFrame) -> DataFrame:
-        """The rows of ``table`` that agree with one of the keys; nulls match."""
-        return lookup(table.where(self._nearby), self.keys, self.keys.columns, "left_semi", match_nulls=True)
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import ROW_NO, quoted
-from courtside.operators.joins import lookup, match_up
+from courtside.operators.joins import lookup, match_up, spread_lookup
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType)
 
@@ -29,12 +30,18 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, keys and partitioning. Its other columns come from the first rows stored in it."""
+    """A table's name, keys and layout. Its other columns come from the first rows stored in it."""
 
     name: str
     key: tuple[str, ...]
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which the rows of a stored file are sorted."""
+        return (*self.cluster_by, *self.key)
 
     @property
     def checked_keys(self) -> list[ForeignKey]:
@@ -70,13 +77,16 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: str, lowest: bool)
     return rows.withColumn("_place", F.row_number().over(in_order)).where("_place = 1").drop("_place")
 
 
-def with_parent(rows: DataFrame, foreign_key: ForeignKey, parent: DataFrame) -> DataFrame:
-    """Drop the rows that have no parent, and add the inherited columns to the others."""
+def with_parent(rows: DataFrame, foreign_key: ForeignKey, parent: DataFrame, heavy: Sequence[Any] = ()) -> DataFrame:
+    """Drop the rows that have no parent, and add the inherited columns to the others.
+
+    Where columns are inherited, the rows of the ``heavy`` parents are spread over all tasks by their ``row_no``.
+    """
     (parent_key,) = foreign_key.parent.key
     parent = parent.select(parent_key, *foreign_key.inherits)
     on = {foreign_key.column: parent_key}
     if foreign_key.inherits:
-        return lookup(rows.drop(*foreign_key.inherits), parent, on)
+        return spread_lookup(rows.drop(*foreign_key.inherits), parent, on, heavy, [ROW_NO])
     return lookup(rows, parent, on, "left_semi")
 
 
@@ -93,12 +103,17 @@ def without_taken(rows: DataFrame, spec: TableSpec, taken: DataFrame | None) ->
 
 
 def enforce_keys(
-    rows: DataFrame, spec: TableSpec, read: Callable[[TableSpec], DataFrame], taken: DataFrame | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    read: Callable[[TableSpec], DataFrame],
+    taken: DataFrame | None = None,
+    heavy: Sequence[Any] = (),
 ) -> DataFrame:
     """Keep, for each key not ``taken``, the earliest row all of whose parents are in the tables ``read`` returns.
 
     An orphan must not occupy its key, so parents are checked first. A foreign key inside the primary key treats
-    all rows of a key alike, so that check waits until one shuffle has removed both repeats and taken keys.
+    all rows of a key alike, so that check waits until one shuffle has removed both repeats and taken keys. Its
+    ``heavy`` values are passed on to :func:`with_parent`.
     """
     for foreign_key in spec.checked_keys:
         if foreign_key.column not in spec.key:
@@ -106,5 +121,5 @@ def enforce_keys(
     rows = without_taken(first_per_key(rows, spec.key), spec, taken)
     for foreign_key in spec.checked_keys:
         if foreign_key.column in spec.key:
-            rows = with_parent(rows, foreign_key, read(foreign_key.parent))
+            rows = with_parent(rows, foreign_key, read(foreign_key.parent), heavy)
     return rows

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
-from courtside.league import GAMES, GAMES_DETAILS, TEAMS, StoredLeague
-from courtside.operators.joins import KeyFilter
-from courtside.operators.keys import TableSpec
+from courtside.functions.columns import DAY
+from courtside.league import GAMES, GAMES_DETAILS, KNOWN_GAME, TEAMS, StoredLeague
+from courtside.operators.cleaning import impute
+from courtside.operators.joins import lookup
+from courtside.operators.key_filter import KeyFilter
+from courtside.operators.keys import TableSpec, with_parent
 from courtside.plans.leaders.weekly import WEEK, leaders_of, weekly_totals, with_week
 from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import load_temporary
@@ -21,17 +23,33 @@ def store_leaders(database: Database) -> None:
     database.replace_among(WEEKLY_LEADERS, None, leaders_of(weekly_totals(StoredLeague(database).lines)))
 
 
+def weeks_of(database: Database, box_scores: DataFrame) -> DataFrame:
+    """The filled lines of stored games, each with its game's season and week."""
+    lines = impute(box_scores)
+    return with_week(with_parent(lines, KNOWN_GAME, database.read_near(GAMES, lines)))
+
+
+def lines_among(database: Database, scope: KeyFilter) -> DataFrame:
+    """The stored lines that agree with keys of season, week and perhaps player. Other weeks' pages are not read."""
+    lines = StoredLeague(database).lines.where(scope.covers("week_start", DAY, reach=6))
+    return scope.apply(with_week(lines))
+
+
 def recompute_weeks(database: Database, weeks: DataFrame) -> None:
-    """Replace the stored leaders of some weeks, reading only the box scores of their seasons."""
-    scope = KeyFilter(weeks.select(*WEEK), GAMES_DETAILS.partition_by)
-    lines = scope.apply(with_week(StoredLeague(database).lines))
-    database.replace_among(WEEKLY_LEADERS, scope.keys, leaders_of(weekly_totals(lines)))
+    """Replace the stored leaders of the weeks that some rows of :func:`weeks_of` fall in."""
+    scope = KeyFilter(weeks.select(*WEEK, "week_start"))
+    others = lookup(database.read(WEEKLY_LEADERS), scope.keys, WEEK, "left_anti", match_nulls=True)
+    leaders = leaders_of(weekly_totals(lines_among(database, scope)))
+    database.replace_among(WEEKLY_LEADERS, None, leaders.unionByName(others))
+
 
+def refresh_leaders(database: Database, box_scores: DataFrame) -> DataFrame:
+    """Recompute the weeks of the games that a delivery names, and return :func:`leader_changes` for the table.
 
-def refresh_leaders(database: Database, changed_lines: DataFrame) -> DataFrame:
-    """Recompute the weeks that ``changed_lines`` fall in, and return :func:`leader_changes` for the table."""
+    The weeks do not depend on what the delivery changed, so a rerun mends a stop between correcting and refreshing.
+    """
     before = database.read(WEEKLY_LEADERS)
-    recompute_weeks(database, with_week(changed_lines))
+    recompute_weeks(database, weeks_of(database, box_scores.select("game_id").distinct()))
     return leader_changes(before, database.read(WEEKLY_LEADERS))
 
 
@@ -55,7 +73,8 @@ def leader_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def weekly_leaders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leaders, apply the scorers' corrections, refresh the table and report what changed."""
-    database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS, line_values=PRODUCTIVITY_STATISTICS)
+    database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
     store_leaders(database)
-    corrections = apply_corrections(database, read_source(spark, data_dir, "games_details"))
-    return refresh_leaders(database, corrections)
+    delivery = read_source(spark, data_dir, "games_details")
+    apply_corrections(database, delivery)
+    return refresh_leaders(database, delivery)

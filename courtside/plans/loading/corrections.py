@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
-from courtside.functions.columns import ROW_NO
+from courtside.functions.columns import ROW_NO, quoted
 from courtside.league import GAMES, GAMES_DETAILS, KNOWN_GAME, KNOWN_TEAM, TEAMS, incoming_box_scores
 from courtside.operators.cleaning import align_to
 from courtside.operators.joins import match_up
@@ -15,38 +16,50 @@ from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
 _KEY = list(GAMES_DETAILS.key)
+_INHERITED = KNOWN_GAME.inherits
 _REPORTED = ("team_id", *PRODUCTIVITY_STATISTICS)
 
 
 def apply_corrections(database: Database, box_scores: DataFrame) -> DataFrame:
     """Replace each stored line by its latest valid version in ``box_scores``, and return the replacements.
 
-    Each comes with its key's ``version_count`` in ``box_scores``, and tells whether it has ``changed`` the team,
-    points, rebounds or assists. A version must have a higher ``row_no`` than the stored line, so merging the
-    same lines again changes nothing. Keys that are not stored yet are left to the load.
+    Versions are ordered by delivery, then by row: ``box_scores`` outranks what is stored, however its rows are
+    numbered, and within it the highest ``row_no`` wins. A line that is stored just so already is not replaced, so
+    merging the same lines again changes nothing. Keys that are not stored yet are left to the load.
+
+    Each replacement comes with its key's ``version_count`` in ``box_scores``, and tells whether it has ``changed``
+    the team, points, rebounds or assists. Only seasons with a replacement are written anew.
     """
-    incoming = incoming_box_scores(box_scores).drop(*KNOWN_GAME.inherits)
-    stored = database.read(GAMES_DETAILS)
-    # Versions are compared by key and row number alone; the few whole lines that win are fetched afterwards.
-    latest = (
-        with_parent(incoming, KNOWN_TEAM, database.read(TEAMS))
-        .groupBy(*_KEY)
-        .agg(F.max(ROW_NO).alias(ROW_NO), F.count("*").alias("version_count"))
-    )
-    current = stored.select(
-        *_KEY, *KNOWN_GAME.inherits, F.col(ROW_NO).alias("old_row_no"), F.struct(*_REPORTED).alias("old_values")
-    )
-    winners = match_up(latest, current, _KEY).where(F.col(ROW_NO) > F.col("old_row_no")).drop(*_KEY, "old_row_no")
+    own_columns = T.StructType([field for field in database.layout(GAMES_DETAILS) if field.name not in _INHERITED])
+    incoming = align_to(incoming_box_scores(box_scores), own_columns)
+    winners = later_versions(database, incoming)
     replacements = materialize(
         incoming.join(materialize(winners, "corrected-rows"), ROW_NO)
         .withColumn("changed", F.struct(*_REPORTED) != F.col("old_values"))
         .drop("old_values"),
         "corrections",
     )
-    database.merge(GAMES_DETAILS, align_to(replacements, stored.schema))
+    database.merge(GAMES_DETAILS, replacements)
     return replacements
 
 
+def later_versions(database: Database, incoming: DataFrame) -> DataFrame:
+    """The ``row_no`` of each key's last valid line, if it differs from the stored one. Reads only the games at hand.
+
+    Lines are compared by a hash, so that only the few whole lines that win need be fetched afterwards.
+    """
+    content = F.xxhash64(*map(quoted, incoming.columns))
+    latest = (
+        with_parent(incoming.select(*_KEY, ROW_NO, "team_id", content.alias("new")), KNOWN_TEAM, database.read(TEAMS))
+        .groupBy(*_KEY)
+        .agg(F.max(ROW_NO).alias(ROW_NO), F.max_by("new", ROW_NO).alias("new"), F.count("*").alias("version_count"))
+    )
+    current = database.read_near(GAMES_DETAILS, incoming).select(
+        *_KEY, *_INHERITED, content.alias("old"), F.struct(*_REPORTED).alias("old_values")
+    )
+    return match_up(latest, current, _KEY).where("new <> old").drop(*_KEY, "new", "old")
+
+
 def box_score_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the box scores, merge their later versions in, and report the lines as they now stand."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)

@@ -12,6 +12,7 @@ from courtside.functions.columns import ROW_NO
 from courtside.functions.csv_text import READABLE_TYPES
 from courtside.league import GAMES, GAMES_DETAILS, LEAGUE_TABLES, PLAYER_SEASONS, PLAYERS, TEAMS
 from courtside.operators.keys import TableSpec
+from courtside.scratch import removed_afterwards
 from courtside.session import run_together
 from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
@@ -43,7 +44,7 @@ _STAGES = (
 _STEPS = [step for stage in _STAGES for step in stage]
 
 # What a stored box-score line holds besides its ids and its row number.
-LINE_VALUES = ("start_position", "remark", "play_time", *BOX_SCORE_STATISTICS)
+_LINE_VALUES = ("start_position", "remark", "play_time", *BOX_SCORE_STATISTICS)
 
 _GAME_COLUMNS = (
     "game_id", ROW_NO, "game_date_est", "game_status_text", "season",
@@ -88,13 +89,11 @@ def load_sources(sources: Sources, store: Store, *, verify: bool = False) -> Dat
     return counts_report(store.spark, rows_read=read, rows_inserted=inserted, **again)
 
 
-def load_league(
-    spark: SparkSession, data_dir: str, database: str | Store, *, multiline: bool = False, verify: bool = False
-) -> DataFrame:
+def load_league(spark: SparkSession, data_dir: str, database: str | Store, *, verify: bool = False) -> DataFrame:
     """Load ``teams.csv``, ``players.csv``, ``games.csv`` and ``games_details.csv`` into a database."""
     store = open_database(spark, database)
-    sources = csv_sources(spark, data_dir, expected_columns(store), multiline=multiline)
-    return load_sources(sources, store, verify=verify)
+    with removed_afterwards(spark):
+        return load_sources(csv_sources(spark, data_dir, expected_columns(store)), store, verify=verify)
 
 
 def season_contents(stored: league.League) -> DataFrame:
@@ -110,7 +109,8 @@ def season_contents(stored: league.League) -> DataFrame:
 
 def load_drops(drop_lines: DataFrame, store: Store) -> dict[str, int]:
     """Add the readable lines of raw CSV drops to a loaded league, as one delivery."""
-    return load_tables(drop_sources(drop_lines, expected_columns(store)), store)
+    with removed_afterwards(store.spark):
+        return load_tables(drop_sources(drop_lines, expected_columns(store)), store)
 
 
 def expected_columns(store: Store) -> SourceColumns:
@@ -142,20 +142,10 @@ def counts_report(spark: SparkSession, **columns: Mapping[str, int]) -> DataFram
     return spark.tvf.inline(F.array(*rows))
 
 
-def keeping_line_values(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Raw rows without the box-score statistics and texts that are not ``wanted``."""
-    return rows.drop(*(name for name in LINE_VALUES if name not in wanted))
-
-
-def load_temporary(
-    spark: SparkSession, data_dir: str, *tables: TableSpec, line_values: Sequence[str] = LINE_VALUES
-) -> Database:
-    """Load some tables, their parents among them, from Parquet sources into a temporary database.
-
-    A job that reads only a few of the box scores' values names them as ``line_values``; the rest is not stored.
-    """
-    database, sources = Database.temporary(spark), parquet_sources(spark, data_dir)
-    load_tables(lambda name: keeping_line_values(sources(name), line_values), database, tables)
+def load_temporary(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Database:
+    """Load some tables, their parents among them, from Parquet sources into a temporary database."""
+    database = Database.temporary(spark)
+    load_tables(parquet_sources(spark, data_dir), database, tables)
     return database
 
 
@@ -190,4 +180,4 @@ def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored box scores: per game and player, the first line with a stored game and a known team."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
-    return database.read(GAMES_DETAILS).select(*GAMES_DETAILS.key, ROW_NO, "team_id", *LINE_VALUES)
+    return database.read(GAMES_DETAILS).select(*GAMES_DETAILS.key, ROW_NO, "team_id", *_LINE_VALUES)

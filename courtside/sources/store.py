@@ -1,6 +1,5 @@
 """What a load needs from the place where keyed tables are kept."""
 
-import functools
 import logging
 from abc import ABC, abstractmethod
 
@@ -8,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import KeyFilter
-from courtside.operators.keys import TableSpec, enforce_keys, with_parent, without_taken
+from courtside.operators.key_filter import KeyFilter
+from courtside.operators.keys import ForeignKey, TableSpec, enforce_keys, with_parent, without_taken
+from courtside.operators.sequences import heavy_values
+from courtside.scratch import removed_afterwards
 
 log = logging.getLogger(__name__)
 
@@ -58,31 +59,48 @@ class Store(ABC):
         Stored rows never change, so repeating the call adds nothing, and repeating an interrupted call adds
         exactly what is lacking.
         """
+        with removed_afterwards(self.spark):
+            return self.insert(spec, self.new_rows(spec, incoming))
+
+    def new_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
+        """The rows that :meth:`append_new` would store now."""
+        parents = {parent: self.read(parent) for parent in {link.parent for link in spec.checked_keys}}
+        taken = self.read(spec) if self.has_table(spec) else None
         # Tables without parents are the small ones: going through all their keys beats reading the delivery twice.
-        taken = self._rivals(spec, incoming if spec.foreign_keys else None)
-        return self.insert(spec, enforce_keys(incoming, spec, functools.cache(self.read), taken))
+        if taken is not None and parents:
+            at_hand = self._keys_at_hand(spec, incoming)
+            taken = at_hand.nearby(taken)
+            # The keys at hand came with all that the rows need of such a parent.
+            parents |= {link.parent: at_hand.keys for link in _leading_links(spec)}
+        heavy = heavy_values(incoming, spec.key[0]) if _leading_links(spec) else ()
+        return enforce_keys(incoming, spec, parents.get, taken, heavy)
 
     def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:
         """Like :meth:`append_new`, for rows that are already one per key and have their parents.
 
         If they come from a ``delivery`` that may be much smaller than the table, name it.
         """
-        return self.insert(spec, without_taken(rows, spec, self._rivals(spec, delivery)))
+        with removed_afterwards(self.spark):
+            if self.has_table(spec):
+                taken = self.read(spec) if delivery is None else self.read_near(spec, delivery)
+                rows = without_taken(rows, spec, taken)
+            return self.insert(spec, rows)
 
-    def _rivals(self, spec: TableSpec, delivery: DataFrame | None) -> DataFrame | None:
-        """The stored rows, if the table exists; of a ``delivery``, only those that share its first key values.
+    def read_near(self, spec: TableSpec, delivery: DataFrame) -> DataFrame:
+        """The stored rows in the ranges of a delivery's first key column, which include all that share a key with it.
 
-        This spares a small delivery from shuffling the whole table. Where that column decides the partition,
-        as a game decides the season of its lines, the other partitions are not even read.
+        Where that column decides others, as a game decides the season and date of its lines, they narrow the read too.
         """
-        if not self.has_table(spec):
-            return None
-        if delivery is None:
-            return self.read(spec)
-        at_hand = delivery.select(spec.key[0]).distinct()
-        for link in spec.foreign_keys:
-            if link.column == spec.key[0] and link.inherits:
-                at_hand = with_parent(at_hand, link, self.read(link.parent))
-        partition_by = [name for name in spec.partition_by if name in at_hand.columns]
-        keys = at_hand.select(*dict.fromkeys((spec.key[0], *partition_by)))
-        return KeyFilter(keys, partition_by).apply(self.read(spec))
+        return self._keys_at_hand(spec, delivery).nearby(self.read(spec))
+
+    def _keys_at_hand(self, spec: TableSpec, delivery: DataFrame) -> KeyFilter:
+        at_hand = KeyFilter(delivery.select(spec.key[0]))
+        for link in _leading_links(spec):
+            parents = self.read(link.parent).where(at_hand.covers(link.column, link.parent.key[0]))
+            at_hand = KeyFilter(with_parent(at_hand.keys, link, parents))
+        return at_hand
+
+
+def _leading_links(spec: TableSpec) -> list[ForeignKey]:
+    """The foreign keys through which the first key column decides other columns."""
+    return [link for link in spec.checked_keys if link.column == spec.key[0] and link.inherits]

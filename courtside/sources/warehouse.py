@@ -1,13 +1,14 @@
 """A database of Parquet tables in a folder, optionally listed in Spark's catalog.
 
-Files are only ever added. Updates and deletes go to a companion table, ``<table>_changes``, and are applied
-when the table is read. A merge therefore costs as much as its changes, not as much as the table, and a job
-that dies at any moment has destroyed nothing.
+An append adds files to its partitions. A merge writes the partitions that it changes anew, as their next version, and
+readers take each partition's highest version. So a read is always a plain scan of the current rows, and a job that
+dies at any moment has destroyed nothing. Files are sorted by key, which lets range conditions skip most of them.
 """
 
+import re
 import secrets
 import uuid
-from dataclasses import replace
+from collections.abc import Collection, Mapping
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -16,17 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtside.functions.columns import quoted
-from courtside.operators.joins import having_keys, lookup
-from courtside.operators.keys import TableSpec, last_per_key
-from courtside.scratch import hadoop_path, scratch_path
+from courtside.operators.cleaning import align_to
+from courtside.operators.joins import lookup
+from courtside.operators.key_filter import KeyFilter
+from courtside.operators.keys import TableSpec
+from courtside.scratch import hadoop_path, materialize_measured, removed_afterwards, scratch_path
 from courtside.sources.store import Store
 
-VERSION = "change_version"
-DELETED = "change_deleted"
+VERSION = "table_version"
+DELETED = "is_deleted"
+
+# The values of a table's partition columns, which are integers and never null.
+Partition = tuple[int, ...]
 
 # Hadoop commits every finished task that it finds under this attempt number, including those left behind by a
 # killed job. A number of its own keeps each write from adopting such files and so doubling their rows.
 _COMMIT_ATTEMPT = "mapreduce.job.application.attempt.id"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 4_096}
 
 
 class Database(Store):
@@ -36,6 +43,7 @@ class Database(Store):
         self.spark = spark
         self.location = location.rstrip("/")
         self._schemas: dict[str, T.StructType] = {}
+        self._own_versions: dict[tuple[str, Partition], list] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Database":
@@ -53,59 +61,51 @@ class Database(Store):
         in_files = [field for field in schema if field.name not in spec.partition_by]
         self._schemas[spec.name] = T.StructType([*in_files, *(schema[name] for name in spec.partition_by)])
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> int:
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*spec.partition_by)
-        writer.option(_COMMIT_ATTEMPT, secrets.randbits(31)).parquet(self._folder(spec), mode="append")
-        return written.get["rows"]
-
-    def read(self, spec: TableSpec, *, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows as they are now; later writes do not show in the returned frame.
-
-        ``among`` holds some of the key columns, and narrows the table to those keys before changes are applied.
-        """
-
-        def scan(table: TableSpec) -> DataFrame:
-            rows = self.spark.read.schema(self.layout(table)).parquet(self._folder(table))
-            return rows if among is None else having_keys(rows, among, match_nulls=True)
-
-        if not self.has_table(_changes_of(spec)):
-            return scan(spec)
-        changes = scan(_changes_of(spec))
-        key = _change_key(spec)
-        unchanged = lookup(scan(spec), changes.select(*key), key, "left_anti", match_nulls=True)
-        latest = last_per_key(changes, key, VERSION).where(~F.col(DELETED))
-        return unchanged.unionByName(latest.drop(VERSION, DELETED))
-
     def layout(self, spec: TableSpec) -> T.StructType:
         if not self.has_table(spec):
             raise LookupError(f"There is no table {spec.name} in {self.location}; load it first.")
         return self._schemas[spec.name]
 
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The table's rows as they are now. Later appends and the next merge do not show in the returned frame."""
+        reader = self.spark.read.schema(self.layout(spec)).option("basePath", self._folder(spec))
+        current = [f"{self._folder(spec)}/{_subfolder(spec, *each)}" for each in self._versions(spec).items()]
+        return reader.parquet(*current or [self._folder(spec)]).drop(VERSION)
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+        return _write(spec, rows, self._folder(spec), self._versions(spec))
+
     def merge(self, spec: TableSpec, changes: DataFrame) -> int:
         """Insert or replace whole rows, one per key; where ``changes`` has a true ``DELETED`` column, delete.
 
-        A change applies within its row's partition. A later merge wins, so repeating a merge is harmless.
+        A change applies within its row's partition. Repeating a merge is harmless, and finishes an interrupted one.
         """
         if not self.has_table(spec):
             self.create_table(spec, changes.drop(DELETED).schema)
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        stamped = changes.withColumns({DELETED: deleted, VERSION: F.lit(self._merge_count(spec)).cast("long")})
-        return self.insert(_changes_of(spec), stamped)
-
-    def replace_among(self, spec: TableSpec, keys: DataFrame | None, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the table for ``keys``; return the number of rows changed.
-
-        ``keys`` holds some of the key columns; ``None`` stands for the entire table. Only the differences are
-        written, as inserts, updates and deletes, so repeating the call changes nothing.
+        key, partitions = _change_key(spec), F.collect_set(F.array(*spec.partition_by).cast("array<long>"))
+        with removed_afterwards(self.spark):
+            changes, found = materialize_measured(changes, "changes", rows=F.count("*"), partitions=partitions)
+            if touched := [tuple(partition) for partition in found["partitions"]]:
+                stored = self.read(spec).where(" OR ".join(_condition(spec, partition) for partition in touched))
+                unchanged = lookup(stored, changes.select(*key), key, "left_anti", match_nulls=True)
+                new = changes.where(~F.col(DELETED)) if DELETED in changes.columns else changes
+                self._rewrite(spec, touched, unchanged.union(align_to(new, stored.schema)))
+        return found["rows"]
+
+    def replace_among(self, spec: TableSpec, among: KeyFilter | None, rows: DataFrame) -> int:
+        """Make ``rows`` the whole content of the table ``among`` some keys; return the number of rows changed.
+
+        ``None`` stands for the entire table. Only partitions with a difference are written, so repeating the call
+        changes nothing.
         """
         if not self.has_table(spec):
             return self.insert(spec, rows)
         key = _change_key(spec)
         values = F.struct(*(quoted(name) for name in rows.columns if name not in key))
-        old = self.read(spec, among=keys).select(*key, values.alias("_old"))
+        old = self.read(spec) if among is None else among.apply(self.read(spec))
         changes = (
-            old.unionByName(rows.select(*key, values.alias("_new")), allowMissingColumns=True)
+            old.select(*key, values.alias("_old"))
+            .unionByName(rows.select(*key, values.alias("_new")), allowMissingColumns=True)
             .groupBy(*key)
             .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
             .where("NOT _old <=> _new")
@@ -115,38 +115,67 @@ class Database(Store):
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> int:
         """Make ``rows``, one per key, the current rows of their keys; return how many were new or different."""
-        return self.replace_among(spec, rows.select(*spec.key), rows)
+        return self.replace_among(spec, KeyFilter(rows.select(*spec.key)) if self.has_table(spec) else None, rows)
+
+    def compact(self, spec: TableSpec) -> None:
+        """Turn the small files of many appends into few, each with its own range of keys."""
+        self._rewrite(spec, self._versions(spec), self.read(spec).repartitionByRange(*spec.partition_by, *spec.order))
+
+    def _rewrite(self, spec: TableSpec, partitions: Collection[Partition], rows: DataFrame) -> None:
+        """Write the next versions out of sight, and then move each into place in one step."""
+        current, staging = self._versions(spec), f"{self._folder(spec)}/_staging-{uuid.uuid4().hex}"
+        versions = {partition: current.get(partition, 0) + 1 for partition in partitions}
+        file_system, own_staging = hadoop_path(self.spark.sparkContext, staging)
+        try:
+            _write(spec, rows, staging, versions)
+            for partition, version in versions.items():
+                self._install(spec, partition, version, staging)
+        finally:
+            file_system.delete(own_staging, True)
+
+    def _install(self, spec: TableSpec, partition: Partition, version: int, staging: str) -> None:
+        context, subfolder = self.spark.sparkContext, _subfolder(spec, partition, version)
+        file_system, staged = hadoop_path(context, f"{staging}/{subfolder}")
+        _, final = hadoop_path(context, f"{self._folder(spec)}/{subfolder}")
+        # A partition that has lost all its rows gets an empty version.
+        file_system.mkdirs(staged)
+        if not (file_system.mkdirs(final.getParent()) and file_system.rename(staged, final)):
+            raise OSError(f"Could not move {subfolder} into {self._folder(spec)}.")
+        # Running readers may still need the version before. Those of other runs are never removed.
+        own = self._own_versions.setdefault((spec.name, partition), [])
+        own.append(final)
+        if len(own) > 2:
+            file_system.delete(own.pop(0), True)
 
     def _folder(self, spec: TableSpec) -> str:
         return f"{self.location}/{spec.name}"
 
-    def _merge_count(self, spec: TableSpec) -> int:
-        """How many merges have left changes in the table. Each has a partition of its own, numbered from 0."""
-        file_system, pattern = hadoop_path(self.spark.sparkContext, f"{self._folder(_changes_of(spec))}/{VERSION}=*")
-        return len(file_system.globStatus(pattern))
+    def _versions(self, spec: TableSpec) -> dict[Partition, int]:
+        """The highest version of each partition."""
+        levels = len(spec.partition_by) + 1
+        file_system, pattern = hadoop_path(self.spark.sparkContext, self._folder(spec) + "/*=*" * levels)
+        folders = (status.getPath().toString() for status in file_system.globStatus(pattern))
+        numbers = sorted(tuple(map(int, re.findall(r"=(-?\d+)", folder)[-levels:])) for folder in folders)
+        return {found[:-1]: found[-1] for found in numbers}
 
     def _stored_schema(self, spec: TableSpec) -> T.StructType | None:
-        """The layout of a table that an earlier application stored rows in, by appending or by merging."""
-        for table in (spec, _changes_of(spec)):
-            file_system, folder = hadoop_path(self.spark.sparkContext, self._folder(table))
-            if not file_system.exists(folder):
-                return None
-            try:
-                files = self.spark.read.parquet(self._folder(table))
-            except AnalysisException as error:
-                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                    raise
-            else:
-                rows = files if table is spec else files.drop(VERSION, DELETED)
-                return rows.withColumns({name: F.col(name).cast("long") for name in spec.partition_by}).schema
-        return None
+        """The layout of a table that an earlier application stored rows in."""
+        if not self._versions(spec):
+            return None
+        try:
+            rows = self.spark.read.parquet(self._folder(spec)).drop(VERSION)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+        return rows.withColumns({name: F.col(name).cast("long") for name in spec.partition_by}).schema
 
 
 class CatalogDatabase(Database):
     """A database with a ``name`` in Spark's catalog, created if absent; by default in the warehouse folder.
 
-    Tables that lie in its folder but are unknown to the catalog are registered on first use, so separate runs
-    share a database even without a metastore.
+    A table's name always gives its current rows. Tables that lie in the folder but are unknown to the catalog are
+    registered on first use, so separate runs share a database even without a metastore.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -156,6 +185,7 @@ class CatalogDatabase(Database):
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :folder", {"folder": location})
         super().__init__(spark, unquote(spark.catalog.getDatabase(name).locationUri))
         self.name = name
+        self._announced: set[str] = set()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "CatalogDatabase":
@@ -163,21 +193,23 @@ class CatalogDatabase(Database):
 
     def create_table(self, spec: TableSpec, schema: T.StructType) -> None:
         super().create_table(spec, schema)
-        if self.spark.catalog.tableExists(self._identifier(spec)):
-            return
         columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
         partitions = f"PARTITIONED BY ({', '.join(map(quoted, spec.partition_by))})" if spec.partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {self._identifier(spec)} ({columns}) USING parquet {partitions} LOCATION :folder",
-            {"folder": self._folder(spec)},
+            f"CREATE TABLE IF NOT EXISTS {self._identifier(spec)} ({columns}) USING parquet {partitions} LOCATION :at",
+            {"at": self._folder(spec)},
         )
-        self._announce_files(spec)
+        self._announce(spec)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> int:
         appended = super().append(spec, rows)
-        self._announce_files(spec)
+        self._announce(spec)
         return appended
 
+    def _install(self, spec: TableSpec, partition: Partition, version: int, staging: str) -> None:
+        super()._install(spec, partition, version, staging)
+        self._announce(spec)
+
     def _stored_schema(self, spec: TableSpec) -> T.StructType | None:
         if self.spark.catalog.tableExists(self._identifier(spec)):
             return self.spark.table(self._identifier(spec)).schema
@@ -186,12 +218,19 @@ class CatalogDatabase(Database):
     def _identifier(self, spec: TableSpec) -> str:
         return f"{quoted(self.name)}.{quoted(spec.name)}"
 
-    def _announce_files(self, spec: TableSpec) -> None:
-        """Make the files visible to those who query the table by name."""
-        if spec.partition_by:
-            self.spark.catalog.recoverPartitions(self._identifier(spec))
-        else:
-            self.spark.catalog.refreshTable(self._identifier(spec))
+    def _announce(self, spec: TableSpec) -> None:
+        """Point the catalog at each partition's current version."""
+        alter = f"ALTER TABLE {self._identifier(spec)}"
+        for partition, version in self._versions(spec).items():
+            folder = f"{self._folder(spec)}/{_subfolder(spec, partition, version)}"
+            if folder not in self._announced:
+                clause = f"PARTITION ({_condition(spec, partition).replace(' AND ', ', ')})" if partition else ""
+                if partition:
+                    self.spark.sql(f"{alter} ADD IF NOT EXISTS {clause} LOCATION :at", {"at": folder})
+                if version or not partition:
+                    self.spark.sql(f"{alter} {clause} SET LOCATION :at", {"at": folder})
+                self._announced.add(folder)
+        self.spark.catalog.refreshTable(self._identifier(spec))
 
 
 def open_database(spark: SparkSession, database: str | Store) -> Store:
@@ -199,10 +238,26 @@ def open_database(spark: SparkSession, database: str | Store) -> Store:
     return CatalogDatabase(spark, database) if isinstance(database, str) else database
 
 
-def _change_key(spec: TableSpec) -> list[str]:
-    """What ties a change to its row. The partition is part of it, so a filter on that reaches the changes too."""
-    return list(dict.fromkeys((*spec.key, *spec.partition_by)))
+def _write(spec: TableSpec, rows: DataFrame, folder: str, versions: Mapping[Partition, int]) -> int:
+    """Add sorted files to these versions of the partitions, or else to version 0; return the number of rows."""
+    version, written = F.lit(0), Observation()
+    for partition in filter(versions.get, versions):
+        version = F.when(F.expr(_condition(spec, partition)), versions[partition]).otherwise(version)
+    levels = (*spec.partition_by, VERSION)
+    rows = rows.observe(written, F.count("*").alias("rows")).withColumn(VERSION, version)
+    writer = rows.sortWithinPartitions(*levels, *spec.order).write.partitionBy(*levels)
+    writer.options(**_SMALL_PAGES).option(_COMMIT_ATTEMPT, secrets.randbits(31)).parquet(folder, mode="append")
+    return written.get["rows"]
 
 
-def _changes_of(spec: TableSpec) -> TableSpec:
-    return replace(spec, name=f"{spec.name}_changes", partition_by=(VERSION, *spec.partition_by))
+def _subfolder(spec: TableSpec, partition: Partition, version: int) -> str:
+    return "/".join(f"{name}={value}" for name, value in zip((*spec.partition_by, VERSION), (*partition, version)))
+
+
+def _condition(spec: TableSpec, partition: Partition) -> str:
+    return " AND ".join(f"{quoted(name)} = {value}" for name, value in zip(spec.partition_by, partition)) or "true"
+
+
+def _change_key(spec: TableSpec) -> list[str]:
+    """What ties a change to its row: the key and the partition."""
+    return list(dict.fromkeys((*spec.key, *spec.partition_by)))

@@ -7,48 +7,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from courtside.league import (
-    GAMES,
-    GAMES_DETAILS,
-    KNOWN_GAME,
-    PLAYERS,
-    StoredLeague,
-    incoming_box_score_players,
-    incoming_box_scores,
-    measured,
-)
-from courtside.operators.joins import lookup
-from courtside.operators.keys import TableSpec, with_parent
-from courtside.plans.leaders.refresh import WEEKLY_LEADERS, recompute_weeks, store_leaders
-from courtside.plans.leaders.weekly import leaders_of, weekly_totals, with_week
+from courtside.league import GAMES_DETAILS, PLAYERS, incoming_box_score_players, incoming_box_scores, measured
+from courtside.operators.key_filter import KeyFilter
+from courtside.operators.keys import TableSpec, first_per_key
+from courtside.plans.leaders.refresh import WEEKLY_LEADERS, lines_among, recompute_weeks, store_leaders, weeks_of
+from courtside.plans.leaders.weekly import leaders_of, weekly_totals
 from courtside.scratch import materialize_measured
 from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
-# One row per attempt at a batch.
-LOAD_LOG = TableSpec("box_score_load_log", key=("batch_id", "loaded_at"))
+LOAD_LOG = TableSpec("box_score_load_log", key=("batch_id",))
 
 
-def load_lines(database: Database, box_scores: DataFrame) -> int:
-    """Store the lines with a new key and known parents, and return their number.
-
-    If the database has a players table, new players are added to it first.
-    """
+def add_players(database: Database, box_scores: DataFrame) -> None:
+    """If the database has a players table, add the players that it does not know yet."""
     if database.has_table(PLAYERS):
-        database.append_new(PLAYERS, incoming_box_score_players(box_scores))
-    return database.append_new(GAMES_DETAILS, incoming_box_scores(box_scores))
+        names = incoming_box_score_players(box_scores)
+        database.append_clean(PLAYERS, first_per_key(names, PLAYERS.key), names)
 
 
 def start_box_score_load(box_scores: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:
-    """Append arriving lines to the stored box scores, and note each batch's ``rows_inserted`` in ``LOAD_LOG``."""
+    """Append arriving lines to the stored box scores, and note each batch's ``rows_inserted`` in ``LOAD_LOG``.
+
+    A batch is logged before its first line is stored, and only once. A batch that is resumed after a stop thus
+    keeps the count of all its lines.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        add_players(database, batch)
+        accepted = database.new_rows(GAMES_DETAILS, incoming_box_scores(batch))
+        accepted, counted = materialize_measured(accepted, "accepted", rows=F.count("*"))
         entry = database.spark.range(1, numPartitions=1).select(
             F.lit(batch_id).cast("long").alias("batch_id"),
             F.current_timestamp().alias("loaded_at"),
-            F.lit(load_lines(database, batch)).cast("long").alias("rows_inserted"),
+            F.lit(counted["rows"]).cast("long").alias("rows_inserted"),
         )
-        database.insert(LOAD_LOG, entry)
+        database.append_clean(LOAD_LOG, entry)
+        database.insert(GAMES_DETAILS, accepted)
 
     return start(box_scores, database, "box_score_load", load, every)
 
@@ -57,25 +52,15 @@ def update_leaders(database: Database, box_scores: DataFrame) -> None:
     """Bring the stored leaders up to date with ``box_scores``, whose valid lines are stored already.
 
     New lines can only raise a total, so a week's next leaders are among its present leaders and the players
-    with new lines, and only those are totalled. A negative line breaks that rule; then whole weeks are.
+    with new lines, and only those players' weeks are read. A negative line breaks that rule; then whole weeks are.
     """
-    key = WEEKLY_LEADERS.key
-    arrived = with_week(with_parent(measured(incoming_box_scores(box_scores)), KNOWN_GAME, database.read(GAMES)))
-    touched, found = materialize_measured(
-        arrived.groupBy(*key).agg(F.min("productivity").alias("lowest")),
-        "touched",
-        negative=F.expr("bool_or(lowest < 0)"),
-        seasons=F.collect_set("season"),
-    )
-    if found["negative"]:
+    lines = measured(incoming_box_scores(box_scores))
+    touched = weeks_of(database, lines)
+    if not lines.where("productivity < 0").isEmpty():
         recompute_weeks(database, touched)
         return
-    lines = with_week(StoredLeague(database).lines.where(F.col("season").isin(found["seasons"])))
-    contenders = (
-        weekly_totals(lookup(lines, touched, key, "left_semi", match_nulls=True))
-        .select(*key, "productivity")
-        .unionByName(database.read(WEEKLY_LEADERS))
-    )
+    totals = weekly_totals(lines_among(database, KeyFilter(touched.select("season", "week_start", "player_id"))))
+    contenders = totals.select(*WEEKLY_LEADERS.key, "productivity").unionByName(database.read(WEEKLY_LEADERS))
     # A leader whose total did not rise is among the contenders twice.
     database.replace_among(WEEKLY_LEADERS, None, leaders_of(contenders).distinct())
 
@@ -84,7 +69,8 @@ def start_weekly_leaders(box_scores: DataFrame, database: Database, every: str |
     """Load arriving lines and update the stored weekly leaders after each batch."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        load_lines(database, batch)
+        add_players(database, batch)
+        database.append_new(GAMES_DETAILS, incoming_box_scores(batch))
         if batch_id == 0:
             # Lines that were stored before the stream began count too.
             store_leaders(database)

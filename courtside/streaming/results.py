@@ -13,7 +13,7 @@ from courtside.functions.columns import ROW_NO
 from courtside.functions.formulas import pythagorean
 from courtside.league import GAMES, GAMES_DETAILS, KNOWN_TEAM, RESULT_COLUMNS, incoming_games
 from courtside.operators.cleaning import impute
-from courtside.operators.joins import KeyFilter
+from courtside.operators.key_filter import KeyFilter
 from courtside.operators.keys import TableSpec
 from courtside.plans.games import sides
 from courtside.plans.quality.reconciliation import scores_against_lines
@@ -22,7 +22,7 @@ from courtside.session import run_together
 from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
-TEAM_RATINGS = TableSpec("team_ratings", key=TEAM_VENUE)
+TEAM_RATINGS = TableSpec("team_ratings", key=TEAM_VENUE, partition_by=("season",))
 SCORE_DIFFERENCES = TableSpec("score_differences", key=("game_id", "venue"))
 
 # The score check keeps its own narrow record of both feeds, so it can run beside the jobs that load them.
@@ -36,10 +36,13 @@ def start_team_ratings(games: DataFrame, database: Database, every: str | None =
 
     def update(arrived: DataFrame, batch_id: int) -> None:
         database.append_new(GAMES, arrived)
-        team_games = sides(database.read(GAMES))
+        stored = database.read(GAMES)
+        team_games = sides(stored)
         # The first batch rates all teams, so games that were stored before the stream began count too.
         if batch_id > 0:
-            team_games = KeyFilter(sides(arrived).select(*TEAM_VENUE), GAMES.partition_by).apply(team_games)
+            named = KeyFilter(sides(arrived).select(*TEAM_VENUE))
+            hosts, visitors = (named.covers("team_id", f"team_id_{venue}") for venue in ("home", "away"))
+            team_games = named.apply(sides(stored.where(hosts | visitors)))
         ratings = venue_means(team_games).withColumn("expected_win_pct", pythagorean("offense", "defense"))
         database.merge(TEAM_RATINGS, ratings)
 
@@ -71,6 +74,6 @@ def start_score_check(
         compared = scores_against_lines(
             touched.apply(database.read(RECEIVED_GAMES)), touched.apply(database.read(RECEIVED_LINES))
         )
-        database.replace_among(SCORE_DIFFERENCES, touched.keys, compared.where("line_pts <> game_pts"))
+        database.replace_among(SCORE_DIFFERENCES, touched, compared.where("line_pts <> game_pts"))
 
     return start(both, database, "score_check", check, every)

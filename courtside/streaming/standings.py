@@ -10,7 +10,7 @@ from courtside.plans.loading.standings import dated_entries
 from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
-LATEST_STANDINGS = TableSpec("latest_standings", key=("season_id", "team_id"))
+LATEST_STANDINGS = TableSpec("latest_standings", key=("season_id", "team_id"), partition_by=("season_id",))
 
 
 def start_latest_standings(ranking: DataFrame, database: Database, every: str | None = None) -> StreamingQuery:

@@ -99,6 +99,9 @@ def final_plan(frame: DataFrame) -> str:
 
 
 def rows_scanned(frame: DataFrame) -> int:
-    """How many rows the files gave to a collected frame of a single stage, not counting subqueries."""
-    last_stage = frame._jdf.queryExecution().executedPlan().executedPlan().plan()
-    return last_stage.collectLeaves().head().metrics().apply("numOutputRows").value()
+    """Run a frame of a single stage, and return how many rows the files gave it, not counting subqueries."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan().plan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()

@@ -33,14 +33,19 @@ def pieces(spark, data_dir, source, cuts=(0.5, 0.9)):
 
 def deliver(job, database, folder, feeds, crash_in=None):
     """Run a job after each piece of its feeds. With ``crash_in``, it first dies while writing that table."""
-    append = database.append
+    append, install = database.append, database._install
 
     def write_a_little_and_die(spec, rows):
-        if not spec.name.startswith(crash_in.name):
+        if spec != crash_in:
             return append(spec, rows)
         append(spec, rows.limit(3))
         raise InterruptedError("staged crash")
 
+    def replace_one_partition_and_die(spec, *arguments):
+        install(spec, *arguments)
+        if spec == crash_in:
+            raise InterruptedError("staged crash")
+
     def run():
         job(*(read_feed(database.spark, str(folder / name), name) for name in feeds), database).awaitTermination()
 
@@ -50,15 +55,19 @@ def deliver(job, database, folder, feeds, crash_in=None):
         if crash_in is not None:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
                 patch.setattr(database, "append", write_a_little_and_die)
+                patch.setattr(database, "_install", replace_one_partition_and_die)
                 run()
         run()
 
 
-def test_box_score_load_resumes(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("crash_in", [GAMES_DETAILS, LOAD_LOG], ids=lambda spec: spec.name)
+def test_box_score_load_resumes_and_logs_each_batch_once(spark, odd_dir, tmp_path, crash_in):
     database = load_temporary(spark, odd_dir, TEAMS, GAMES)
     feeds = {"games_details": pieces(spark, odd_dir, "games_details")}
-    deliver(start_box_score_load, database, tmp_path, feeds, crash_in=GAMES_DETAILS)
+    deliver(start_box_score_load, database, tmp_path, feeds, crash_in)
     assert rows_of(database.read(GAMES_DETAILS)) == rows_of(read_league(spark, odd_dir).table(GAMES_DETAILS))
+    batches, inserted = zip(*rows_of(database.read(LOAD_LOG), "batch_id", "rows_inserted"))
+    assert batches == (0, 1, 2) and sum(inserted) == database.read(GAMES_DETAILS).count()
 
 
 def test_box_score_load_logs_each_batch_and_adds_new_players(spark, small_dir, tmp_path):
@@ -86,7 +95,7 @@ def test_team_ratings(spark, odd_dir, tmp_path):
     database = load_temporary(spark, odd_dir, TEAMS)
     deliver(start_team_ratings, database, tmp_path, {"games": pieces(spark, odd_dir, "games")}, crash_in=TEAM_RATINGS)
     expected = venue_means(sides(read_league(spark, odd_dir).games))
-    assert_same_rows(database.read(TEAM_RATINGS).drop("expected_win_pct").collect(), expected.collect())
+    assert_same_rows(database.read(TEAM_RATINGS).select(expected.columns).collect(), expected.collect())
 
 
 def test_score_check_with_lines_ahead_of_their_games(spark, odd_dir, tmp_path):

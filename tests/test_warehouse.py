@@ -6,11 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
+from courtside.operators.key_filter import KeyFilter
 from courtside.operators.keys import TableSpec
 from courtside.scratch import LoopState, materialize, removed_afterwards, scratch_path, shared_folder
 from courtside.session import run_together
 from courtside.sources.warehouse import CatalogDatabase, Database
-from tests.support import rows_of
+from tests.support import rows_of, rows_scanned
 
 PLAIN = TableSpec("scores", key=("id",))
 BY_SEASON = TableSpec("scores", key=("id",), partition_by=("season",))
@@ -49,7 +50,7 @@ def test_files_of_a_killed_write_are_not_adopted(spark, database, tmp_path):
 
 def test_committed_files_that_the_catalog_missed_count_as_stored(spark, database):
     database.append_new(BY_SEASON, scores(spark, (1, 1, 2019)))
-    scores(spark, (2, 2, 2020)).write.parquet(f"{database.location}/scores", "append", "season")
+    Database(spark, database.location).append(BY_SEASON, scores(spark, (2, 2, 2020)))
     assert database.append_new(BY_SEASON, scores(spark, (2, 2, 2020), (3, 3, 2020))) == 1
     assert rows_of(database.read(BY_SEASON), "id") == [(1,), (2,), (3,)]
 
@@ -89,7 +90,7 @@ def test_replacing_writes_only_inserts_updates_and_deletes(spark, database):
         return spark.createDataFrame(list(rows), "week long, player long, total double")
 
     database.insert(spec, leaders((1, 1, 5.0), (2, 1, 5.0), (2, 2, 5.0), (None, 3, 5.0), (None, 4, 5.0)))
-    weeks = spark.createDataFrame([(2,), (None,)], "week long")
+    weeks = KeyFilter(spark.createDataFrame([(2,), (None,)], "week long"))
     new = leaders((2, 1, 6.0), (None, 3, 5.0), (None, 5, 5.0))
     assert database.replace_among(spec, weeks, new) == 4
     assert database.replace_among(spec, weeks, new) == 0
@@ -104,6 +105,57 @@ def test_replacing_deletes_from_partitions_and_moves_rows_between_them(spark, da
     assert rows_of(database.read(BY_SEASON)) == [(1, 1, 2019), (2, 2, 2020)]
 
 
+@pytest.mark.parametrize("spec", [PLAIN, BY_SEASON])
+def test_the_name_of_a_table_gives_its_current_rows(spark, database, spec):
+    def by_name():
+        named = rows_of(spark.table(f"{database.name}.scores"))
+        assert named == rows_of(database.read(spec))
+        return named
+
+    database.merge(spec, scores(spark, (1, 1, 2019), (2, 2, -1)))
+    assert by_name() == [(1, 1, 2019), (2, 2, -1)]
+    database.merge(spec, scores(spark, (1, 9, 2019)))
+    database.append_new(spec, scores(spark, (3, 3, 2019), (4, 4, 2021)))
+    assert by_name() == [(1, 9, 2019), (2, 2, -1), (3, 3, 2019), (4, 4, 2021)]
+    database.replace_among(spec, None, scores(spark, (4, 4, 2021)))
+    assert by_name() == [(4, 4, 2021)]
+
+
+def test_merges_do_not_add_to_what_a_read_scans_and_remove_only_their_own_files(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "0L AS row_no", "2019 + id % 2 AS season")
+    Database(spark, str(tmp_path)).merge(BY_SEASON, rows)
+    database = Database(spark, str(tmp_path))
+    for number in range(20):
+        database.merge(BY_SEASON, spark.range(0, 10, 2, 1).selectExpr("id", f"{number}L AS row_no", "2019L AS season"))
+    assert rows_scanned(database.read(BY_SEASON)) == 100
+    versions = sorted((path.parent.name[-4:], int(path.name.split("=")[1])) for path in tmp_path.glob("scores/*/*"))
+    assert versions == [("2019", 1), ("2019", 20), ("2019", 21), ("2020", 1)]
+
+
+def test_a_merge_that_stops_between_two_partitions_is_finished_by_repeating_it(spark, database, monkeypatch):
+    database.insert(BY_SEASON, scores(spark, (1, 1, 2019), (2, 1, 2020)))
+    changes, install = scores(spark, (1, 2, 2019), (2, 2, 2020)), database._install
+
+    def install_and_die(*arguments):
+        install(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(database, "_install", install_and_die)
+        database.merge(BY_SEASON, changes)
+    assert rows_of(database.read(BY_SEASON), "row_no") == [(1,), (2,)]
+    database.merge(BY_SEASON, changes)
+    assert rows_of(database.read(BY_SEASON)) == rows_of(changes)
+
+
+def test_compacting_keeps_the_rows_in_fewer_files(spark, database):
+    for number in range(4):
+        database.insert(BY_SEASON, scores(spark, (number, 0, 2019), (-number - 1, 0, 2020)))
+    before = rows_of(database.read(BY_SEASON))
+    database.compact(BY_SEASON)
+    assert rows_of(database.read(BY_SEASON)) == before and len(database.read(BY_SEASON).inputFiles()) == 2
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert local(scratch_path(spark, "trial")).is_relative_to(local(shared_folder(spark)))
 
