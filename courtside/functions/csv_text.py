@@ -20,6 +20,14 @@ NUMBER_PATTERN = r"\A[+-]?[0-9]++(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 BOOLEAN_PATTERN = r"(?i)\A(true|false)\z"
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
+# The ways in which files spell a day, each with its rewriting as year-month-day.
+_DATE_SPELLINGS = (
+    (r"\A(?!0000)(\d{4})([-/.])(\d\d?)\2(\d\d?)\z", "$1-$3-$4"),
+    (r"\A(\d\d?)([-/.])(\d\d?)\2(?!0000)(\d{4})\z", "$4-$1-$3"),
+    (r"\A(?!0000)(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
+)
+_TIME_OF_DAY_PATTERN = r"(?i)[T ]\d\d?:\d\d(:\d\d(\.\d+)?)?( ?[AP]M)?( ?(Z|UTC|[+-]\d\d(:?\d\d)?))?\z"
+
 # A field is wholly quoted, with inner quotes doubled, or holds neither quote nor comma. Possessive
 # quantifiers keep matching linear in time and constant in stack depth on lines of any length.
 _FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -60,6 +68,16 @@ def parse(text: Column, type_name: str) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(type_name))
 
 
+def spelled_date(text: Column) -> Column:
+    """The day in 2021-01-05, 2021/1/5, 20210105, 01/05/2021 or 1-5-2021; null for other text and impossible days.
+
+    The month precedes the day. A time of day may follow, and is dropped together with its time zone.
+    """
+    day = F.regexp_replace(F.trim(text), _TIME_OF_DAY_PATTERN, "")
+    spellings = (F.when(day.rlike(pattern), F.regexp_replace(day, pattern, iso)) for pattern, iso in _DATE_SPELLINGS)
+    return F.coalesce(*spellings).try_cast("date")
+
+
 _MISSING, _INTEGER, _FRACTION, _BOOLEAN, _TEXT = 1, 2, 4, 8, 16
 
 

@@ -1,13 +1,15 @@
 """Delivered game and box-score files as typed tables, whatever their column order."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.functions.columns import ROW_NO
-from courtside.functions.csv_text import parse
+from courtside.functions.columns import ROW_NO, as_column
+from courtside.functions.csv_text import parse, spelled_date
 from courtside.operators.cleaning import impute
+from courtside.sources.csv_files import read_csv
 from courtside.sources.drops import read_text, read_typed
 from courtside.sources.raw import read_source
 from courtside.sources.schemas import SOURCE_COLUMNS
@@ -43,6 +45,23 @@ def delivered_box_scores(drop_lines: DataFrame) -> DataFrame:
     )
 
 
+def read_dated_csv(
+    spark: SparkSession, path: str, date_columns: Sequence[str], as_of: datetime.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Read CSV files whose senders spell the ``date_columns`` in different ways.
+
+    Beside each such column, ``<name>_text`` holds the field as written, or '' if it is missing. A missing date
+    becomes ``as_of``, and ``<name>_filled`` says so. Text that names no day gives null, so that it can be told apart.
+    """
+    rows = read_csv(spark, path, dict.fromkeys(date_columns, "string"))
+    for name in map(str.lower, date_columns):
+        text = as_column(name)
+        day = F.when(text.isNull(), F.lit(as_of)).otherwise(spelled_date(text))
+        notes = {f"{name}_text": F.coalesce(text, F.lit("")), f"{name}_filled": text.isNull()}
+        rows = rows.withColumns({name: day, **notes})
+    return rows
+
+
 def csv_read_games(spark: SparkSession, data_dir: str, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
     """Read the ``games.csv`` files of all drops."""
     return delivered_games(read_source(spark, data_dir, "drop_lines"), as_of)

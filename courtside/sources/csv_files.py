@@ -15,61 +15,63 @@ from courtside.sources.raw import Sources
 from courtside.sources.schemas import SOURCE_COLUMNS, SourceColumns
 
 _MALFORMED = "_malformed_line"
+_FILE = "_metadata.file_path"
 _SPLIT = ("_file", "_split_start")
 
 
-def csv_sources(
-    spark: SparkSession, data_dir: str, columns: SourceColumns = SOURCE_COLUMNS, *, multiline: bool = False
-) -> Sources:
+def csv_sources(spark: SparkSession, data_dir: str, columns: SourceColumns = SOURCE_COLUMNS) -> Sources:
     """The sources in a folder that holds ``teams.csv``, ``games.csv`` and so on, typed by column name."""
+    return functools.cache(lambda name: read_csv(spark, f"{data_dir}/{name}.csv", columns.get(name)))
 
-    @functools.cache
-    def read(name: str) -> DataFrame:
-        return read_csv(spark, f"{data_dir}/{name}.csv", columns.get(name), multiline=multiline)
 
-    return read
-
-
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, *, multiline: bool = False
-) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header.
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a CSV file, or all files under a folder, which must have the same header.
 
     Column names are lower-cased. ``types`` declares columns as bigint, double, boolean, date or string, and a
-    value of another form becomes null. The remaining columns get the type that fits all their values; dates
-    are never guessed. Unless the file has a ``row_no`` column, one is added that counts in file order.
+    value of another form becomes null; :func:`courtside.functions.csv_text.spelled_date` lists the forms of dates.
+    The remaining columns get the type that fits all their values; dates are never guessed. Unless the file has a
+    ``row_no`` column, one is added that counts in file order.
 
     Short lines are padded with nulls. A line with too many fields fails the read, since its values may have
-    slipped into the wrong columns. ``multiline`` allows line breaks in quoted text, at the price of reading
-    each file in one task. The text is parsed once, however often the result is used.
+    slipped into the wrong columns. Large files are split over tasks, except those that have a line break within
+    quotes. The text is parsed once, however often the result is used.
     """
     declared = {ROW_NO: "bigint", **{name.lower(): kind for name, kind in (types or {}).items()}}
-    text = _scan(spark, path, multiline)
-    names = [name.lower() for name in text.columns]
+    text = scan_csv(spark, path)
+    names = [name.lower() for name in text.drop(*_SPLIT).columns]
     columns = [_convert(as_column(name), declared.get(name, "string")).alias(name) for name in names]
     rows = materialize(text.select(*columns), "csv") if ROW_NO in names else _in_file_order(text, columns)
     return _with_inferred_types(rows, [name for name in names if name not in declared])
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads.
-
-    Files with line breaks in their text cannot be split, so ``rows_per_file`` can keep them small.
-    """
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads."""
+    writer = rows.write.partitionBy(*partition_by)
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _scan(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """All fields as text. Spark flags short and overlong lines alike; only the latter are an error."""
-    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text, with their file and split. A first pass lists the files where a line ends within quotes."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    wrapped = [row[0] for row in lines.where(quotes % 2 == 1).select(_FILE).distinct().collect()]
+    is_wrapped = F.col(_FILE).isin(wrapped)
+    plain = _scan(spark, path, ~is_wrapped, multiline=False)
+    return plain.union(_scan(spark, path, is_wrapped, multiline=True)) if wrapped else plain
+
+
+def _scan(spark: SparkSession, path: str, files: Column, multiline: bool) -> DataFrame:
+    """Spark flags short and overlong lines alike; only the latter are an error."""
+    options = dict(header=True, escape='"', multiLine=multiline, enforceSchema=False, recursiveFileLookup=True)
     names = spark.read.csv(path, **options).columns
     schema = ", ".join(f"{quoted(name)} string" for name in (*names, _MALFORMED))
-    text = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+    text = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MALFORMED, **options).where(files)
     line = F.regexp_replace(_MALFORMED, r"[\r\n]+\z", "")
     readable = F.isnull(_MALFORMED) | (F.array_size(csv_text.split_fields(line)) <= len(names))
     failure = F.raise_error(F.concat(F.lit(f"Unreadable line in {path}: "), line))
-    return text.withColumn(names[0], F.when(readable, as_column(names[0])).otherwise(failure)).drop(_MALFORMED)
+    checked = F.when(readable, as_column(names[0])).otherwise(failure)
+    split = dict(zip(_SPLIT, (F.col(_FILE), F.col("_metadata.file_block_start"))))
+    return text.withColumns({names[0]: checked, **split}).drop(_MALFORMED)
 
 
 def _convert(text: Column, type_name: str) -> Column:
@@ -84,20 +86,14 @@ def _convert(text: Column, type_name: str) -> Column:
         return whole.try_cast("bigint")
     if type_name == "double":
         return F.when(ends_like_a_number | text.endswith("Infinity"), text.try_cast("double"))
+    if type_name == "date":
+        return csv_text.spelled_date(text)
     return csv_text.unless_missing(text) if type_name == "string" else csv_text.parse(text, type_name)
 
 
 def _in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:
     """Number the rows by file name and position, adding to each split the row count of the earlier ones."""
-    rows = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias(ROW_NO),
-            *columns,
-        ),
-        "csv",
-    )
+    rows = materialize(text.select(*_SPLIT, F.monotonically_increasing_id().alias(ROW_NO), *columns), "csv")
     splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max(ROW_NO).alias("_last"))
     shifts = (
         Sequences.slicing_all(splits.withColumn("_source", F.lit(0)), ["_source"], _SPLIT)

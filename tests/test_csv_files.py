@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from courtside.functions.csv_text import MISSING_TOKENS, unless_missing
 from courtside.operators.cleaning import impute
-from courtside.sources.csv_files import read_csv, write_csv
+from courtside.plans.deliveries.reading import read_dated_csv
+from courtside.sources.csv_files import read_csv, scan_csv, write_csv
 from courtside.sources.raw import read_source
 from courtside.sources.schemas import SOURCE_COLUMNS
 from tests.support import rows_of
@@ -67,11 +68,35 @@ def test_row_numbers_follow_the_files_however_they_are_split(spark, tmp_path, co
 def test_export_and_read_round_trip(spark, odd_dir, tmp_path, source):
     original = read_source(spark, odd_dir, source)
     write_csv(original, str(tmp_path / "export"))
-    read_back = read_csv(spark, str(tmp_path / "export"), SOURCE_COLUMNS[source], multiline=True)
+    read_back = read_csv(spark, str(tmp_path / "export"), SOURCE_COLUMNS[source])
     texts = {name: unless_missing(F.col(name)) for name, kind in original.dtypes if kind == "string"}
     assert rows_of(impute(read_back)) == rows_of(impute(original.withColumns(texts)))
 
 
+def test_only_files_with_quoted_line_breaks_are_read_in_one_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    for name, ids, note in (("a b.csv", range(1, 2001), '"x, y"'), ("c d.csv", range(2001, 4001), '"x\n""y"""')):
+        (tmp_path / name).write_text("\n".join(["id,note", *(f"{number},{note}" for number in ids)]))
+    tasks = scan_csv(spark, str(tmp_path)).select("note", F.spark_partition_id()).distinct().groupBy("note").count()
+    tasks = dict(tasks.collect())
+    assert tasks.keys() == {"x, y", 'x\n"y"'} and tasks["x, y"] > 10
+    assert rows_of(read_csv(spark, str(tmp_path)), "row_no", "id") == [(number, number) for number in range(1, 4001)]
+
+
+def test_dates_are_read_in_all_common_spellings(spark, tmp_path):
+    spellings = [
+        "2021-01-05", "2021-01-05 19:30:00", "2021-01-05T23:30:00.5-08:00", "2021/01/05", "2021.1.5", "20210105",
+        "01/05/2021", "1/5/2021", "1-5-2021 7:30 PM", " 2021-01-05T00:00Z",
+    ]
+    others = ["2021-02-30", "13/05/2021", "2021-01", "2021-01/05", "0000-01-05", "2021-01-05 soon", "NA"]
+    text = "\n".join(["Day", *spellings, *others])
+    days = [datetime.date(2021, 1, 5)] * len(spellings) + [None] * len(others)
+    assert rows_of(read_text(spark, tmp_path, text, {"day": "date"})) == list(enumerate(days, start=1))
+    dated = read_dated_csv(spark, str(tmp_path), ["Day"], as_of=datetime.date(2022, 1, 1))
+    unreadable, missing = (row[1:] for row in rows_of(dated)[-2:])
+    assert (unreadable, missing) == ((None, others[-2], False), (datetime.date(2022, 1, 1), "", True))
+
+
 def test_a_line_with_too_many_fields_fails_the_read(spark, tmp_path):
     with pytest.raises(Exception, match="Unreadable line.*Upper"):
         read_text(spark, tmp_path, "team_id,city\n1,Alpha\n2,Beta, Upper\n")
