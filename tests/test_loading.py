@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from courtside.league import (
     GAMES,
@@ -31,7 +32,7 @@ from courtside.plans.loading.load import (
     load_temporary,
 )
 from courtside.plans.loading.memberships import backfill_memberships
-from courtside.plans.loading.publish import publish_league
+from courtside.plans.loading.publish import conference_coverage, publish_league, publish_standings
 from courtside.plans.loading.rejects import quarantine_rejects
 from courtside.plans.loading.standings import STANDINGS, load_standings
 from courtside.sources.csv_files import csv_sources
@@ -201,6 +202,29 @@ def test_an_insert_resumes_when_some_of_its_rows_were_already_committed(spark, s
     assert rows_of(sql_database.read(TEAMS)) == rows_of(teams)
 
 
+def test_connections_read_even_ranges_of_the_key_although_one_game_has_half_the_rows(spark, sql_database):
+    lines = TableSpec("lines", key=("game_id", "player_id"))
+    sql_database.insert(lines, spark.range(400).selectExpr("if(id % 2 = 0, 9, id * id - 99)", "id").toDF(*lines.key))
+    per_connection = sql_database.read(lines).groupBy(F.spark_partition_id()).count()
+    assert rows_of(per_connection, "count") == [(98,), (100,), (101,), (101,)]
+    assert not any("MOD" in condition for condition in sql_database.key_ranges(lines))
+
+
+def test_standings_are_published_in_a_new_namespace_beside_same_named_tables(spark, mini_database, sql_database):
+    sql_database.append_new(TEAMS, spark.range(77, 78).toDF("team_id"))
+    conferences = ["East", "East ", "east", "Éast", None]
+    entries = [
+        (day, 1, 5, 2019, datetime.date(2020, 1, day), name, 9, 7, 2, "4-1", "3-1")
+        for day, name in enumerate(conferences, start=1)
+    ]
+    ranking = spark.createDataFrame(entries, declared_schema("ranking"))
+    for expected in ([3, 1, 5, 5], [0, 0, 0, 0]):
+        desk = SqlDatabase(spark, sql_database.url, namespace="the_desk")
+        assert list(publish_standings(mini_database.read(TEAMS), ranking, desk).values()) == expected
+    assert rows_of(conference_coverage(desk), "conference") == sorted((name or "",) for name in conferences)
+    assert rows_of(sql_database.read(TEAMS)) == [(77,)]
+
+
 def test_a_failed_connection_is_raised(spark, mini_sources):
     with pytest.raises(Py4JJavaError, match="not found"):
         load_tables(mini_sources, SqlDatabase(spark, "jdbc:derby:memory:absent"))
