@@ -10,16 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.functions.formulas import DEFAULT_EXPONENT
-from courtside.jobs import available_jobs
-from courtside.league import StoredLeague
+from courtside.jobs import available_jobs, job_arguments, job_parameters
+from courtside.league import LEAGUE_TABLES, StoredLeague
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, refresh_leaders
 from courtside.plans.leaders.report import DEFAULT_SEASON, report_lines, report_text
 from courtside.plans.leaders.weekly import find_weekly_leaders
 from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import expected_columns, load_sources
 from courtside.plans.loading.publish import publish_league
-from courtside.plans.prediction.matchups import predict_game, with_sentences
+from courtside.plans.prediction.matchups import PREDICTIONS, predict_game, with_sentences
 from courtside.plans.profiling.summaries import preview_sources, summarize_sources
+from courtside.scratch import removed_afterwards
 from courtside.session import build_session
 from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
@@ -45,6 +46,8 @@ STREAMS = {
     "latest_standings": (standings.start_latest_standings, ["ranking"]),
 }
 
+APPENDED_TABLES = (*LEAGUE_TABLES, PREDICTIONS, box_scores.LOAD_LOG, results.RECEIVED_GAMES, results.RECEIVED_LINES)
+
 _SCREEN_ROWS = 200
 
 
@@ -58,13 +61,22 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
 def correct(spark: SparkSession, options: argparse.Namespace) -> int:
     """Let later versions of box-score lines replace the stored ones, and refresh the stored leaders, if any."""
     database = _database(spark, options)
-    replacements = apply_corrections(database, _sources(spark, options, expected_columns(database))("games_details"))
+    delivery = _sources(spark, options, expected_columns(database))("games_details")
+    replacements = apply_corrections(database, delivery)
     if database.has_table(WEEKLY_LEADERS):
-        refresh_leaders(database, replacements)
+        refresh_leaders(database, delivery)
     print(f"Lines replaced: {replacements.count()}")
     return 0
 
 
+def compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite the small files that many loads or stream batches have appended as few, sorted ones."""
+    database = _database(spark, options)
+    for table in filter(database.has_table, APPENDED_TABLES):
+        database.compact(table)
+    return 0
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Copy a loaded league to a SQL database, with its keys; rows that are there already are skipped."""
     publish_league(StoredLeague(_database(spark, options)), _store(spark, options))
@@ -97,21 +109,23 @@ def predict(spark: SparkSession, options: argparse.Namespace) -> int:
 def sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run Spark SQL on the five loaded tables; yearweek, pythagorean and log5 are available as functions."""
     register_league(spark, StoredLeague(_store(spark, options)))
-    _deliver(spark.sql(options.query), options)
+    _deliver(spark.sql(options.query), options.output)
     return 0
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> int:
     """Preview the five raw sources and summarize their columns."""
     sources = _sources(spark, options)
-    _show(preview_sources(spark, sources).select("table_name", "place", "row_text"))
-    _show(summarize_sources(spark, sources))
+    previews = preview_sources(spark, sources).select("table_name", "place", "row_text")
+    _deliver(previews, options.output and f"{options.output}/previews")
+    _deliver(summarize_sources(spark, sources), options.output and f"{options.output}/columns")
     return 0
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run one of the ready-made jobs on a folder of Parquet sources."""
-    _deliver(available_jobs()[options.job](spark, options.data_dir), options)
+    job = available_jobs()[options.job]
+    _deliver(job(spark, options.data_dir, **job_arguments(job, options.set)), options.output)
     return 0
 
 
@@ -128,7 +142,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("courtside").setLevel(logging.INFO)
-    return options.command(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with removed_afterwards(spark):
+        return options.command(spark, options)
 
 
 def _sources(spark: SparkSession, options: argparse.Namespace, columns: SourceColumns = SOURCE_COLUMNS) -> Sources:
@@ -136,7 +152,7 @@ def _sources(spark: SparkSession, options: argparse.Namespace, columns: SourceCo
         return parquet_sources(spark, options.data_dir)
     if options.format == "drops":
         return drop_sources(read_source(spark, options.data_dir, "drop_lines"), columns)
-    return csv_sources(spark, options.data_dir, columns, multiline=options.multiline)
+    return csv_sources(spark, options.data_dir, columns)
 
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> CatalogDatabase:
@@ -147,16 +163,16 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> Store:
     if options.jdbc_url is None:
         return _database(spark, options)
     credentials = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return SqlDatabase(spark, options.jdbc_url, credentials)
+    return SqlDatabase(spark, options.jdbc_url, credentials, namespace=options.database)
 
 
 def _show(result: DataFrame) -> None:
     result.show(_SCREEN_ROWS, truncate=False)
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         _show(result)
 
@@ -165,10 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     files, catalog, jdbc, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     files.add_argument("data_dir", nargs="?", default=".", help="folder of the sources (default: the current one)")
     files.add_argument("--format", choices=("csv", "parquet", "drops"), default="csv")
-    files.add_argument("--multiline", action="store_true", help="allow line breaks in quoted CSV text")
-    catalog.add_argument("--database", default="league", help="catalog database (default: %(default)s)")
+    catalog.add_argument("--database", default="league", help="database or SQL namespace (default: %(default)s)")
     catalog.add_argument("--location", help="the database's folder (default: in Spark's warehouse folder)")
-    jdbc.add_argument("--jdbc-url", help="use this SQL database instead of the catalog database")
+    jdbc.add_argument("--jdbc-url", help="use this SQL database instead of Spark's catalog")
     output.add_argument("--output", help="write to this new folder instead of the screen")
 
     parser = argparse.ArgumentParser(prog="courtside", description="Basketball league analytics on Apache Spark.")
@@ -182,10 +197,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add(load, files, catalog, jdbc).add_argument("--verify", action="store_true", help="check with a second pass")
     add(correct, files, catalog)
+    add(compact, catalog)
     add(publish, catalog).add_argument("jdbc_url")
     add(leaders, catalog, jdbc, output).add_argument("--season", type=int, default=DEFAULT_SEASON)
     add(sql, catalog, jdbc, output).add_argument("query")
-    add(profile, files)
+    add(profile, files, output)
 
     predicting = add(predict, catalog, jdbc)
     for venue in ("home", "away"):
@@ -194,10 +210,14 @@ def _parser() -> argparse.ArgumentParser:
     predicting.add_argument("--exponent", type=float, default=DEFAULT_EXPONENT)
 
     jobs = available_jobs()
-    listing = "\n".join(f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+    listing = "\n".join(
+        f"  {name:32}{inspect.getdoc(job).splitlines()[0]}" + "".join(f" [{each}]" for each in job_parameters(job))
+        for name, job in jobs.items()
+    )
     running = add(run, output, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     running.add_argument("job", choices=jobs, metavar="job")
     running.add_argument("data_dir")
+    running.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
 
     streaming = add(stream, catalog)
     streaming.add_argument("job", choices=STREAMS)

@@ -51,9 +51,13 @@ def quarantine_rejects(sources: Sources, database: Database) -> DataFrame:
     return stacked({table.name: listed for table, listed in zip(QUARANTINES, lists)}, "table_name")
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game and box-score row that a load would skip, with the reason."""
-    return quarantine_rejects(parquet_sources(spark, data_dir), Database.temporary(spark))
+def load_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every game and box-score row that a load would skip, with the reason.
+
+    The whole rows are kept in the database folder ``quarantine_dir``, or else until the application ends.
+    """
+    database = Database.temporary(spark) if quarantine_dir is None else Database(spark, quarantine_dir)
+    return quarantine_rejects(parquet_sources(spark, data_dir), database)
 
 
 def _with_fault(rows: DataFrame, table: TableSpec, league: SourceLeague) -> DataFrame:

@@ -2,16 +2,18 @@
 
 import pytest
 
+from courtside import cli
 from courtside.cli import main
 from courtside.functions import formulas, weeks
-from courtside.league import StoredLeague
+from courtside.league import StoredLeague, read_league
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, store_leaders
+from courtside.plans.leaders.weekly import find_weekly_leaders
 from courtside.plans.loading.load import count_rows
 from courtside.sources.jdbc import embedded_database
 from courtside.sources.raw import read_source
 from courtside.streaming.standings import LATEST_STANDINGS
 from courtside.views import register_league
-from tests.mini_league import LEADERS, ROWS_STORED
+from tests.mini_league import FILES, LEADERS, ROWS_STORED
 from tests.support import assert_same_rows, rows_of
 
 
@@ -51,8 +53,27 @@ def test_correct_command_also_refreshes_the_leaders(mini_dir, database, capsys):
     assert (2019, 202001, 40, 50.0) in rows_of(database.read(WEEKLY_LEADERS))
 
 
-def test_publish_command(spark, mini_database):
-    with embedded_database(spark) as target:
+def test_a_separate_file_of_corrections_survives_a_stop_before_the_refresh(spark, mini_dir, database, tmp_path):
+    def stop(*_):
+        raise InterruptedError
+
+    header = FILES["games_details.csv"].splitlines()[0]
+    corrections = [header, "201,2,BBB,Beta,20,Bo,40,2,8", "102,2,BBB,Beta,20,Bo,60,0,0"]
+    (tmp_path / "games_details.csv").write_text("\n".join(corrections))
+    main(["load", mini_dir, "--database", database.name])
+    store_leaders(database)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(cli, "refresh_leaders", stop)
+        main(["correct", str(tmp_path), "--database", database.name])
+    corrected = spark.table(f"{database.name}.games_details").where("player_id = 20 AND game_id > 101")
+    assert rows_of(corrected, "game_id", "pts") == [(102, 60.0), (201, 40.0)]
+    for command in (["correct", str(tmp_path)], ["compact"]):
+        assert main([*command, "--database", database.name]) == 0
+    assert rows_of(database.read(WEEKLY_LEADERS)) == rows_of(find_weekly_leaders(spark, database).drop("player_name"))
+
+
+def test_publish_command_creates_the_namespace(spark, mini_database):
+    with embedded_database(spark, mini_database.name) as target:
         assert main(["publish", target.url, "--database", mini_database.name]) == 0
         assert count_rows(target) == ROWS_STORED
 
@@ -79,9 +100,11 @@ def test_sql_functions_agree_with_the_column_functions(spark, mini_database):
     assert_same_rows(in_sql.collect(), expected.collect())
 
 
-def test_profile_command(spark, mini_dir, capsys):
+def test_profile_command(spark, mini_dir, capsys, tmp_path):
     assert main(["profile", mini_dir]) == 0
     assert "standingsdate" in capsys.readouterr().out
+    assert main(["profile", mini_dir, "--output", str(tmp_path)]) == 0
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["columns", "previews"]
 
 
 def test_run_command_writes_the_result(spark, small_dir, tmp_path):
@@ -89,6 +112,16 @@ def test_run_command_writes_the_result(spark, small_dir, tmp_path):
     assert "home_mean" in spark.read.parquet(str(tmp_path / "out")).columns
 
 
+def test_run_command_passes_parameters_and_a_saved_model_outlives_it(spark, small_dir, tmp_path):
+    settings = ["--set", "season=2019", "--set", f"model_dir={tmp_path / 'model'}"]
+    assert main(["run", "learned_win_probability", small_dir, *settings, "--output", str(tmp_path / "out")]) == 0
+    predicted = spark.read.parquet(str(tmp_path / "out")).select("game_id")
+    assert set(rows_of(read_league(spark, small_dir).games.join(predicted, "game_id"), "season")) == {(2019,)}
+    assert any((tmp_path / "model").rglob("*.parquet"))
+    with pytest.raises(ValueError, match="no parameter 'year'"):
+        main(["run", "weekly_leaders", small_dir, "--set", "year=2019"])
+
+
 def test_stream_command_catches_up_and_stops(spark, small_dir, database, tmp_path):
     read_source(spark, small_dir, "ranking").write.parquet(str(tmp_path / "ranking"))
     assert main(["stream", "latest_standings", str(tmp_path), "--database", database.name]) == 0
