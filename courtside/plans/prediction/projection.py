@@ -1,4 +1,6 @@
-"""Projecting final records from the middle of a season, by predicting every game that is still to come."""
+"""Projecting final records from within a season, by predicting every game that is still to come."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,54 +9,63 @@ from courtside.functions.columns import DAY
 from courtside.functions.formulas import DEFAULT_EXPONENT, home_win_probability
 from courtside.league import read_league
 from courtside.operators.joins import lookup
-from courtside.plans.games import dated, decided, sides
+from courtside.plans.games import IS_DECIDED, dated, sides
 from courtside.plans.teams.ratings import venue_means
 from courtside.scratch import materialize
 
-# The chance given to a game whose host has not played at home yet, or whose visitor has not played away.
-EVEN_CHANCE = 0.5
-
 
-def projected_records(games: DataFrame, share_played: float = 0.5, exponent: float = DEFAULT_EXPONENT) -> DataFrame:
-    """Each team's ``projected_wins`` as seen on its season's ``cut_off`` day, beside its ``final_wins``.
+def schedule_outlook(
+    games: DataFrame, cut_off: datetime.date | None = None, exponent: float = DEFAULT_EXPONENT
+) -> DataFrame:
+    """Each game between two teams as seen on its ``cut_off`` day: whether it ``is_over``, and the ``home_chance``.
 
-    The cut-off is the first day by whose end ``share_played`` of the season's dated decided games are over. Teams
-    are rated on those games alone. ``wins_spread`` is the standard deviation that chance leaves if the ratings
-    are right.
+    By default, a season's cut-off is the first day by whose end half of its dated games are due. A game is over if it
+    is decided and dated up to then, and its chance is 0 or 1. All others are still to come, also those without a
+    date or score. Teams are rated on the games that are over; one without any at a venue counts as average there.
     """
-    games = materialize(dated(decided(games)), "games")
-    games = lookup(games, _cut_offs(games, share_played), ["season"], "left")
-    games = games.withColumn("is_over", F.col(DAY) <= F.col("cut_off"))
+    games = materialize(games.where("team_id_home <> team_id_away"), "schedule")
+    if cut_off is None:
+        games = lookup(games, _middle_days(games), ["season"], "left")
+    else:
+        games = games.withColumn("cut_off", F.lit(cut_off))
+    games = games.withColumn("is_over", F.expr(f"{IS_DECIDED} AND ({DAY} <= cut_off) IS TRUE"))
     ratings = materialize(venue_means(sides(games.where("is_over"))), "ratings")
+    rated = games
     for venue in ("home", "away"):
-        rated = ratings.where(F.col("venue") == venue).selectExpr(
-            "season", "team_id", f"offense AS {venue}_offense", f"defense AS {venue}_defense"
-        )
-        games = lookup(games, rated, {"season": "season", f"team_id_{venue}": "team_id"}, "left")
-    home_chance = home_win_probability("home_offense", "home_defense", "away_offense", "away_defense", exponent)
-    predicted = games.withColumn("home_chance", F.coalesce(home_chance, F.lit(EVEN_CHANCE)))
+        means = ratings.where(F.col("venue") == venue).select("season", "team_id", F.struct("*").alias(venue))
+        rated = lookup(rated, means, {"season": "season", f"team_id_{venue}": "team_id"}, "left")
+    points = (F.coalesce(f"{side}.{mean}", F.lit(1.0)) for side in ("home", "away") for mean in ("offense", "defense"))
+    outcome = F.expr("double(pts_home > pts_away)")
+    home_chance = F.when(F.col("is_over"), outcome).otherwise(home_win_probability(*points, exponent))
+    return rated.select(*games.columns, home_chance.alias("home_chance"))
+
+
+def projected_records(outlook: DataFrame) -> DataFrame:
+    """Each team's ``projected_wins`` under a :func:`schedule_outlook`, beside the ``final_wins`` that are known by now.
+
+    ``wins_spread`` is the standard deviation that chance leaves if the ratings are right.
+    """
     return (
-        sides(predicted, "cut_off", "is_over", "home_chance")
-        .withColumn("chance", F.expr("if(venue = 'home', home_chance, 1 - home_chance)"))
+        sides(outlook, "cut_off", "is_over", "home_chance")
         .groupBy("season", "team_id", "cut_off")
         .agg(
             F.expr("count_if(is_over AND scored > conceded) AS wins_so_far"),
             F.expr("count_if(NOT is_over) AS games_left"),
-            F.expr("sum(if(is_over, double(scored > conceded), chance)) AS projected_wins"),
-            F.expr("sqrt(sum(if(is_over, 0, home_chance * (1 - home_chance)))) AS wins_spread"),
-            F.expr("count_if(scored > conceded) AS final_wins"),
+            F.expr("sum(if(venue = 'home', home_chance, 1 - home_chance)) AS projected_wins"),
+            F.expr("sqrt(sum(home_chance * (1 - home_chance))) AS wins_spread"),
+            F.expr("count_if(scored > conceded AND conceded > 0) AS final_wins"),
         )
     )
 
 
-def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project every team's final wins from the middle of each season."""
-    return projected_records(read_league(spark, data_dir).games)
+def season_projection(spark: SparkSession, data_dir: str, cut_off: datetime.date | None = None) -> DataFrame:
+    """Project every team's final wins from the middle of each season, or from a given day."""
+    return projected_records(schedule_outlook(read_league(spark, data_dir).games, cut_off))
 
 
-def _cut_offs(games: DataFrame, share_played: float) -> DataFrame:
+def _middle_days(games: DataFrame) -> DataFrame:
     """Each season's ``cut_off``. The windows run over daily counts, so the calendar bounds them."""
     season = Window.partitionBy("season")
-    reached = F.sum("count").over(season.orderBy(DAY)) >= share_played * F.sum("count").over(season)
-    days = games.groupBy("season", DAY).count().withColumn("reached", reached)
+    reached = 2 * F.sum("count").over(season.orderBy(DAY)) >= F.sum("count").over(season)
+    days = dated(games).groupBy("season", DAY).count().withColumn("reached", reached)
     return days.where("reached").groupBy("season").agg(F.min(DAY).alias("cut_off"))

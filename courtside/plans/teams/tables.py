@@ -62,10 +62,15 @@ def streaks(games: DataFrame) -> DataFrame:
 
 
 def home_edges(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Per season and host's league: how often and by how much the hosts win, and that margin's standard error."""
-    margins = decided(games).selectExpr("season", "team_id_home", "pts_home - pts_away AS margin")
+    """Per season and league: how often and by how much the hosts win, and that margin's standard error.
+
+    Only games between two members count. Against outsiders, a difference in strength would pass for a home edge.
+    """
+    members = league_members(teams)
+    hosted = lookup(decided(games), members, {"team_id_home": "team_id"})
     return (
-        lookup(margins, league_members(teams), {"team_id_home": "team_id"})
+        lookup(hosted, members, {"team_id_away": "team_id", "league_id": "league_id"}, "left_semi")
+        .withColumn("margin", F.expr("pts_home - pts_away"))
         .groupBy(*_LEAGUE_SEASON)
         .agg(
             F.expr("count(*) AS game_count"),
