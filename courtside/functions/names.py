@@ -26,11 +26,9 @@ def name_words(name: ColumnOrName) -> Column:
 
 
 def one_slip_keys(text: Column) -> Column:
-    """The text, and the text without each of its characters in turn.
+    """Hashes of the text, and of the text without each of its characters in turn.
 
     Two texts that differ by one wrong, extra, missing or swapped character have such a key in common.
     """
-    length = F.length(text)
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), length + 1), lambda place: F.overlay(text, F.lit(""), place, 1))
-    )
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1))))

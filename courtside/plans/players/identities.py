@@ -6,11 +6,12 @@ ids are linked when
 
 * their names match, allowing for case, accents, word order, a shortened given name and one slip of the pen,
 * one's last game comes before the other's first, in the same season or the next,
-* they are the only two such ids in that team or league, as a third would make the link a guess, and
-* their styles of play agree: roughly if the team is the same, closely if only the league is.
+* their styles of play agree: roughly if the team is the same, closely if only the league is, and
+* each is the other's best such match, by team and then by style. A tie would make the link a guess.
 
-Candidates come from aggregates over blocking keys, so even a very common name forms no pairs. A name counts only
-at the team that used it, so an id with many names and many teams does not multiply the one by the other.
+A career's end meets only the starts under a matching name in its own league and season, so the work grows with the
+number of leagues and not with its square. Guests count towards the league that they visit. A name counts only at the
+team that used it, so an id with many names and many teams does not multiply the one by the other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,9 @@ STYLE_STATISTICS = ("fga", "fg3a", "reb", "ast", "stl", "blk")
 SAME_TEAM_STYLE_GAP = 12.0
 SAME_LEAGUE_STYLE_GAP = 3.0
 
+# The starts under a more common key are spread over several tasks.
+_SLICE_KEYS = 1_000
+
 
 def resolve_identities(league: SourceLeague) -> DataFrame:
     """Every player id with its stored name, the smallest id of the same person, and that person's ``id_count``."""
@@ -60,18 +64,25 @@ def _spells(league: SourceLeague) -> DataFrame:
     Rows that lacked an id or a season say nothing about when or where someone played, and are left out.
     """
     totals = ("seconds", *STYLE_STATISTICS)
+    leagues = league.teams.select("team_id", "league_id")
+    games = league.games.where(F.col("game_id") != UNKNOWN_ID)
+    for venue in ("home", "away"):
+        games = lookup(games, leagues.toDF("team_id", f"{venue}_league"), {f"team_id_{venue}": "team_id"}, "left")
+    visited = F.expr(f"if(home_league = {UNKNOWN_ID}, away_league, home_league) AS visited")
     spells = (
-        league.lines.where(F.col("game_id") != UNKNOWN_ID)
+        league.lines_of(games.select("game_id", "season", DAY, visited))
         .unionByName(league.table(PLAYER_SEASONS), allowMissingColumns=True)
         .where(f"{UNKNOWN_ID} NOT IN (player_id, team_id, season)")
         .groupBy(*PLAYER_SEASONS.key)
         .agg(
             F.min(DAY).alias("first_date"),
             F.max(DAY).alias("last_date"),
+            F.zeroifnull(F.max("visited")).alias("visited"),
             *(F.expr(f"sum({name}) FILTER (WHERE seconds > 0) AS {name}") for name in totals),
         )
     )
-    return lookup(spells, league.teams.select("team_id", "league_id"), TEAMS.key)
+    own_or_visited = F.expr(f"if(league_id = {UNKNOWN_ID}, visited, league_id)")
+    return lookup(spells, leagues, TEAMS.key).withColumn("league_id", own_or_visited)
 
 
 def _hand_overs(usage: DataFrame, spells: DataFrame) -> DataFrame:
@@ -95,7 +106,7 @@ def _hand_overs(usage: DataFrame, spells: DataFrame) -> DataFrame:
     style_agrees = F.when(F.col("same_team"), F.zeroifnull("style_gap") <= SAME_TEAM_STYLE_GAP).otherwise(
         F.col("style_gap") <= SAME_LEAGUE_STYLE_GAP
     )
-    return (
+    plausible = materialize(
         pairs.where("whole_name OR startswith(earlier.given, later.given) OR startswith(later.given, earlier.given)")
         .where(
             """earlier.ended.season < later.began.season
@@ -103,8 +114,16 @@ def _hand_overs(usage: DataFrame, spells: DataFrame) -> DataFrame:
         )
         .withColumn("style_gap", _style_gap())
         .where(style_agrees)
-        .select("earlier_id", "later_id")
+        .selectExpr("earlier_id", "later_id", "struct(NOT same_team, isnull(style_gap), style_gap) AS doubt"),
+        "plausible-links",
     )
+    links = plausible.drop("doubt")
+    for side, other in (("earlier_id", "later_id"), ("later_id", "earlier_id")):
+        # Of equally good matches, the first and the last differ.
+        first, last = (F.expr(f"min_by({other}, struct(doubt, {order}))") for order in (other, f"~{other}"))
+        best = plausible.groupBy(side).agg(F.when(first == last, first).alias(other))
+        links = match_up(links, best, links.columns, "left_semi")
+    return links
 
 
 def _careers(names: DataFrame, spells: DataFrame) -> DataFrame:
@@ -131,43 +150,47 @@ def _style_gap() -> Column:
 
 
 def _name_keys(names: DataFrame, spells: DataFrame, careers: DataFrame) -> DataFrame:
-    """The blocking keys of each id at its first and last teams, with the ``turns``: the seasons of a hand-over."""
-    # There are at most three turns: the career's first season, its last, and the one after.
+    """The blocking keys of each id at its first and last teams, with the season in which it began or ended there."""
     turning_points = (
         lookup(spells, careers.select("player_id", "began", "ended"), ["player_id"])
         .where("season IN (began.season, ended.season)")
-        .withColumn("turn", F.expr("explode(sequence(season, season + if(season = ended.season, 1, 0)))"))
         .groupBy("player_id", "team_id", "league_id")
-        .agg(F.collect_set("turn").alias("turns"))
+        .agg(*(F.expr(f"max(if(season = {turn}.season, season, NULL)) AS {turn}") for turn in ("began", "ended")))
     )
-    whole = F.array_append(one_slip_keys(F.expr("given || family")), F.expr("family || given"))
-    initial = F.expr("left(given, 1) || '.'")
-    shortened = F.transform(one_slip_keys(F.col("family")), lambda family: F.concat(initial, family))
+    whole = F.array_append(one_slip_keys(F.col("joined")), F.xxhash64(F.expr("family || given")))
+    keys = {"whole": whole, "shortened": one_slip_keys(F.col("family")), "initial": F.left("given", F.lit(1))}
     return (
         lookup(names, turning_points, ["player_id", "team_id"])
+        .withColumn("joined", F.expr("given || family"))
         .repartition(shuffle_partitions(names.sparkSession), *names.columns)
-        .withColumn("key", F.explode_outer(F.concat(whole, shortened)))
-        .withColumns({"name_key": F.xxhash64("league_id", "key"), "whole_name": ~F.col("key").contains(".")})
-        .drop("given", "family", "key")
+        .withColumns(keys)
+        .withColumn("whole_name", F.expr("explode(array(true, false))"))
+        .withColumn("key", F.expr("explode_outer(if(whole_name, whole, shortened))"))
+        .withColumn("name_key", F.xxhash64("league_id", F.when(~F.col("whole_name"), F.col("initial")), "key"))
+        .select("name_key", "whole_name", "player_id", "team_id", "began", "ended")
     )
 
 
 def _candidates(keys: DataFrame) -> DataFrame:
-    """In both orders, the ids that are the only two to start or stop under one name at one place and time."""
-    # Nearly all keys belong to a single id of their league, and need not be spread over places and times.
-    shared = keys.groupBy("name_key").agg(F.expr("min(player_id) < max(player_id) AS shared")).where("shared")
+    """Each career's end with the starts under one of its keys in the same season or the next."""
+    # Nearly all keys belong to a single id of their league, and need not be joined.
+    shared = keys.groupBy("name_key").agg(
+        F.expr("min(player_id) < max(player_id) AS shared"), F.ceil(F.count("*") / _SLICE_KEYS).alias("slices")
+    )
+    keys = lookup(keys, materialize(shared.where("shared"), "shared-keys"), ["name_key"])
+    starts = (
+        keys.where("began IS NOT NULL")
+        .withColumn("slice", F.pmod(F.hash("player_id"), "slices"))
+        .selectExpr("name_key", "began AS turn", "slice", "player_id AS later_id", "team_id AS later_team_id")
+    )
+    ends = (
+        keys.where("ended IS NOT NULL")
+        .withColumn("turn", F.expr("explode(array(ended, ended + 1))"))
+        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    )
     return (
-        lookup(keys, materialize(shared, "shared-keys"), ["name_key"], "left_semi")
-        .withColumn("turn", F.explode("turns"))
-        .selectExpr("*", "stack(2, true, team_id, false, league_id) AS (same_team, place)")
-        .groupBy("name_key", "whole_name", "same_team", "place", "turn")
-        .agg(
-            F.expr("count(DISTINCT player_id) AS ids"),
-            F.expr("min(player_id) AS low"),
-            F.expr("max(player_id) AS high"),
-        )
-        .where("ids = 2")
-        .groupBy("low", "high")
-        .agg(F.bool_or("whole_name").alias("whole_name"), F.bool_or("same_team").alias("same_team"))
-        .selectExpr("stack(2, low, high, high, low) AS (earlier_id, later_id)", "whole_name", "same_team")
+        lookup(ends, starts, ["name_key", "turn", "slice"])
+        .where("player_id <> later_id")
+        .groupBy(F.col("player_id").alias("earlier_id"), "later_id")
+        .agg(F.bool_or("whole_name").alias("whole_name"), F.expr("bool_or(team_id = later_team_id) AS same_team"))
     )

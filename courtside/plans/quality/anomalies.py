@@ -22,37 +22,39 @@ REVIEW_THRESHOLD = 4.0
 
 
 def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) -> DataFrame:
-    """The lines to review, with their most surprising ``statistic``, ranked by ``surprise`` from 1.
+    """The lines to review, with their most surprising ``statistic``, ranked by ``surprise`` within each ``reason``.
 
     A line is ``expected`` to have its playing time multiplied by the player's rate in all other games, so an
-    error cannot vouch for itself. The surprise is the Poisson deviance residual, roughly in standard
-    deviations. Lines without a player or a readable time cannot be judged; the validation rules cover those.
+    error cannot vouch for itself. The surprise is the Poisson deviance residual, roughly in standard deviations.
+    From ``threshold`` on, the reason is ``unusual_rate``. Lines without a player are judged as those of one player.
+
+    Any statistic in a line whose time is zero, missing or unreadable has the reason ``no_playing_time``. Such lines
+    are ranked among themselves, as if played in one second, so that they do not bury the others.
     """
-    summed = ("seconds", *DISPERSION)
-    timed = lines.where((F.col("player_id") != UNKNOWN_ID) & (F.col("seconds") > 0)).select(
-        "game_id", "player_id", ROW_NO, "team_id", *summed
-    )
-    sums = {name: F.sum(F.abs(name)) for name in summed}
-    timed, overall = materialize_measured(timed, "timed-lines", **sums)
-    careers = timed.groupBy("player_id").agg(*(total.alias(f"career_{name}") for name, total in sums.items()))
+    line, is_timed = ("game_id", "player_id", ROW_NO, "team_id"), F.zeroifnull("seconds") > 0
+    sums = {name: F.sum(F.when(is_timed, F.abs(name)).otherwise(0)) for name in ("seconds", *DISPERSION)}
+    lines, overall = materialize_measured(lines.select(*line, *sums), "lines", **sums)
+    careers = lines.groupBy("player_id").agg(*(total.alias(f"career_{name}") for name, total in sums.items()))
 
     def evidence(name: str) -> str:
-        prior = PRIOR_SECONDS * ((overall[name] or 0) + 1) / (overall["seconds"] or 1)
-        return f"'{name}', {name}, career_{name} - abs({name}) + {prior:e}, {DISPERSION[name]:e}"
+        prior = PRIOR_SECONDS * ((overall[name] or 0) + 1) / (overall["seconds"] or PRIOR_SECONDS)
+        return f"'{name}', {name}, career_{name} + {prior:e}, {DISPERSION[name]:e}"
 
     each_statistic = f"stack({len(DISPERSION)}, {', '.join(map(evidence, DISPERSION))})"
-    line = ("game_id", "player_id", ROW_NO, "team_id")
+    in_time = F.expr(f"seconds * (career - abs(observed)) / (career_seconds - seconds + {PRIOR_SECONDS})")
+    in_a_second = F.expr(f"career / (career_seconds + {PRIOR_SECONDS})")
+    reason = F.when(is_timed, "unusual_rate").otherwise("no_playing_time")
     worst = (
-        lookup(timed, materialize(careers, "careers"), ["player_id"], "left")
-        .selectExpr("*", f"{each_statistic} AS (statistic, observed, elsewhere, dispersion)")
-        .withColumn("expected", F.expr(f"seconds * elsewhere / (career_seconds - seconds + {PRIOR_SECONDS})"))
+        lookup(lines, materialize(careers, "careers"), ["player_id"], "left")
+        .selectExpr("*", f"{each_statistic} AS (statistic, observed, career, dispersion)")
+        .withColumn("expected", F.when(is_timed, in_time).otherwise(in_a_second))
         .withColumn("surprise", _surprise())
-        .where(F.col("surprise") >= threshold)
-        .groupBy(*line, F.col("seconds").alias("seconds_played"))
+        .where(F.when(is_timed, F.col("surprise") >= threshold).otherwise(F.col("observed") != 0))
+        .groupBy(*line, F.col("seconds").alias("seconds_played"), reason.alias("reason"))
         .agg(F.max(F.struct("surprise", "statistic", "observed", "expected")).alias("worst"))
-        .select(*line, "seconds_played", "worst.*")
+        .select(*line, "seconds_played", "reason", "worst.*")
     )
-    return with_rank(worst.withColumn("queue", F.lit(0)), ["queue"], "surprise", "review_rank").drop("queue")
+    return with_rank(worst, ["reason"], "surprise", "review_rank")
 
 
 def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,6 +142,26 @@ def test_identities_follow_careers_and_keep_namesakes_apart(spark, tmp_path):
     assert rows_of(people, "player_id", "person_id", "id_count") == linked + [(id_, id_, 1) for id_ in namesakes]
 
 
+def test_a_third_id_under_a_name_is_judged_and_not_given_up_on(spark, tmp_path):
+    careers = {
+        10: ("Marta Sorensen", 1, [2016], GUARD),
+        11: ("M. Sorensen", 1, [2017], GUARD),
+        12: ("Milo Sorensen", 1, [2017], CENTRE),
+        20: ("Twin Heir", 1, [2016], GUARD),
+        21: ("Twin Heir", 1, [2017], GUARD),
+        22: ("Twin Heir", 1, [2017], GUARD),
+    }
+    people = player_identity_resolution(spark, write_tables(tmp_path, league_of(careers)))
+    assert rows_of(people, "player_id", "person_id") == [(10, 10), (11, 10), (12, 12), (20, 20), (21, 21), (22, 22)]
+
+
+def test_a_very_long_name_is_compared_whole(spark, tmp_path):
+    name = "Ada " + "".join(np.random.default_rng(0).choice(list("abcdefgh"), 50_000))
+    careers = {1: (name, 1, [2016], GUARD), 2: (name + "x", 1, [2017], GUARD), 3: (name + "yyy", 1, [2017], GUARD)}
+    people = player_identity_resolution(spark, write_tables(tmp_path, league_of(careers)))
+    assert rows_of(people, "player_id", "person_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_a_line_without_a_game_id_does_not_stretch_a_career(spark, tmp_path):
     tables = league_of({10: ("Marta Sørensen", 1, [2016], GUARD), 11: ("M. Sorensen", 1, [2017], GUARD)})
     tables["games"].append({**tables["games"][-1], "game_id": None})
@@ -176,7 +196,20 @@ def test_planted_entry_errors_lead_the_review_queue(spark, tmp_path):
     assert len(queue) < 10
 
 
+def test_statistics_without_playing_time_are_queued_apart(spark, tmp_path):
+    tables = league_of({1: ("Ada Lin", 1, [2019], GUARD)})
+    # Made-up slips, and a player who simply did not play.
+    slips = [("0:01", 60), ("0:00", 60), (None, 40), ("soon", 1), (None, None)]
+    for line, (play_time, points) in zip(tables["games_details"], slips):
+        line.update(dict.fromkeys(GUARD), play_time=play_time, pts=points)
+    queue = box_score_anomalies(spark, write_tables(tmp_path, tables))
+    assert rows_of(queue, "game_id", "reason", "review_rank") == [
+        (201901, "unusual_rate", 1), *((201901 + rank, "no_playing_time", rank) for rank in (1, 2, 3)),
+    ]
+
+
 def test_anomalies_on_odd_rows_are_ranked_by_surprise(spark, odd_dir):
     queue = box_score_anomalies(spark, odd_dir).toPandas()
-    assert len(queue) and not queue.isna().any(axis=None)
-    assert queue.review_rank.tolist() == queue.surprise.rank(method="min", ascending=False).tolist()
+    assert len(queue) and not queue.drop(columns="seconds_played").isna().any(axis=None)
+    assert (queue.seconds_played > 0).tolist() == (queue.reason == "unusual_rate").tolist()
+    assert queue.review_rank.tolist() == queue.groupby("reason").surprise.rank(method="min", ascending=False).tolist()
