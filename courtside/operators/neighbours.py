@@ -35,8 +35,8 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``count`` close neighbours of every point: its id, ``place``, ``neighbour_id`` and true ``distance``.
 
-    The search is exact while all points fit one block and approximate beyond; more ``curves`` raise the share
-    of true neighbours found. ``points`` is read more than once, so it should be cheap to read.
+    The search is approximate; more ``curves`` raise the share of true neighbours found. ``points`` is read more
+    than once, so it should be cheap to read.
     """
     if block_size <= count:
         raise ValueError("A block must hold more points than the neighbours asked for.")
@@ -47,7 +47,7 @@ def nearest_neighbours(
     on_curves = (
         points.select(id_column, *features)
         .toDF("id", *coordinates)
-        .mapInArrow(_curve_placer(coordinates, curves if blocks > 1 else 1, seed), schema)
+        .mapInArrow(_curve_placer(coordinates, curves, seed), schema)
     )
     candidates = (
         Sequences.slicing_all(on_curves, ["curve"], ["cell", "id"])

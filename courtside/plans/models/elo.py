@@ -26,16 +26,17 @@ def weekly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     gains ``k_factor`` times its mean result above expectation.
 
     Weeks must follow one another, but within a week all teams of all leagues and seasons are updated in
-    parallel. The number of steps is that of the weeks in the longest season and does not grow with the data.
+    parallel. There is one step per week of the longest season, and a step carries only the seasons that have that
+    many weeks. Games without a season count as one more season, which can span the whole calendar.
     """
     spark = games.sparkSession
     meetings, week_count = _weekly_meetings(games)
     # Each week's ratings are written once: they are the next step's input, and together they are the result.
     history = scratch_path(spark, "elo")
-    start = meetings.select(*_TEAM).distinct().withColumn("rating", F.lit(START_RATING))
-    ratings = save(_after_week(start, meetings.where("week_no = 1"), k_factor), f"{history}/week_no=1")
-    for week_no in range(2, week_count + 1):
-        updated = _after_week(ratings, meetings.where(F.col("week_no") == week_no), k_factor)
+    ratings = meetings.select(*_TEAM, "last_week_no").distinct().withColumn("rating", F.lit(START_RATING))
+    for week_no in range(1, max(week_count, 1) + 1):
+        running = ratings.where(F.col("last_week_no") >= week_no)
+        updated = _after_week(running, meetings.where(F.col("week_no") == week_no), k_factor)
         ratings = save(updated, f"{history}/week_no={week_no}")
     played = spark.read.schema(ratings.schema).parquet(history).where("game_count > 0")
     return played.select("season", "week_start", "team_id", "game_count", "rating")
@@ -48,13 +49,13 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _after_week(ratings: DataFrame, meetings: DataFrame, k_factor: float) -> DataFrame:
     """Every team's rating after one week's ``meetings``; ``game_count`` is null for a team that was idle."""
-    ratings = ratings.select(*_TEAM, "rating")
-    judged = lookup(meetings, ratings.toDF(*_TEAM, "own_rating"), _TEAM, "left")
-    judged = lookup(judged, ratings.toDF(*_TEAM, "their_rating"), OPPONENT, "left")
+    ratings = ratings.select(*_TEAM, "last_week_no", "rating")
+    judged = lookup(meetings, ratings.selectExpr(*_TEAM, "rating AS own_rating"), _TEAM, "left")
+    judged = lookup(judged, ratings.selectExpr(*_TEAM, "rating AS their_rating"), OPPONENT, "left")
     surplus = f"wins - game_count / (1 + pow(10, (their_rating - own_rating) / {RATING_SCALE}))"
     return (
         judged.unionByName(ratings, allowMissingColumns=True)
-        .groupBy(*_TEAM)
+        .groupBy(*_TEAM, "last_week_no")
         .agg(
             F.expr("min(week_start) AS week_start"),
             F.expr("sum(game_count) AS game_count"),
@@ -68,8 +69,9 @@ def _weekly_meetings(games: DataFrame) -> tuple[DataFrame, int]:
     team_games = sides(dated(decided(games))).withColumn("week_start", week_start(DAY))
     meetings = results(team_games, *_TEAM, "opponent_id", "week_start").drop("points_for", "points_against")
     meetings = materialize(meetings, "meetings")
-    week_no = F.row_number().over(Window.partitionBy("season").orderBy("week_start"))
-    calendar = meetings.select("season", "week_start").distinct().withColumn("week_no", week_no)
+    season = Window.partitionBy("season")
+    numbers = {"week_no": F.row_number().over(season.orderBy("week_start")), "last_week_no": F.count("*").over(season)}
+    calendar = meetings.select("season", "week_start").distinct().withColumns(numbers)
     calendar, measured = materialize_measured(calendar, "calendar", last=F.max("week_no"))
     # One partition per week, so that a step reads only its own games.
     numbered = lookup(meetings, calendar, ["season", "week_start"], "left")

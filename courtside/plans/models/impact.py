@@ -8,11 +8,12 @@ import math
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.league import League, read_league
-from courtside.operators.joins import lookup
+from courtside.operators.joins import match_up
+from courtside.operators.matrices import multiplying
 from courtside.operators.solver import solve
 from courtside.plans.games import decided
 from courtside.scratch import materialize, materialize_measured
@@ -28,43 +29,44 @@ _DAMPING = 0.2
 
 
 def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float = LOSS_TOLERANCE) -> DataFrame:
-    """Each player's ``impact`` in points per whole game played, and the ``home_edge`` common to all games."""
-    games = decided(league.games).withColumn("margin", F.expr("pts_home - pts_away"))
-    games, sums = materialize_measured(games, "margins", games=F.count("*"), squares=F.expr("sum(margin * margin)"))
+    """Each player's ``impact`` in points per whole game played, and the ``home_edge`` common to all games.
+
+    The home edge is not an unknown of its own: it is whatever the players leave unexplained of the mean margin.
+    """
+    games, sums = materialize_measured(
+        decided(league.games).withColumn("margin", F.expr("pts_home - pts_away")),
+        "margins",
+        count=F.greatest(F.count("*"), F.lit(1)),
+        mean=F.zeroifnull(F.avg("margin")),
+        squares=F.zeroifnull(F.expr("sum(margin * margin)")),
+    )
     design = materialize(_design(league, games), "design")
 
+    def home_edge(ratings: DataFrame) -> Column:
+        return sums["mean"] - ratings.select(F.expr("sum(home_share * impact)")).scalar() / sums["count"]
+
     def evaluate(ratings: DataFrame) -> DataFrame:
-        terms = lookup(design, ratings.select("player_id", "impact"), ["player_id"], "left", match_nulls=True)
-        estimates = terms.groupBy("game_id").agg(F.expr("sum(weight * impact) AS estimate"))
-        explained = (
-            lookup(design, estimates, ["game_id"], "left")
-            .groupBy("player_id")
-            .agg(F.expr("sum(weight * estimate) AS explained"))
-        )
-        return lookup(ratings, explained, ["player_id"], "left", match_nulls=True).selectExpr(
-            "*", "target - explained - penalty * impact AS pull", f"{_DAMPING} * pull / stiffness AS impact_step"
-        )
-
-    metrics = {
-        "saved": F.expr("sum(impact * (target + pull))"),
-        "player_pull": F.expr("sum(if(player_id IS NULL, 0, pull * pull))"),
-        "home_shares": F.expr("sum(if(player_id IS NULL, 0, home_share * home_share))"),
-        "home_pull": F.expr("sum(if(player_id IS NULL, abs(pull), 0))"),
-    }
+        estimates = per_game(ratings.withColumnRenamed("impact", "value"))
+        explained = per_player(estimates.withColumnRenamed("product", "value"))
+        edge_shift = F.col("home_share") * (home_edge(ratings) - sums["mean"])
+        pull = F.col("target") - F.col("product") - edge_shift - penalty * F.col("impact")
+        pulled = match_up(ratings, explained, ["player_id"], "left").withColumn("pull", pull)
+        return pulled.withColumn("impact_step", _DAMPING * F.col("pull") / F.col("stiffness"))
 
     def converged(measured: Mapping[str, Any]) -> bool:
         """The penalty makes the loss strongly convex, so its gradient bounds what is left to gain."""
-        edge_shift = measured["home_pull"] / sums["games"]
-        gradient = math.sqrt(measured["player_pull"]) + edge_shift * math.sqrt(measured["home_shares"])
-        left_to_gain = edge_shift * measured["home_pull"] + gradient**2 / penalty
-        loss = sums["squares"] - measured["saved"]
+        left_to_gain = measured["gradient"] / penalty
+        loss = sums["squares"] - sums["count"] * sums["mean"] ** 2 - measured["saved"]
         return left_to_gain <= max(tolerance * (loss - left_to_gain), 1e-24 * sums["squares"])
 
-    solved = solve(materialize(_first_guess(design, penalty), "start"), ["impact"], evaluate, metrics, converged)
-    edge = solved.where("player_id IS NULL").agg(F.max("impact")).first()[0]
-    return solved.where("player_id IS NOT NULL").select(
-        "player_id", "game_count", "impact", F.lit(edge).cast("double").alias("home_edge")
-    )
+    metrics = {"saved": F.expr("sum(impact * (target + pull))"), "gradient": F.expr("sum(pull * pull)")}
+    start = materialize(_first_guess(design, sums["mean"], penalty), "start")
+    with (
+        multiplying(design, "game_id", "player_id") as per_game,
+        multiplying(design, "player_id", "game_id") as per_player,
+    ):
+        solved = solve(start, ["impact"], evaluate, metrics, converged)
+    return solved.select("player_id", "game_count", "impact", home_edge(solved).alias("home_edge"))
 
 
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +75,18 @@ def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _design(league: League, games: DataFrame) -> DataFrame:
-    """The regression's nonzero entries: each player's signed share of each game, beside the game's margin.
-
-    The home edge is one more coefficient, with a null id and a weight of 1 in every game.
-    """
+    """The regression's nonzero entries: each player's signed share of each game, beside the game's margin."""
     side = "CASE team_id WHEN team_id_home THEN 1 WHEN team_id_away THEN -1 ELSE 0 END"
     weight = f"{side} * seconds / {GAME_SECONDS} AS weight"
-    players = league.lines_of(games).selectExpr("game_id", "player_id", weight, "margin").where("weight <> 0")
-    home_edge = games.selectExpr("game_id", "CAST(NULL AS bigint) AS player_id", "1D AS weight", "margin")
-    return players.unionByName(home_edge)
+    return league.lines_of(games).selectExpr("game_id", "player_id", weight, "margin").where("weight <> 0")
 
 
-def _first_guess(design: DataFrame, penalty: float) -> DataFrame:
-    """Each coefficient's constant sums, and an ``impact`` that ignores all others. The home edge has no penalty."""
+def _first_guess(design: DataFrame, mean_margin: float, penalty: float) -> DataFrame:
+    """Each player's constant sums, and an ``impact`` that ignores all others."""
     sums = design.groupBy("player_id").agg(
         F.expr("count(*) AS game_count"),
         F.expr("sum(weight) AS home_share"),
-        F.expr("sum(weight * margin) AS target"),
-        F.when(F.isnotnull("player_id"), penalty).otherwise(0.0).alias("penalty"),
-        F.expr("sum(weight * weight) AS exposure"),
+        F.sum(F.col("weight") * (F.col("margin") - mean_margin)).alias("target"),
+        (F.expr("sum(weight * weight)") + penalty).alias("stiffness"),
     )
-    return sums.selectExpr("*", "exposure + penalty AS stiffness", f"{_DAMPING} * target / stiffness AS impact")
+    return sums.withColumn("impact", _DAMPING * F.col("target") / F.col("stiffness"))

@@ -6,30 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, incoming_box_scores, read_league
-from courtside.operators.joins import KeyFilter, lookup
-from courtside.operators.keys import enforce_keys
+from courtside.operators.joins import lookup
+from courtside.operators.key_filter import KeyFilter
+from courtside.operators.keys import TableSpec, enforce_keys
+from courtside.operators.matrices import multiplying
 from courtside.operators.profiling import preview
+from courtside.plans.leaders.refresh import lines_among, weeks_of
 from courtside.plans.leaders.weekly import find_weekly_leaders, leaders_of, named_leaders, weekly_totals
+from courtside.plans.loading.corrections import later_versions
 from courtside.plans.loading.load import load_temporary
 from courtside.plans.loading.values import conform_storage_types, impute_by_type
 from courtside.plans.profiling.lookups import game_lookup
 from courtside.plans.quality.validation import box_score_validation
 from courtside.scratch import save
 from courtside.sources.raw import read_source
+from courtside.sources.warehouse import Database
 from tests.support import final_plan, rows_of, rows_scanned
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+EAGER_SPLITTING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure, how):
-    configure(
-        {
-            **NO_BROADCASTS,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    configure({**NO_BROADCASTS, **EAGER_SPLITTING})
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 4 > 0, 0, id % 997) AS key", "xxhash64(id) AS value")
     table = spark.range(2000).groupBy(F.expr("id % 997 AS key")).count()
     assert "skew=true" in final_plan(lookup(rows, table, ["key"], how).groupBy("key").agg(F.max(F.struct("*"))))
@@ -49,13 +53,84 @@ def test_a_key_filter_reads_only_the_partitions_and_the_range_of_its_keys(spark,
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     games = load_temporary(spark, small_dir, TEAMS, GAMES).read(GAMES)
     wanted = games.where("season = 2018 AND pts_home > pts_away")
-    found = KeyFilter(wanted.select("game_id", "season"), GAMES.partition_by).apply(games)
+    found = KeyFilter(wanted.select("game_id", "season")).apply(games)
     assert rows_of(found) == rows_of(wanted)
     plan = final_plan(found)
-    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L = 2018", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L >= 2018", plan)
     assert "GreaterThanOrEqual(game_id," in plan
 
 
+@pytest.fixture
+def season_of_games(spark):
+    """A database with one team and 30,000 games on 200 days."""
+    database = Database.temporary(spark)
+    database.insert(TEAMS, spark.range(1, 2).toDF("team_id"))
+    day = "DATE '2019-10-06' + int(id % 200) AS game_date_est"
+    database.insert(GAMES, spark.range(30_000).selectExpr("id AS game_id", day, "2019L AS season"))
+    return database
+
+
+def made_up_lines(spark, count, game_id):
+    numbers = ("id AS player_id", "id AS row_no", "1L AS team_id", "1D AS pts", "1D AS reb", "1D AS ast")
+    return spark.range(0, count, 1, 8).selectExpr(f"{game_id} AS game_id", *numbers)
+
+
+def test_a_small_batch_with_one_very_old_key_scans_little_of_a_large_table(spark, database):
+    spec = TableSpec("answers", key=("id",))
+    database.insert(spec, spark.range(2**60, 2**60 + 1_000_000).repartition(2))
+    batch = spark.range(2**60 + 999_000, 2**60 + 1_001_000).union(spark.range(2**60, 2**60 + 1)).union(spark.range(1))
+    near = database.read_near(spec, batch)
+    assert near.count() == 1_001 and rows_scanned(near) < 30_000
+
+
+def test_a_small_batch_of_lines_scans_little_of_its_season(spark, season_of_games):
+    season_of_games.append_new(GAMES_DETAILS, made_up_lines(spark, 1_200_000, "id div 40"))
+    season_of_games.compact(GAMES_DETAILS)
+    batch = made_up_lines(spark, 1_200_000, "id div 40").where("game_id = 0 OR game_id > 29995")
+    touched = KeyFilter(weeks_of(season_of_games, batch).select("season", "week_start"))
+    assert rows_scanned(season_of_games.read_near(GAMES_DETAILS, batch)) < 60_000
+    assert "GreaterThanOrEqual(game_date_est,2019-10-06)" in str(
+        lines_among(season_of_games, touched)._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    )
+
+
+def test_key_ranges_cover_every_key_however_many_there_are(spark):
+    key, day = "nullif(xxhash64(id) >> int(id % 64), -1) AS key", "DATE '2020-01-01' + int(id) AS day"
+    table = spark.range(5_000).selectExpr(key, day)
+    keys = table.where("unix_date(day) % 3 = 0")
+    assert rows_of(KeyFilter(keys).apply(table)) == rows_of(keys)
+
+
+def test_a_game_with_a_third_of_the_lines_is_spread_over_tasks(spark, season_of_games, configure):
+    configure({**NO_BROADCASTS, **EAGER_SPLITTING, "spark.sql.shuffle.partitions": "32"})
+    lines = made_up_lines(spark, 180_000, "if(id % 3 = 0, 7, id % 30000)")
+    season_of_games.append_new(GAMES_DETAILS, lines.where("row_no < 90000"))
+    accepted = season_of_games.new_rows(GAMES_DETAILS, lines)
+    per_task = [count for _, count in accepted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+    assert "Join" not in final_plan(season_of_games.read_near(GAMES_DETAILS, lines))
+
+
+def test_a_correction_reads_only_its_season_day_and_game(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    database = load_temporary(spark, small_dir, TEAMS, GAMES, GAMES_DETAILS)
+    line = database.read(GAMES_DETAILS).where("season = 2018 AND game_date_est IS NOT NULL").limit(1)
+    correction = spark.createDataFrame(line.drop("season", "game_date_est").withColumn("pts", F.lit(99.0)).toArrow())
+    plan = final_plan(later_versions(database, correction))
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+L >= 2018[^]]*season#\d+L <= 2018", plan)
+    assert "GreaterThanOrEqual(game_id," in plan and "GreaterThanOrEqual(game_date_est," in plan
+
+
+def test_multiplying_shuffles_the_vector_and_not_the_matrix(spark, configure, tmp_path):
+    configure(NO_BROADCASTS)
+    entries = spark.range(33_000).selectExpr("id % 10 AS game", "if(id % 3 = 0, 0, id % 700) AS player", "2D AS weight")
+    with multiplying(save(entries, str(tmp_path / "entries")), "game", "player") as times:
+        product = times(spark.range(700).selectExpr("id AS player", "double(id + 1) AS value"))
+        assert rows_of(product) == rows_of(entries.groupBy("game").agg(F.expr("sum(weight * (player + 1))")))
+        above_matrix = final_plan(product).split("InMemoryTableScan")[0]
+    assert "Exchange" not in above_matrix.split("Join")[1]
+
+
 def test_a_preview_reads_whole_rows_only_from_the_file_that_has_them(spark, tmp_path):
     in_ten_files = spark.range(0, 1000, 1, 10).selectExpr("1000 - id AS row_no", "string(id) AS note")
     shown = preview(save(in_ten_files, str(tmp_path / "notes")))

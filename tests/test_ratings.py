@@ -1,5 +1,6 @@
 """Iterative ratings against direct solutions in NumPy."""
 
+import datetime
 from collections import defaultdict
 
 import numpy as np
@@ -109,6 +110,17 @@ def test_elo_equals_a_week_by_week_replay(spark, data_dir):
     assert_same_rows(elo_ratings(spark, data_dir).collect(), expected)
 
 
+def test_elo_does_not_carry_finished_seasons_along(spark, tmp_path):
+    games = [
+        {"game_id": 10 * season + week, "season": season, "game_date_est": datetime.date(season, 1, 1 + 7 * week)}
+        | {"team_id_home": 1, "team_id_away": 2, "pts_home": 100, "pts_away": 90}
+        for season, weeks in ((2018, 1), (2019, 4))
+        for week in range(weeks)
+    ]
+    ratings = elo_ratings(spark, write_tables(tmp_path, {"teams": [{"team_id": 1}, {"team_id": 2}], "games": games}))
+    assert spark.read.parquet(*ratings.inputFiles()).count() == ratings.count() == 2 * len(games)
+
+
 def test_impact_ratings_come_close_to_the_least_loss(spark, data_dir):
     games = query_league(data_dir, "SELECT game_id, team_id_home, team_id_away, pts_home - pts_away FROM decided_games")
     signs = {
