@@ -26,9 +26,23 @@ def name_words(name: ColumnOrName) -> Column:
 
 
 def one_slip_keys(text: Column) -> Column:
-    """Hashes of the text, and of the text without each of its characters in turn.
+    """A hash of the text, followed by those of the text without each of its characters in turn.
 
-    Two texts that differ by one wrong, extra, missing or swapped character have such a key in common.
+    Two texts that differ by one wrong, extra, missing or swapped character have such a key in common. The hash is a
+    sum over neighbouring characters, so each key follows from the first in one step, however long the text.
     """
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1))))
+
+    def keys(characters: Column) -> Column:
+        def pair(left: Column, right: Column) -> Column:
+            return F.shiftright(F.xxhash64(characters[left], characters[right]), 31)
+
+        def with_omissions(whole: Column) -> Column:
+            places = F.slice(starts, 2, F.size(characters))
+            others = F.transform(places, lambda at: whole - pair(at - 1, at) - pair(at, at + 1) + pair(at - 1, at + 1))
+            return F.array_distinct(F.array_prepend(others, whole))
+
+        starts = F.sequence(F.lit(0), F.size(characters) - 2)
+        return F.aggregate(starts, F.lit(0).cast("long"), lambda total, at: total + pair(at, at + 1), with_omissions)
+
+    # Passing the characters through a one-element array splits the text only once.
+    return F.transform(F.array(F.split(F.concat(F.lit("^"), text, F.lit("$")), "")), keys)[0]

@@ -157,16 +157,14 @@ def _name_keys(names: DataFrame, spells: DataFrame, careers: DataFrame) -> DataF
         .groupBy("player_id", "team_id", "league_id")
         .agg(*(F.expr(f"max(if(season = {turn}.season, season, NULL)) AS {turn}") for turn in ("began", "ended")))
     )
-    whole = F.array_append(one_slip_keys(F.col("joined")), F.xxhash64(F.expr("family || given")))
-    keys = {"whole": whole, "shortened": one_slip_keys(F.col("family")), "initial": F.left("given", F.lit(1))}
+    whole = F.array_append(one_slip_keys(F.expr("given || family")), one_slip_keys(F.expr("family || given"))[0])
+    is_whole, initial = F.col("whole_name"), F.left("given", F.lit(1))
     return (
         lookup(names, turning_points, ["player_id", "team_id"])
-        .withColumn("joined", F.expr("given || family"))
         .repartition(shuffle_partitions(names.sparkSession), *names.columns)
-        .withColumns(keys)
-        .withColumn("whole_name", F.expr("explode(array(true, false))"))
-        .withColumn("key", F.expr("explode_outer(if(whole_name, whole, shortened))"))
-        .withColumn("name_key", F.xxhash64("league_id", F.when(~F.col("whole_name"), F.col("initial")), "key"))
+        .withColumn("whole_name", F.explode(F.lit([True, False])))
+        .withColumn("key", F.explode_outer(F.when(is_whole, whole).otherwise(one_slip_keys(F.col("family")))))
+        .withColumn("name_key", F.xxhash64("league_id", F.when(~is_whole, initial), "key"))
         .select("name_key", "whole_name", "player_id", "team_id", "began", "ended")
     )
 
