@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, although every batch is first interrupted in mid-write."""
 
 import itertools
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -33,7 +34,7 @@ def pieces(spark, data_dir, source, cuts=(0.5, 0.9)):
 
 def deliver(job, database, folder, feeds, crash_in=None):
     """Run a job after each piece of its feeds. With ``crash_in``, it first dies while writing that table."""
-    append, install = database.append, database._install
+    append = database.append
 
     def write_a_little_and_die(spec, rows):
         if spec != crash_in:
@@ -41,8 +42,8 @@ def deliver(job, database, folder, feeds, crash_in=None):
         append(spec, rows.limit(3))
         raise InterruptedError("staged crash")
 
-    def replace_one_partition_and_die(spec, *arguments):
-        install(spec, *arguments)
+    def finish_and_die(step, spec, *arguments):
+        step(spec, *arguments)
         if spec == crash_in:
             raise InterruptedError("staged crash")
 
@@ -55,7 +56,9 @@ def deliver(job, database, folder, feeds, crash_in=None):
         if crash_in is not None:
             with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="staged crash"):
                 patch.setattr(database, "append", write_a_little_and_die)
-                patch.setattr(database, "_install", replace_one_partition_and_die)
+                # A merge dies after its first partition, or at its end if it changes none.
+                for step in ("_install", "merge"):
+                    patch.setattr(database, step, partial(finish_and_die, getattr(database, step)))
                 run()
         run()
 
