@@ -34,11 +34,19 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int) -> Examples
     """Fetch the texts for at most ``most`` rows of ``labels`` (``doc_id``, ``label``), chosen by a hash of the id.
 
     Rows with a null id or label are skipped, any label but 0 counts as 1, and so does a pair of conflicting labels.
-    The chosen labels are bounded and therefore broadcast, so the corpus is not shuffled.
+    The chosen labels are bounded and therefore broadcast, so the corpus is not shuffled. Documents that share an id
+    are separate examples, unless that would break the bound; then each id gives one.
     """
     label = (F.col("label").cast("double") != 0).cast("int")
     usable = labels.where(F.col("doc_id").isNotNull() & label.isNotNull())
     chosen = materialize(hash_sample(usable.groupBy("doc_id").agg(F.max(label).alias("label")), most), "chosen-labels")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows, size = materialize_measured(texts, "examples", count=F.count("*"), bytes=F.sum(F.octet_length("text")))
+    examples = _stored(texts)
+    if examples.count <= most:
+        return examples
+    return _stored(examples.rows.groupBy("doc_id").agg(*(F.min(name).alias(name) for name in ("text", "label"))))
+
+
+def _stored(rows: DataFrame) -> Examples:
+    rows, size = materialize_measured(rows, "examples", count=F.count("*"), bytes=F.sum(F.octet_length("text")))
     return Examples(rows, size["count"], size["bytes"] or 0)

@@ -88,14 +88,14 @@ def train_licences(
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per paragraph that is a licence notice.
 
-    Columns: ``doc_id``, the ``paragraph``'s number from 0, the classifier's ``predicted`` family and its
-    ``probability``, the best ``template_match`` for that family, and the resulting ``family`` or ``unknown``.
+    Columns: ``doc_id``, the ``paragraph``'s number from 0 and its ``text``, the classifier's ``predicted`` family and
+    its ``probability``, the best ``template_match`` for that family, and the resulting ``family`` or ``unknown``.
     """
     # A paragraph without any of the model's content words has no feature, so there is nothing to add up.
     known = sorted({word for gram in model.weights for word in _content_words(gram)})
     paragraphs = F.transform(
-        F.split(F.lower("text"), _PARAGRAPH_END),
-        lambda text, number: F.struct(number.alias("paragraph"), F.split(text, _BETWEEN_WORDS).alias("words")),
+        F.split("text", _PARAGRAPH_END),
+        lambda text, number: F.struct(number.alias("paragraph"), text.alias("text"), _words(text)),
     )
     with_features = F.filter(paragraphs, lambda each: F.exists(each["words"], lambda word: word.isin(known)))
     scored = _classified(docs.select("doc_id", F.inline(with_features)).withColumn("grams", _grams("words")), model)
@@ -106,7 +106,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     return (
         scored.where(F.col("predicted") != NONE)
         .withColumn("template_match", F.coalesce(F.array_max(matches), F.lit(0.0)))
-        .select("doc_id", "paragraph", "predicted", "probability", "template_match")
+        .select("doc_id", "paragraph", "text", "predicted", "probability", "template_match")
         .withColumn("family", F.when(is_sure, F.col("predicted")).otherwise(UNKNOWN))
     )
 
@@ -155,6 +155,10 @@ def _classified(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     )
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), _BETWEEN_WORDS).alias("words")
+
+
 def _grams(words: str) -> Column:
     """The distinct words and pairs of neighbouring words."""
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
@@ -167,7 +171,7 @@ def _content_words(gram: str) -> list[str]:
 
 def _with_grams(spark: SparkSession, labelled: Iterable[tuple[str, str]]) -> DataFrame:
     rows = F.posexplode(_constant(list(labelled), "array<array<string>>")).alias("number", "row")
-    words = F.split(F.lower(F.col("row")[1]), _BETWEEN_WORDS).alias("words")
+    words = _words(F.col("row")[1])
     split = spark.range(0, 1, numPartitions=1).select(rows).select("number", F.col("row")[0].alias("family"), words)
     return split.select("number", "family", _grams("words").alias("grams"))
 
@@ -176,7 +180,7 @@ def _ordinary_paragraphs(docs: DataFrame, count: int) -> DataFrame:
     """The first paragraphs of up to ``count`` documents chosen by hash, unless they might be notices."""
     chosen = hash_sample(docs.select("doc_id", "text"), count)
     first = chosen.select(F.split("text", _PARAGRAPH_END, 2)[0].alias("text")).where(~F.col("text").rlike(_LEGAL_WORDS))
-    words = first.select(F.split(F.lower("text"), _BETWEEN_WORDS).alias("words"))
+    words = first.select(_words(F.col("text")))
     return words.select(F.lit(NONE).alias("family"), _grams("words").alias("grams"))
 
 

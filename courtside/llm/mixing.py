@@ -52,7 +52,7 @@ def mix_sources(
     rows = lookup(rows, materialize(cuts, "cuts"), ["source"], "left", match_nulls=True)
 
     copies = F.expr("int(epochs + if(key < cut.key, 1, 0))")
-    whole = rows.select(F.explode(F.array_repeat("row", copies)).alias("row"))
+    whole = rows.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), copies))).select("row")
     # Rows with the same key agree in id, source and text, so at the cut one of them is repeated for all.
     at_cut = rows.where("key = cut.key").dropDuplicates(["source"])
     at_cut = at_cut.withColumn("words", F.expr("explode(sequence(cut.words_left, 1, -cut.size))"))

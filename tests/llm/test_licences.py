@@ -45,7 +45,10 @@ def test_notices_get_their_family_and_lookalikes_none(spark, model):
 def test_every_notice_of_a_very_long_text_is_listed(spark, model):
     text = "Released under the MIT License.\n" + "Kalo mi nu.\n" * 20_000 + "Licensed under CC BY-NC 4.0."
     docs = documents(spark, [(1, text)])
-    assert rows_of(licence_notices(docs, model), "paragraph", "family") == [(0, "MIT"), (20_001, "CC-BY-NC")]
+    assert rows_of(licence_notices(docs, model), "paragraph", "family", "text") == [
+        (0, "MIT", "Released under the MIT License"),
+        (20_001, "CC-BY-NC", "Licensed under CC BY-NC 4.0."),
+    ]
     assert rows_of(scan_licences(docs, model), "families", "n_notices") == [(["CC-BY-NC", "MIT"], 2)]
 
 

@@ -71,6 +71,7 @@ def test_the_sample_is_bounded_and_repeatable(spark):
     one, other = (labelled_examples(docs.repartition(parts), marks.repartition(parts), 40) for parts in (2, 5))
     assert one.count == 40 and rows_of(one.rows) == rows_of(other.rows)
     assert all(label == (doc_id % 3 > 0) for doc_id, label in rows_of(one.rows, "doc_id", "label"))
+    assert labelled_examples(documents(spark, [(1, "repeated")] * 99), marks.where("doc_id = 1"), 40).count == 1
 
 
 def test_without_examples_every_text_scores_one_half(spark):
