@@ -17,7 +17,7 @@ from courtside.llm.arrays import gram_hashes, mixed, run_bounds, sigmoid
 from courtside.llm.examples import labelled_examples
 from courtside.llm.shipping import shipped
 from courtside.llm.texts import in_portions, split_words, texts_of, token_hashes
-from courtside.scratch import removed_afterwards
+from courtside.scratch import releasing_shuffles, removed_afterwards
 
 MAX_EXAMPLES = 50_000
 
@@ -60,7 +60,7 @@ def train_quality(
     """Fit a model to at most ``max_examples`` of the ``labels`` (``doc_id``, ``label``); without any, all score 0.5."""
     # FTRL's two sums per feature: adjusted gradients, and squared gradients.
     state = np.zeros((2, 1 << settings.bits), np.float32)
-    with removed_afterwards(docs.sparkSession):
+    with removed_afterwards(docs.sparkSession), releasing_shuffles(docs.sparkSession):
         examples = labelled_examples(docs, labels, max_examples)
         shards = max(examples.text_bytes // _SHARD_BYTES, examples.count // _SHARD_EXAMPLES) + 1
         for pass_no in range(settings.passes):
