@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.arrays import gram_hashes, mixed, run_bounds, sigmoid
+from courtside.llm.arrays import gram_hashes, run_bounds, sigmoid
 from courtside.llm.examples import labelled_examples
 from courtside.llm.shipping import shipped
 from courtside.llm.texts import in_portions, split_words, texts_of, token_hashes
@@ -30,9 +30,9 @@ class Settings(NamedTuple):
 
     bits: int = 20
     order: int = 2
-    learning_rate: float = 1.0
-    smoothing: float = 0.05
-    l1: float = 0.01
+    learning_rate: float = 4.0
+    smoothing: float = 0.2
+    l1: float = 0.2
     l2: float = 0.01
     passes: int = 2
     epochs_per_pass: int = 3
@@ -74,7 +74,7 @@ def train_quality(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: ``doc_id`` and the probability ``score`` of label 1.
 
-    Rows are scored independently and without a shuffle. A null or empty text has only its length for a feature.
+    Rows are scored independently and without a shuffle. A null or empty text has only the constant feature.
     """
     fetch_model = shipped(docs.sparkSession, model)
 
@@ -93,8 +93,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def hashed_features(column: pa.Array, settings: Settings) -> SparseRows:
     """Each text's n-grams of words and punctuation runs, as roots of their frequencies, so that rows have length 1.
 
-    Frequencies hide how long and how repetitive a text is, so three features of value 1 are added: a constant,
-    the class of its length, and the class of its share of distinct n-grams.
+    Frequencies hide how long and how repetitive a text is, so three features are added: a constant, and the
+    logarithms of its number of n-grams and of how often it uses each on average.
     """
     texts = texts_of(column)
     starts, ends, bounds = split_words(texts, keep_marks=True)
@@ -114,14 +114,13 @@ def hashed_features(column: pa.Array, settings: Settings) -> SparseRows:
     rows = grams >> settings.bits
     total, distinct = np.bincount(rows, counts, len(column)), np.bincount(rows, minlength=len(column))
 
-    classes = [np.zeros(len(column)), 100 + 2 * np.log2(1 + total), 200 - 2 * np.log2((distinct + 1) / (total + 1))]
-    shapes = cells(numbers[:, None], mixed(np.column_stack(classes).astype(np.uint64)))
-    row_starts = np.searchsorted(rows, np.arange(len(column) + 1))
-    places = np.repeat(row_starts[:-1], len(classes))
+    shape = np.column_stack([np.ones(len(column)), np.log1p(total) / 10, np.log((total + 1) / (distinct + 1))])
+    row_starts, width = np.searchsorted(rows, np.arange(len(column) + 1)), shape.shape[1]
+    places = np.repeat(row_starts[:-1], width)
     return SparseRows(
-        np.insert(grams, places, shapes.ravel()) & ((1 << settings.bits) - 1),
-        np.insert(np.sqrt(counts / total[rows]), places, 1).astype(np.float32),
-        row_starts + len(classes) * np.arange(len(column) + 1),
+        np.insert(grams & ((1 << settings.bits) - 1), places, np.tile(np.arange(width), len(column))),
+        np.insert(np.sqrt(counts / total[rows]), places, shape.ravel()).astype(np.float32),
+        row_starts + width * np.arange(len(column) + 1),
     )
 
 
