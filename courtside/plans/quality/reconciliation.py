@@ -11,13 +11,13 @@ from courtside.plans.games import dated, decided, results, sides
 from courtside.plans.loading.standings import published_records
 
 
-def scores_against_lines(games: DataFrame, lines: DataFrame) -> DataFrame:
+def scores_against_lines(games: DataFrame, lines: DataFrame, *also: str) -> DataFrame:
     """Both sides of every game: the final score, and the number and points of that team's lines."""
     totals = lines.groupBy("game_id", "team_id").agg(F.count("*").alias("line_count"), F.sum("pts").alias("line_pts"))
     return (
         match_up(sides(games), totals, ["game_id", "team_id"], "left")
         .fillna(0, ["line_count", "line_pts"])
-        .selectExpr("game_id", "venue", "team_id", "scored AS game_pts", "line_count", "line_pts")
+        .selectExpr("game_id", "venue", "team_id", "scored AS game_pts", "line_count", "line_pts", *also)
     )
 
 

@@ -23,7 +23,7 @@ from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
 TEAM_RATINGS = TableSpec("team_ratings", key=TEAM_VENUE, partition_by=("season",))
-SCORE_DIFFERENCES = TableSpec("score_differences", key=("game_id", "venue"))
+SCORE_DIFFERENCES = TableSpec("score_differences", key=("game_id", "venue"), partition_by=("season",))
 
 # The score check keeps its own narrow record of both feeds, so it can run beside the jobs that load them.
 # Lines can precede their game by any time, so unlike the box-score table this one takes them without it.
@@ -72,7 +72,7 @@ def start_score_check(
             partial(database.append_new, RECEIVED_LINES, new_lines),
         )
         compared = scores_against_lines(
-            touched.apply(database.read(RECEIVED_GAMES)), touched.apply(database.read(RECEIVED_LINES))
+            touched.apply(database.read(RECEIVED_GAMES)), touched.apply(database.read(RECEIVED_LINES)), "season"
         )
         database.replace_among(SCORE_DIFFERENCES, touched, compared.where("line_pts <> game_pts"))
 

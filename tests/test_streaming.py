@@ -109,7 +109,7 @@ def test_score_check_with_lines_ahead_of_their_games(spark, odd_dir, tmp_path):
     }
     deliver(start_score_check, database, tmp_path, feeds, crash_in=SCORE_DIFFERENCES)
     expected = box_score_reconciliation(spark, odd_dir).where("line_pts <> game_pts").drop("status")
-    assert rows_of(database.read(SCORE_DIFFERENCES)) == rows_of(expected)
+    assert rows_of(database.read(SCORE_DIFFERENCES).drop("season")) == rows_of(expected)
 
 
 def test_score_check_removes_settled_differences(spark, small_dir, tmp_path):
