@@ -16,7 +16,7 @@ from courtside.operators.joins import match_up
 from courtside.operators.matrices import multiplying
 from courtside.operators.solver import solve
 from courtside.plans.games import decided
-from courtside.scratch import materialize, materialize_measured
+from courtside.scratch import keeping_result, materialize, materialize_measured
 
 GAME_SECONDS = 2880
 PENALTY = 10.0
@@ -71,7 +71,7 @@ def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float =
 
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every player's effect on the final margin."""
-    return impact_ratings(read_league(spark, data_dir))
+    return keeping_result(spark, lambda: impact_ratings(read_league(spark, data_dir)), "impacts")
 
 
 def _design(league: League, games: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from courtside.league import PLAYER_SEASONS, TEAMS, UNKNOWN_ID, SourceLeague, re
 from courtside.operators.components import connected_components
 from courtside.operators.joins import lookup, match_up
 from courtside.plans.quality.repeats import name_usage
-from courtside.scratch import materialize
+from courtside.scratch import keeping_result, materialize
 from courtside.session import run_together, shuffle_partitions
 
 STYLE_STATISTICS = ("fga", "fg3a", "reb", "ast", "stl", "blk")
@@ -55,7 +55,7 @@ def resolve_identities(league: SourceLeague) -> DataFrame:
 
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the ids of one person, and keep namesakes apart."""
-    return resolve_identities(read_league(spark, data_dir))
+    return keeping_result(spark, lambda: resolve_identities(read_league(spark, data_dir)), "identities")
 
 
 def _spells(league: SourceLeague) -> DataFrame:

@@ -7,7 +7,7 @@ from courtside.functions.columns import ROW_NO
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import with_rank
-from courtside.scratch import materialize, materialize_measured
+from courtside.scratch import keeping_result, materialize, materialize_measured
 
 # Each checked statistic with its variance relative to a Poisson count. Points come in twos and threes.
 DISPERSION = {
@@ -59,7 +59,7 @@ def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
 
 def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the likely entry errors for staff to review."""
-    return implausible_lines(read_league(spark, data_dir).lines)
+    return keeping_result(spark, lambda: implausible_lines(read_league(spark, data_dir).lines), "review-queue")
 
 
 def _surprise() -> Column:

@@ -82,12 +82,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     This suits jobs of many steps that each write their result down, and so never read a shuffle again.
     """
-    before = spark.conf.get(_SHUFFLE_RELEASE_SETTING)
+    before = spark.conf.get(_SHUFFLE_RELEASE_SETTING, None)
     spark.conf.set(_SHUFFLE_RELEASE_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_RELEASE_SETTING, before)
+        if before is None:
+            spark.conf.unset(_SHUFFLE_RELEASE_SETTING)
+        else:
+            spark.conf.set(_SHUFFLE_RELEASE_SETTING, before)
 
 
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -8,7 +8,15 @@ import pytest
 
 from courtside.operators.key_filter import KeyFilter
 from courtside.operators.keys import TableSpec
-from courtside.scratch import LoopState, materialize, removed_afterwards, scratch_path, shared_folder
+from courtside.scratch import (
+    LoopState,
+    keeping_result,
+    materialize,
+    releasing_shuffles,
+    removed_afterwards,
+    scratch_path,
+    shared_folder,
+)
 from courtside.session import run_together
 from courtside.sources.warehouse import CatalogDatabase, Database
 from tests.support import rows_of, rows_scanned
@@ -170,6 +178,20 @@ def test_superseded_and_scoped_results_are_removed(spark):
     assert [local(file).exists() for file in (first_file, second_file, scoped_file)] == [False, True, False]
 
 
+def test_a_finished_job_leaves_only_its_result_and_the_settings_as_they_were(spark):
+    files, settings = [], spark.conf.getAll
+
+    def job():
+        step = materialize(spark.range(5).repartition(2), "trial")
+        files.extend(step.inputFiles())
+        return step.where("id < 2")
+
+    with releasing_shuffles(spark):
+        result = keeping_result(spark, job, "trial")
+    assert rows_of(result) == [(0,), (1,)] and not any(local(file).exists() for file in files)
+    assert spark.conf.getAll == settings
+
+
 def test_a_scope_covers_actions_run_side_by_side(spark):
     with removed_afterwards(spark):
         (files,) = run_together(spark, lambda: materialize(spark.range(5), "trial").inputFiles())
