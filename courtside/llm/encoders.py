@@ -68,7 +68,9 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str, special_tokens: list[str]):
         super().__init__(definition)
         punctuation = set(string.punctuation.encode()) - set("".join(special_tokens).encode())
-        self._kinds = bytes((_BYTE_KINDS | dict.fromkeys(punctuation, _PUNCTUATION)).values())
+        # White space in front of a special token leads no word.
+        openers = dict.fromkeys((ord(token[0]) for token in special_tokens), _UNSURE)
+        self._kinds = bytes((_BYTE_KINDS | dict.fromkeys(punctuation, _PUNCTUATION) | openers).values())
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:

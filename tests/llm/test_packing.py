@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -35,6 +35,7 @@ def tokenizer_and_encoder(request):
 
 
 @settings(deadline=None, max_examples=400)
+@example(["a\n\n<|endoftext|>"])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6))
 def test_encoders_give_the_ids_of_their_tokenizer(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
