@@ -4,7 +4,6 @@ This is a ridge regression of the margin on everyone's share of the playing time
 player, too many to hold in one process, so the coefficients stay in a DataFrame throughout.
 """
 
-import math
 from collections.abc import Mapping
 from typing import Any
 

@@ -16,7 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows down the planning of iterative jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Loops and stream batches repeat their plans. One large cache of compiled code, shared by all sessions, serves them.
+    # Loops and stream batches repeat their plans. One large cache of compiled code serves all their sessions.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
