@@ -9,13 +9,15 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from courtside.session import using_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -76,21 +78,12 @@ def removed_afterwards(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A scope in which Spark frees each query's shuffle space as soon as it ends, not at some later garbage collection.
 
     This suits jobs of many steps that each write their result down, and so never read a shuffle again.
     """
-    before = spark.conf.get(_SHUFFLE_RELEASE_SETTING, None)
-    spark.conf.set(_SHUFFLE_RELEASE_SETTING, True)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_RELEASE_SETTING)
-        else:
-            spark.conf.set(_SHUFFLE_RELEASE_SETTING, before)
+    return using_setting(spark, _SHUFFLE_RELEASE_SETTING, "true")
 
 
 def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
