@@ -15,9 +15,14 @@ from courtside.llm.mixing import mix_sources
 from courtside.llm.near_duplicates import drop_near_duplicates
 from courtside.llm.queries import MIX, packing_manifest
 from courtside.scratch import LoopState
-from courtside.session import build_session
+from courtside.session import build_session, using_setting
 from courtside.sources.raw import read_source
 
+# All stages share their executors, which keep the memory that any of them took, so each works in small portions.
+_BLOCK_BYTES = 2 << 20
+_BATCH_BYTES = 4 << 20
+_REMEMBERED_WORDS = 150_000
+
 
 def identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, which include those without text or letters."""
@@ -31,7 +36,7 @@ def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
-    return drop_near_duplicates(docs, width=5, similarity=0.8)
+    return drop_near_duplicates(docs, width=5, similarity=0.8, block_bytes=_BLOCK_BYTES)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +51,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in sequences; one row per piece."""
-    return packing_manifest(docs)
+    with using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        return packing_manifest(docs, remembered_words=_REMEMBERED_WORDS)
 
 
 STAGES = [

@@ -18,9 +18,11 @@ from courtside.llm.texts import Texts, binary_array
 # Ids are stored as unsigned little-endian 32-bit numbers, end to end.
 ID_TYPE = np.dtype("<u4")
 
+# A Python worker needs about 170 bytes for each word whose ids it remembers.
+REMEMBERED_WORDS = 800_000
+
 _WORDS_PER_LINE = 64
 _LINES_PER_CALL = 64
-_REMEMBERED_WORDS = 800_000
 _LONGEST_REMEMBERED = 32
 
 # What a byte tells about the character that it starts. Controls and four lead bytes may start unusual white space.
@@ -65,8 +67,9 @@ class Encoder:
 class WordEncoder(Encoder):
     """Plain byte-level BPE, whose tokens never reach across words. It remembers the ids of recent words."""
 
-    def __init__(self, definition: str, special_tokens: list[str]):
+    def __init__(self, definition: str, special_tokens: list[str], remembered_words: int):
         super().__init__(definition)
+        self._remembered_words = remembered_words
         punctuation = set(string.punctuation.encode()) - set("".join(special_tokens).encode())
         # White space in front of a special token leads no word.
         openers = dict.fromkeys((ord(token[0]) for token in special_tokens), _UNSURE)
@@ -99,7 +102,7 @@ class WordEncoder(Encoder):
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         ids = list(map(self._known.get, words))
         new = [place for place, found in enumerate(ids) if found is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
+        if len(self._known) + len(new) > self._remembered_words:
             self._known = {word: found for word, found in zip(words, ids) if found is not None}
         for place, found in zip(new, self._encode_words([words[place] for place in new])):
             ids[place] = found
@@ -125,7 +128,7 @@ class WordEncoder(Encoder):
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
 
-def encoder_for(definition: str) -> Encoder:
+def encoder_for(definition: str, remembered_words: int = REMEMBERED_WORDS) -> Encoder:
     """The fastest encoder that gives exactly the ids of this tokenizer."""
     settings = json.loads(definition)
     splitter, added = settings.get("pre_tokenizer") or {}, settings["added_tokens"]
@@ -139,4 +142,4 @@ def encoder_for(definition: str) -> Encoder:
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         and all("!" <= character <= "~" for character in "".join(special_tokens))
     )
-    return WordEncoder(definition, special_tokens) if is_plain else Encoder(definition)
+    return WordEncoder(definition, special_tokens, remembered_words) if is_plain else Encoder(definition)

@@ -50,9 +50,12 @@ def near_duplicate_groups(
         return keeping_result(docs.sparkSession, group, "near-duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Keep, of each group of near duplicates, the rows with the smallest id. Rows without an id stay."""
-    later = near_duplicate_groups(docs, width, similarity).where("doc_id <> component_id").select("doc_id")
+    groups = near_duplicate_groups(docs, width, similarity, block_bytes=block_bytes)
+    later = groups.where("doc_id <> component_id").select("doc_id")
     return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
 
 

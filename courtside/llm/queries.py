@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside.llm.encoders import REMEMBERED_WORDS
 from courtside.llm.exact_duplicates import exact_duplicate_groups
 from courtside.llm.languages import identify_languages, train_languages
 from courtside.llm.licences import scan_licences, train_licences
@@ -76,9 +77,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_source(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), WINDOW, END_OF_DOCUMENT)
+    pieces = token_pieces(docs, tokenizer_file(TOKENIZER, tokenizer_dir), WINDOW, END_OF_DOCUMENT, remembered_words)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(summed, WINDOW)
 

@@ -1,6 +1,8 @@
 """Turning texts into pieces of token ids that fit a context window."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -10,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtside.llm.arrays import members
-from courtside.llm.encoders import ID_TYPE, encoder_for
+from courtside.llm.encoders import ID_TYPE, REMEMBERED_WORDS, encoder_for
 from courtside.llm.shipping import shipped
 from courtside.llm.texts import binary_array, in_portions, texts_of
 
-_PORTION_BYTES = 4 << 20
+_WORD_BYTES = 5
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -23,20 +25,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, window: int, end_id: int, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Encode each text, append ``end_id``, and cut the ids every ``window`` tokens.
 
     Returns per piece ``doc_id``, ``start`` within its document, ``length``, the document's ``doc_tokens``, and the
     ``ids``. A null or empty text is one piece of just ``end_id``, and every row gives its own pieces. The file, in
     the format of the ``tokenizers`` library, is read where the application starts and sent to the executors. As in
-    that library, a text that spells out a special token gets its id.
+    that library, a text that spells out a special token gets its id. Fewer ``remembered_words`` trade speed for memory.
     """
-    if window < 1:
-        raise ValueError(f"window must be at least 1, got {window}.")
-    fetch_encoder = shipped(docs.sparkSession, encoder_for(Path(tokenizer_path).read_text(encoding="utf-8")))
+    if min(window, remembered_words) < 1:
+        raise ValueError(f"window and remembered_words must be at least 1, got {window} and {remembered_words}.")
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    fetch_encoder = shipped(docs.sparkSession, encoder_for(definition, remembered_words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in in_portions(batches, _PORTION_BYTES):
+        _release_free_memory()
+        for portion in in_portions(batches, _WORD_BYTES * remembered_words):
             ids, bounds = fetch_encoder().encode(texts_of(portion["text"]))
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             doc_tokens = np.diff(bounds)
@@ -54,3 +60,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
+
+
+def _release_free_memory() -> None:
+    """A reused worker still holds what the arrays of earlier tasks freed, and Python objects cannot reuse that."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)

@@ -12,7 +12,6 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from courtside.llm import encoders
 from courtside.llm.encoders import ID_TYPE, WordEncoder, encoder_for
 from courtside.llm.packing import pack_documents, pack_pieces
 from courtside.llm.packing_plan import filling_patterns, non_negative_least_squares, plan_patterns
@@ -29,7 +28,7 @@ FRAGMENTS = [*" \n\t\r\x0b\x1c\x7f\x85\xa0 　'.<|>1aés𠌫́", "  ", "'ll",
 @pytest.fixture(scope="module", params=[BYTE_LEVEL, WORD_LEVEL])
 def tokenizer_and_encoder(request):
     path = tokenizer_file(request.param)
-    encoder = encoder_for(Path(path).read_text(encoding="utf-8"))
+    encoder = encoder_for(Path(path).read_text(encoding="utf-8"), remembered_words=100)
     assert isinstance(encoder, WordEncoder) == (request.param == BYTE_LEVEL)
     return Tokenizer.from_file(path), encoder
 
@@ -39,9 +38,7 @@ def tokenizer_and_encoder(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=6))
 def test_encoders_give_the_ids_of_their_tokenizer(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(encoders, "_REMEMBERED_WORDS", 100)
-        ids, bounds = encoder.encode(texts_of(pa.array(texts, pa.string())))
+    ids, bounds = encoder.encode(texts_of(pa.array(texts, pa.string())))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)] == expected
 
