@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from courtside.functions.columns import ROW_NO
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague
 from courtside.operators.cleaning import impute
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, sparse_lookup
 from courtside.operators.keys import TableSpec
 from courtside.operators.profiling import stacked
-from courtside.scratch import materialize
+from courtside.scratch import materialize_measured
 from courtside.session import run_together
+from courtside.sizing import in_bounded_tasks
 from courtside.sources.raw import Sources, parquet_sources
 from courtside.sources.warehouse import Database
 
@@ -33,7 +34,8 @@ def rejected_rows(league: SourceLeague, table: TableSpec) -> DataFrame:
         .agg(F.min(F.when(F.isnull("fault"), F.col(ROW_NO))).alias("kept_row_no"), F.count("*").alias("copies"))
         .where("copies > 1 OR kept_row_no IS NULL")
     )
-    candidates = lookup(rows, materialize(contested, "contested-keys"), table.key)
+    contested, found = materialize_measured(contested, "contested-keys", keys=F.count("*"))
+    candidates = sparse_lookup(rows, contested, table.key, count=found["keys"])
     skipped = _with_fault(candidates.where(~F.col(ROW_NO).eqNullSafe(F.col("kept_row_no"))), table, league)
     return skipped.select("raw.*", F.coalesce("fault", F.lit("repeated_key")).alias("reason"), "kept_row_no")
 
@@ -51,6 +53,7 @@ def quarantine_rejects(sources: Sources, database: Database) -> DataFrame:
     return stacked({table.name: listed for table, listed in zip(QUARANTINES, lists)}, "table_name")
 
 
+@in_bounded_tasks
 def load_rejects(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every game and box-score row that a load would skip, with the reason.
 

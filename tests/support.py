@@ -105,3 +105,17 @@ def rows_scanned(frame: DataFrame) -> int:
     if plan.nodeName() == "AdaptiveSparkPlan":
         plan = plan.executedPlan().plan()
     return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def rows_shuffled(frame: DataFrame, column: str) -> int:
+    """Run a frame, and return how many rows went through those of its shuffles that carry ``column``."""
+
+    def below(node: Any) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in node.schema().fieldNames()
+        own, children = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0, node.children()
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
