@@ -14,6 +14,7 @@ from courtside.league import GAMES, GAMES_DETAILS, LEAGUE_TABLES, PLAYER_SEASONS
 from courtside.operators.keys import TableSpec
 from courtside.scratch import removed_afterwards
 from courtside.session import run_together
+from courtside.sizing import bounded_tasks, in_bounded_tasks, source_bytes
 from courtside.sources.csv_files import csv_sources
 from courtside.sources.drops import drop_sources
 from courtside.sources.raw import Sources, parquet_sources, read_source
@@ -92,7 +93,7 @@ def load_sources(sources: Sources, store: Store, *, verify: bool = False) -> Dat
 def load_league(spark: SparkSession, data_dir: str, database: str | Store, *, verify: bool = False) -> DataFrame:
     """Load ``teams.csv``, ``players.csv``, ``games.csv`` and ``games_details.csv`` into a database."""
     store = open_database(spark, database)
-    with removed_afterwards(spark):
+    with removed_afterwards(spark), bounded_tasks(spark, source_bytes(spark, data_dir, "csv")):
         return load_sources(csv_sources(spark, data_dir, expected_columns(store)), store, verify=verify)
 
 
@@ -145,10 +146,12 @@ def counts_report(spark: SparkSession, **columns: Mapping[str, int]) -> DataFram
 def load_temporary(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Database:
     """Load some tables, their parents among them, from Parquet sources into a temporary database."""
     database = Database.temporary(spark)
-    load_tables(parquet_sources(spark, data_dir), database, tables)
+    with bounded_tasks(spark, source_bytes(spark, data_dir)):
+        load_tables(parquet_sources(spark, data_dir), database, tables)
     return database
 
 
+@in_bounded_tasks
 def league_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the league, merge the later CSV drops into it, and report how each table grew."""
     database = Database.temporary(spark)

@@ -17,6 +17,7 @@ from courtside.sources.schemas import SOURCE_COLUMNS, SourceColumns
 _MALFORMED = "_malformed_line"
 _FILE = "_metadata.file_path"
 _SPLIT = ("_file", "_split_start")
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 def csv_sources(spark: SparkSession, data_dir: str, columns: SourceColumns = SOURCE_COLUMNS) -> Sources:
@@ -40,13 +41,16 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     text = scan_csv(spark, path)
     names = [name.lower() for name in text.drop(*_SPLIT).columns]
     columns = [_convert(as_column(name), declared.get(name, "string")).alias(name) for name in names]
-    rows = materialize(text.select(*columns), "csv") if ROW_NO in names else _in_file_order(text, columns)
+    rows = materialize(text.select(*columns), "csv", "zstd") if ROW_NO in names else _in_file_order(text, columns)
     return _with_inferred_types(rows, [name for name in names if name not in declared])
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
-    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads."""
-    writer = rows.write.partitionBy(*partition_by)
+def write_csv(rows: DataFrame, path: str, *partition_by: str, compressed: bool = False) -> None:
+    """Write a new folder of CSV files in the dialect that :func:`read_csv` reads.
+
+    ``compressed`` files are gzipped. Each is then read by one task, just as one task wrote it.
+    """
+    writer = rows.write.partitionBy(*partition_by).options(**(_GZIP if compressed else {}))
     writer.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
@@ -93,7 +97,7 @@ def _convert(text: Column, type_name: str) -> Column:
 
 def _in_file_order(text: DataFrame, columns: list[Column]) -> DataFrame:
     """Number the rows by file name and position, adding to each split the row count of the earlier ones."""
-    rows = materialize(text.select(*_SPLIT, F.monotonically_increasing_id().alias(ROW_NO), *columns), "csv")
+    rows = materialize(text.select(*_SPLIT, F.monotonically_increasing_id().alias(ROW_NO), *columns), "csv", "zstd")
     splits = rows.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max(ROW_NO).alias("_last"))
     shifts = (
         Sequences.slicing_all(splits.withColumn("_source", F.lit(0)), ["_source"], _SPLIT)

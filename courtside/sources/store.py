@@ -8,7 +8,14 @@ from pyspark.sql import types as T
 
 from courtside.operators.cleaning import align_to
 from courtside.operators.key_filter import KeyFilter
-from courtside.operators.keys import ForeignKey, TableSpec, enforce_keys, with_parent, without_taken
+from courtside.operators.keys import (
+    ForeignKey,
+    TableSpec,
+    enforce_keys,
+    enforce_keys_by_parent,
+    with_parent,
+    without_taken,
+)
 from courtside.operators.sequences import heavy_values
 from courtside.scratch import removed_afterwards
 
@@ -72,8 +79,9 @@ class Store(ABC):
             taken = at_hand.nearby(taken)
             # The keys at hand came with all that the rows need of such a parent.
             parents |= {link.parent: at_hand.keys for link in _leading_links(spec)}
-        heavy = heavy_values(incoming, spec.key[0]) if _leading_links(spec) else ()
-        return enforce_keys(incoming, spec, parents.get, taken, heavy)
+        if _leading_links(spec):
+            return enforce_keys_by_parent(incoming, spec, parents.get, taken, heavy_values(incoming, spec.key[0]))
+        return enforce_keys(incoming, spec, parents.get, taken)
 
     def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:
         """Like :meth:`append_new`, for rows that are already one per key and have their parents.

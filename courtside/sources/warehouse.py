@@ -245,7 +245,7 @@ def _write(spec: TableSpec, rows: DataFrame, folder: str, versions: Mapping[Part
         version = F.when(F.expr(_condition(spec, partition)), versions[partition]).otherwise(version)
     levels = (*spec.partition_by, VERSION)
     rows = rows.observe(written, F.count("*").alias("rows")).withColumn(VERSION, version)
-    writer = rows.sortWithinPartitions(*levels, *spec.order).write.partitionBy(*levels)
+    writer = rows.sortWithinPartitions(*levels, *spec.order).write.partitionBy(*levels).option("compression", "zstd")
     writer.options(**_SMALL_PAGES).option(_COMMIT_ATTEMPT, secrets.randbits(31)).parquet(folder, mode="append")
     return written.get["rows"]
 

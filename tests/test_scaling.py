@@ -6,9 +6,11 @@ import pytest
 
 from courtside import sizing
 from courtside.jobs import available_jobs
-from courtside.league import GAMES_DETAILS, SourceLeague
+from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores
 from courtside.operators import joins
+from courtside.plans.loading.load import load_tables
 from courtside.plans.loading.rejects import rejected_rows
+from courtside.sources.csv_files import read_csv, write_csv
 from tests.support import assert_same_rows, rows_of, rows_shuffled
 
 LINES, REPEATS = 20_000, 1_500
@@ -91,3 +93,19 @@ def test_only_contested_lines_are_shuffled_whole(sources):
     rejected = rejected_rows(SourceLeague(sources), GAMES_DETAILS)
     assert rows_shuffled(rejected, "raw") < LINES / 2
     assert rows_of(rejected, "row_no", "kept_row_no") == [(LINES + line, line) for line in range(REPEATS)]
+
+
+def test_a_resumed_load_shuffles_each_line_once(sources, database):
+    load_tables(sources, database, (TEAMS, GAMES))
+    lines = incoming_box_scores(sources("games_details"))
+    database.append_new(GAMES_DETAILS, lines.where(f"row_no >= {LINES}"))
+    lacking = database.new_rows(GAMES_DETAILS, lines)
+    assert rows_shuffled(lacking, "remark") <= lines.count() + REPEATS, "the delivery and the stored keys"
+    assert rows_of(lacking, "row_no", "season") == [(line, 2019) for line in range(REPEATS, LINES)]
+
+
+def test_compressed_csv_files_give_the_same_rows(spark, tmp_path):
+    notes = [(1, "plain"), (2, 'a "quote", a comma'), (3, "two\nlines"), (4, None)]
+    write_csv(spark.createDataFrame(notes, "row_no long, note string"), str(tmp_path / "notes"), compressed=True)
+    assert {path.suffix for path in (tmp_path / "notes").glob("part-*")} == {".gz"}
+    assert rows_of(read_csv(spark, str(tmp_path / "notes"), {"note": "string"})) == notes
