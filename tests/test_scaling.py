@@ -109,3 +109,10 @@ def test_compressed_csv_files_give_the_same_rows(spark, tmp_path):
     write_csv(spark.createDataFrame(notes, "row_no long, note string"), str(tmp_path / "notes"), compressed=True)
     assert {path.suffix for path in (tmp_path / "notes").glob("part-*")} == {".gz"}
     assert rows_of(read_csv(spark, str(tmp_path / "notes"), {"note": "string"})) == notes
+
+
+def test_a_first_load_shuffles_each_line_once_and_a_second_adds_nothing(sources, database):
+    load_tables(sources, database, (TEAMS, GAMES))
+    lines = incoming_box_scores(sources("games_details"))
+    assert rows_shuffled(database.new_rows(GAMES_DETAILS, lines), "remark") == LINES + REPEATS
+    assert [database.append_new(GAMES_DETAILS, lines) for _ in range(2)] == [LINES, 0]
