@@ -12,6 +12,7 @@ from courtside.operators.keys import TableSpec, with_parent
 from courtside.plans.leaders.weekly import WEEK, leaders_of, weekly_totals, with_week
 from courtside.plans.loading.corrections import apply_corrections
 from courtside.plans.loading.load import load_temporary
+from courtside.sizing import in_bounded_tasks
 from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
@@ -71,6 +72,7 @@ def leader_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def weekly_leaders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leaders, apply the scorers' corrections, refresh the table and report what changed."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)

@@ -8,10 +8,10 @@ from courtside.functions.box_score import PRODUCTIVITY_STATISTICS
 from courtside.functions.columns import ROW_NO, quoted
 from courtside.league import GAMES, GAMES_DETAILS, KNOWN_GAME, KNOWN_TEAM, TEAMS, incoming_box_scores
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import match_up
+from courtside.operators.joins import match_up, sparse_lookup
 from courtside.operators.keys import with_parent
 from courtside.plans.loading.load import load_temporary
-from courtside.scratch import materialize
+from courtside.scratch import materialize, materialize_measured
 from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
@@ -32,9 +32,9 @@ def apply_corrections(database: Database, box_scores: DataFrame) -> DataFrame:
     """
     own_columns = T.StructType([field for field in database.layout(GAMES_DETAILS) if field.name not in _INHERITED])
     incoming = align_to(incoming_box_scores(box_scores), own_columns)
-    winners = later_versions(database, incoming)
+    winners, found = materialize_measured(later_versions(database, incoming), "corrected-rows", rows=F.count("*"))
     replacements = materialize(
-        incoming.join(materialize(winners, "corrected-rows"), ROW_NO)
+        sparse_lookup(incoming, winners, [ROW_NO], count=found["rows"])
         .withColumn("changed", F.struct(*_REPORTED) != F.col("old_values"))
         .drop("old_values"),
         "corrections",

@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from courtside.functions.columns import quoted
 from courtside.operators.cleaning import align_to
-from courtside.operators.joins import lookup
+from courtside.operators.joins import sparse_lookup
 from courtside.operators.key_filter import KeyFilter
 from courtside.operators.keys import TableSpec
 from courtside.scratch import hadoop_path, materialize_measured, removed_afterwards, scratch_path
+from courtside.sizing import bounded_tasks, stored_bytes
 from courtside.sources.store import Store
 
 VERSION = "table_version"
@@ -83,11 +84,13 @@ class Database(Store):
         if not self.has_table(spec):
             self.create_table(spec, changes.drop(DELETED).schema)
         key, partitions = _change_key(spec), F.collect_set(F.array(*spec.partition_by).cast("array<long>"))
-        with removed_afterwards(self.spark):
+        with removed_afterwards(self.spark), bounded_tasks(self.spark, stored_bytes(self.spark, self._folder(spec))):
             changes, found = materialize_measured(changes, "changes", rows=F.count("*"), partitions=partitions)
             if touched := [tuple(partition) for partition in found["partitions"]]:
                 stored = self.read(spec).where(" OR ".join(_condition(spec, partition) for partition in touched))
-                unchanged = lookup(stored, changes.select(*key), key, "left_anti", match_nulls=True)
+                unchanged = sparse_lookup(
+                    stored, changes.select(*key), key, "left_anti", count=found["rows"], match_nulls=True
+                )
                 new = changes.where(~F.col(DELETED)) if DELETED in changes.columns else changes
                 self._rewrite(spec, touched, unchanged.union(align_to(new, stored.schema)))
         return found["rows"]

@@ -8,6 +8,7 @@ from courtside import sizing
 from courtside.jobs import available_jobs
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores
 from courtside.operators import joins
+from courtside.plans.loading import corrections
 from courtside.plans.loading.load import load_tables
 from courtside.plans.loading.rejects import rejected_rows
 from courtside.sources.csv_files import read_csv, write_csv
@@ -17,6 +18,7 @@ LINES, REPEATS = 20_000, 1_500
 
 BOUNDED_JOBS = [
     "load_rejects",
+    "weekly_leaders_refresh",
 ]
 
 
@@ -116,3 +118,18 @@ def test_a_first_load_shuffles_each_line_once_and_a_second_adds_nothing(sources,
     lines = incoming_box_scores(sources("games_details"))
     assert rows_shuffled(database.new_rows(GAMES_DETAILS, lines), "remark") == LINES + REPEATS
     assert [database.append_new(GAMES_DETAILS, lines) for _ in range(2)] == [LINES, 0]
+
+
+def test_corrections_shuffle_only_the_lines_that_they_replace(sources, database, monkeypatch):
+    load_tables(sources, database, (TEAMS, GAMES, GAMES_DETAILS))
+    set_aside, rewrite, shuffled = corrections.materialize, database._rewrite, []
+
+    def counted(rows):
+        shuffled.append(rows_shuffled(rows, "remark"))
+        return rows
+
+    monkeypatch.setattr(corrections, "materialize", lambda rows, label: set_aside(counted(rows), label))
+    monkeypatch.setattr(database, "_rewrite", lambda spec, partitions, rows: rewrite(spec, partitions, counted(rows)))
+    corrections.apply_corrections(database, sources("games_details"))
+    assert len(shuffled) == 2 and max(shuffled) < 2 * REPEATS
+    assert rows_of(database.read(GAMES_DETAILS), "row_no") == [(line,) for line in range(REPEATS, LINES + REPEATS)]
