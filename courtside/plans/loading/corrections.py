@@ -12,6 +12,7 @@ from courtside.operators.joins import match_up, sparse_lookup
 from courtside.operators.keys import with_parent
 from courtside.plans.loading.load import load_temporary
 from courtside.scratch import materialize, materialize_measured
+from courtside.sizing import in_bounded_tasks
 from courtside.sources.raw import read_source
 from courtside.sources.warehouse import Database
 
@@ -60,13 +61,12 @@ def later_versions(database: Database, incoming: DataFrame) -> DataFrame:
     return match_up(latest, current, _KEY).where("new <> old").drop(*_KEY, "new", "old")
 
 
+@in_bounded_tasks
 def box_score_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the box scores, merge their later versions in, and report the lines as they now stand."""
     database = load_temporary(spark, data_dir, TEAMS, GAMES, GAMES_DETAILS)
     replacements = apply_corrections(database, read_source(spark, data_dir, "games_details"))
-    return (
-        database.read(GAMES_DETAILS)
-        .select(*_KEY, ROW_NO, *_REPORTED)
-        .join(replacements.select(*_KEY, "version_count", "changed"), _KEY, "left")
-        .fillna({"version_count": 1, "changed": False})
-    )
+    lines = database.read(GAMES_DETAILS).select(*_KEY, ROW_NO, *_REPORTED)
+    history = replacements.select(*_KEY, "version_count", "changed")
+    reported = sparse_lookup(lines, history, _KEY, "left", count=history.count())
+    return reported.fillna({"version_count": 1, "changed": False})

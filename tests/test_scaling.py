@@ -19,6 +19,7 @@ LINES, REPEATS = 20_000, 1_500
 BOUNDED_JOBS = [
     "load_rejects",
     "weekly_leaders_refresh",
+    "box_score_corrections_upsert",
 ]
 
 
@@ -133,3 +134,10 @@ def test_corrections_shuffle_only_the_lines_that_they_replace(sources, database,
     corrections.apply_corrections(database, sources("games_details"))
     assert len(shuffled) == 2 and max(shuffled) < 2 * REPEATS
     assert rows_of(database.read(GAMES_DETAILS), "row_no") == [(line,) for line in range(REPEATS, LINES + REPEATS)]
+
+
+def test_the_report_of_corrections_leaves_the_other_lines_in_place(spark, small_dir, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    report = corrections.box_score_corrections_upsert(spark, small_dir)
+    assert 0 < rows_shuffled(report, "pts") < report.count() / 4
