@@ -7,6 +7,7 @@ from courtside.functions.text import one_decimal, pad_right
 from courtside.league import read_league
 from courtside.plans.leaders.weekly import named_leaders
 from courtside.scratch import materialize, scratch_path
+from courtside.sizing import in_bounded_tasks
 
 DEFAULT_SEASON = 2020
 
@@ -33,6 +34,7 @@ def report_text(lines: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def weekly_leaders_report(
     spark: SparkSession, data_dir: str, season: int = DEFAULT_SEASON, report_dir: str | None = None
 ) -> DataFrame:

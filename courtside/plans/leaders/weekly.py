@@ -14,6 +14,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.ranking import top_with_ties, with_rank
 from courtside.plans.games import dated
 from courtside.plans.loading.load import load_temporary
+from courtside.sizing import in_bounded_tasks
 from courtside.sources.store import Store
 from courtside.sources.warehouse import open_database
 
@@ -78,12 +79,14 @@ def productivity_percentiles(league: League, levels: tuple[int, ...] = PERCENTIL
     )
 
 
+@in_bounded_tasks
 def weekly_leaders(spark: SparkSession, data_dir: str, season: int | None = None) -> DataFrame:
     """Load the league and find the most productive players of each week, of all seasons or of one."""
     database = load_temporary(spark, data_dir, TEAMS, PLAYERS, GAMES, GAMES_DETAILS)
     return find_weekly_leaders(spark, database, season)
 
 
+@in_bounded_tasks
 def weekly_player_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's total and rank in every week. Ties share a rank and leave a gap."""
     totals = weekly_totals(read_league(spark, data_dir).lines)

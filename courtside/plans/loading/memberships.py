@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtside.league import PLAYER_SEASONS, PLAYERS, TEAMS, League, SourceLeague
 from courtside.plans.loading.load import load_tables
 from courtside.scratch import materialize
+from courtside.sizing import in_bounded_tasks
 from courtside.sources.raw import parquet_sources
 from courtside.sources.store import Store
 from courtside.sources.warehouse import Database
@@ -33,6 +34,7 @@ def backfill_memberships(league: League, store: Store) -> DataFrame:
     return memberships
 
 
+@in_bounded_tasks
 def player_seasons_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rosters and complete them from the box scores."""
     sources = parquet_sources(spark, data_dir)

@@ -16,6 +16,7 @@ from courtside.operators.matrices import multiplying
 from courtside.operators.solver import solve
 from courtside.plans.games import decided
 from courtside.scratch import keeping_result, materialize, materialize_measured
+from courtside.sizing import in_bounded_tasks
 
 GAME_SECONDS = 2880
 PENALTY = 10.0
@@ -68,6 +69,7 @@ def impact_ratings(league: League, penalty: float = PENALTY, tolerance: float =
     return solved.select("player_id", "game_count", "impact", home_edge(solved).alias("home_edge"))
 
 
+@in_bounded_tasks
 def player_impact_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every player's effect on the final margin."""
     return keeping_result(spark, lambda: impact_ratings(read_league(spark, data_dir)), "impacts")

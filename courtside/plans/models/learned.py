@@ -12,6 +12,7 @@ from courtside.league import League, read_league
 from courtside.plans.games import dated
 from courtside.plans.models.game_features import TEAM_FEATURES, game_features
 from courtside.plans.models.training import HELD_OUT_SEASON, PROBABILITY, QUANTITY, hold_out_trial
+from courtside.sizing import in_bounded_tasks
 
 
 def _lead(*terms: str) -> str:
@@ -86,6 +87,7 @@ def week_examples(league: League) -> DataFrame:
     return weeks.selectExpr("season", "week_start", "player_id", "productivity AS label", *_named(WEEK_FEATURES))
 
 
+@in_bounded_tasks
 def learned_win_probability(
     spark: SparkSession, data_dir: str, season: int = HELD_OUT_SEASON, model_dir: str | None = None
 ) -> DataFrame:
@@ -95,6 +97,7 @@ def learned_win_probability(
     return scored.selectExpr("game_id", "label = 1 AS home_won", "estimate AS home_win_prob")
 
 
+@in_bounded_tasks
 def learned_game_scores(
     spark: SparkSession, data_dir: str, season: int = HELD_OUT_SEASON, model_dir: str | None = None
 ) -> DataFrame:

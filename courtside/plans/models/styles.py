@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.neighbours import nearest_neighbours
 from courtside.scratch import materialize_measured, save, scratch_path
+from courtside.sizing import in_bounded_tasks
 
 PROFILE = ("pts", "reb", "ast", "stl", "blk", "fg3a")
 MIN_APPEARANCES = 10
@@ -59,11 +60,13 @@ def assign_roles(lines: DataFrame, centres_dir: str, roles: int = ROLES, seed: i
     )
 
 
+@in_bounded_tasks
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every regular player's five closest statistical matches."""
     return closest_matches(read_league(spark, data_dir).lines)
 
 
+@in_bounded_tasks
 def player_role_clusters(spark: SparkSession, data_dir: str, centres_dir: str | None = None) -> DataFrame:
     """Group the regular players into five roles; the centres go to ``centres_dir`` or a temporary folder."""
     return assign_roles(read_league(spark, data_dir).lines, centres_dir or scratch_path(spark, "role-centres"))

@@ -13,6 +13,7 @@ from courtside.functions.columns import DAY
 from courtside.league import UNKNOWN_ID, read_league
 from courtside.operators.sequences import Sequences
 from courtside.plans.games import dated
+from courtside.sizing import in_bounded_tasks
 
 FORM_GAMES = 5
 FORM_DAYS = 28
@@ -58,18 +59,21 @@ def injuries(lines: DataFrame, heavy: Sequence[int] = ()) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track every player's recent form and rest."""
     league = read_league(spark, data_dir)
     return rolling_form(league.lines, league.heavy_players())
 
 
+@in_bounded_tasks
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive every player's team history from the box scores."""
     league = read_league(spark, data_dir)
     return team_stints(league.lines, league.heavy_players())
 
 
+@in_bounded_tasks
 def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the free-text absence remarks into injury spells."""
     league = read_league(spark, data_dir)

@@ -25,6 +25,7 @@ from courtside.operators.joins import lookup, match_up
 from courtside.plans.quality.repeats import name_usage
 from courtside.scratch import keeping_result, materialize
 from courtside.session import run_together, shuffle_partitions
+from courtside.sizing import in_bounded_tasks
 
 STYLE_STATISTICS = ("fga", "fg3a", "reb", "ast", "stl", "blk")
 
@@ -53,6 +54,7 @@ def resolve_identities(league: SourceLeague) -> DataFrame:
     return lookup(people, sizes, {"person_id": "root"}, "left").fillna(1, ["id_count"])
 
 
+@in_bounded_tasks
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the ids of one person, and keep namesakes apart."""
     return keeping_result(spark, lambda: resolve_identities(read_league(spark, data_dir)), "identities")

@@ -9,6 +9,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.pairs import pair_up
 from courtside.plans.games import decided
 from courtside.scratch import materialize
+from courtside.sizing import in_bounded_tasks
 
 _LINEUP = ["game_id", "team_id"]
 
@@ -53,6 +54,7 @@ def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return partnerships(read_league(spark, data_dir))
 
 
+@in_bounded_tasks
 def teammate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of linked players, which show the leagues that exchange players."""
     return linked_groups(read_league(spark, data_dir).lines)

@@ -10,6 +10,7 @@ from courtside.operators.joins import lookup
 from courtside.operators.profiling import SKETCH_PRECISION
 from courtside.operators.ranking import with_rank
 from courtside.plans.games import dated
+from courtside.sizing import in_bounded_tasks
 
 ACTIVE_DAYS = 28
 
@@ -85,16 +86,19 @@ def active_players(lines: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every player's season line."""
     return season_lines(read_league(spark, data_dir).lines)
 
 
+@in_bounded_tasks
 def productivity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize productivity by season, league and starting position, with all subtotals."""
     return productivity_cube(read_league(spark, data_dir))
 
 
+@in_bounded_tasks
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different players took the floor on and before each game day."""
     return active_players(read_league(spark, data_dir).lines)

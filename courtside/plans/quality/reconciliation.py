@@ -9,6 +9,7 @@ from courtside.operators.asof import carry_forward
 from courtside.operators.joins import match_up
 from courtside.plans.games import dated, decided, results, sides
 from courtside.plans.loading.standings import published_records
+from courtside.sizing import in_bounded_tasks
 
 
 def scores_against_lines(games: DataFrame, lines: DataFrame, *also: str) -> DataFrame:
@@ -44,6 +45,7 @@ def standings_gaps(games: DataFrame, ranking: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every final score against the sum of the players' points."""
     league = read_league(spark, data_dir)

@@ -9,6 +9,7 @@ from courtside.operators.asof import as_of_join
 from courtside.operators.joins import lookup, match_up
 from courtside.plans.games import dated, decided, sides
 from courtside.plans.loading.standings import published_records
+from courtside.sizing import in_bounded_tasks
 
 RECENT_GAMES = 5
 
@@ -57,6 +58,7 @@ def pregame_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return standings_before_games(league.games, league.sources("ranking"))
 
 
+@in_bounded_tasks
 def pregame_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach both teams' recent points, rebounds, free throws and blocks to every game."""
     return form_before_games(read_league(spark, data_dir))

@@ -20,6 +20,8 @@ BOUNDED_JOBS = [
     "load_rejects",
     "weekly_leaders_refresh",
     "box_score_corrections_upsert",
+    "weekly_player_ranks",
+    "player_rolling_form",
 ]
 
 
