@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.functions.columns import quoted
 from courtside.operators.joins import lookup
-from courtside.scratch import materialize
+from courtside.scratch import materialize, materialize_measured
 
 # A task is handed about this many members of a group on either side.
 TILE_SIDE = 256
@@ -21,19 +22,28 @@ def pair_up(
     with the lower ``member_id`` as ``a``.
 
     The work grows with the pairs returned, so this is for results that consist of pairs, not for searching
-    among them. The pairs of a large group are laid out in square tiles that go to different tasks.
+    among them. The pairs of a large group are laid out in square tiles that go to different tasks. Small groups are
+    dealt out in their order, so pairs that recur in neighbouring groups can be summed up within one task.
     """
-    members = materialize(members, "members")
+    members = materialize(members.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in group)), "members")
     sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / tile_side).alias("_bands")).where("_bands > 1")
-    banded = (
-        lookup(members, materialize(sizes, "large-groups"), group, "left")
-        .fillna(1, ["_bands"])
-        .withColumn("_band", F.pmod(F.xxhash64(member_id), F.col("_bands")))
-    )
+    large, found = materialize_measured(sizes, "large-groups", groups=F.count("*"))
     details = F.struct(*(name for name in members.columns if name not in group))
+    small = lookup(members, large, group, "left_anti") if found["groups"] else members
+    pairs = (
+        small.repartitionByRange(*group)
+        .select(*group, details.alias("a"), F.collect_list(details).over(Window.partitionBy(*group)).alias("_all"))
+        .select(*group, "a", F.explode("_all").alias("b"))
+    )
+    if found["groups"]:
+        banded = lookup(members, large, group).withColumn("_band", F.pmod(F.xxhash64(member_id), F.col("_bands")))
+        pairs = pairs.union(_in_tiles(banded, group, details))
+    return pairs if ordered else pairs.where(F.col(f"a.{member_id}") < F.col(f"b.{member_id}"))
+
+
+def _in_tiles(banded: DataFrame, group: Sequence[str], details: Column) -> DataFrame:
     every_band = F.expr("explode(sequence(0L, _bands - 1))")
     rows = banded.select(*group, details.alias("a"), F.col("_band").alias("_row"), every_band.alias("_column"))
     columns = banded.select(*group, details.alias("b"), every_band.alias("_row"), F.col("_band").alias("_column"))
     # A broadcast would leave the tiles in the few tasks that read the members.
-    pairs = rows.join(columns.hint("merge"), [*group, "_row", "_column"]).drop("_row", "_column")
-    return pairs if ordered else pairs.where(F.col(f"a.{member_id}") < F.col(f"b.{member_id}"))
+    return rows.join(columns.hint("merge"), [*group, "_row", "_column"]).drop("_row", "_column")

@@ -11,7 +11,8 @@ from courtside.plans.games import decided
 from courtside.scratch import materialize
 from courtside.sizing import in_bounded_tasks
 
-_LINEUP = ["game_id", "team_id"]
+# The team comes first, since its lineups have most of their pairs in common.
+_LINEUP = ["team_id", "game_id"]
 
 
 def partnerships(league: League) -> DataFrame:
@@ -49,6 +50,7 @@ def linked_groups(lines: DataFrame) -> DataFrame:
     return lookup(players, sizes, ["group_id"], "left")
 
 
+@in_bounded_tasks
 def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every partnership of two teammates."""
     return partnerships(read_league(spark, data_dir))

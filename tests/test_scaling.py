@@ -3,11 +3,13 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside import sizing
 from courtside.jobs import available_jobs
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores
 from courtside.operators import joins
+from courtside.operators.pairs import pair_up
 from courtside.plans.loading import corrections
 from courtside.plans.loading.load import load_tables
 from courtside.plans.loading.rejects import rejected_rows
@@ -22,6 +24,7 @@ BOUNDED_JOBS = [
     "box_score_corrections_upsert",
     "weekly_player_ranks",
     "player_rolling_form",
+    "teammate_pairs",
 ]
 
 
@@ -143,3 +146,12 @@ def test_the_report_of_corrections_leaves_the_other_lines_in_place(spark, small_
     monkeypatch.setattr(joins, "FEW_KEYS", 0)
     report = corrections.box_score_corrections_upsert(spark, small_dir)
     assert 0 < rows_shuffled(report, "pts") < report.count() / 4
+
+
+def test_recurring_pairs_are_summed_up_before_they_are_shuffled(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    members = spark.range(10_000).selectExpr("id div 5 % 50 AS team", "id div 5 AS game", "id % 250 AS player")
+    pairs = pair_up(members, ["team", "game"], "player", ordered=False)
+    totals = pairs.groupBy(F.col("a.player").alias("one"), F.col("b.player").alias("other")).count()
+    assert 500 <= rows_shuffled(totals, "count") < 600
+    assert rows_of(totals, "count") == [(40,)] * 500
