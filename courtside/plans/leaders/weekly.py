@@ -98,6 +98,7 @@ def weekly_top_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return league_podiums(read_league(spark, data_dir))
 
 
+@in_bounded_tasks
 def approx_productivity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What counts as an ordinary, a good and an outstanding week in each season."""
     return productivity_percentiles(read_league(spark, data_dir))

@@ -25,6 +25,7 @@ BOUNDED_JOBS = [
     "weekly_player_ranks",
     "player_rolling_form",
     "teammate_pairs",
+    "approx_productivity_quantiles",
 ]
 
 
