@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside.functions.columns import quoted
-from courtside.operators.joins import lookup
+from courtside.operators.joins import lookup, sift
 from courtside.scratch import materialize_measured
 
 MOST_RANGES = 32
@@ -30,7 +30,8 @@ class KeyFilter:
         self._types = {name: kind for name, kind in keys.dtypes if kind in _AS_NUMBER}
         numbers = {name: F.expr(_AS_NUMBER[kind].format(quoted(name))) for name, kind in self._types.items()}
         medians = {name: F.percentile_approx(number, 0.5, 100) for name, number in numbers.items()}
-        self.keys, medians = materialize_measured(keys.distinct(), "keys", **medians)
+        self.keys, medians = materialize_measured(keys.distinct(), "keys", _count=F.count("*"), **medians)
+        self._count = medians["_count"]
         self._ranges: dict[str, list[tuple[int, int]]] = {name: [] for name in numbers}
         self._with_nulls: set[str] = set()
         if numbers:
@@ -55,6 +56,10 @@ class KeyFilter:
             table = table.where(self.covers(name))
         return table
 
+    def likely(self, table: DataFrame) -> DataFrame:
+        """The :meth:`nearby` rows, less nearly all that have none of the keys; ``table`` is not shuffled."""
+        return sift(self.nearby(table), self.keys, self._count)[0]
+
     def apply(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that agree with one of the keys; nulls match."""
         return lookup(self.nearby(table), self.keys, self.keys.columns, "left_semi", match_nulls=True)

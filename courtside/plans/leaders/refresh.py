@@ -32,8 +32,9 @@ def weeks_of(database: Database, box_scores: DataFrame) -> DataFrame:
 
 def lines_among(database: Database, scope: KeyFilter) -> DataFrame:
     """The stored lines that agree with keys of season, week and perhaps player. Other weeks' pages are not read."""
-    lines = StoredLeague(database).lines.where(scope.covers("week_start", DAY, reach=6))
-    return scope.apply(with_week(lines))
+    lines = StoredLeague(database).lines.where(scope.covers("season") & scope.covers("week_start", DAY, reach=6))
+    # Ranges of weeks would skip nothing more, and Spark would work out a line's week anew for each of their bounds.
+    return lookup(with_week(lines), scope.keys, scope.keys.columns, "left_semi", match_nulls=True)
 
 
 def recompute_weeks(database: Database, weeks: DataFrame) -> None:

@@ -76,7 +76,7 @@ class Store(ABC):
         # Tables without parents are the small ones: going through all their keys beats reading the delivery twice.
         if taken is not None and parents:
             at_hand = self._keys_at_hand(spec, incoming)
-            taken = at_hand.nearby(taken)
+            taken = at_hand.likely(taken)
             # The keys at hand came with all that the rows need of such a parent.
             parents |= {link.parent: at_hand.keys for link in _leading_links(spec)}
         if _leading_links(spec):

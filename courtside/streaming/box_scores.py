@@ -12,12 +12,15 @@ from courtside.operators.key_filter import KeyFilter
 from courtside.operators.keys import TableSpec, first_per_key
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, lines_among, recompute_weeks, store_leaders, weeks_of
 from courtside.plans.leaders.weekly import leaders_of, weekly_totals
-from courtside.scratch import materialize_measured
+from courtside.scratch import materialize, materialize_measured
 from courtside.sources.warehouse import Database
 from courtside.streaming.feeds import start
 
 LOAD_LOG = TableSpec("box_score_load_log", key=("batch_id",))
 
+# Beyond this many lines, picking out a batch's players costs more than adding up everyone in its weeks.
+LARGE_BATCH_LINES = 100_000
+
 
 def add_players(database: Database, box_scores: DataFrame) -> None:
     """If the database has a players table, add the players that it does not know yet."""
@@ -52,13 +55,15 @@ def update_leaders(database: Database, box_scores: DataFrame) -> None:
     """Bring the stored leaders up to date with ``box_scores``, whose valid lines are stored already.
 
     New lines can only raise a total, so a week's next leaders are among its present leaders and the players
-    with new lines, and only those players' weeks are read. A negative line breaks that rule; then whole weeks are.
+    with new lines, and only those players' weeks are read. A negative line breaks that rule; then whole weeks are,
+    as they are for a large batch.
     """
     lines = measured(incoming_box_scores(box_scores))
-    touched = weeks_of(database, lines)
-    if not lines.where("productivity < 0").isEmpty():
-        recompute_weeks(database, touched)
+    size, negative = lines.selectExpr("count(*)", "count_if(productivity < 0)").first()
+    if negative or size > LARGE_BATCH_LINES:
+        recompute_weeks(database, weeks_of(database, materialize(lines.select("game_id").distinct(), "games")))
         return
+    touched = weeks_of(database, lines)
     totals = weekly_totals(lines_among(database, KeyFilter(touched.select("season", "week_start", "player_id"))))
     contenders = totals.select(*WEEKLY_LEADERS.key, "productivity").unionByName(database.read(WEEKLY_LEADERS))
     # A leader whose total did not rise is among the contenders twice.

@@ -10,10 +10,12 @@ from courtside.jobs import available_jobs
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores
 from courtside.operators import joins
 from courtside.operators.pairs import pair_up
+from courtside.plans.leaders.refresh import WEEKLY_LEADERS, store_leaders
 from courtside.plans.loading import corrections
 from courtside.plans.loading.load import load_tables
 from courtside.plans.loading.rejects import rejected_rows
 from courtside.sources.csv_files import read_csv, write_csv
+from courtside.streaming import box_scores
 from tests.support import assert_same_rows, rows_of, rows_shuffled
 
 LINES, REPEATS = 20_000, 1_500
@@ -156,3 +158,25 @@ def test_recurring_pairs_are_summed_up_before_they_are_shuffled(spark, configure
     totals = pairs.groupBy(F.col("a.player").alias("one"), F.col("b.player").alias("other")).count()
     assert 500 <= rows_shuffled(totals, "count") < 600
     assert rows_of(totals, "count") == [(40,)] * 500
+
+
+def test_scattered_late_lines_meet_only_the_stored_keys_of_their_games(sources, database, monkeypatch):
+    load_tables(sources, database, (TEAMS, GAMES, GAMES_DETAILS))
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    late = incoming_box_scores(sources("games_details")).where(f"row_no < {LINES} AND row_no % 220 = 1")
+    accepted = database.new_rows(GAMES_DETAILS, late.union(late.withColumn("player_id", -F.col("player_id"))))
+    assert rows_shuffled(accepted, "player_id") < LINES / 8
+    assert rows_of(accepted, "player_id") == rows_of(late.select(-F.col("player_id")))
+
+
+def test_a_large_batch_updates_the_leaders_without_listing_its_players(sources, database, monkeypatch):
+    load_tables(sources, database, (TEAMS, GAMES))
+    first, second = (sources("games_details").where(f"row_no % 2 = {half}") for half in (0, 1))
+    database.append_new(GAMES_DETAILS, incoming_box_scores(first))
+    store_leaders(database)
+    database.append_new(GAMES_DETAILS, incoming_box_scores(second))
+    monkeypatch.setattr(box_scores, "LARGE_BATCH_LINES", LINES // 4)
+    monkeypatch.setattr(box_scores, "KeyFilter", lambda keys: pytest.fail(f"Listed {keys.columns}."))
+    box_scores.update_leaders(database, second)
+    leaders = rows_of(database.read(WEEKLY_LEADERS), "season_week", "player_id", "productivity")
+    assert leaders == [(201940, 19_739, 19_741.0), (201941, 19_879, 19_881.0), (201942, 19_999, 20_001.0)]
