@@ -93,6 +93,7 @@ def weekly_player_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(totals, WEEK, "productivity", "week_rank")
 
 
+@in_bounded_tasks
 def weekly_top_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's three most productive players of every week."""
     return league_podiums(read_league(spark, data_dir))

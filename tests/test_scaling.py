@@ -28,6 +28,7 @@ BOUNDED_JOBS = [
     "player_rolling_form",
     "teammate_pairs",
     "approx_productivity_quantiles",
+    "weekly_top_by_league",
 ]
 
 
