@@ -8,6 +8,7 @@ from courtside.league import read_league
 from courtside.operators.joins import lookup
 from courtside.operators.ranking import with_rank
 from courtside.scratch import keeping_result, materialize, materialize_measured
+from courtside.sizing import in_bounded_tasks
 
 # Each checked statistic with its variance relative to a Poisson count. Points come in twos and threes.
 DISPERSION = {
@@ -57,6 +58,7 @@ def implausible_lines(lines: DataFrame, threshold: float = REVIEW_THRESHOLD) ->
     return with_rank(worst, ["reason"], "surprise", "review_rank")
 
 
+@in_bounded_tasks
 def box_score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the likely entry errors for staff to review."""
     return keeping_result(spark, lambda: implausible_lines(read_league(spark, data_dir).lines), "review-queue")

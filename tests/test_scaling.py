@@ -29,6 +29,7 @@ BOUNDED_JOBS = [
     "teammate_pairs",
     "approx_productivity_quantiles",
     "weekly_top_by_league",
+    "box_score_anomalies",
 ]
 
 
