@@ -115,6 +115,7 @@ def learned_game_scores(
     )
 
 
+@in_bounded_tasks
 def learned_weekly_productivity(
     spark: SparkSession, data_dir: str, season: int = HELD_OUT_SEASON, model_dir: str | None = None
 ) -> DataFrame:

@@ -30,6 +30,7 @@ BOUNDED_JOBS = [
     "approx_productivity_quantiles",
     "weekly_top_by_league",
     "box_score_anomalies",
+    "learned_weekly_productivity",
 ]
 
 
