@@ -2,7 +2,7 @@
 
 The draws of a pairing depend on its season and teams alone, so its two sides see the same outcomes even in different
 tasks. A league therefore need not meet in one place: a large one is split into parts, each part reports its leaders
-of every trial, and aggregates find the champions among those.
+of every trial, and aggregates find the champions among those. A league that fits one part counts its titles itself.
 """
 
 import datetime
@@ -18,6 +18,7 @@ from courtside.plans.games import league_members, sides
 from courtside.plans.prediction.projection import schedule_outlook
 from courtside.scratch import materialize
 from courtside.session import shuffle_partitions
+from courtside.sizing import in_bounded_tasks
 
 # A chance's standard error is at most 0.5 / sqrt(TRIALS), which is 0.006.
 TRIALS = 6_400
@@ -45,28 +46,39 @@ def title_chances(
                 random = np.random.default_rng(row["seed"] % 2**64)
                 home_wins = random.binomial(row["games_left"], row["chance"], trials)
                 wins[place] += home_wins if row["venue"] == "home" else row["games_left"] - home_wins
-        place, trial = np.nonzero(wins == wins.max(axis=0))
-        league = {name: pa.repeat(value, len(trial)) for name, value in zip(_LEAGUE, part)}
-        return pa.table({**league, "trial": trial, "team_id": team_ids[place], "wins": wins[place, trial]})
+        leads = wins == wins.max(axis=0)
+        if rows["parts"][0].as_py() == 1:
+            found = {"team_id": team_ids, "titles": (leads / leads.sum(axis=0)).sum(axis=1)}
+            found |= dict.fromkeys(("trial", "wins"), pa.nulls(len(team_ids), pa.int64()))
+        else:
+            place, trial = np.nonzero(leads)
+            found = {"team_id": team_ids[place], "titles": pa.nulls(len(trial), pa.float64())}
+            found |= {"trial": trial, "wins": wins[place, trial]}
+        league = {name: pa.repeat(value, len(found["team_id"])) for name, value in zip(_LEAGUE, part)}
+        return pa.table({**league, **found})
 
-    leaders = materialize(
+    played = materialize(
         lookup(pairings, sizes, _LEAGUE, "left")
         .withColumn("part", F.pmod(F.xxhash64("team_id"), "parts"))
         .repartition(shuffle_partitions(outlook.sparkSession), *_LEAGUE, "part")
         .groupBy(*_LEAGUE, "part")
-        .applyInArrow(play, "season long, league_id long, trial long, team_id long, wins long"),
+        .applyInArrow(play, "season long, league_id long, team_id long, titles double, trial long, wins long"),
         "trial-leaders",
     )
+    leaders = played.where("titles IS NULL").drop("titles")
     best = leaders.groupBy(*_LEAGUE, "trial", "wins").count()
     best = best.groupBy(*_LEAGUE, "trial").agg(F.max("wins").alias("wins"), F.max_by("count", "wins").alias("tied"))
     return (
         lookup(leaders, best, [*_LEAGUE, "trial", "wins"])
+        .withColumn("titles", 1 / F.col("tied"))
+        .unionByName(played.where("titles IS NOT NULL"), allowMissingColumns=True)
         .unionByName(pairings.select(*_LEAGUE, "team_id"), allowMissingColumns=True)
         .groupBy("season", "team_id", "league_id")
-        .agg((F.zeroifnull(F.sum(1 / F.col("tied"))) / trials).alias("title_prob"))
+        .agg((F.zeroifnull(F.sum("titles")) / trials).alias("title_prob"))
     )
 
 
+@in_bounded_tasks
 def title_odds(spark: SparkSession, data_dir: str, cut_off: datetime.date | None = None) -> DataFrame:
     """Estimate every team's chance of winning its league, from the middle of each season or from a given day."""
     league = read_league(spark, data_dir)

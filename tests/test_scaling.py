@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from courtside import sizing
 from courtside.jobs import available_jobs
-from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores
+from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores, read_league
 from courtside.operators import joins
 from courtside.operators.pairs import pair_up
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, store_leaders
 from courtside.plans.loading import corrections
 from courtside.plans.loading.load import load_tables
 from courtside.plans.loading.rejects import rejected_rows
+from courtside.plans.prediction import titles
+from courtside.plans.prediction.projection import schedule_outlook
 from courtside.sources.csv_files import read_csv, write_csv
 from courtside.streaming import box_scores
 from tests.support import assert_same_rows, rows_of, rows_shuffled
@@ -31,6 +33,7 @@ BOUNDED_JOBS = [
     "weekly_top_by_league",
     "box_score_anomalies",
     "learned_weekly_productivity",
+    "title_odds",
 ]
 
 
@@ -183,3 +186,12 @@ def test_a_large_batch_updates_the_leaders_without_listing_its_players(sources,
     box_scores.update_leaders(database, second)
     leaders = rows_of(database.read(WEEKLY_LEADERS), "season_week", "player_id", "productivity")
     assert leaders == [(201940, 19_739, 19_741.0), (201941, 19_879, 19_881.0), (201942, 19_999, 20_001.0)]
+
+
+def test_a_league_in_one_part_reports_a_row_per_team_and_the_odds_of_a_split_one(spark, small_dir, monkeypatch):
+    league, set_aside, saved = read_league(spark, small_dir), titles.materialize, {}
+    outlook = schedule_outlook(league.games)
+    split = titles.title_chances(outlook, league.teams, pairings_per_part=20).collect()
+    monkeypatch.setattr(titles, "materialize", lambda rows, label: saved.setdefault(label, set_aside(rows, label)))
+    assert_same_rows(titles.title_chances(outlook, league.teams).collect(), split)
+    assert saved["trial-leaders"].count() == len(split)
