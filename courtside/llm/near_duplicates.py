@@ -12,8 +12,8 @@ from courtside.llm.blocks import BLOCK_BYTES
 from courtside.llm.set_join import JoinSettings, join_sets
 from courtside.llm.set_matching import Threshold
 from courtside.llm.shingles import shingle_sets
-from courtside.operators.joins import lookup
-from courtside.scratch import keeping_result, materialize, releasing_shuffles
+from courtside.operators.joins import lookup, sparse_lookup
+from courtside.scratch import keeping_result, materialize, materialize_measured, releasing_shuffles
 
 
 def near_duplicate_groups(
@@ -53,10 +53,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Keep, of each group of near duplicates, the rows with the smallest id. Rows without an id stay."""
+    """Keep, of each group of near duplicates, the rows with the smallest id. Rows without an id stay.
+
+    Nearly all texts that stay are passed on from where they lie, without another shuffle.
+    """
     groups = near_duplicate_groups(docs, width, similarity, block_bytes=block_bytes)
     later = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    later, found = materialize_measured(later, "later-copies", rows=F.count("*"))
+    return sparse_lookup(docs, later, ["doc_id"], "left_anti", count=found["rows"])
 
 
 def _with_digests(sets: DataFrame) -> DataFrame:

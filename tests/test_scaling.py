@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtside import sizing
 from courtside.jobs import available_jobs
 from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores, read_league
+from courtside.llm.near_duplicates import drop_near_duplicates
 from courtside.operators import joins
 from courtside.operators.pairs import pair_up
 from courtside.plans.leaders.refresh import WEEKLY_LEADERS, store_leaders
@@ -195,3 +196,12 @@ def test_a_league_in_one_part_reports_a_row_per_team_and_the_odds_of_a_split_one
     monkeypatch.setattr(titles, "materialize", lambda rows, label: saved.setdefault(label, set_aside(rows, label)))
     assert_same_rows(titles.title_chances(outlook, league.teams).collect(), split)
     assert saved["trial-leaders"].count() == len(split)
+
+
+def test_dropping_near_duplicates_does_not_shuffle_the_texts_that_stay(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # The texts are made up for the test: one word each, and the last repeat the first.
+    docs = spark.range(LINES + REPEATS).selectExpr("nullif(id, 5000) AS doc_id", f"md5(string(id % {LINES})) AS text")
+    kept = drop_near_duplicates(docs)
+    assert rows_shuffled(kept, "text") < 2 * REPEATS
+    assert rows_of(kept) == rows_of(docs.where(f"doc_id IS NULL OR doc_id < {LINES}"))
