@@ -11,7 +11,8 @@ from courtside import league
 from courtside.functions.columns import ROW_NO
 from courtside.functions.csv_text import READABLE_TYPES
 from courtside.league import GAMES, GAMES_DETAILS, LEAGUE_TABLES, PLAYER_SEASONS, PLAYERS, TEAMS
-from courtside.operators.keys import TableSpec
+from courtside.operators.cleaning import impute
+from courtside.operators.keys import TableSpec, likely_untaken
 from courtside.scratch import removed_afterwards
 from courtside.session import run_together
 from courtside.sizing import bounded_tasks, in_bounded_tasks, source_bytes
@@ -27,6 +28,8 @@ class _Step(NamedTuple):
     table: TableSpec
     source: str
     prepare: Callable[[DataFrame], DataFrame]
+    # Whether the source mostly repeats keys that an earlier step has stored.
+    backfill: bool = False
 
 
 # The steps of one stage depend only on earlier stages.
@@ -36,7 +39,7 @@ _STAGES = (
         _Step(PLAYERS, "players", league.incoming_roster_players),
     ),
     (
-        _Step(PLAYERS, "games_details", league.incoming_box_score_players),
+        _Step(PLAYERS, "games_details", league.incoming_box_score_players, backfill=True),
         _Step(PLAYER_SEASONS, "players", league.incoming_player_seasons),
         _Step(GAMES, "games", league.incoming_games),
     ),
@@ -63,7 +66,11 @@ def load_tables(sources: Sources, store: Store, tables: Sequence[TableSpec] = LE
     run_together(store.spark, *(partial(sources, name) for name in needed))
 
     def run(step: _Step) -> int:
-        return store.append_new(step.table, step.prepare(sources(step.source)))
+        rows = sources(step.source)
+        with removed_afterwards(store.spark):
+            if step.backfill:
+                rows = likely_untaken(impute(rows), step.table, store.read(step.table))
+            return store.append_new(step.table, step.prepare(rows), keys_first=True)
 
     inserted = {table.name: 0 for table in tables}
     for stage in _STAGES:

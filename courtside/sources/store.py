@@ -60,16 +60,17 @@ class Store(ABC):
         log.info("Stored %d new rows in %s", inserted, spec.name)
         return inserted
 
-    def append_new(self, spec: TableSpec, incoming: DataFrame) -> int:
+    def append_new(self, spec: TableSpec, incoming: DataFrame, *, keys_first: bool = False) -> int:
         """Store each new key's earliest row whose parents are stored, and return how many rows went in.
 
         Stored rows never change, so repeating the call adds nothing, and repeating an interrupted call adds
-        exactly what is lacking.
+        exactly what is lacking. ``keys_first`` suits a delivery that may largely be stored already; see
+        :func:`courtside.operators.keys.enforce_keys_by_parent`.
         """
         with removed_afterwards(self.spark):
-            return self.insert(spec, self.new_rows(spec, incoming))
+            return self.insert(spec, self.new_rows(spec, incoming, keys_first=keys_first))
 
-    def new_rows(self, spec: TableSpec, incoming: DataFrame) -> DataFrame:
+    def new_rows(self, spec: TableSpec, incoming: DataFrame, *, keys_first: bool = False) -> DataFrame:
         """The rows that :meth:`append_new` would store now."""
         parents = {parent: self.read(parent) for parent in {link.parent for link in spec.checked_keys}}
         taken = self.read(spec) if self.has_table(spec) else None
@@ -80,7 +81,8 @@ class Store(ABC):
             # The keys at hand came with all that the rows need of such a parent.
             parents |= {link.parent: at_hand.keys for link in _leading_links(spec)}
         if _leading_links(spec):
-            return enforce_keys_by_parent(incoming, spec, parents.get, taken, heavy_values(incoming, spec.key[0]))
+            heavy = heavy_values(incoming, spec.key[0])
+            return enforce_keys_by_parent(incoming, spec, parents.get, taken, heavy, keys_first=keys_first)
         return enforce_keys(incoming, spec, parents.get, taken)
 
     def append_clean(self, spec: TableSpec, rows: DataFrame, delivery: DataFrame | None = None) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtside import sizing
 from courtside.jobs import available_jobs
-from courtside.league import GAMES, GAMES_DETAILS, TEAMS, SourceLeague, incoming_box_scores, read_league
+from courtside.league import GAMES, GAMES_DETAILS, PLAYERS, TEAMS, SourceLeague, incoming_box_scores, read_league
 from courtside.llm.near_duplicates import drop_near_duplicates
 from courtside.operators import joins
 from courtside.operators.pairs import pair_up
@@ -67,6 +67,23 @@ def sources(spark, configure):
     }.get
 
 
+@pytest.fixture
+def watch_appends(database, monkeypatch):
+    """A switch that returns a list, to which each later append adds the rows that it shuffles with some column."""
+
+    def switch(column):
+        append, shuffled = database.append, []
+
+        def counted(spec, rows):
+            shuffled.append(rows_shuffled(rows, column))
+            return append(spec, rows)
+
+        monkeypatch.setattr(database, "append", counted)
+        return shuffled
+
+    return switch
+
+
 @pytest.mark.parametrize("name", BOUNDED_JOBS)
 def test_a_large_input_gets_more_tasks_and_the_same_result(spark, small_dir, small_portions, name):
     job, context, group = available_jobs()[name], spark.sparkContext, uuid.uuid4().hex
@@ -136,6 +153,38 @@ def test_a_first_load_shuffles_each_line_once_and_a_second_adds_nothing(sources,
     assert [database.append_new(GAMES_DETAILS, lines) for _ in range(2)] == [LINES, 0]
 
 
+def test_a_repeated_load_shuffles_only_the_lines_of_games_that_gain_one(sources, database, watch_appends):
+    load_tables(sources, database, (TEAMS, GAMES))
+    database.append_new(GAMES_DETAILS, incoming_box_scores(sources("games_details")).where("player_id % 5000 <> 7"))
+    shuffled = watch_appends("remark")
+    assert load_tables(sources, database, (GAMES_DETAILS,)) == {"games_details": 4}
+    assert 0 < sum(shuffled) < LINES / 20
+    assert load_tables(sources, database, (GAMES_DETAILS,)) == {"games_details": 0}
+    assert rows_of(database.read(GAMES_DETAILS), "row_no", "season") == [(line, 2019) for line in range(LINES)]
+
+
+@pytest.mark.parametrize("game_id", ["game_id", "if(player_id % 3 > 0, 7, game_id)"], ids=["even", "one_large_game"])
+def test_a_resumed_load_is_exact_when_the_sieve_lets_everything_through(sources, database, monkeypatch, game_id):
+    monkeypatch.setattr(joins, "_MOST_WORDS", 1)
+    load_tables(sources, database, (TEAMS, GAMES))
+    orphans = {"game_id": F.expr(f"if(row_no = 1999, -1, {game_id})"), "team_id": F.expr("if(row_no = 4, -1, team_id)")}
+    lines = sources("games_details").withColumns(orphans)
+    database.append_new(GAMES_DETAILS, incoming_box_scores(lines).where("player_id >= 10000 OR player_id % 2 = 1"))
+    assert load_tables({"games_details": lines}.get, database, (GAMES_DETAILS,)) == {"games_details": 5_000}
+    expected = sorted({*range(LINES), LINES + 4} - {4, 1_999})
+    assert rows_of(database.read(GAMES_DETAILS), "row_no") == [(line,) for line in expected]
+
+
+def test_only_the_names_of_players_off_the_roster_are_shuffled(spark, sources, database, watch_appends):
+    roster = spark.range(3, LINES).selectExpr("id AS row_no", "id AS player_id", "'listed' AS player_name")
+    lines = sources("games_details").withColumn("player_id", F.expr("nullif(player_id, 0)"))
+    shuffled = watch_appends("player_name")
+    assert load_tables({"players": roster, "games_details": lines}.get, database, (PLAYERS,)) == {"players": LINES}
+    assert 0 < shuffled[-1] < LINES / 20
+    backfilled = database.read(PLAYERS).where("origin = 'box_score'")
+    assert rows_of(backfilled, "player_id", "player_name") == [(0, "0"), (1, "1"), (2, "2")]
+
+
 def test_corrections_shuffle_only_the_lines_that_they_replace(sources, database, monkeypatch):
     load_tables(sources, database, (TEAMS, GAMES, GAMES_DETAILS))
     set_aside, rewrite, shuffled = corrections.materialize, database._rewrite, []
